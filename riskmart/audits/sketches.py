@@ -90,13 +90,11 @@ def heavy_customers(loans: DataFrame, share: float = 0.005) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to merge.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(1 / threshold) + 1))
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(top).alias("customer_id", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
-    )
+    estimates = merged.select(F.inline(top).alias("customer_id", "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") >= threshold * F.col("total_rows"))

@@ -64,6 +64,11 @@ def dated(dates: Iterable[DateLike], column: str = SNAPSHOT_DATE) -> Column:
     return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 
 
+def dates_in(rows: DataFrame, column: str = SNAPSHOT_DATE) -> list[date]:
+    """The dates that occur in rows already limited to some snapshots, in ascending order."""
+    return parse_dates(day for (day,) in rows.select(column).distinct().collect())
+
+
 def date_spine(spark: SparkSession, dates: Iterable[DateLike]) -> DataFrame:
     """One ``snapshot_date`` row per date, so that reports can show months without rows."""
     days = f"CAST(array({_literals(dates)}) AS ARRAY<DATE>)"

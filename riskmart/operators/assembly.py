@@ -61,7 +61,8 @@ def widen_loans(loans: DataFrame, customer_features: Sequence[DataFrame]) -> Dat
     return left_join_all(loans, customer_features, CUSTOMER_MONTH, hot)
 
 
-def _meet_earlier_rows(labels: DataFrame, loan_rows: DataFrame, offset: int) -> DataFrame:
+def meet_earlier_rows(labels: DataFrame, loan_rows: DataFrame, offset: int) -> DataFrame:
+    """Each label joined to its loan's rows of ``offset`` months before, keyed as those rows are."""
     # The label's date is moved back, never the feature's forward: 31 August less six months is
     # 28 February, but 28 February plus six months is 28 August.
     feature_date = months_before(F.col(_LABEL_SIDE[SNAPSHOT_DATE]), offset)
@@ -83,7 +84,18 @@ def pair_labels(
     ``customer_id`` and ``snapshot_date`` are the label's. A label without features gives no row.
     This is one inner join of two shuffled sides, which adaptive execution splits if it is skewed.
     """
-    return _as_training_rows(_meet_earlier_rows(labels, feature_store, offset))
+    return _as_training_rows(meet_earlier_rows(labels, feature_store, offset))
+
+
+def widen_pairs(
+    pairs: DataFrame, loans: DataFrame, customer_features: Sequence[DataFrame]
+) -> DataFrame:
+    """Training rows from ``meet_earlier_rows`` on ``loans``, which have no customer features yet.
+
+    Hot customers are looked for among the loans, which is cheaper than pairing them twice.
+    """
+    hot = find_hot_keys([loans, *customer_features], CUSTOMER_MONTH)
+    return _as_training_rows(left_join_all(pairs, customer_features, CUSTOMER_MONTH, hot))
 
 
 def pair_and_widen(
@@ -94,8 +106,6 @@ def pair_and_widen(
 ) -> DataFrame:
     """The rows of ``pair_labels`` on ``widen_loans``, for when no feature store is stored.
 
-    Only about one loan row in fifteen is ever paired, so only those are widened.
+    A loan has many monthly rows but is paired only once, so only the paired rows are widened.
     """
-    hot = find_hot_keys([loans, *customer_features], CUSTOMER_MONTH)
-    pairs = _meet_earlier_rows(labels, loans, offset)
-    return _as_training_rows(left_join_all(pairs, customer_features, CUSTOMER_MONTH, hot))
+    return widen_pairs(meet_earlier_rows(labels, loans, offset), loans, customer_features)

@@ -9,13 +9,11 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskmart.dates import HISTORY_END, HISTORY_START, every_day, month_starts, shift_months
 from riskmart.frames import concurrently
 from riskmart.operators.assembly import FEATURE_STORE_VIEW, TRAINING_VIEW
 from riskmart.operators.cleaning import to_silver
-from riskmart.operators.corrections import CORRECTION_ID
 from riskmart.operators.ingest import to_bronze
 from riskmart.operators.labels import LabelDefinition, label_changes, label_loans, preview_labels
 from riskmart.plans import amendments, requests, stages, variants
@@ -215,18 +213,11 @@ def restatement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_changes(old, label_loans(to_silver(export, LOANS)))
 
 
-def read_corrected_financials(mart: Datamart) -> DataFrame:
-    """The stored silver financials, with the id of the correction that each row came from."""
-    rows = mart.read(FINANCIALS.silver)
-    source = F.col(CORRECTION_ID) if CORRECTION_ID in rows.columns else F.lit(None).cast("long")
-    return rows.select(*FINANCIALS.columns, source.alias(CORRECTION_ID))
-
-
 def financial_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver financials after all corrections were upserted."""
     mart = new_datamart(spark, data_dir, [FINANCIALS.silver])
     amendments.merge_corrections(mart, read_raw(spark, data_dir, "financial_corrections"), MONTHS)
-    return read_corrected_financials(mart)
+    return amendments.read_corrected_financials(mart)
 
 
 def silver_loans_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,12 +62,6 @@ class Folder:
         finally:
             stream.close()
 
-    def move_in(self, source: str, name: str) -> None:
-        """Move a file or folder of the same file system into this folder."""
-        self._files.mkdirs(self._location)
-        if not self._files.rename(self._hadoop_path(source), self._child(name)):
-            raise OSError(f"could not move {source} into {self.path}")
-
     def _create(self, name: str) -> str:
         if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")

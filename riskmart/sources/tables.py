@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -63,7 +63,7 @@ class DatedTable:
         partitions = [self._partition(day) for day in parse_dates(dates)]
         return reader.parquet(*(f"{self.path}/{partition}" for partition in partitions))
 
-    def _declare(self, incoming: StructType) -> None:
+    def declare(self, incoming: StructType) -> None:
         """Record new columns, and refuse a change of type that older snapshots could not follow."""
         note = self.folder.read_note(_SCHEMA_NOTE)
         known = {field.name: field.dataType for field in StructType.fromJson(note)} if note else {}
@@ -113,7 +113,7 @@ class SnapshotTable(DatedTable):
         Sparse tables may turn ``keep_empty`` off, so that such a date is emptied only if stored.
         """
         dates = parse_dates(dates)
-        self._declare(rows.schema)
+        self.declare(rows.schema)
         if not dates:
             return
         old_files = {day: self._any_file(day) for day in self.stored_among(dates)}
@@ -141,7 +141,7 @@ class SnapshotTable(DatedTable):
         if not dates:
             return
         rows = change(self.read(self.stored_among(dates)))
-        self._declare(rows.schema)
+        self.declare(rows.schema)
         name = f"_staged-{uuid.uuid4().hex}"
         with self.folder.staging(name) as staged:
             rows.write.parquet(f"{staged}/rows")
@@ -173,7 +173,7 @@ class AppendTable(DatedTable):
 
     def append(self, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> None:
         """Add the rows of one batch to the dates that they belong to."""
-        self._declare(rows.schema)
+        self.declare(rows.schema)
         tagged = rows.withColumn(_BATCH_ID, F.lit(batch_id))
         self._overwrite_partitions(tagged, rebalance, _BATCH_ID)
 
@@ -182,13 +182,16 @@ class AppendTable(DatedTable):
         batch = f"{_BATCH_ID}={batch_id}"
         return [day for day in self.dates() if self.folder.has(f"{self._partition(day)}/{batch}")]
 
-    def read(
-        self, dates: Iterable[DateLike] | None = None, batches: range | None = None
-    ) -> DataFrame:
-        """The stored rows, optionally only those of some dates or of a range of batches."""
-        columns = self.schema()
+    def read(self, dates: Iterable[DateLike] | None = None, before: int | None = None) -> DataFrame:
+        """The stored rows, optionally only those of some dates, or from ``before`` some batch."""
         stored = None if dates is None else self.stored_among(dates)
-        rows = self._scan(StructType([*columns, StructField(_BATCH_ID, LongType())]), stored)
-        if batches is not None:
-            rows = rows.where(F.col(_BATCH_ID).between(batches.start, batches.stop - 1))
-        return rows.select(*map(quoted, columns.names))
+        return self._read(stored, F.lit(True) if before is None else F.col(_BATCH_ID) < before)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self._read(self.dates_of(batch_id), F.col(_BATCH_ID) == batch_id)
+
+    def _read(self, dates: list[date] | None, batches: Column) -> DataFrame:
+        columns = self.schema()
+        rows = self._scan(StructType([*columns, StructField(_BATCH_ID, LongType())]), dates)
+        return rows.where(batches).select(*map(quoted, columns.names))

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +23,18 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
+def _new_name(purpose: str) -> str:
+    return f"riskmart-{purpose}-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh, empty folder that lasts until the application ends."""
-    name = f"riskmart-{purpose}-{uuid.uuid4().hex}"
-    return Folder(spark, _shared_folder(spark)).create_temporary(name)
+    return Folder(spark, _shared_folder(spark)).create_temporary(_new_name(purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,7 +43,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells the optimizer the
     true size of the rows, so that it broadcasts them only if they are small.
     """
+    return _written(rows, new_workspace(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for a block of work, so that a stream leaves nothing behind."""
     spark = rows.sparkSession
-    path = f"{new_workspace(spark, 'rows')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with Folder(spark, _shared_folder(spark)).staging(_new_name("rows")) as folder:
+        yield _written(rows, folder)
