@@ -1,10 +1,10 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each pass shortens
-chains by a factor, so their length adds only a logarithmic number of passes.
+chains by a factor, so a chain of a million members needs about twenty.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.sources.workspace import materialize
@@ -13,39 +13,36 @@ HUB_SHARDS = 1024
 """How many ways the members of one hub are split, in case it holds much of the graph."""
 
 
-def _with_leader(pairs: DataFrame, shards: int) -> DataFrame:
-    """Give each distinct (``hub``, ``member``) a ``leader``: a member of its hub, no larger.
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """Add to each distinct (``hub``, ``member``) the ``smallest`` member of its hub.
 
-    Members follow the smallest of their shard, and those follow the smallest of the hub. So a
-    window never holds more than one shard, or than one member from each shard.
+    The minimum is taken per shard and then over the shards, and is handed back shard by shard.
     """
-    shard = F.pmod(F.xxhash64("member"), F.lit(shards))
-    smallest = F.min("member").over(Window.partitionBy("hub", "shard"))
-    leads_shard = F.col("member") == F.col("leader")
-    return (
-        pairs.withColumn("shard", shard)
-        .withColumn("leader", smallest)
-        .withColumn("shard", F.when(leads_shard, -1).otherwise(F.col("shard")))
-        .withColumn("leader", F.min("leader").over(Window.partitionBy("hub", "shard")))
+    sharded = pairs.withColumn("shard", F.pmod(F.xxhash64("member"), F.lit(HUB_SHARDS)))
+    minima = (
+        sharded.groupBy("hub", "shard")
+        .agg(F.min("member").alias("smallest"))
+        .withColumn("smallest", F.min("smallest").over(Window.partitionBy("hub")))
     )
+    return sharded.join(minima, ["hub", "shard"])
 
 
-def _links(rows: DataFrame, high, low) -> DataFrame:
+def _links(rows: DataFrame, high: Column, low: Column) -> DataFrame:
     return rows.select(high.alias("high"), low.alias("low")).distinct()
 
 
-def _large_star(links: DataFrame, shards: int) -> DataFrame:
-    """Hang every node's larger neighbours on a smallest neighbour, or on the node itself."""
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang every node's larger neighbours on the smallest of the node and its neighbours."""
     both_ways = links.toDF("hub", "member").union(links.select("low", "high"))
-    larger = _with_leader(both_ways, shards).where(F.col("member") > F.col("hub"))
-    return _links(larger, F.col("member"), F.least("hub", "leader"))
+    larger = _with_smallest(both_ways).where(F.col("member") > F.col("hub"))
+    return _links(larger, F.col("member"), F.least("hub", "smallest"))
 
 
-def _small_star(links: DataFrame, shards: int) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Hang every node, and its smaller neighbours, on the smallest of those."""
-    smaller = _with_leader(links.toDF("hub", "member"), shards)
-    node = F.when(F.col("member") == F.col("leader"), F.col("hub")).otherwise(F.col("member"))
-    return _links(smaller, node, F.col("leader"))
+    member, smallest = F.col("member"), F.col("smallest")
+    node = F.when(member == smallest, F.col("hub")).otherwise(member)
+    return _links(_with_smallest(links.toDF("hub", "member")), node, smallest)
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -55,18 +52,16 @@ def _all_stars(links: DataFrame) -> bool:
     return roles.where((F.col("hangs") > 0) & (F.col("links") > 1)).isEmpty()
 
 
-def connected_members(
-    memberships: DataFrame, member: str, hub: str, shards: int = HUB_SHARDS
-) -> DataFrame:
+def connected_members(memberships: DataFrame, member: str, hub: str) -> DataFrame:
     """Group members that share a hub, directly or through any chain of other members.
 
     Returns ``member`` and ``group_id``, the group's smallest member, for groups of two or more.
-    Hubs are used in the first step only, and are never written anywhere.
+    Hubs are used in the first step only, and are never written to a table.
     """
     pairs = memberships.select(F.col(hub).alias("hub"), F.col(member).alias("member"))
-    followers = _with_leader(pairs.dropna().distinct(), shards).where("member != leader")
-    links = materialize(_links(followers, F.col("member"), F.col("leader")))
+    followers = _with_smallest(pairs.dropna().distinct()).where("member != smallest")
+    links = materialize(_links(followers, F.col("member"), F.col("smallest")))
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links, shards), shards))
+        links = materialize(_small_star(_large_star(links)))
     centres = links.select("low", "low").distinct()
     return links.union(centres).toDF(member, "group_id")
