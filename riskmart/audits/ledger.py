@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.dates import SNAPSHOT_DATE
-from riskmart.frames import quoted
+from riskmart.frames import filter_in_place, quoted
 from riskmart.functions.features import flag
 from riskmart.functions.months import month_number
 from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition
@@ -65,7 +65,7 @@ def blind_spots(loans: DataFrame, definition: LabelDefinition = STANDARD_LABEL)
     defaulted = flag(dpd >= definition.dpd) == 1
     good = (F.col("mob") == definition.mob) & ~defaulted
     months = (
-        loans.where(good | defaulted)
+        filter_in_place(loans, good | defaulted)
         .groupBy("loan_id", SNAPSHOT_DATE)
         .agg(
             F.count_if(good).alias("good_labels"),

@@ -7,7 +7,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on a column that may be costly to derive.
+
+    Spark pushes a filter down by pasting in each column's definition at every use. For days past
+    due on raw feeds, that reads the same text dozens of times per row. A generator is not pushed.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

@@ -4,6 +4,8 @@ Every reader checks the shape of the text before it casts. Spark's casts alone a
 (``1.5f``, ``2023``, ``Infinity``), and in ANSI mode they refuse ``4.0`` as an integer.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def read_int(text: Column) -> Column:
 def read_float(text: Column) -> Column:
     """The nearest 32-bit float. A number too large for one is null, not infinite."""
     number = F.when(text.rlike(FLOAT_TEXT), text.try_cast("float"))
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def read_date(text: Column, shape: str = DATE_TEXT) -> Column:

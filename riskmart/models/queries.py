@@ -14,8 +14,8 @@ from riskmart.frames import small_frame
 from riskmart.models import baseline, challenger, reasons, segmentation
 from riskmart.operators.assembly import LABEL_OFFSET_MONTHS, widen_loans
 from riskmart.operators.labels import at_months_on_book
-from riskmart.plans.datamart import TRAINING_TABLE, Datamart, DerivedTables, open_tables
-from riskmart.sources.feeds import CLICKSTREAM, CUSTOMER_FEEDS, LOANS
+from riskmart.plans.datamart import TRAINING_TABLE, Tables, open_tables
+from riskmart.sources.feeds import CLICKSTREAM, FEEDS
 from riskmart.sources.tables import SnapshotTable
 from riskmart.sources.workspace import new_workspace
 
@@ -23,19 +23,18 @@ _LOAN_KEYS = ["loan_id", "customer_id", SNAPSHOT_DATE]
 _LOAN_KEYS_SCHEMA = "loan_id string, customer_id string, snapshot_date date"
 
 
-def _recent_dates(tables: Datamart | DerivedTables) -> list[date]:
+def _recent_dates(tables: Tables) -> list[date]:
     """The last months: the latest labels, and the loans that are too young to have one."""
     return tables.dates()[-LABEL_OFFSET_MONTHS:]
 
 
-def _new_loans(tables: Datamart | DerivedTables) -> DataFrame:
+def _new_loans(tables: Tables) -> DataFrame:
     """The feature store's rows of loans that started recently. Only these rows are widened."""
-    recent = dated(_recent_dates(tables))
-    loans = at_months_on_book(tables.read(LOANS.features), 0).where(recent)
-    return widen_loans(loans, [tables.read(feed.features).where(recent) for feed in CUSTOMER_FEEDS])
+    loans, *customers = tables.read_all([feed.features for feed in FEEDS], _recent_dates(tables))
+    return widen_loans(at_months_on_book(loans, 0), customers)
 
 
-def _store_baseline(tables: Datamart | DerivedTables) -> str | None:
+def _store_baseline(tables: Tables) -> str | None:
     model = baseline.fit_baseline(baseline.model_inputs(tables.read(TRAINING_TABLE)))
     if model is None:
         return None

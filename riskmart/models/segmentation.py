@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.frames import concurrently
+from riskmart.frames import concurrently, filter_in_place
 from riskmart.sources.feeds import CLICK_MEASURES
 from riskmart.sources.workspace import materialize
 
@@ -67,7 +67,8 @@ def segment_customers(clicks: DataFrame, segments: int = 5) -> DataFrame:
     A customer is one point, the means of their complete rows, however many rows they have.
     """
     points = materialize(
-        clicks.dropna(subset=["customer_id", "clickstream_total"])
+        filter_in_place(clicks, F.col("clickstream_total").isNotNull())
+        .dropna(subset="customer_id")
         .groupBy("customer_id")
         .agg(F.count("*").alias("row_count"), *(F.mean(m).alias(m) for m in CLICK_MEASURES))
     )

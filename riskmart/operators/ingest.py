@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.dates import SNAPSHOT_DATE, DateLike, dated
+from riskmart.frames import quoted
 from riskmart.functions.text import MIDNIGHT_TEXT
+from riskmart.operators.cleaning import to_silver
+from riskmart.sources.feeds import Feed
 
 
 def snapshot_text() -> Column:
@@ -28,7 +31,21 @@ def select_snapshots(rows: DataFrame, dates: Iterable[DateLike]) -> DataFrame:
     return with_snapshot_date(rows).where(dated(dates))
 
 
+def _in_lower_case(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
 def to_bronze(rows: DataFrame, dates: Iterable[DateLike]) -> DataFrame:
     """The bronze rows of the given snapshots: names in lower case, and empty text as null."""
-    named = rows.toDF(*(name.lower() for name in rows.columns))
-    return select_snapshots(named, dates).replace("", None)
+    return select_snapshots(_in_lower_case(rows), dates).replace("", None)
+
+
+def straight_to_silver(rows: DataFrame, feed: Feed, dates: Iterable[DateLike]) -> DataFrame:
+    """``to_silver`` of ``to_bronze``, for when the bronze rows are not kept.
+
+    Empty text is unreadable as a number anyway, so only the other columns are checked for it.
+    """
+    selected = select_snapshots(_in_lower_case(rows), dates)
+    numbers = {field.name for field in feed.fields if field.numeric}
+    texts = [quoted(name) for name in selected.columns if name not in numbers]
+    return to_silver(selected.replace("", None, texts), feed)

@@ -24,6 +24,7 @@ MAX_HOT_KEYS = 10_000
 """Bounds the broadcast list. The hottest keys are kept; the rest are joined unsalted."""
 
 _PROBES_PER_TASK = 50
+_LEAST_BYTES_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,22 @@ def _matched(table: int) -> str:
     return f"_matched_{table}"
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for Parquet comes from file sizes and costs no job."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def find_hot_keys(
     tables: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> HotKeys | None:
     """The keys that are hot in any of the tables, left one first; ``None`` if there are none.
 
     Key sizes are estimated from a sample of the key columns, which needs almost no shuffle. The
-    estimate decides only how the work is split, and never which rows the join returns.
+    estimate decides only how the work is split, and never which rows the join returns. Tables that
+    one task could take whole are not looked at.
     """
+    if max(map(_estimated_bytes, tables)) < rows_per_task * _LEAST_BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
     left, *others = tables
     # A null key matches nothing, but the left table keeps such rows, so they may be hot there.

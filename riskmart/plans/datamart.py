@@ -1,20 +1,21 @@
 """The datamart's 15 tables, either stored in a folder or derived on demand from raw feeds."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.dates import SNAPSHOT_DATE, DateLike, month_starts, parse_dates
-from riskmart.frames import small_frame, union_all
+from riskmart.dates import SNAPSHOT_DATE, DateLike, date_spine, dated, month_starts, parse_dates
+from riskmart.frames import concurrently, union_all
 from riskmart.operators.assembly import pair_and_widen, widen_loans
-from riskmart.operators.cleaning import to_silver
 from riskmart.operators.features import add_features
-from riskmart.operators.ingest import to_bronze
+from riskmart.operators.ingest import straight_to_silver, to_bronze
 from riskmart.operators.labels import label_loans
-from riskmart.sources.feeds import CUSTOMER_FEEDS, FEEDS, LOANS, Feed
+from riskmart.sources.feeds import FEEDS, LOANS, Feed
 from riskmart.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,27 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-class Datamart:
+class Tables(ABC):
+    """The tables by name, for jobs and reports that need not know where they come from."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def dates(self) -> list[date]:
+        """The snapshot dates that the tables cover."""
+
+    @abstractmethod
+    def read(self, name: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
+        """All snapshots of a table, or those of the given dates."""
+
+    def read_all(
+        self, names: Sequence[str], dates: Sequence[DateLike] | None = None
+    ) -> list[DataFrame]:
+        """Several tables, opened side by side because listing their files takes time."""
+        return concurrently(self.spark, [partial(self.read, name, dates) for name in names])
+
+
+class Datamart(Tables):
     """A folder that holds one snapshot table per name."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -46,33 +67,27 @@ class Datamart:
         """The stored table of that name, whether or not it exists yet."""
         return SnapshotTable(self.spark, f"{self.root}/{name}")
 
-    def read(self, name: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
-        """All snapshots of a table, or those of the given dates."""
-        return self.table(name).read(dates)
-
     def dates(self) -> list[date]:
-        """The dates for which the loan book is stored."""
         return self.table(LOANS.silver).dates()
 
+    def read(self, name: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
+        return self.table(name).read(dates)
+
     def row_counts(
         self, names: Sequence[str] = TABLES, dates: Sequence[DateLike] | None = None
     ) -> DataFrame:
         """The number of rows in each stored snapshot, 0 for an empty one. No column is read."""
-        snapshots, stored_rows = [], []
-        for name in names:
+
+        def tally(name: str) -> DataFrame:
             table = self.table(name)
             stored = table.dates() if dates is None else table.stored_among(dates)
-            snapshots += [(name, day, 0) for day in stored]
-            tagged = [F.lit(name).alias("table_name"), SNAPSHOT_DATE, F.lit(1).alias("row_count")]
-            stored_rows.append(table.read(stored).select(*tagged))
-        zeros = small_frame(
-            self.spark, snapshots, "table_name string, snapshot_date date, row_count int"
-        )
-        return (
-            union_all([zeros, *stored_rows])
-            .groupBy("table_name", SNAPSHOT_DATE)
-            .agg(F.sum("row_count").alias("row_count"))
-        )
+            rows = table.read(stored).select(SNAPSHOT_DATE, F.lit(1).alias("row_count"))
+            zeros = date_spine(self.spark, stored).withColumn("row_count", F.lit(0))
+            return rows.union(zeros).withColumn("table_name", F.lit(name))
+
+        tallies = concurrently(self.spark, [partial(tally, name) for name in names])
+        by_snapshot = union_all(tallies).groupBy("table_name", SNAPSHOT_DATE)
+        return by_snapshot.agg(F.sum("row_count").alias("row_count"))
 
     def report(self, names: Sequence[str], dates: Sequence[DateLike]) -> None:
         """Log the row count of each of these snapshots."""
@@ -80,7 +95,7 @@ class Datamart:
             log.info("%s %s: %d rows", name, day, rows)
 
 
-class DerivedTables:
+class DerivedTables(Tables):
     """The same tables as plans over a folder of raw feeds, with the standard label and offset.
 
     Nothing is stored, so a report reads and cleans only the columns that it uses.
@@ -93,39 +108,36 @@ class DerivedTables:
         self._plans: dict[str, DataFrame] = {}
 
     def dates(self) -> list[date]:
-        """The snapshot dates that the tables cover."""
         return self._dates
 
     def raw(self, feed: Feed) -> DataFrame:
         """The feed as it was delivered, at all dates."""
         return read_raw(self.spark, self.folder, feed.raw)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows that a backfill would store under that name."""
+    def read(self, name: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
         if name not in self._plans:
             self._plans[name] = self._derive(name)
-        return self._plans[name]
+        return self._plans[name] if dates is None else self._plans[name].where(dated(dates))
 
     def _derive(self, name: str) -> DataFrame:
         for feed in FEEDS:
             if name == feed.bronze:
                 return to_bronze(self.raw(feed), self._dates)
             if name == feed.silver:
-                return to_silver(self.read(feed.bronze), feed)
+                return straight_to_silver(self.raw(feed), feed, self._dates)
             if name == feed.features:
                 return add_features(self.read(feed.silver), feed)
         if name == LABEL_STORE:
             return label_loans(self.read(LOANS.silver))
-        if name not in (FEATURE_STORE, TRAINING_TABLE):
+        if name not in TABLES:
             raise ValueError(f"unknown table {name!r}")
-        loans = self.read(LOANS.features)
-        customers = [self.read(feed.features) for feed in CUSTOMER_FEEDS]
+        loans, *customers = self.read_all([feed.features for feed in FEEDS])
         if name == FEATURE_STORE:
             return widen_loans(loans, customers)
         return pair_and_widen(self.read(LABEL_STORE), loans, customers)
 
 
-def open_tables(spark: SparkSession, folder: str) -> Datamart | DerivedTables:
+def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a folder that holds either a built datamart or the raw feeds."""
     mart = Datamart(spark, folder)
     return mart if mart.table(LOANS.silver).exists() else DerivedTables(spark, folder)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart.dates import HISTORY_END, HISTORY_START, every_day, month_starts, shift_months
 from riskmart.frames import concurrently
 from riskmart.operators.assembly import FEATURE_STORE_VIEW, TRAINING_VIEW
-from riskmart.operators.cleaning import to_silver
-from riskmart.operators.ingest import to_bronze
+from riskmart.operators.ingest import straight_to_silver
 from riskmart.operators.labels import LabelDefinition, label_changes, label_loans, preview_labels
 from riskmart.plans import amendments, requests, stages, variants
 from riskmart.plans.backfill import add_snapshot, backfill
@@ -163,7 +162,8 @@ def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label with its loan's features of six months earlier; the headline columns."""
-    mart = new_datamart(spark, data_dir, [LABEL_STORE, FEATURE_STORE])
+    mart = new_datamart(spark, data_dir, [LABEL_STORE, *(feed.features for feed in FEEDS)])
+    stages.build_feature_store(mart, MONTHS)
     mart.report([TRAINING_TABLE], stages.build_training_table(mart, MONTHS))
     return mart.read(TRAINING_TABLE).select(*TRAINING_VIEW)
 
@@ -209,8 +209,8 @@ def restatement_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the restatement would add, remove or flip. Nothing is stored."""
     old = DerivedTables(spark, data_dir, RESTATED_MONTHS).read(LABEL_STORE)
-    export = to_bronze(read_raw(spark, data_dir, "loan_restatements"), RESTATED_MONTHS)
-    return label_changes(old, label_loans(to_silver(export, LOANS)))
+    export = read_raw(spark, data_dir, "loan_restatements")
+    return label_changes(old, label_loans(straight_to_silver(export, LOANS, RESTATED_MONTHS)))
 
 
 def financial_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from riskmart.operators.ingest import to_bronze
 from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_loans
 from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, TRAINING_TABLE, Datamart
 from riskmart.sources.csv import CsvSource
-from riskmart.sources.feeds import CUSTOMER_FEEDS, LOANS, feed_named
+from riskmart.sources.feeds import FEEDS, LOANS, feed_named
 
 log = logging.getLogger(__name__)
 
@@ -65,10 +65,12 @@ def build_labels(
 
 
 def build_feature_store(mart: Datamart, dates: Dates) -> None:
-    """Widen the loan features of these dates with the three customer feature tables."""
-    customers = [mart.read(feed.features, dates) for feed in CUSTOMER_FEEDS]
-    rows = widen_loans(mart.read(LOANS.features, dates), customers)
-    mart.table(FEATURE_STORE).replace(rows, dates)
+    """Widen the loan features of these dates with the three customer feature tables.
+
+    The join mixes the dates, which are then gathered again. A run for one date needs no gathering.
+    """
+    loans, *customers = mart.read_all([feed.features for feed in FEEDS], dates)
+    mart.table(FEATURE_STORE).replace(widen_loans(loans, customers), dates, rebalance=len(dates) > 1)
 
 
 def build_training_table(

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from riskmart.dates import shift_months
 from riskmart.frames import concurrently, union_all
 from riskmart.operators.assembly import pair_and_widen
-from riskmart.operators.cleaning import to_silver
-from riskmart.operators.ingest import to_bronze
+from riskmart.operators.ingest import straight_to_silver
 from riskmart.operators.labels import LabelDefinition, label_loans
 from riskmart.plans import stages
-from riskmart.plans.datamart import Datamart, DerivedTables
+from riskmart.plans.datamart import Datamart, Tables
 from riskmart.plans.stages import Dates, Source
 from riskmart.sources.branch_files import OK, UNKNOWN_FEED, BranchFiles
-from riskmart.sources.feeds import CUSTOMER_FEEDS, LOANS, feed_named
+from riskmart.sources.feeds import FEEDS, feed_named
 from riskmart.sources.folder import Folder
 from riskmart.sources.tables import SnapshotTable
 
@@ -46,7 +45,7 @@ def read_label_variants(mart: Datamart) -> DataFrame:
 
 
 def build_training_variant(
-    mart: Datamart, tables: Datamart | DerivedTables, definition: LabelDefinition, offset: int
+    mart: Datamart, tables: Tables, definition: LabelDefinition, offset: int
 ) -> SnapshotTable:
     """Store a training table with another label and offset, named after both.
 
@@ -54,12 +53,8 @@ def build_training_variant(
     Label dates whose features would lie outside the tables' dates get no snapshot.
     """
     dates = tables.dates()
-    rows = pair_and_widen(
-        label_loans(tables.read(LOANS.silver), definition),
-        tables.read(LOANS.features),
-        [tables.read(feed.features) for feed in CUSTOMER_FEEDS],
-        offset,
-    )
+    loans, *customers = tables.read_all([feed.features for feed in FEEDS])
+    rows = pair_and_widen(label_loans(loans, definition), loans, customers, offset)
     table = mart.table(f"{TRAINING_VARIANTS}/{definition.name}_offset{offset}")
     table.replace(rows, [day for day in dates if shift_months(day, -offset) in dates])
     return table
@@ -68,7 +63,7 @@ def build_training_variant(
 def build_daily_silver(mart: Datamart, feed_name: str, source: Source, days: Dates) -> SnapshotTable:
     """Clean a feed for any calendar days. Only days that have had rows get a snapshot."""
     feed = feed_named(feed_name)
-    rows = to_silver(to_bronze(stages.read_source(mart, source), days), feed)
+    rows = straight_to_silver(stages.read_source(mart, source), feed, days)
     table = mart.table(f"{feed.silver}_daily")
     table.replace(rows, days, keep_empty=False)
     return table
@@ -94,6 +89,6 @@ def load_branch_files(
         if count := rejected.count():
             log.warning("%d files were rejected; they are listed in %s", count, report)
 
-    rows = to_silver(to_bronze(files.rows_of(feed), dates), feed)
+    rows = straight_to_silver(files.rows_of(feed), feed, dates)
     concurrently(mart.spark, [report_rejected, partial(table.replace, rows, dates)])
     return table

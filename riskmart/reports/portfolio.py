@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.dates import SNAPSHOT_DATE, on_every_date
-from riskmart.frames import union_all
+from riskmart.frames import filter_in_place, union_all
 from riskmart.functions.delinquency import DEFAULT_DPD, dpd_bucket
 from riskmart.functions.features import flag, ratio
 from riskmart.functions.months import months_before
@@ -87,7 +87,8 @@ def worklist(loans: DataFrame, size: int = 100) -> DataFrame:
         F.desc("overdue_amt"), F.desc("dpd"), "loan_id"
     )
     return (
-        loans.where(F.col("loan_id").isNotNull() & (F.col("dpd") >= DEFAULT_DPD))
+        filter_in_place(loans, F.col("dpd") >= DEFAULT_DPD)
+        .dropna(subset="loan_id")
         .groupBy(SNAPSHOT_DATE, "loan_id")
         .agg(
             F.min("customer_id").alias("customer_id"),
