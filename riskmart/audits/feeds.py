@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.dates import SNAPSHOT_DATE, dated, on_every_date
 from riskmart.frames import quoted, small_frame, union_all
+from riskmart.functions.features import ratio
 from riskmart.functions.rules import keep_if
 from riskmart.functions.text import MIDNIGHT_TEXT, read_date
 from riskmart.operators.ingest import snapshot_text
@@ -56,6 +57,34 @@ def reconcile_ingest(deliveries: Mapping[Feed, DataFrame], months: Sequence[date
     )
 
 
+def check_volumes(
+    tables: Mapping[str, DataFrame], dates: Sequence[date], history: int = 3, tolerance: float = 0.3
+) -> DataFrame:
+    """Each snapshot's row count against the median of the ``history`` snapshots before it.
+
+    A half-delivered or doubled export loads without an error, and shows here as a ``drop`` or a
+    ``surge``. The median keeps one such month from raising an alarm in the next.
+    """
+    counts = union_all(
+        on_every_date(rows.groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("row_count")), dates).select(
+            F.lit(name).alias("feed"), "*"
+        )
+        for name, rows in tables.items()
+    )
+    before = Window.partitionBy("feed").orderBy(SNAPSHOT_DATE).rowsBetween(-history, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(rows == 0, "empty")
+        .when(usual.isNull(), "no_history")
+        .when(rows - usual > usual * tolerance, "surge")
+        .when(usual - rows > usual * tolerance, "drop")
+        .otherwise("ok")
+    )
+    return counts.withColumn("usual_rows", F.percentile(rows, 0.5).over(before)).withColumns(
+        {"change": ratio(rows - usual, usual), "verdict": verdict}
+    )
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column, its nulls, exact number of different values and longest value, in one pass.
 

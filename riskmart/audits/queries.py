@@ -46,6 +46,13 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_feed(lambda feed: feeds.profile_columns(read_raw(spark, data_dir, feed.raw)))
 
 
+def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a feed landed far fewer or far more rows than it usually does."""
+    tables = open_tables(spark, data_dir)
+    landed = {feed.name: tables.read(feed.bronze) for feed in FEEDS}
+    return feeds.check_volumes(landed, tables.dates())
+
+
 def ssn_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, malformed and missing social security numbers per month, without showing any."""
     tables = open_tables(spark, data_dir)
@@ -81,7 +88,7 @@ def training_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that the training table loses, multiplies or pairs with suspect features."""
     tables = open_tables(spark, data_dir)
     labels, features = tables.read(LABEL_STORE), tables.read(FEATURE_STORE)
-    return joins.audit_training_pairs(labels, features, tables.dates())
+    return joins.audit_training_pairs(labels, features, tables.dates(), tables.offset)
 
 
 def loan_ledger_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +98,8 @@ def loan_ledger_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans labelled good although there are signs of a default."""
-    return ledger.blind_spots(open_tables(spark, data_dir).read(LOANS.silver))
+    tables = open_tables(spark, data_dir)
+    return ledger.blind_spots(tables.read(LOANS.silver), tables.definition)
 
 
 def linked_identities(spark: SparkSession, data_dir: str) -> DataFrame:

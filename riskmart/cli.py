@@ -1,4 +1,4 @@
-"""Command line: build and maintain a datamart, or run any job, audit, report or model by name."""
+"""Command line: build and maintain a datamart, keep it streaming, and report and model on it."""
 
 import argparse
 import inspect
@@ -8,22 +8,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.audits import queries as audits
-from riskmart.dates import HISTORY_END, HISTORY_START, parse_date
+from riskmart.dates import HISTORY_END, HISTORY_START, month_starts, parse_date
+from riskmart.models import jobs as model_jobs
 from riskmart.models import queries as models
-from riskmart.operators.assembly import LABEL_OFFSET_MONTHS
-from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition, preview_labels
+from riskmart.operators.labels import preview_labels
+from riskmart.plans import amendments
 from riskmart.plans import queries as plans
-from riskmart.plans.amendments import restate
 from riskmart.plans.backfill import add_snapshot, backfill
 from riskmart.plans.datamart import LABEL_STORE, Datamart
+from riskmart.plans.variants import load_branch_files
 from riskmart.reports import queries as reports
+from riskmart.session import start_session
+from riskmart.sources.branch_files import BranchFiles, read_lines
+from riskmart.sources.feeds import FINANCIALS, LOANS
+from riskmart.streaming import jobs as stream_jobs
 from riskmart.streaming import queries as streaming
-
-SESSION_SETTINGS = {
-    # The JVM does not compile methods above 8,000 bytes, which a fused stage on a wide table
-    # exceeds. With this limit Spark runs such a stage as smaller methods that are compiled.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.ui.enabled": "false",
+from riskmart.streaming.inbox import Inbox, corrections_schema, feed_schema
+
+STREAMS = {
+    "silver_loans": stream_jobs.SilverStream,
+    "label_store": lambda mart, months: stream_jobs.LabelStream(mart, months, mart.definition),
+    "feature_store": stream_jobs.FeatureStoreStream,
+    "training_table": lambda mart, months: stream_jobs.TrainingStream(
+        mart, months, mart.definition, mart.offset
+    ),
+    "bucket_totals": stream_jobs.BucketTotalsStream,
+    "loan_status": stream_jobs.LoanStatusStream,
+    "corrections": stream_jobs.CorrectionsStream,
 }
 
 
@@ -38,6 +49,114 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or start_session()
+
+
+def _mart(args: argparse.Namespace) -> Datamart:
+    return Datamart(_spark(), args.datamart)
+
+
+def _build_options(args: argparse.Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("dpd", "mob", "offset", "run_id")}
+
+
+def _print_counts(counts: DataFrame) -> None:
+    for table, day, rows in sorted(counts.collect()):
+        print(f"{table}\t{day}\t{rows}")
+
+
+def _print_dates(subject: str, dates: Sequence) -> None:
+    print(f"{subject}: {', '.join(map(str, dates)) or 'none'}")
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Build all tables for a range of months."""
+    sources, options = dict(args.sources), _build_options(args)
+    _print_counts(backfill(_mart(args), sources, args.start, args.end, **options))
+
+
+def _add(args: argparse.Namespace) -> None:
+    """Add one snapshot to all tables."""
+    _print_counts(add_snapshot(_mart(args), dict(args.sources), args.date, **_build_options(args)))
+
+
+def _restate(args: argparse.Namespace) -> None:
+    """Replace snapshots of some feeds, and rebuild what depends on them."""
+    for feed_name, path in args.sources:
+        rebuilt = amendments.restate(_mart(args), feed_name, path, args.dates)
+        _print_dates(f"training snapshots rebuilt for {feed_name}", rebuilt)
+
+
+def _correct(args: argparse.Namespace) -> None:
+    """Upsert corrected financial rows, and rebuild what depends on them."""
+    mart = _mart(args)
+    months = amendments.merge_corrections(mart, args.corrections, mart.dates())
+    _print_dates("months corrected", months)
+    rebuilt = amendments.refresh_gold(mart, FINANCIALS.name, months)
+    _print_dates("training snapshots rebuilt", rebuilt)
+
+
+def _branches(args: argparse.Namespace) -> None:
+    """Load CSV files that each have a layout of their own."""
+    mart, months = _mart(args), month_starts(args.start, args.end)
+    for feed_name, path in args.sources:
+        files = BranchFiles(read_lines(mart.spark, path, feed_name))
+        print(f"{feed_name}: stored in {load_branch_files(mart, feed_name, files, months).path}")
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Keep a table up to date from the CSV files that arrive in a folder."""
+    mart = _mart(args)
+    job = STREAMS[args.job](mart, month_starts(args.start, args.end))
+    schema = corrections_schema() if args.job == "corrections" else feed_schema(LOANS)
+    inbox = Inbox(mart.spark, args.inbox, schema, csv=True)
+    job.start(inbox.stream(args.batch_bytes), args.every).awaitTermination()
+
+
+def _train(args: argparse.Namespace) -> None:
+    """Fit a default model on the training table, and store it in the datamart."""
+    mart = _mart(args)
+    path = f"{mart.root}/models/{args.model}"
+    if args.model == "best":
+        ranking = model_jobs.train_best(mart, path)
+        ranking.show(truncate=False)
+        trained = not ranking.isEmpty()
+    else:
+        trained = model_jobs.train_baseline(mart, path) is not None
+    if not trained:
+        raise SystemExit("no model was stored: the training rows do not hold both labels")
+    print(f"stored in {path}")
+
+
+def _score(args: argparse.Namespace) -> None:
+    """Score the loans that are too young to have a label, with a stored model."""
+    mart, table = _mart(args), f"scores/{args.model}"
+    dates = args.dates or model_jobs.recent_dates(mart)
+    model_jobs.score_loans(mart, f"{mart.root}/models/{args.model}", mart.table(table), dates)
+    _print_counts(mart.row_counts([table], dates))
+
+
+def _inspect(args: argparse.Namespace) -> None:
+    """Count and show the stored labels."""
+    preview_labels(_mart(args).read(LABEL_STORE)).show(truncate=False)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the jobs, audits, reports and models that can be run by name."""
+    for name, query in named_queries().items():
+        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run a job, audit, report or model by name."""
+    result = named_queries()[args.name](_spark(), args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _source(text: str) -> tuple[str, str]:
     name, separator, path = text.partition("=")
     if not separator:
@@ -46,67 +165,53 @@ def _source(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    in_mart = argparse.ArgumentParser(add_help=False)
-    in_mart.add_argument("datamart", help="folder of the stored tables")
-    building = argparse.ArgumentParser(add_help=False, parents=[in_mart])
-    building.add_argument("sources", nargs="+", type=_source, metavar="FEED=PATH", help="CSV files")
-    building.add_argument("--dpd", type=int, default=STANDARD_LABEL.dpd, help="days past due")
-    building.add_argument("--mob", type=int, default=STANDARD_LABEL.mob, help="months on book")
-    building.add_argument("--offset", type=int, default=LABEL_OFFSET_MONTHS, help="feature lead")
-    resumable = argparse.ArgumentParser(add_help=False, parents=[building])
-    resumable.add_argument("--run-id", help="restart under the same id to skip finished tables")
+    mart, feeds, months, build, model = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    mart.add_argument("datamart", help="folder of the stored tables")
+    feeds.add_argument("sources", nargs="+", type=_source, metavar="FEED=PATH", help="CSV files")
+    months.add_argument("--start", type=parse_date, default=HISTORY_START, help="first month")
+    months.add_argument("--end", type=parse_date, default=HISTORY_END, help="last month")
+    build.add_argument("--dpd", type=int, help="days past due from which a loan has defaulted")
+    build.add_argument("--mob", type=int, help="months on book at which a loan is labelled")
+    build.add_argument("--offset", type=int, help="months by which features precede the label")
+    build.add_argument("--run-id", help="restart under the same id to skip finished tables")
+    model.add_argument("--model", choices=("baseline", "best"), default="baseline")
 
     parser = argparse.ArgumentParser(prog="riskmart", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    command = commands.add_parser("backfill", parents=[resumable], help="build a range of months")
-    command.add_argument("--start", type=parse_date, default=HISTORY_START)
-    command.add_argument("--end", type=parse_date, default=HISTORY_END)
-    command = commands.add_parser("add", parents=[resumable], help="add one snapshot")
-    command.add_argument("--date", type=parse_date, required=True)
-    command = commands.add_parser("restate", parents=[building], help="redo some feeds' snapshots")
-    command.add_argument("--date", type=parse_date, action="append", required=True, dest="dates")
-    commands.add_parser("inspect", parents=[in_mart], help="count and show the stored labels")
-    commands.add_parser("list", help="list what can be run")
-    command = commands.add_parser("run", help="run a job, audit, report or model")
-    command.add_argument("name", choices=named_queries(), metavar="NAME")
-    command.add_argument("data_dir", help="folder of raw Parquet feeds, or a datamart")
-    command.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    command("backfill", _backfill, mart, feeds, months, build)
+    add = command("add", _add, mart, feeds, build)
+    add.add_argument("--date", type=parse_date, required=True)
+    restate = command("restate", _restate, mart, feeds)
+    restate.add_argument("--date", type=parse_date, action="append", dest="dates", required=True)
+    correct = command("correct", _correct, mart)
+    correct.add_argument("corrections", help="CSV of correction_id, received_at and financial rows")
+    command("branches", _branches, mart, feeds, months)
+    stream = command("stream", _stream, mart, months)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox", help="folder in which the files arrive")
+    stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+    stream.add_argument("--batch-bytes", type=int, help="the most to take in one batch")
+    command("train", _train, mart, model)
+    score = command("score", _score, mart, model)
+    score.add_argument("--date", type=parse_date, action="append", dest="dates")
+    command("inspect", _inspect, mart)
+    command("list", _list)
+    run = command("run", _run)
+    run.add_argument("name", choices=named_queries(), metavar="NAME")
+    run.add_argument("data_dir", help="folder of raw Parquet feeds, or a datamart")
+    run.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
     return parser
 
 
-def _maintain(mart: Datamart, args: argparse.Namespace) -> None:
-    if args.command == "inspect":
-        preview_labels(mart.read(LABEL_STORE)).show(truncate=False)
-    elif args.command == "restate":
-        definition = LabelDefinition(args.dpd, args.mob)
-        for feed_name, path in args.sources:
-            rebuilt = restate(mart, feed_name, path, args.dates, definition, args.offset)
-            print(f"{feed_name}: rebuilt training snapshots {', '.join(map(str, rebuilt))}")
-    else:
-        options = {name: getattr(args, name) for name in ("dpd", "mob", "offset", "run_id")}
-        if args.command == "backfill":
-            counts = backfill(mart, dict(args.sources), args.start, args.end, **options)
-        else:
-            counts = add_snapshot(mart, dict(args.sources), args.date, **options)
-        for table, day, rows in sorted(counts.collect()):
-            print(f"{table}\t{day}\t{rows}")
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
     args = _parser().parse_args(arguments)
-    if args.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
-        return
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskmart").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession()
-    spark = spark or SparkSession.builder.appName("riskmart").config(map=SESSION_SETTINGS).getOrCreate()
-    if args.command != "run":
-        _maintain(Datamart(spark, args.datamart), args)
-    elif args.output:
-        named_queries()[args.name](spark, args.data_dir).write.parquet(args.output)
-    else:
-        named_queries()[args.name](spark, args.data_dir).show(truncate=False)
+    args.action(args)

@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-_CONCURRENT_JOBS = 8
-
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or backticks."""
@@ -45,13 +43,13 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark jobs side by side, so that none waits for another's last task.
 
     All of them run to their end. The first failure, if there is one, is raised afterwards.
     """
     if len(jobs) < 2:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -1,84 +1,72 @@
 """The models, ready to run on a folder that holds either a built datamart or the raw feeds.
 
-Models and scores are stored in the shared workspace. Where the training rows lack either label
-there is no model, and the result has no rows.
+Models and scores are stored in the shared workspace; ``riskmart.models.jobs`` stores them anywhere.
+Where the training rows lack either label there is no model, and the result has no rows.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.dates import SNAPSHOT_DATE, dated
 from riskmart.frames import small_frame
-from riskmart.models import baseline, challenger, reasons, segmentation
-from riskmart.operators.assembly import LABEL_OFFSET_MONTHS, widen_loans
-from riskmart.operators.labels import at_months_on_book
-from riskmart.plans.datamart import TRAINING_TABLE, Tables, open_tables
-from riskmart.sources.feeds import CLICKSTREAM, FEEDS
+from riskmart.models import baseline, challenger, jobs, metrics, reasons, segmentation
+from riskmart.plans.datamart import TRAINING_TABLE, open_tables
+from riskmart.sources.feeds import CLICKSTREAM
 from riskmart.sources.tables import SnapshotTable
 from riskmart.sources.workspace import new_workspace
 
-_LOAN_KEYS = ["loan_id", "customer_id", SNAPSHOT_DATE]
-_LOAN_KEYS_SCHEMA = "loan_id string, customer_id string, snapshot_date date"
-
-
-def _recent_dates(tables: Tables) -> list[date]:
-    """The last months: the latest labels, and the loans that are too young to have one."""
-    return tables.dates()[-LABEL_OFFSET_MONTHS:]
+_SCORES_SCHEMA = "loan_id string, customer_id string, snapshot_date date, probability double"
+_REASON_SCHEMA = "reason int, feature string, value string, contribution double"
 
 
-def _new_loans(tables: Tables) -> DataFrame:
-    """The feature store's rows of loans that started recently. Only these rows are widened."""
-    loans, *customers = tables.read_all([feed.features for feed in FEEDS], _recent_dates(tables))
-    return widen_loans(at_months_on_book(loans, 0), customers)
+def _model_path(spark: SparkSession, name: str) -> str:
+    return f"{new_workspace(spark, 'models')}/{name}"
 
 
-def _store_baseline(tables: Tables) -> str | None:
-    model = baseline.fit_baseline(baseline.model_inputs(tables.read(TRAINING_TABLE)))
-    if model is None:
-        return None
-    path = f"{new_workspace(tables.spark, 'models')}/baseline"
-    model.save(tables.spark, path)
-    return path
+def _score_or_nothing(model: jobs.Model | None, rows: DataFrame) -> DataFrame:
+    return model.score(rows) if model else rows.limit(0).withColumn("probability", F.lit(0.0))
 
 
 def default_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored baseline model's coefficients, per standard deviation of each feature."""
-    path = _store_baseline(open_tables(spark, data_dir))
-    terms = baseline.read_terms(spark, path) if path else small_frame(spark, [], baseline.TERMS_SCHEMA)
-    return terms.select("term", "coefficient")
+    path = _model_path(spark, "baseline")
+    if jobs.train_baseline(open_tables(spark, data_dir), path) is None:
+        return small_frame(spark, [], "term string, coefficient double")
+    return baseline.read_terms(spark, path).select("term", "coefficient")
 
 
 def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the baseline model would have done in each of the last six months."""
     tables = open_tables(spark, data_dir)
-    return baseline.backtest(tables.read(TRAINING_TABLE), _recent_dates(tables))
+    return baseline.backtest(tables.read(TRAINING_TABLE), jobs.recent_dates(tables), tables.offset)
+
+
+def default_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed defaults per score decile, on six months the model never saw."""
+    tables = open_tables(spark, data_dir)
+    rows = baseline.model_inputs(tables.read(TRAINING_TABLE))
+    held_out = dated(jobs.recent_dates(tables))
+    model = baseline.fit_baseline(rows.where(~held_out))
+    return metrics.calibration(_score_or_nothing(model, rows.where(held_out)))
 
 
 def default_scores_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's chance of default for every loan too young to have a label."""
-    tables = open_tables(spark, data_dir)
-    path = _store_baseline(tables)
-    if path is None:
-        return small_frame(spark, [], f"{_LOAN_KEYS_SCHEMA}, probability double")
-    probability = baseline.BaselineModel.load(spark, path).probability().alias("probability")
+    tables, path = open_tables(spark, data_dir), _model_path(spark, "baseline")
+    if jobs.train_baseline(tables, path) is None:
+        return small_frame(spark, [], _SCORES_SCHEMA)
     scores = SnapshotTable(spark, f"{new_workspace(spark, 'scores')}/default_scores")
-    scores.replace(_new_loans(tables).select(*_LOAN_KEYS, probability), _recent_dates(tables))
+    jobs.score_loans(tables, path, scores, jobs.recent_dates(tables))
     return scores.read()
 
 
 def default_model_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last six months' labels, scored by a model on all features that never saw them."""
-    tables = open_tables(spark, data_dir)
+    tables, path = open_tables(spark, data_dir), _model_path(spark, "challenger")
     rows = challenger.challenger_inputs(tables.read(TRAINING_TABLE))
-    held_out = dated(_recent_dates(tables))
-    model = challenger.fit_model(rows.where(~held_out), challenger.WIDE_LOGISTIC)
-    if model is None:
-        scored = rows.limit(0).withColumn("probability", F.lit(0.0))
-    else:
-        model.save(spark, f"{new_workspace(spark, 'models')}/challenger")
-        scored = model.score(rows.where(held_out))
+    held_out = dated(jobs.recent_dates(tables))
+    model = jobs.train_challenger(rows.where(~held_out), challenger.WIDE_LOGISTIC, path)
+    scored = _score_or_nothing(model, rows.where(held_out))
     return scored.select("loan_id", SNAPSHOT_DATE, "label", "probability")
 
 
@@ -87,27 +75,17 @@ def default_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The winner is fitted again on all rows and stored.
     """
-    tables = open_tables(spark, data_dir)
-    rows, recent = challenger.challenger_inputs(tables.read(TRAINING_TABLE)), _recent_dates(tables)
-    folds = [recent[first : first + 2] for first in range(0, len(recent), 2)]
-    ranking = challenger.compare_candidates(rows, folds)
-    if best := ranking.where(F.col("place") == 1).first():
-        model = challenger.fit_model(rows, challenger.CANDIDATES[best.candidate])
-        model.save(spark, f"{new_workspace(spark, 'models')}/best")
-    return ranking.drop("candidate")
+    return jobs.train_best(open_tables(spark, data_dir), _model_path(spark, "best"))
 
 
 def default_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new loan, the three features that most raise its risk under a random forest."""
-    tables = open_tables(spark, data_dir)
+    tables, path = open_tables(spark, data_dir), _model_path(spark, "forest")
     rows = challenger.challenger_inputs(tables.read(TRAINING_TABLE))
-    model = challenger.fit_model(rows, challenger.FOREST)
-    if model is None:
-        reason = "reason int, feature string, value string, contribution double"
-        return small_frame(spark, [], f"{_LOAN_KEYS_SCHEMA}, probability double, {reason}")
-    path = f"{new_workspace(spark, 'models')}/forest"
-    model.save(spark, path)
-    return reasons.top_reasons(reasons.with_contributions(_new_loans(tables), path), _LOAN_KEYS)
+    if jobs.train_challenger(rows, challenger.FOREST, path) is None:
+        return small_frame(spark, [], f"{_SCORES_SCHEMA}, {_REASON_SCHEMA}")
+    loans = jobs.loans_to_score(tables, jobs.recent_dates(tables))
+    return reasons.top_reasons(reasons.with_contributions(loans, path), jobs.LOAN_KEYS)
 
 
 def clickstream_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,14 @@ from riskmart.frames import union_all
 from riskmart.operators.assembly import CUSTOMER_MONTH
 
 CORRECTION_ID, RECEIVED_AT = "correction_id", "received_at"
+INTAKE_TYPES = {CORRECTION_ID: "bigint", RECEIVED_AT: "timestamp_ntz"}
+
+
+def with_intake_types(corrections: DataFrame) -> DataFrame:
+    """Type the id and the time of intake, which would be ordered as text if they came as CSV."""
+    return corrections.withColumns(
+        {name: F.col(name).cast(kind) for name, kind in INTAKE_TYPES.items()}
+    )
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -9,8 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskmart.dates import DateLike, month_starts, parse_date, shift_months
 from riskmart.frames import concurrently
-from riskmart.operators.assembly import LABEL_OFFSET_MONTHS
-from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition
+from riskmart.operators.labels import LabelDefinition
 from riskmart.plans import stages
 from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, TABLES, TRAINING_TABLE, Datamart
 from riskmart.plans.stages import Source
@@ -75,15 +75,23 @@ def _build_tables(
     return mart.row_counts(TABLES, dates)
 
 
+def _label_settings(
+    mart: Datamart, dpd: int | None, mob: int | None, offset: int | None
+) -> tuple[LabelDefinition, int]:
+    """The given settings, completed by those that the mart was built with."""
+    given = {name: value for name, value in {"dpd": dpd, "mob": mob}.items() if value is not None}
+    return replace(mart.definition, **given), mart.offset if offset is None else offset
+
+
 def backfill(
     mart: Datamart,
     sources: Mapping[str, Source],
     start: DateLike,
     end: DateLike,
     *,
-    dpd: int = STANDARD_LABEL.dpd,
-    mob: int = STANDARD_LABEL.mob,
-    offset: int = LABEL_OFFSET_MONTHS,
+    dpd: int | None = None,
+    mob: int | None = None,
+    offset: int | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Build every table for the firsts of the month from ``start`` through ``end``.
@@ -92,14 +100,18 @@ def backfill(
     read once and each table is written once. Running it again is always safe. If the run has a
     ``run_id``, a restart under the same id also skips the tables that were finished.
 
+    A loan is labelled by whether it is ``dpd`` days past due at ``mob`` months on book, and paired
+    with its features of ``offset`` months before. Each defaults to what the mart was built with,
+    or in a new mart to 30, 6 and 6.
+
     Returns the row count of each snapshot that the range has in the datamart.
     """
     dates, start = month_starts(start, end), parse_date(start)
+    definition, offset = _label_settings(mart, dpd, mob, offset)
     # A start in mid-month lands that month too, but no label is paired with features from
     # before the requested start.
     too_early = [day for day in dates if day < start]
     label_dates = [day for day in dates if shift_months(day, -offset) not in too_early]
-    definition = LabelDefinition(dpd, mob)
     return _build_tables(mart, sources, dates, label_dates, definition, offset, run_id)
 
 
@@ -108,14 +120,16 @@ def add_snapshot(
     sources: Mapping[str, Source],
     snapshot_date: DateLike,
     *,
-    dpd: int = STANDARD_LABEL.dpd,
-    mob: int = STANDARD_LABEL.mob,
-    offset: int = LABEL_OFFSET_MONTHS,
+    dpd: int | None = None,
+    mob: int | None = None,
+    offset: int | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """The monthly run: add one date to every table, and return its row counts.
 
-    Its labels are paired with the stored feature store. No earlier snapshot is rewritten.
+    Its labels are paired with the stored feature store. No earlier snapshot is rewritten. The
+    options are those of ``backfill``.
     """
     dates = [parse_date(snapshot_date)]
-    return _build_tables(mart, sources, dates, dates, LabelDefinition(dpd, mob), offset, run_id)
+    definition, offset = _label_settings(mart, dpd, mob, offset)
+    return _build_tables(mart, sources, dates, dates, definition, offset, run_id)

@@ -9,12 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.dates import SNAPSHOT_DATE, DateLike, date_spine, dated, month_starts, parse_dates
+from riskmart.dates import (
+    SNAPSHOT_DATE,
+    DateLike,
+    date_spine,
+    dated,
+    month_starts,
+    parse_dates,
+    shift_months,
+)
 from riskmart.frames import concurrently, union_all
-from riskmart.operators.assembly import pair_and_widen, widen_loans
+from riskmart.operators.assembly import LABEL_OFFSET_MONTHS, pair_and_widen, widen_loans
 from riskmart.operators.features import add_features
 from riskmart.operators.ingest import straight_to_silver, to_bronze
-from riskmart.operators.labels import label_loans
+from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_loans
 from riskmart.sources.feeds import FEEDS, LOANS, Feed
 from riskmart.sources.tables import SnapshotTable
 
@@ -37,9 +45,15 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables(ABC):
-    """The tables by name, for jobs and reports that need not know where they come from."""
+    """The tables by name, for jobs and reports that need not know where they come from.
+
+    ``definition`` is that of their labels, and ``offset`` the months by which the features of a
+    training row precede its label.
+    """
 
     spark: SparkSession
+    definition: LabelDefinition = STANDARD_LABEL
+    offset: int = LABEL_OFFSET_MONTHS
 
     @abstractmethod
     def dates(self) -> list[date]:
@@ -55,9 +69,21 @@ class Tables(ABC):
         """Several tables, opened side by side because listing their files takes time."""
         return concurrently(self.spark, [partial(self.read, name, dates) for name in names])
 
+    def training_rows(self, definition: LabelDefinition, offset: int) -> DataFrame:
+        """Training rows for any label and offset, straight from the four feature tables."""
+        dates = self.dates()
+        feature_dates = [day for day in dates if shift_months(day, offset) <= max(dates)]
+        loans, *customers = self.read_all([feed.features for feed in FEEDS], feature_dates)
+        labels = label_loans(self.read(LOANS.silver), definition)
+        return pair_and_widen(labels, loans, customers, offset)
+
 
 class Datamart(Tables):
-    """A folder that holds one snapshot table per name."""
+    """A folder that holds one snapshot table per name.
+
+    It remembers the label definition and offset that it was built with, so that later runs and
+    reports use the same.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,6 +93,14 @@ class Datamart(Tables):
         """The stored table of that name, whether or not it exists yet."""
         return SnapshotTable(self.spark, f"{self.root}/{name}")
 
+    @property
+    def definition(self) -> LabelDefinition:
+        return LabelDefinition(**self.table(LABEL_STORE).parameters())
+
+    @property
+    def offset(self) -> int:
+        return self.table(TRAINING_TABLE).parameters().get("offset", LABEL_OFFSET_MONTHS)
+
     def dates(self) -> list[date]:
         return self.table(LOANS.silver).dates()
 
@@ -128,13 +162,13 @@ class DerivedTables(Tables):
             if name == feed.features:
                 return add_features(self.read(feed.silver), feed)
         if name == LABEL_STORE:
-            return label_loans(self.read(LOANS.silver))
-        if name not in TABLES:
-            raise ValueError(f"unknown table {name!r}")
-        loans, *customers = self.read_all([feed.features for feed in FEEDS])
+            return label_loans(self.read(LOANS.silver), self.definition)
         if name == FEATURE_STORE:
+            loans, *customers = self.read_all([feed.features for feed in FEEDS])
             return widen_loans(loans, customers)
-        return pair_and_widen(self.read(LABEL_STORE), loans, customers)
+        if name == TRAINING_TABLE:
+            return self.training_rows(self.definition, self.offset)
+        raise ValueError(f"unknown table {name!r}")
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

@@ -1,20 +1,23 @@
-"""The stages of the datamart. Each fills one table for any set of dates with a single write.
+"""The stages of the datamart. Each fills one table for any set of dates, reading its input once.
 
 A stage reads stored tables only, and replaces its own snapshots and no others.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskmart.dates import DateLike, parse_dates, shift_months
-from riskmart.operators.assembly import LABEL_OFFSET_MONTHS, pair_labels, widen_loans
+from riskmart.frames import concurrently
+from riskmart.operators.assembly import pair_labels, widen_loans
 from riskmart.operators.cleaning import to_silver
 from riskmart.operators.features import add_features
 from riskmart.operators.ingest import to_bronze
-from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_loans
+from riskmart.operators.labels import LabelDefinition, label_loans
 from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, TRAINING_TABLE, Datamart
 from riskmart.sources.csv import CsvSource
 from riskmart.sources.feeds import FEEDS, LOANS, feed_named
@@ -26,6 +29,9 @@ Source = str | CsvSource | DataFrame
 
 Dates = Sequence[DateLike]
 
+LARGE_SNAPSHOT_BYTES = 4 * 2**20
+"""From this size of a date's loan features, a job of its own costs less than a shuffle."""
+
 
 def read_source(mart: Datamart, source: Source) -> DataFrame:
     """The delivered rows."""
@@ -57,29 +63,49 @@ def build_features(mart: Datamart, feed_name: str, dates: Dates) -> None:
 def build_labels(
     mart: Datamart,
     dates: Dates,
-    definition: LabelDefinition = STANDARD_LABEL,
+    definition: LabelDefinition | None = None,
     table: str = LABEL_STORE,
 ) -> None:
-    """Label the silver loans that reach the definition's age on these dates."""
-    mart.table(table).replace(label_loans(mart.read(LOANS.silver, dates), definition), dates)
+    """Label the silver loans that reach the definition's age, by default the mart's own."""
+    definition, labels = definition or mart.definition, mart.table(table)
+    rows = label_loans(mart.read(LOANS.silver, dates), definition)
+    labels.pin(asdict(definition), dates)
+    labels.replace(rows, dates)
 
 
-def build_feature_store(mart: Datamart, dates: Dates) -> None:
+def build_feature_store(
+    mart: Datamart, dates: Dates, large_snapshot_bytes: int = LARGE_SNAPSHOT_BYTES
+) -> None:
     """Widen the loan features of these dates with the three customer feature tables.
 
-    The join mixes the dates, which are then gathered again. A run for one date needs no gathering.
+    A join over several dates mixes them, and gathering them again shuffles the widest table of
+    the datamart a second time. So only small dates share a job. A large one gets its own, whose
+    tasks write straight into its snapshot.
     """
-    loans, *customers = mart.read_all([feed.features for feed in FEEDS], dates)
-    mart.table(FEATURE_STORE).replace(widen_loans(loans, customers), dates, rebalance=len(dates) > 1)
+
+    def widen(days: list[date]) -> None:
+        loans, *customers = mart.read_all([feed.features for feed in FEEDS], days)
+        rows = widen_loans(loans, customers)
+        mart.table(FEATURE_STORE).replace(rows, days, rebalance=len(days) > 1)
+
+    dates, loan_features = parse_dates(dates), mart.table(LOANS.features)
+    stored = loan_features.stored_among(dates)
+    large = [day for day in stored if loan_features.size(day) >= large_snapshot_bytes]
+    small = [day for day in dates if day not in large]
+    jobs = [partial(widen, [day]) for day in large]
+    if small or not large:
+        jobs.append(partial(widen, small))
+    # Spark may broadcast a date's customer tables, and each running job holds its own in memory.
+    concurrently(mart.spark, jobs, at_once=4)
 
 
-def build_training_table(
-    mart: Datamart, dates: Dates, offset: int = LABEL_OFFSET_MONTHS
-) -> list[date]:
+def build_training_table(mart: Datamart, dates: Dates, offset: int | None = None) -> list[date]:
     """Pair the labels of these dates with earlier features, and return the dates written.
 
-    A label date without a stored feature snapshot ``offset`` months before is skipped.
+    A label date without a stored feature snapshot ``offset`` months before is skipped. If it holds
+    rows from a run with another offset, it is emptied. The offset is the mart's own by default.
     """
+    offset, training = mart.offset if offset is None else offset, mart.table(TRAINING_TABLE)
     stored = set(mart.table(FEATURE_STORE).dates())
     feature_dates = {}
     for day in parse_dates(dates):
@@ -90,5 +116,7 @@ def build_training_table(
             log.info("%s %s: skipped, no features of %s", TRAINING_TABLE, day, earlier)
     labels = mart.read(LABEL_STORE, feature_dates.keys())
     features = mart.read(FEATURE_STORE, feature_dates.values())
-    mart.table(TRAINING_TABLE).replace(pair_labels(labels, features, offset), feature_dates.keys())
+    training.pin({"offset": offset}, dates)
+    written = {*feature_dates, *training.stored_among(dates)}
+    training.replace(pair_labels(labels, features, offset), written)
     return list(feature_dates)

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from riskmart.dates import shift_months
 from riskmart.frames import concurrently, union_all
-from riskmart.operators.assembly import pair_and_widen
 from riskmart.operators.ingest import straight_to_silver
-from riskmart.operators.labels import LabelDefinition, label_loans
+from riskmart.operators.labels import LabelDefinition
 from riskmart.plans import stages
 from riskmart.plans.datamart import Datamart, Tables
 from riskmart.plans.stages import Dates, Source
 from riskmart.sources.branch_files import OK, UNKNOWN_FEED, BranchFiles
-from riskmart.sources.feeds import FEEDS, feed_named
+from riskmart.sources.feeds import feed_named
 from riskmart.sources.folder import Folder
 from riskmart.sources.tables import SnapshotTable
 
@@ -53,8 +52,7 @@ def build_training_variant(
     Label dates whose features would lie outside the tables' dates get no snapshot.
     """
     dates = tables.dates()
-    loans, *customers = tables.read_all([feed.features for feed in FEEDS])
-    rows = pair_and_widen(label_loans(loans, definition), loans, customers, offset)
+    rows = tables.training_rows(definition, offset)
     table = mart.table(f"{TRAINING_VARIANTS}/{definition.name}_offset{offset}")
     table.replace(rows, [day for day in dates if shift_months(day, -offset) in dates])
     return table

@@ -4,16 +4,17 @@ Rows are reduced before any window sees them: a window holds one loan's months o
 curve, never raw rows.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.dates import SNAPSHOT_DATE
+from riskmart.dates import SNAPSHOT_DATE, on_every_date
 from riskmart.frames import union_all
 from riskmart.functions.delinquency import DEFAULT_DPD, dpd_bucket
 from riskmart.functions.features import flag
-from riskmart.functions.months import month_number
+from riskmart.functions.months import month_number, months_before
 
 GONE = "gone"
 
@@ -36,7 +37,7 @@ def loan_months(loans: DataFrame) -> DataFrame:
     return (
         _identified(loans)
         .groupBy("loan_id", SNAPSHOT_DATE)
-        .agg(F.max("dpd").alias("dpd"), F.max("overdue_amt").alias("overdue_amt"))
+        .agg(*(F.max(name).alias(name) for name in ("dpd", "overdue_amt", "balance")))
         .withColumn("follows", F.lead(month).over(_timeline()).eqNullSafe(month + 1))
     )
 
@@ -99,6 +100,39 @@ def monthly_roll_rates(loans: DataFrame, last_date: date) -> DataFrame:
     return moves.withColumn("roll_rate", F.col("loans") / leaving)
 
 
+def balance_movements(loans: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Per month after the first, how the opening balance of the book became the closing one.
+
+    A loan is ``new`` when it is first seen and ``returned`` after a gap. One that stays is
+    ``repaid`` or ``raised`` by the change of its balance, and one without a row is ``gone``.
+    """
+    balance, month = F.col("balance").cast("double"), month_number(F.col(SNAPSHOT_DATE))
+    months_apart = month - F.lag(month).over(_timeline())
+    change = F.when(months_apart == 1, balance - F.lag(balance).over(_timeline()))
+    amounts = {
+        "new": F.when(months_apart.isNull(), balance),
+        "returned": F.when(months_apart > 1, balance),
+        "raised": F.when(change > 0, change),
+        "repaid": F.when(change < 0, -change),
+        "gone": F.when(~F.col("follows"), balance),
+        "closing": balance,
+    }
+    totals = (
+        loan_months(loans)
+        .withColumns(amounts)
+        .groupBy(SNAPSHOT_DATE)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
+    # A month's closing balance, and that of its loans without a next row, belong to the next month.
+    carried = totals.select(
+        months_before(F.col(SNAPSHOT_DATE), -1).alias(SNAPSHOT_DATE),
+        F.col("closing").alias("opening"),
+        "gone",
+    )
+    movements = carried.join(totals.drop("gone"), SNAPSHOT_DATE, "full")
+    return on_every_date(movements, dates[1:]).select(SNAPSHOT_DATE, "opening", *amounts)
+
+
 def episodes(loans: DataFrame, last_date: date) -> DataFrame:
     """Each unbroken run of overdue months, and whether it is open, was cured, or the loan went."""
     # Within a run, the month and the count of late months rise together.

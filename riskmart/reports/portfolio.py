@@ -78,6 +78,30 @@ def exposure(loans: DataFrame, financials: DataFrame) -> DataFrame:
     )
 
 
+def concentration(loans: DataFrame) -> DataFrame:
+    """Per month, how much of the balance depends on a few customers. Only debtors count.
+
+    ``hhi`` is the Herfindahl index, the sum of their squared shares. The book is as concentrated
+    as one of ``effective_customers`` equal debtors.
+    """
+    owed = F.col("owed")
+    hhi = F.sum(owed * owed) / (F.sum(owed) * F.sum(owed))
+    return (
+        loans.dropna(subset="customer_id")
+        .groupBy(*CUSTOMER_MONTH)
+        .agg(F.sum("balance").alias("owed"))
+        .where(owed > 0)
+        .groupBy(SNAPSHOT_DATE)
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum(owed).alias("balance"),
+            (F.max(owed) / F.sum(owed)).alias("largest_share"),
+            hhi.alias("hhi"),
+            (1 / hhi).alias("effective_customers"),
+        )
+    )
+
+
 def worklist(loans: DataFrame, size: int = 100) -> DataFrame:
     """Per month, the ``size`` defaulted loans with the largest arrears, in the order to call them.
 

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 
 from riskmart.dates import SNAPSHOT_DATE
 from riskmart.frames import small_frame
-from riskmart.functions.delinquency import DPD_BUCKETS, WORST
-from riskmart.reports.histories import GONE, bucket_moves
+from riskmart.functions.delinquency import DPD_BUCKETS, WORST, dpd_bucket
+from riskmart.reports.histories import GONE, bucket_moves, loan_months
 
 STATES = (*DPD_BUCKETS, GONE)
 
+IMPAIRMENT_STAGES = {"current": 1, "1-29": 1, "30-59": 2, "60-89": 2, "unknown": 2, "90+": 3}
+"""Stages in the manner of IFRS 9, from 30 and 90 days past due. Undated arrears are stage 2."""
+
+LOSS_GIVEN_DEFAULT = 0.45
+"""The share of a defaulted balance that is assumed lost. The feeds record no recoveries."""
+
 
 @dataclass(frozen=True)
 class _Chain:
@@ -43,27 +49,65 @@ class _Chain:
         moves = self.moves + np.diag(self.moves.sum(axis=1) == 0)
         return moves / moves.sum(axis=1, keepdims=True)
 
+    def default_within(self, months: int) -> np.ndarray:
+        """Per state, the chance of reaching the worst bucket within so many months."""
+        step, worst = self.transitions(), STATES.index(WORST)
+        step[worst] = np.eye(len(STATES))[worst]
+        return np.linalg.matrix_power(step, months)[:, worst]
+
+    def default_ever(self) -> np.ndarray:
+        """Per state, the chance of reaching the worst bucket at any time."""
+        step, worst = self.transitions(), STATES.index(WORST)
+        # States that cannot reach it have no chance. Without them the system is regular.
+        reaches = np.linalg.matrix_power((step > 0) | np.eye(len(STATES), dtype=bool), len(STATES))
+        at_risk = [state for state in np.flatnonzero(reaches[:, worst]) if state != worst]
+        chance = np.eye(len(STATES))[worst]
+        chance[at_risk] = np.linalg.solve(
+            np.eye(len(at_risk)) - step[np.ix_(at_risk, at_risk)], step[at_risk, worst]
+        )
+        return chance.clip(0, 1)
+
 
 def eventual_default(loans: DataFrame, last_date: date) -> DataFrame:
     """Per bucket, the chance that a loan gets 90 days past due before it is gone."""
-    chain, worst = _Chain.observe(loans, last_date), STATES.index(WORST)
-    step = chain.transitions()
-    # States that cannot reach the worst bucket have no chance. Without them the system is regular.
-    reaches = np.linalg.matrix_power((step > 0) | np.eye(len(STATES), dtype=bool), len(STATES))
-    at_risk = [state for state in np.flatnonzero(reaches[:, worst]) if state != worst]
-    chance = np.zeros(len(STATES))
-    chance[at_risk] = np.linalg.solve(
-        np.eye(len(at_risk)) - step[np.ix_(at_risk, at_risk)], step[at_risk, worst]
-    )
+    chain = _Chain.observe(loans, last_date)
     rows = [
         (bucket, int(moves), float(probability))
-        for bucket, moves, probability in zip(STATES, chain.moves.sum(axis=1), chance.clip(0, 1))
+        for bucket, moves, probability in zip(STATES, chain.moves.sum(axis=1), chain.default_ever())
         if moves and bucket != WORST
     ]
     schema = "bucket string, moves long, default_probability double"
     return small_frame(loans.sparkSession, rows, schema)
 
 
+def provisions(
+    loans: DataFrame, last_date: date, loss_given_default: float = LOSS_GIVEN_DEFAULT
+) -> DataFrame:
+    """Per bucket of the latest book: its stage, exposure, chance of default and expected loss.
+
+    Stage 1 is provided for over twelve months, and the other stages over the loans' whole lives.
+    A loan's exposure is its balance, unless that is negative. Nothing is discounted.
+    """
+    chain = _Chain.observe(loans, last_date)
+    in_a_year, ever = chain.default_within(12), chain.default_ever()
+    chances = [
+        (bucket, stage, float((in_a_year if stage == 1 else ever)[STATES.index(bucket)]))
+        for bucket, stage in IMPAIRMENT_STAGES.items()
+    ]
+    schema = "bucket string, stage int, default_probability double"
+    book = (
+        loan_months(loans.where(F.col(SNAPSHOT_DATE) == last_date))
+        .groupBy(dpd_bucket(F.col("dpd")).alias("bucket"))
+        .agg(
+            F.count("*").alias("loans"),
+            F.sum(F.greatest("balance", F.lit(0.0))).alias("exposure"),
+        )
+    )
+    loss = F.col("exposure") * F.col("default_probability") * loss_given_default
+    staged = small_frame(loans.sparkSession, chances, schema)
+    return staged.join(book, "bucket").withColumn("expected_loss", loss)
+
+
 def forecast(loans: DataFrame, last_date: date, months: int = 12) -> DataFrame:
     """The expected loans per bucket in each coming month, if no new loans are made."""
     chain = _Chain.observe(loans, last_date)

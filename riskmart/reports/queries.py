@@ -26,6 +26,11 @@ def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.exposure(tables.read(LOANS.silver), tables.read(FINANCIALS.silver))
 
 
+def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's balance depends on a few customers."""
+    return portfolio.concentration(open_tables(spark, data_dir).read(LOANS.silver))
+
+
 def collections_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's 100 defaulted loans with the largest arrears."""
     return portfolio.worklist(open_tables(spark, data_dir).read(LOANS.silver))
@@ -48,6 +53,12 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.monthly_roll_rates(tables.read(LOANS.silver), max(tables.dates()))
 
 
+def balance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's closing balance, explained by new, repaid and vanished loans."""
+    tables = open_tables(spark, data_dir)
+    return histories.balance_movements(tables.read(LOANS.silver), tables.dates())
+
+
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of overdue months, and how it ended."""
     tables = open_tables(spark, data_dir)
@@ -71,6 +82,17 @@ def delinquency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return projections.forecast(tables.read(LOANS.silver), max(tables.dates()))
 
 
+def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss to provide for on the latest loan book, by impairment stage and bucket."""
+    tables = open_tables(spark, data_dir)
+    return projections.provisions(tables.read(LOANS.silver), max(tables.dates()))
+
+
+def dealer_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers with many loans default more often than the book of the same months."""
+    return segments.dealer_outcomes(open_tables(spark, data_dir).read(LABEL_STORE))
+
+
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by age group, credit mix and payday loans, with all subtotals."""
     return segments.default_rate_cube(open_tables(spark, data_dir).read(TRAINING_TABLE))

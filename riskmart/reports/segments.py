@@ -11,9 +11,13 @@ from riskmart.functions.months import month_number
 from riskmart.operators.assembly import CUSTOMER_MONTH
 from riskmart.operators.features import CREDIT_MIX_SCORES
 from riskmart.operators.ranks import as_values, quantile_steps, running_totals
+from riskmart.sources.workspace import materialize
 
 AFFORDABILITY_MEASURES = ("debt_to_income", "emi_to_income")
 
+DEALER_LABELS = 10
+"""No private borrower has this many labelled loans."""
+
 
 def _outcomes() -> list[Column]:
     return [F.count("*").alias("row_count"), F.sum("label").alias("defaults")]
@@ -51,6 +55,29 @@ def loan_type_default_rates(training: DataFrame) -> DataFrame:
     )
 
 
+def dealer_outcomes(labels: DataFrame, least_labels: int = DEALER_LABELS) -> DataFrame:
+    """The defaults of each customer with many labels, against those that their months would give.
+
+    ``z_score`` is the excess in standard deviations, if each loan defaulted at the whole book's
+    rate of its month. A dealer above 3 is unlikely to be merely unlucky.
+    """
+    rows, defaults, rate = F.col("row_count"), F.col("defaults"), F.col("month_rate")
+    months = materialize(labels.groupBy(*CUSTOMER_MONTH).agg(*_outcomes()))
+    rates = months.groupBy(SNAPSHOT_DATE).agg((F.sum(defaults) / F.sum(rows)).alias("month_rate"))
+    expected, variance = F.sum(rows * rate), F.sum(rows * rate * (1 - rate))
+    return (
+        months.dropna(subset="customer_id")
+        .join(F.broadcast(rates), SNAPSHOT_DATE)
+        .groupBy("customer_id")
+        .agg(
+            *_summed_outcomes(),
+            expected.alias("expected_defaults"),
+            ratio(F.sum(defaults) - expected, F.sqrt(variance)).alias("z_score"),
+        )
+        .where(rows >= least_labels)
+    )
+
+
 def approval_cutoffs(
     training: DataFrame, measures: Sequence[str] = AFFORDABILITY_MEASURES, steps: int = 20
 ) -> DataFrame:

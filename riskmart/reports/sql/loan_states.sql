@@ -2,6 +2,7 @@
 SELECT
     loan_id,
     snapshot_date,
+    max(balance)::DOUBLE AS max_balance,
     max(overdue_amt) AS max_overdue,
     max(dpd) AS max_dpd,
     CASE

@@ -1,6 +1,6 @@
 """CSV files that branches drop, each with a layout of its own, held as a table of lines."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.csv_fields import common_type, field_at, narrowest_type, split_fields
@@ -16,6 +16,33 @@ LINES_PER_BLOCK = 200_000
 _BLOCK = ["file_id", "block"]
 
 
+def read_lines(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
+    """The numbered lines of a feed's files, as ``BranchFiles`` takes them. Paths are the ids.
+
+    A large file is read in splits by many tasks. Each numbers its own lines, and continues from
+    the line counts of the splits before it.
+    """
+    split = ["file_id", "split"]
+    lines = spark.read.text(str(path)).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    lines_upto = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select(*split, (lines_upto - F.col("last_place")).alias("shift"))
+    )
+    return lines.join(materialize(shifts), split).select(
+        "file_id",
+        (F.col("place") + F.col("shift")).alias("line_no"),
+        F.lit(feed_name).alias("feed"),
+        "line_text",
+    )
+
+
 def _is_data() -> Column:
     return F.col("line_no") > F.col("header_line_no")
 

@@ -33,6 +33,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in an existing subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def any_data_file(self, name: str) -> str | None:
         """The path of one data file in an existing subfolder, without listing all of them."""
         entries = self._files.listStatusIterator(self._child(name))

@@ -1,5 +1,6 @@
 """Parquet tables with one partition per snapshot date."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
@@ -15,8 +16,12 @@ from riskmart.sources.folder import Folder
 
 _SCHEMA_NOTE = "_schema.json"
 _REWRITE_NOTE = "_rewrite.json"
+_PARAMETERS_NOTE = "_parameters.json"
 _BATCH_ID = "batch_id"
 
+_schema_lock = threading.Lock()
+"""Jobs for different dates of one table may run side by side, and share its schema note."""
+
 
 class DatedTable:
     """A Parquet folder partitioned by a date column. Any Parquet reader can open it.
@@ -52,6 +57,10 @@ class DatedTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return StructType.fromJson(note)
 
+    def size(self, day: date) -> int:
+        """The bytes of a stored snapshot."""
+        return self.folder.size(self._partition(day))
+
     def _partition(self, day: date) -> str:
         return f"{self.date_column}={day}"
 
@@ -65,6 +74,10 @@ class DatedTable:
 
     def declare(self, incoming: StructType) -> None:
         """Record new columns, and refuse a change of type that older snapshots could not follow."""
+        with _schema_lock:
+            self._merge_schema(incoming)
+
+    def _merge_schema(self, incoming: StructType) -> None:
         note = self.folder.read_note(_SCHEMA_NOTE)
         known = {field.name: field.dataType for field in StructType.fromJson(note)} if note else {}
         columns = dict(known)
@@ -99,6 +112,25 @@ class SnapshotTable(DatedTable):
         schema = self.schema()
         return self._scan(schema, dates).select(*map(quoted, schema.names))
 
+    def parameters(self) -> dict:
+        """What ``pin`` last recorded; nothing for a table that depends on no parameters."""
+        return self.folder.read_note(_PARAMETERS_NOTE) or {}
+
+    def pin(self, parameters: dict, dates: Iterable[DateLike]) -> None:
+        """Record the parameters that the snapshots of ``dates`` are about to be built with.
+
+        Raises ``ValueError`` if that would leave other snapshots built with different ones.
+        """
+        pinned = self.parameters()
+        if pinned == parameters:
+            return
+        if pinned and set(self.dates()) - set(parse_dates(dates)):
+            raise ValueError(
+                f"{self.path} was built with {pinned}, not {parameters}: "
+                "rebuild all of its snapshots, or use another folder"
+            )
+        self.folder.write_note(_PARAMETERS_NOTE, parameters)
+
     def replace(
         self,
         rows: DataFrame,

@@ -4,25 +4,33 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from riskmart.plans.datamart import Datamart
+from riskmart.session import start_session
 from tests.odd_feeds import write_odd_feeds
 from tests.support import settings
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
+SHORT_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone other than UTC, on which no result may depend."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Sao_Paulo")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = start_session(
+        {
+            **SHORT_JOBS,
+            "spark.master": "local[*]",
+            "spark.driver.memory": "8g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:

@@ -120,6 +120,31 @@ def test_running_a_month_again_touches_only_that_month_and_changes_nothing(built
     assert_same_rows(copy.read(TRAINING_TABLE), built.read(TRAINING_TABLE))
 
 
+def test_large_months_joined_on_their_own_give_the_same_feature_store(built, copy):
+    months, loans = month_starts("2023-07-01", "2023-12-01"), copy.table(LOANS.features)
+    before = files_under(copy.root)
+    stages.build_feature_store(copy, months, sorted(map(loans.size, months))[2])
+    assert rewritten(before, copy) == {FEATURE_STORE: [f"{month:%Y-%m}" for month in months]}
+    assert_same_rows(copy.read(FEATURE_STORE), built.read(FEATURE_STORE))
+
+
+def test_labels_of_two_definitions_are_never_mixed_in_one_table(copy):
+    strict = LabelDefinition(1, 6)
+    with pytest.raises(ValueError, match="rebuild all of its snapshots"):
+        stages.build_labels(copy, [HISTORY_END], strict)
+    stages.build_labels(copy, month_starts(), strict)
+    assert copy.definition == strict
+    assert rows_of(copy.read(LABEL_STORE).select("label_def").distinct()) == [(strict.name,)]
+
+
+def test_a_longer_offset_leaves_no_rows_of_the_shorter_one(copy):
+    with pytest.raises(ValueError, match="rebuild all of its snapshots"):
+        stages.build_training_table(copy, [HISTORY_END], offset=7)
+    assert not copy.read(TRAINING_TABLE, ["2023-07-01"]).isEmpty()
+    assert stages.build_training_table(copy, month_starts(), offset=7) == month_starts()[7:]
+    assert copy.offset == 7 and copy.read(TRAINING_TABLE, ["2023-07-01"]).isEmpty()
+
+
 def test_a_restart_skips_finished_tables_and_ends_like_an_unbroken_run(built, mart, sources):
     unreachable = {**sources, FINANCIALS.name: f"{mart.root}/not yet delivered"}
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

@@ -1,50 +1,135 @@
-"""The command line, from CSV files to a report."""
+"""The command line, from CSV files to reports and scores. All rows are made up for the tests."""
+
+import shutil
 
 import pytest
 
 from riskmart.cli import main, named_queries
-from riskmart.sources.feeds import FEEDS, LOANS
-
+from riskmart.dates import month_starts
+from riskmart.sources.feeds import FEEDS, FINANCIALS, LOANS
+from tests.support import rows_of
 
-def write_feed(path, feed, *rows):
-    """A CSV file as a source system writes it: its own order and case of columns."""
-    columns = sorted(feed.columns)
-    lines = [",".join(str(row.get(name, "")) for name in columns) for row in rows]
-    path.write_text("\n".join([",".join(columns).title(), *lines]) + "\n")
-    return f"{feed.name}={path}"
+MONTHS = month_starts("2023-01-01", "2023-04-01")
+INTAKE = ["correction_id", "received_at"]
 
 
-def test_backfill_add_restate_inspect_and_report(spark, tmp_path, capsys):
-    mart = str(tmp_path / "mart")
-    history = [
+def loan(number: int, first_month: int, defaults: bool) -> list[dict]:
+    """A loan's rows from its start, each also serving as its customer's row in the other feeds."""
+    return [
         {
-            "loan_id": "L1",
-            "customer_id": "C1",
-            "snapshot_date": f"2023-0{age + 1}-01",
+            "loan_id": f"L{number}",
+            "customer_id": f"C{number}",
+            "snapshot_date": month,
             "installment_num": age,
             "due_amt": 100,
-            "overdue_amt": 100 * age,
+            "overdue_amt": 100 * age * defaults,
             "age": 41,
+            "interest_rate": 30 if defaults else 5,
         }
-        for age in range(3)
+        for age, month in enumerate(MONTHS[first_month:])
     ]
-    sources = [write_feed(tmp_path / f"{feed.name}.csv", feed, *history) for feed in FEEDS]
-    label = ["--mob", "2", "--offset", "2"]
-
-    main(["backfill", mart, *sources, "--start", "2023-01-01", "--end", "2023-02-01", *label])
-    assert "silver_loans\t2023-02-01\t1" in capsys.readouterr().out
-    main(["add", mart, *sources, "--date", "2023-03-01", *label])
-    assert "training_table\t2023-03-01\t1" in capsys.readouterr().out
-    row = spark.read.parquet(f"{mart}/training_table").first()
-    assert (row.label, row.mob, row.age_group) == (1, 0, "36-50")
-
-    repaid = write_feed(tmp_path / "restated.csv", LOANS, {**history[2], "overdue_amt": 0})
-    main(["restate", mart, repaid, "--date", "2023-03-01", *label])
-    main(["inspect", mart])
-    assert "|L1     |C1         |0    |30dpd_2mob|2023-03-01   |1" in capsys.readouterr().out
-
-    main(["run", "default_rate_by_month", mart, "--output", str(tmp_path / "rates")])
-    assert spark.read.parquet(str(tmp_path / "rates")).count() == 3
+
+
+HISTORY = [*loan(1, 0, True), *loan(2, 0, False), *loan(3, 2, True), *loan(4, 2, False)]
+
+
+def write_csv(path, columns, *rows) -> str:
+    path.parent.mkdir(exist_ok=True)
+    lines = [",".join(str(row.get(name, "")) for name in columns) for row in rows]
+    path.write_text("\n".join([",".join(columns).title(), *lines]) + "\n")
+    return str(path)
+
+
+def write_feed(folder, feed, *rows) -> str:
+    """A CSV file as a source system writes it: its own order and case of columns."""
+    return f"{feed.name}={write_csv(folder / f'{feed.name}.csv', sorted(feed.columns), *rows)}"
+
+
+@pytest.fixture(scope="module")
+def sources(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("feeds")
+    return [write_feed(folder, feed, *HISTORY) for feed in FEEDS]
+
+
+@pytest.fixture(scope="module")
+def built(spark, sources, tmp_path_factory):
+    """Three months, with labels in a loan's second month and features from its start."""
+    folder = str(tmp_path_factory.mktemp("built"))
+    months = ["--start", "2023-01-01", "--end", "2023-03-01"]
+    main(["backfill", folder, *sources, *months, "--mob", "2", "--offset", "2"])
+    return folder
+
+
+@pytest.fixture
+def root(built, mart):
+    shutil.copytree(built, mart.root)
+    return mart.root
+
+
+def training_rows(mart, *columns):
+    return rows_of(mart.read("training_table").select("loan_id", *columns))
+
+
+def test_a_backfill_and_its_inspection(mart, root, capsys):
+    assert training_rows(mart, "label", "mob", "age_group") == [
+        ("L1", 1, 0, "36-50"),
+        ("L2", 0, 0, "36-50"),
+    ]
+    main(["inspect", root])
+    assert "|L1     |C1         |1    |30dpd_2mob|2023-03-01   |2" in capsys.readouterr().out
+
+
+def test_the_monthly_run_keeps_the_settings_of_the_backfill(mart, root, sources, capsys):
+    main(["add", root, *sources, "--date", "2023-04-01"])
+    assert "silver_loans\t2023-04-01\t4" in capsys.readouterr().out
+    assert mart.table("training_table").dates() == MONTHS[2:]
+    assert mart.read("label_store").count() == 2
+
+
+def test_a_restatement_reaches_the_labels(mart, root, tmp_path):
+    repaid = write_feed(tmp_path, LOANS, {**HISTORY[2], "overdue_amt": 0})
+    main(["restate", root, repaid, "--date", "2023-03-01"])
+    assert training_rows(mart, "label", "label_def") == [("L1", 0, "30dpd_2mob")]
+
+
+def test_corrections_are_ordered_by_number_and_reach_the_training_rows(mart, root, tmp_path):
+    corrected = {**HISTORY[0], "received_at": "2023-05-01 09:00:00"}
+    rows = [{**corrected, "correction_id": number, "interest_rate": number} for number in (9, 10)]
+    main(["correct", root, write_csv(tmp_path / "late.csv", INTAKE + FINANCIALS.columns, *rows)])
+    assert training_rows(mart, "interest_rate") == [("L1", 10.0), ("L2", 5.0)]
+
+
+def test_branch_files_may_differ_in_layout(mart, tmp_path):
+    write_csv(tmp_path / "drop" / "north.csv", LOANS.columns, HISTORY[0])
+    write_csv(tmp_path / "drop" / "south.csv", LOANS.columns[::-1], HISTORY[4])
+    write_csv(tmp_path / "drop" / "west.csv", LOANS.columns[1:], HISTORY[0])
+    main(["branches", mart.root, f"loan_daily={tmp_path / 'drop'}", "--end", "2023-01-01"])
+    loaded = mart.read("silver_loans_from_branches").select("loan_id", "line_no", "due_amt")
+    assert rows_of(loaded) == [("L1", 2, 100.0), ("L2", 2, 100.0)]
+
+
+def test_a_stream_takes_each_file_once(spark, root, tmp_path):
+    for number, rows in enumerate([HISTORY[:4], HISTORY[4:]]):
+        write_csv(tmp_path / "inbox" / f"{number}.csv", LOANS.columns, *rows)
+        main(["stream", root, "label_store", str(tmp_path / "inbox")])
+    labels = spark.read.parquet(f"{root}/streams/label_store_30dpd_2mob/label_store")
+    assert rows_of(labels.select("loan_id", "label")) == [("L1", 1), ("L2", 0)]
+
+
+def test_training_and_scoring_are_separate_runs(mart, root, capsys):
+    with pytest.raises(FileNotFoundError, match="no model"):
+        main(["score", root])
+    main(["train", root])
+    main(["score", root])
+    assert "scores/baseline\t2023-03-01\t2" in capsys.readouterr().out
+    chances = dict(rows_of(mart.read("scores/baseline").select("loan_id", "probability")))
+    assert chances["L3"] > 0.9 > 0.1 > chances["L4"]
+
+
+def test_a_report_is_written_to_a_folder(spark, root, tmp_path):
+    main(["run", "default_rate_by_month", root, "--output", str(tmp_path / "rates")])
+    rates = spark.read.parquet(str(tmp_path / "rates")).select("snapshot_date", "default_rate")
+    assert rows_of(rates) == list(zip(MONTHS, [None, None, 0.5]))
 
 
 def test_list_describes_every_query(capsys):

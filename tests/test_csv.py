@@ -8,10 +8,10 @@ import pytest
 from riskmart.frames import small_frame
 from riskmart.plans.datamart import read_raw
 from riskmart.plans.variants import load_branch_files
-from riskmart.sources.branch_files import BranchFiles
+from riskmart.sources.branch_files import BranchFiles, read_lines
 from riskmart.sources.csv import CsvSource, export_csv
 from riskmart.sources.feeds import LOANS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 LINES = "file_id long, line_no long, feed string, line_text string"
 
@@ -80,6 +80,18 @@ def test_results_do_not_depend_on_the_block_size(spark, sample_dir):
         assert_same_rows(view(in_blocks), view(whole))
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    files = {"long": [f"line {n}" * (n % 4) for n in range(1, 400)], "short": ["a,b"], "none": []}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\r\n" for line in lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        numbered = read_lines(spark, str(tmp_path), LOANS.name)
+        found = [(path.split("/")[-1], number, text) for path, number, _, text in rows_of(numbered)]
+        assert numbered.rdd.getNumPartitions() > 10
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert_same_rows(found, expected)
+
+
 def test_a_rejected_file_is_reported_and_stops_no_other(spark, mart, caplog):
     backwards = ",".join(reversed(LOANS.columns)).upper()
     files = branch_files(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from riskmart.dates import shift_months
 from riskmart.frames import small_frame
-from riskmart.models import baseline, challenger, queries, reasons, segmentation
+from riskmart.models import baseline, challenger, jobs, queries, reasons, segmentation
 from riskmart.models.encoding import CATEGORY_INPUTS, INPUTS, NUMERIC_INPUTS
-from riskmart.models.metrics import measure, to_log_odds
+from riskmart.models.metrics import calibration, measure, to_log_odds
 from riskmart.operators.features import MAIN_FEATURES
 from riskmart.sources.feeds import CLICK_MEASURES
 from tests.support import assert_same_rows, table_from_sql
@@ -85,7 +85,7 @@ def test_features_without_spread_get_no_weight_and_one_label_gives_no_model(spar
     weighted = {term.name for term in model.terms if term.coefficient}
     assert weighted == {"age", "interest_rate"}
     model.save(spark, str(tmp_path / "model"))
-    assert baseline.BaselineModel.load(spark, str(tmp_path / "model")) == model
+    assert jobs.load_model(spark, str(tmp_path / "model")) == model
     assert baseline.fit_baseline(rows.where("label = 0")) is None
     assert challenger.fit_model(rows.where("label = 1"), challenger.WIDE_LOGISTIC) is None
 
@@ -121,6 +121,27 @@ def test_metrics_with_ties_and_with_one_label(spark):
     assert_same_rows(measure(scored, ["g"]), expected)
 
 
+def test_equal_scores_share_a_calibration_band(spark):
+    rows = [(0, 0.1), (0, 0.2), (0, 0.2), (1, 0.2), (0, 0.6), (1, 0.8)]
+    scored = small_frame(spark, rows, "label int, probability double")
+    expected = [(1, 4, 1, 0.2, 0.175, 0.25, 3 / 4 - 1 / 2), (3, 2, 1, 0.8, 0.7, 0.5, 0.0)]
+    assert_same_rows(calibration(scored, bands=3), expected)
+
+
+def test_calibration_on_unseen_months(spark, odd_dir, training):
+    unseen = training[training.snapshot_date > LAST_SEEN]
+    chance = ExactBaseline(training[training.snapshot_date <= LAST_SEEN]).predict(unseen)
+    chance, bad = pd.Series(chance), pd.Series(unseen.label.to_numpy() == 1)
+    bands = 1 + 10 * (chance.rank(method="min").astype(int) - 1) // len(chance)
+    expected = []
+    for band in sorted(set(bands)):
+        inside, upto = bands == band, bands <= band
+        counts = (band, int(inside.sum()), int(bad[inside].sum()))
+        rates = (chance[inside].max(), chance[inside].mean(), bad[inside].mean())
+        expected.append((*counts, *rates, upto[~bad].mean() - upto[bad].mean()))
+    assert_same_rows(queries.default_model_calibration(spark, odd_dir), expected, tolerance=1e-4)
+
+
 def test_the_challenger_holds_up_on_unseen_months(spark, larger_sample_dir):
     rows = table_from_sql(larger_sample_dir, "training_table")
     seen, unseen = rows[rows.snapshot_date <= LAST_SEEN], rows[rows.snapshot_date > LAST_SEEN]
@@ -137,7 +158,7 @@ def test_a_stored_model_scores_alike_and_needs_no_labels(spark, made_up, tmp_pat
     model.save(spark, str(tmp_path))
     unseen = made_up.where("id >= 800")
     scored = model.score(unseen).toArrow().to_pandas()
-    reloaded = challenger.DefaultModel.load(spark, str(tmp_path)).score(unseen.drop("label"))
+    reloaded = jobs.load_model(spark, str(tmp_path)).score(unseen.drop("label"))
     assert_same_rows(reloaded.select("id", "probability"), zip(scored.id, scored.probability))
     assert area_under_curve(scored.label, scored.probability) > 0.85
 
