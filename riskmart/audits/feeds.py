@@ -65,12 +65,12 @@ def check_volumes(
     A half-delivered or doubled export loads without an error, and shows here as a ``drop`` or a
     ``surge``. The median keeps one such month from raising an alarm in the next.
     """
-    counts = union_all(
-        on_every_date(rows.groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("row_count")), dates).select(
-            F.lit(name).alias("feed"), "*"
-        )
-        for name, rows in tables.items()
-    )
+
+    def count_rows(name: str) -> DataFrame:
+        landed = tables[name].groupBy(SNAPSHOT_DATE).agg(F.count("*").alias("row_count"))
+        return on_every_date(landed, dates).select(F.lit(name).alias("feed"), "*")
+
+    counts = union_all(map(count_rows, tables))
     before = Window.partitionBy("feed").orderBy(SNAPSHOT_DATE).rowsBetween(-history, -1)
     rows, usual = F.col("row_count"), F.col("usual_rows")
     verdict = (

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from riskmart.functions.text import read_key
 from riskmart.operators.components import connected_members
 from riskmart.sources.feeds import SSN_PATTERN
-from riskmart.sources.workspace import materialize
 
 PLACEHOLDER_SSN = "000-00-0000"
 
@@ -20,7 +19,4 @@ def link_identities(bronze_attributes: DataFrame) -> DataFrame:
     claims = bronze_attributes.where(ssn.rlike(SSN_PATTERN) & (ssn != PLACEHOLDER_SSN)).select(
         read_key(F.col("customer_id")).alias("customer_id"), "ssn"
     )
-    members = materialize(connected_members(claims, member="customer_id", hub="ssn"))
-    # With both sides written, Spark can broadcast the sizes, or else split a giant group.
-    sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+    return connected_members(claims, member="customer_id", hub="ssn")

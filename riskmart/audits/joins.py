@@ -34,7 +34,7 @@ def duplicate_keys(silver: DataFrame, entity: str) -> DataFrame:
 
 
 def _rows_per_customer_month(loans: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
-    """Each customer and month with its number of ``loans`` rows, and of rows in each other table."""
+    """Each customer and month with its number of rows in ``loans``, and in each other table."""
     matchable = {name: rows.dropna(subset="customer_id") for name, rows in others.items()}
     tables = {"loans": loans, **matchable}
     tagged = union_all(

@@ -48,8 +48,9 @@ def ledger_breaks(loans: DataFrame, tolerance: float = BALANCE_TOLERANCE) -> Dat
         "balance": comparable & (unexplained > tolerance),
     }
     found = F.array(*(F.when(applies, issue) for issue, applies in issues.items()))
+    previous = F.lag(F.struct("month", "sound", "mob", "balance")).over(history)
     return (
-        months.withColumn("before", F.lag(F.struct("month", "sound", "mob", "balance")).over(history))
+        months.withColumn("before", previous)
         .select(*key, F.explode(found).alias("issue"))
         .where(F.col("issue").isNotNull())
     )

@@ -11,6 +11,7 @@ from riskmart.audits import queries as audits
 from riskmart.dates import HISTORY_END, HISTORY_START, month_starts, parse_date
 from riskmart.models import jobs as model_jobs
 from riskmart.models import queries as models
+from riskmart.models.store import ModelStore
 from riskmart.operators.labels import preview_labels
 from riskmart.plans import amendments
 from riskmart.plans import queries as plans
@@ -114,26 +115,30 @@ def _stream(args: argparse.Namespace) -> None:
     job.start(inbox.stream(args.batch_bytes), args.every).awaitTermination()
 
 
+def _model_store(mart: Datamart, name: str) -> ModelStore:
+    return ModelStore(mart.spark, f"{mart.root}/models/{name}")
+
+
 def _train(args: argparse.Namespace) -> None:
-    """Fit a default model on the training table, and store it in the datamart."""
+    """Fit a default model on the training table, and store it as a new version."""
     mart = _mart(args)
-    path = f"{mart.root}/models/{args.model}"
+    store = _model_store(mart, args.model)
     if args.model == "best":
-        ranking = model_jobs.train_best(mart, path)
+        ranking = model_jobs.train_best(mart, store)
         ranking.show(truncate=False)
-        trained = not ranking.isEmpty()
+        version = None if ranking.isEmpty() else store.latest()
     else:
-        trained = model_jobs.train_baseline(mart, path) is not None
-    if not trained:
-        raise SystemExit("no model was stored: the training rows do not hold both labels")
-    print(f"stored in {path}")
+        version = model_jobs.train_baseline(mart, store)
+    if version is None:
+        raise SystemExit("no model was stored: there are too few months with both labels")
+    print(f"stored in {store.path(version)}")
 
 
 def _score(args: argparse.Namespace) -> None:
     """Score the loans that are too young to have a label, with a stored model."""
     mart, table = _mart(args), f"scores/{args.model}"
-    dates = args.dates or model_jobs.recent_dates(mart)
-    model_jobs.score_loans(mart, f"{mart.root}/models/{args.model}", mart.table(table), dates)
+    store, dates = _model_store(mart, args.model), args.dates or model_jobs.recent_dates(mart)
+    model_jobs.score_loans(mart, store, mart.table(table), dates, args.version)
     _print_counts(mart.row_counts([table], dates))
 
 
@@ -200,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     command("train", _train, mart, model)
     score = command("score", _score, mart, model)
     score.add_argument("--date", type=parse_date, action="append", dest="dates")
+    score.add_argument("--version", help="a stored version of the model, instead of the latest")
     command("inspect", _inspect, mart)
     command("list", _list)
     run = command("run", _run)

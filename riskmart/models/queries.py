@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskmart.dates import SNAPSHOT_DATE, dated
 from riskmart.frames import small_frame
 from riskmart.models import baseline, challenger, jobs, metrics, reasons, segmentation
+from riskmart.models.store import Model, ModelStore
 from riskmart.plans.datamart import TRAINING_TABLE, open_tables
 from riskmart.sources.feeds import CLICKSTREAM
 from riskmart.sources.tables import SnapshotTable
@@ -19,20 +20,21 @@ _SCORES_SCHEMA = "loan_id string, customer_id string, snapshot_date date, probab
 _REASON_SCHEMA = "reason int, feature string, value string, contribution double"
 
 
-def _model_path(spark: SparkSession, name: str) -> str:
-    return f"{new_workspace(spark, 'models')}/{name}"
+def _new_store(spark: SparkSession) -> ModelStore:
+    return ModelStore(spark, new_workspace(spark, "models"))
 
 
-def _score_or_nothing(model: jobs.Model | None, rows: DataFrame) -> DataFrame:
+def _score_or_nothing(model: Model | None, rows: DataFrame) -> DataFrame:
     return model.score(rows) if model else rows.limit(0).withColumn("probability", F.lit(0.0))
 
 
 def default_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored baseline model's coefficients, per standard deviation of each feature."""
-    path = _model_path(spark, "baseline")
-    if jobs.train_baseline(open_tables(spark, data_dir), path) is None:
+    store = _new_store(spark)
+    version = jobs.train_baseline(open_tables(spark, data_dir), store)
+    if version is None:
         return small_frame(spark, [], "term string, coefficient double")
-    return baseline.read_terms(spark, path).select("term", "coefficient")
+    return baseline.read_terms(spark, store.path(version)).select("term", "coefficient")
 
 
 def default_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +54,22 @@ def default_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_scores_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's chance of default for every loan too young to have a label."""
-    tables, path = open_tables(spark, data_dir), _model_path(spark, "baseline")
-    if jobs.train_baseline(tables, path) is None:
+    tables, store = open_tables(spark, data_dir), _new_store(spark)
+    if jobs.train_baseline(tables, store) is None:
         return small_frame(spark, [], _SCORES_SCHEMA)
     scores = SnapshotTable(spark, f"{new_workspace(spark, 'scores')}/default_scores")
-    jobs.score_loans(tables, path, scores, jobs.recent_dates(tables))
-    return scores.read()
+    jobs.score_loans(tables, store, scores, jobs.recent_dates(tables))
+    return scores.read().drop(jobs.MODEL_VERSION)
 
 
 def default_model_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last six months' labels, scored by a model on all features that never saw them."""
-    tables, path = open_tables(spark, data_dir), _model_path(spark, "challenger")
+    tables = open_tables(spark, data_dir)
     rows = challenger.challenger_inputs(tables.read(TRAINING_TABLE))
     held_out = dated(jobs.recent_dates(tables))
-    model = jobs.train_challenger(rows.where(~held_out), challenger.WIDE_LOGISTIC, path)
+    model = challenger.fit_model(rows.where(~held_out), challenger.WIDE_LOGISTIC)
+    if model:
+        _new_store(spark).add(model)
     scored = _score_or_nothing(model, rows.where(held_out))
     return scored.select("loan_id", SNAPSHOT_DATE, "label", "probability")
 
@@ -75,17 +79,19 @@ def default_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The winner is fitted again on all rows and stored.
     """
-    return jobs.train_best(open_tables(spark, data_dir), _model_path(spark, "best"))
+    return jobs.train_best(open_tables(spark, data_dir), _new_store(spark))
 
 
 def default_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new loan, the three features that most raise its risk under a random forest."""
-    tables, path = open_tables(spark, data_dir), _model_path(spark, "forest")
+    tables, store = open_tables(spark, data_dir), _new_store(spark)
     rows = challenger.challenger_inputs(tables.read(TRAINING_TABLE))
-    if jobs.train_challenger(rows, challenger.FOREST, path) is None:
+    version = jobs.train_challenger(rows, challenger.FOREST, store)
+    if version is None:
         return small_frame(spark, [], f"{_SCORES_SCHEMA}, {_REASON_SCHEMA}")
     loans = jobs.loans_to_score(tables, jobs.recent_dates(tables))
-    return reasons.top_reasons(reasons.with_contributions(loans, path), jobs.LOAN_KEYS)
+    explained = reasons.with_contributions(loans, store.path(version))
+    return reasons.top_reasons(explained, jobs.LOAN_KEYS)
 
 
 def clickstream_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def widen_loans(loans: DataFrame, customer_features: Sequence[DataFrame]) -> Dat
     rows are spread over several tasks.
     """
     hot = find_hot_keys([loans, *customer_features], CUSTOMER_MONTH)
-    return left_join_all(loans, customer_features, CUSTOMER_MONTH, hot)
+    return left_join_all(loans, customer_features, CUSTOMER_MONTH, hot, spread_by=["loan_id"])
 
 
 def meet_earlier_rows(labels: DataFrame, loan_rows: DataFrame, offset: int) -> DataFrame:
@@ -95,7 +95,8 @@ def widen_pairs(
     Hot customers are looked for among the loans, which is cheaper than pairing them twice.
     """
     hot = find_hot_keys([loans, *customer_features], CUSTOMER_MONTH)
-    return _as_training_rows(left_join_all(pairs, customer_features, CUSTOMER_MONTH, hot))
+    widened = left_join_all(pairs, customer_features, CUSTOMER_MONTH, hot, spread_by=["loan_id"])
+    return _as_training_rows(widened)
 
 
 def pair_and_widen(

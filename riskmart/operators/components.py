@@ -1,48 +1,39 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each pass shortens
-chains by a factor, so a chain of a million members needs about twenty.
+chains by a factor, so a chain of a million members needs about twenty. A hub may hold much of the
+graph: minima are taken before the shuffle, and handed back through a salted join.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.operators.skew import ROWS_PER_TASK, HotKeys, find_hot_keys, left_join_all
 from riskmart.sources.workspace import materialize
 
-HUB_SHARDS = 1024
-"""How many ways the members of one hub are split, in case it holds much of the graph."""
 
+def _with_smallest(pairs: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Add to each (``hub``, ``member``) the ``smallest`` member of its hub."""
+    minima = pairs.groupBy("hub").agg(F.min("member").alias("smallest"))
+    return left_join_all(pairs, [minima], ["hub"], hot, spread_by=["member"])
 
-def _with_smallest(pairs: DataFrame) -> DataFrame:
-    """Add to each distinct (``hub``, ``member``) the ``smallest`` member of its hub.
 
-    The minimum is taken per shard and then over the shards, and is handed back shard by shard.
-    """
-    sharded = pairs.withColumn("shard", F.pmod(F.xxhash64("member"), F.lit(HUB_SHARDS)))
-    minima = (
-        sharded.groupBy("hub", "shard")
-        .agg(F.min("member").alias("smallest"))
-        .withColumn("smallest", F.min("smallest").over(Window.partitionBy("hub")))
-    )
-    return sharded.join(minima, ["hub", "shard"])
-
-
-def _links(rows: DataFrame, high: Column, low: Column) -> DataFrame:
-    return rows.select(high.alias("high"), low.alias("low")).distinct()
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.toDF("hub", "member").union(links.select("low", "high"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Hang every node's larger neighbours on the smallest of the node and its neighbours."""
-    both_ways = links.toDF("hub", "member").union(links.select("low", "high"))
-    larger = _with_smallest(both_ways).where(F.col("member") > F.col("hub"))
-    return _links(larger, F.col("member"), F.least("hub", "smallest"))
+    larger = _with_smallest(_both_ways(links), hot).where(F.col("member") > F.col("hub"))
+    return larger.select("member", F.least("hub", "smallest")).toDF("high", "low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Hang every node, and its smaller neighbours, on the smallest of those."""
     member, smallest = F.col("member"), F.col("smallest")
     node = F.when(member == smallest, F.col("hub")).otherwise(member)
-    return _links(_with_smallest(links.toDF("hub", "member")), node, smallest)
+    hung = _with_smallest(links.toDF("hub", "member"), hot)
+    return hung.select(node, smallest).toDF("high", "low")
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -52,16 +43,28 @@ def _all_stars(links: DataFrame) -> bool:
     return roles.where((F.col("hangs") > 0) & (F.col("links") > 1)).isEmpty()
 
 
-def connected_members(memberships: DataFrame, member: str, hub: str) -> DataFrame:
+def connected_members(
+    memberships: DataFrame, member: str, hub: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Group members that share a hub, directly or through any chain of other members.
 
-    Returns ``member`` and ``group_id``, the group's smallest member, for groups of two or more.
-    Hubs are used in the first step only, and are never written to a table.
+    Returns ``member``, ``group_id`` (the group's smallest member) and ``group_size``, for groups
+    of two or more. Hubs are used in the first step only, and are never written to a table.
     """
-    pairs = memberships.select(F.col(hub).alias("hub"), F.col(member).alias("member"))
-    followers = _with_smallest(pairs.dropna().distinct()).where("member != smallest")
-    links = materialize(_links(followers, F.col("member"), F.col("smallest")))
+
+    def hot_hubs(pairs: DataFrame) -> HotKeys | None:
+        return find_hot_keys([pairs], ["hub"], rows_per_task)
+
+    pairs = memberships.select(hub, member).toDF("hub", "member").dropna()
+    followers = _with_smallest(pairs, hot_hubs(pairs)).where("member != smallest")
+    links = materialize(followers.select("member", "smallest").toDF("high", "low").distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    centres = links.select("low", "low").distinct()
-    return links.union(centres).toDF(member, "group_id")
+        # A large-star step gives no node more smaller neighbours, so one look serves both steps.
+        hot = hot_hubs(_both_ways(links))
+        links = materialize(_small_star(_large_star(links, hot), hot).distinct())
+
+    # With both sides written, Spark can broadcast the sizes, or else split a giant group.
+    sizes = materialize(links.groupBy("low").agg((F.count("*") + 1).alias("size")))
+    centres = sizes.select("low", "low", "size")
+    members = links.join(sizes, "low").select("high", "low", "size").union(centres)
+    return members.toDF(member, "group_id", "group_size")

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from riskmart.frames import small_frame, union_all
 
-ROWS_PER_TASK = 2_000_000
-"""A key is hot in a table that has more rows of it than this."""
+ROWS_PER_TASK = 250_000
+"""A key is hot in a table that has more rows of it than this: some 100 MB of the widest rows."""
 
 MAX_HOT_KEYS = 10_000
 """Bounds the broadcast list. The hottest keys are kept; the rest are joined unsalted."""
 
 _PROBES_PER_TASK = 50
-_LEAST_BYTES_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -47,9 +46,10 @@ def _matched(table: int) -> str:
     return f"_matched_{table}"
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which for Parquet comes from file sizes and costs no job."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def _gets_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows pass Spark's own size check. It goes by file sizes and costs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit
 
 
 def find_hot_keys(
@@ -58,13 +58,15 @@ def find_hot_keys(
     """The keys that are hot in any of the tables, left one first; ``None`` if there are none.
 
     Key sizes are estimated from a sample of the key columns, which needs almost no shuffle. The
-    estimate decides only how the work is split, and never which rows the join returns. Tables that
-    one task could take whole are not looked at.
+    estimate decides only how the work is split, and never which rows the join returns.
+
+    Give the left table alone to join it with its own aggregate. Where Spark will broadcast the
+    other sides, no key is shuffled and none is looked for.
     """
-    if max(map(_estimated_bytes, tables)) < rows_per_task * _LEAST_BYTES_PER_ROW:
+    left, *others = tables
+    if all(map(_gets_broadcast, others or [left])):
         return None
     fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
-    left, *others = tables
     # A null key matches nothing, but the left table keeps such rows, so they may be hot there.
     matchable = [left, *(table.dropna(subset=list(keys)) for table in others)]
     probes = union_all(
@@ -76,11 +78,12 @@ def find_hot_keys(
         F.ceil(F.count_if(F.col("_table") == number) / (fraction * rows_per_task))
         for number in range(len(tables))
     ]
+    most = F.array_max(F.array(*counts))
     hottest = (
         probes.groupBy(*keys)
         .agg(*(F.greatest(n, F.lit(1)).cast("int").alias(c) for n, c in zip(needed, counts)))
-        .where(F.greatest(*counts) > 1)
-        .orderBy(F.greatest(*counts).desc())
+        .where(most > 1)
+        .orderBy(most.desc())
         .limit(MAX_HOT_KEYS)
     )
     found = hottest.collect()
@@ -88,7 +91,9 @@ def find_hot_keys(
     return HotKeys(small_frame(left.sparkSession, found, hottest.schema), split) if split else None
 
 
-def _salt(rows: DataFrame, table: int, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+def _salt(
+    rows: DataFrame, table: int, keys: Sequence[str], hot: HotKeys, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Give each row one shard of its own table, and a copy in every shard of the others."""
     aliases = [f"_hot_{key}" for key in keys]
     counts = [_shards(number) for number in hot.tables]
@@ -98,22 +103,30 @@ def _salt(rows: DataFrame, table: int, keys: Sequence[str], hot: HotKeys) -> Dat
     for number in hot.tables:
         count = F.col(_shards(number))
         # The input partition tells apart even exact copies, and is the same when a task is retried.
-        own = F.spark_partition_id() % count
+        own = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *spread_by).cast("long"), count)
         every = F.explode(F.sequence(F.lit(0), count - 1))
-        rows = rows.withColumn(_shard(number), own if number == table else every)
+        rows = rows.withColumn(_shard(number), own.cast("int") if number == table else every)
     return rows.drop(*counts).withColumn(_matched(table), F.lit(True)) if table else rows
 
 
 def left_join_all(
-    left: DataFrame, others: Sequence[DataFrame], keys: Sequence[str], hot: HotKeys | None = None
+    left: DataFrame,
+    others: Sequence[DataFrame],
+    keys: Sequence[str],
+    hot: HotKeys | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Left-join each of ``others`` in turn. The keys come first; ``hot`` changes no result."""
+    """Left-join each of ``others`` in turn. The keys come first; ``hot`` changes no result.
+
+    ``spread_by`` names columns of ``left`` that vary within a hot key. With them, its rows are
+    spread even if they all lie in one input partition.
+    """
     if hot is None:
         return reduce(lambda rows, other: rows.join(other, list(keys), "left"), others, left)
 
     shard_keys = [_shard(number) for number in hot.tables]
-    first, *rest = (_salt(rows, n, keys, hot) for n, rows in enumerate([left, *others]))
-    joined = left_join_all(first, rest, [*keys, *shard_keys])
+    salted = [_salt(rows, number, keys, hot) for number, rows in enumerate(others, start=1)]
+    joined = left_join_all(_salt(left, 0, keys, hot, spread_by), salted, [*keys, *shard_keys])
 
     # A key that is split in a table does occur there, so a copy that met none of it is surplus.
     genuine = [(F.col(_shards(n)) == 1) | F.col(_matched(n)) for n in hot.tables if n > 0]

@@ -22,7 +22,7 @@ def row_statuses(loans: DataFrame) -> DataFrame:
 
 
 def merge_statuses(statuses: DataFrame) -> DataFrame:
-    """One status per loan. Its ``default_dates`` are distinct snapshots, so the list stays short."""
+    """One status per loan. Its ``default_dates`` are distinct snapshots, and so stay few."""
     latest = F.max(F.struct(LAST_SNAPSHOT, "current_dpd"))
     default_dates = F.array_distinct(F.flatten(F.collect_set("default_dates")))
     return statuses.groupBy("loan_id").agg(

@@ -40,7 +40,8 @@ LABEL_DEFINITIONS = (LabelDefinition(30, 6), LabelDefinition(60, 9), LabelDefini
 
 def new_datamart(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> Datamart:
     """A datamart in the workspace that holds just these tables, made from the raw feeds."""
-    mart, derived = Datamart(spark, new_workspace(spark, "datamart")), DerivedTables(spark, data_dir)
+    mart = Datamart(spark, new_workspace(spark, "datamart"))
+    derived = DerivedTables(spark, data_dir)
 
     def store(name: str) -> None:
         mart.table(name).replace(derived.read(name), MONTHS)

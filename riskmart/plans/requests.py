@@ -86,5 +86,6 @@ def trainable_label_dates(
         .join(on_every_date(label_counts, stored_dates), SNAPSHOT_DATE)
         .join(feature_dates, month_number(F.col("feature_date")) == feature_month)
         .where(F.col("feature_date") >= F.col("start_date"))
-        .select("request_id", F.col(SNAPSHOT_DATE).alias("label_date"), "feature_date", "label_rows")
+        .withColumnRenamed(SNAPSHOT_DATE, "label_date")
+        .select("request_id", "label_date", "feature_date", "label_rows")
     )

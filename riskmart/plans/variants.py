@@ -58,7 +58,9 @@ def build_training_variant(
     return table
 
 
-def build_daily_silver(mart: Datamart, feed_name: str, source: Source, days: Dates) -> SnapshotTable:
+def build_daily_silver(
+    mart: Datamart, feed_name: str, source: Source, days: Dates
+) -> SnapshotTable:
     """Clean a feed for any calendar days. Only days that have had rows get a snapshot."""
     feed = feed_named(feed_name)
     rows = straight_to_silver(stages.read_source(mart, source), feed, days)
@@ -72,8 +74,8 @@ def load_branch_files(
 ) -> SnapshotTable:
     """Clean the branches' files of one feed into a table that keeps ``file_id`` and ``line_no``.
 
-    A file that lacks a column, or names no known feed, does not stop the others. It is listed
-    with the reason in a Parquet folder named like the table, with ``_rejected`` added.
+    A file that lacks a column, or names no known feed, does not stop the others. It is added,
+    with the reason and the time, to a Parquet folder named like the table plus ``_rejected``.
     """
     feed = feed_named(feed_name)
     table = mart.table(f"{feed.silver}_from_branches")
@@ -83,7 +85,7 @@ def load_branch_files(
     )
 
     def report_rejected() -> None:
-        rejected.write.mode("overwrite").parquet(report)
+        rejected.withColumn("rejected_at", F.now()).write.mode("append").parquet(report)
         if count := rejected.count():
             log.warning("%d files were rejected; they are listed in %s", count, report)
 

@@ -43,7 +43,7 @@ def default_rate_cube(training: DataFrame) -> DataFrame:
 
 
 def loan_type_default_rates(training: DataFrame) -> DataFrame:
-    """The default rate of borrowers who hold each kind of loan, and its ``lift`` over everyone's."""
+    """The default rate of the holders of each kind of loan, and its ``lift`` over everyone's."""
     lists = training.groupBy("type_of_loan").agg(*_outcomes())
     overall = lists.agg(ratio(F.sum("defaults"), F.sum("row_count"))).scalar()
     pieces = F.transform(F.split("type_of_loan", ","), lambda piece: F.trim(piece))

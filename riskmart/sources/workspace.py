@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for a block of work, so that a stream leaves nothing behind."""
+    """Like ``materialize``, but for one block of work, so that a stream leaves nothing behind."""
     spark = rows.sparkSession
     with Folder(spark, _shared_folder(spark)).staging(_new_name("rows")) as folder:
         yield _written(rows, folder)

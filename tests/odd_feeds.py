@@ -52,7 +52,8 @@ class _Generator:
 
     def day(self, day: date) -> str | None:
         odd = (
-            *(None, "", "pending", f"{day:%d/%m/%Y}", f"{day.year}-02-30", "0000-01-01", f"{day:%Y-%m}"),
+            *(None, "", "pending", f"{day:%d/%m/%Y}"),
+            *(f"{day.year}-02-30", "0000-01-01", f"{day:%Y-%m}"),
             *(f"{day.year}-{day.month}-1", f" {day}\n", f"{day} 00:00:00", f"{day}T00:00:00"),
             *(f"{day} 13:05:00", f"{day} 24:00:00", f"{day} 00:00", f"{day}T", f"{day} "),
             *(str(day + timedelta(days=14)), str(day - timedelta(days=1))),
@@ -82,7 +83,8 @@ class _Generator:
             balance, overdue, risk = 12000.0, 0.0, self.random.choice((0.05, 0.2, 0.6))
             for age in range(self.random.choice((4, 8, 13, 15))):
                 due = 1000.0 if age else 0.0
-                paid = self.random.choice((0, 250)) if self.random.random() < risk else due + overdue
+                short = self.random.random() < risk
+                paid = self.random.choice((0, 250)) if short else due + overdue
                 paid = self.sometimes(paid if age else 0, (2500,), 0.03)
                 balance, overdue = balance - paid, overdue + due - paid
                 numbers = {
@@ -118,7 +120,8 @@ class _Generator:
             if field.name == "age":
                 row["age"] = self.sometimes(str(self.random.randint(15, 103)), ODD_NUMBERS)
             elif field.numeric:
-                usual = self.random.choice((self.random.randint(-2, 22), self.random.uniform(0, 99)))
+                whole, real = self.random.randint(-2, 22), self.random.uniform(0, 99)
+                usual = self.random.choice((whole, real))
                 chance = 0.01 if feed is CLICKSTREAM else 0.1
                 row[field.name] = self.sometimes(str(round(usual, 2)), ODD_NUMBERS, chance)
             elif field.name == "ssn":
@@ -148,7 +151,7 @@ class _Generator:
         rows = [
             {
                 "correction_id": number,
-                "received_at": datetime(2025, 3, 1) + timedelta(microseconds=self.random.randrange(3)),
+                "received_at": datetime(2025, 3, 1, microsecond=self.random.randrange(3)),
                 **self.customer_row(FINANCIALS, self.customer(), self.random.choice(MONTHS[::2])),
             }
             for number in range(150)

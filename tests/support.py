@@ -51,7 +51,8 @@ def in_order(rows) -> list[tuple]:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same rows equally often. Floats may differ by rounding."""
     actual, expected = (
-        rows_of(rows) if isinstance(rows, DataFrame) else in_order(rows) for rows in (actual, expected)
+        rows_of(rows) if isinstance(rows, DataFrame) else in_order(rows)
+        for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         for left, right in zip(got, wanted, strict=True):

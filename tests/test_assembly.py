@@ -38,7 +38,8 @@ def test_customer_features_join_on_the_exact_month(spark):
 def test_a_label_meets_only_the_features_of_six_months_before(spark):
     history = [("L", "earlier owner", day) for day in month_starts("2023-01-01", "2023-12-01")]
     loans = small_frame(spark, [*history, ("late", "X", FEBRUARY), (None, "X", JANUARY)], LOAN)
-    labels = small_frame(spark, [(loan, "owner", 1, "d", JULY) for loan in ("L", "late", None)], LABEL)
+    labelled = [(loan, "owner", 1, "d", JULY) for loan in ("L", "late", None)]
+    labels = small_frame(spark, labelled, LABEL)
     ages = [customer_table(spark, "age", [(*row[1:], row[2].month) for row in history])]
     expected = [("L", "owner", 1, "d", JULY, 1)]
     assert_same_rows(pair_labels(labels, widen_loans(loans, ages)), expected)

@@ -64,8 +64,8 @@ def test_every_stored_table(built, odd_dir, name):
 
 
 def test_personal_data_stays_in_bronze(spark, built):
-    holders = [name for name in TABLES if "ssn" in spark.read.parquet(built.table(name).path).columns]
-    assert holders == [ATTRIBUTES.bronze]
+    columns = {name: spark.read.parquet(built.table(name).path).columns for name in TABLES}
+    assert [name for name in TABLES if {"name", "ssn"} & set(columns[name])] == [ATTRIBUTES.bronze]
 
 
 def test_row_counts_are_reported_with_empty_months(built, caplog):
@@ -173,7 +173,7 @@ def test_a_restatement_rewrites_only_what_depends_on_it(spark, copy, odd_dir):
 
 def test_later_customer_rows_change_no_training_row(spark, built, copy, odd_dir):
     everyone_is_99 = read_raw(spark, odd_dir, ATTRIBUTES.raw).withColumn("age", F.lit("99"))
-    rebuilt = restate(copy, ATTRIBUTES.name, everyone_is_99, month_starts("2024-05-01", HISTORY_END))
+    rebuilt = restate(copy, ATTRIBUTES.name, everyone_is_99, month_starts("2024-05-01"))
     assert rebuilt == [date(2024, 11, 1), date(2024, 12, 1)]
     assert rows_of(copy.read(TRAINING_TABLE, rebuilt).select("age").dropna().distinct()) == [(99,)]
     earlier = month_starts("2023-07-01", "2024-10-01")
@@ -220,4 +220,5 @@ def test_each_feed_keeps_its_row_count_through_the_layers(built):
     counts = {(name, day): rows for name, day, rows in built.row_counts().collect()}
     for feed in FEEDS:
         for day in month_starts():
-            assert counts[feed.bronze, day] == counts[feed.silver, day] == counts[feed.features, day]
+            assert counts[feed.bronze, day] == counts[feed.silver, day]
+            assert counts[feed.silver, day] == counts[feed.features, day]

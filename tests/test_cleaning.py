@@ -116,7 +116,8 @@ def test_personal_data_is_checked_and_then_dropped(spark):
     raw = delivery(spark, ATTRIBUTES, *({"name": ssn, "ssn": ssn} for ssn in numbers))
     checked = apply_rules(enforce_schema(raw, ATTRIBUTES), ATTRIBUTES)
     assert dict(checked.select("name", "ssn").collect()) == numbers
-    assert to_silver(raw, ATTRIBUTES).columns == ["customer_id", "age", "occupation", "snapshot_date"]
+    stored = to_silver(raw, ATTRIBUTES).columns
+    assert stored == ["customer_id", "age", "occupation", "snapshot_date"]
 
 
 def test_age_groups(spark):
@@ -168,7 +169,8 @@ def test_bronze_keeps_midnight_of_the_requested_dates_only(any_mode):
 
 
 def test_unlisted_columns_pass_through_and_missing_ones_fail(spark):
-    raw = delivery(spark, ATTRIBUTES, {"snapshot_date": JULY}).withColumn("Branch.Ref", F.lit(" b "))
+    raw = delivery(spark, ATTRIBUTES, {"snapshot_date": JULY})
+    raw = raw.withColumn("Branch.Ref", F.lit(" b "))
     assert to_silver(to_bronze(raw, [JULY]), ATTRIBUTES).first()["branch.ref"] == " b "
     with pytest.raises(ValueError, match="lacks the columns ssn"):
         to_silver(to_bronze(raw.drop("ssn"), [JULY]), ATTRIBUTES)

@@ -1,12 +1,14 @@
 """Connected components against a brute-force search."""
 
 import random
+from unittest.mock import Mock
+
+import pytest
 
 from riskmart.frames import small_frame
 from riskmart.operators import components
 from riskmart.operators.components import connected_members
-from riskmart.sources.workspace import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def brute_force(memberships):
@@ -17,7 +19,7 @@ def brute_force(memberships):
             touched = [group for group in groups if group & nodes]
             groups = [group for group in groups if not group & nodes] + [nodes.union(*touched)]
     members = [[name for kind, name in group if kind == "member"] for group in groups]
-    return [(name, min(group)) for group in members if len(group) > 1 for name in group]
+    return [(name, min(group), len(group)) for group in members if len(group) > 1 for name in group]
 
 
 def tangle():
@@ -31,18 +33,21 @@ def tangle():
     return chain + crowd * 2 + collector + scattered + odd
 
 
-def test_chains_crowds_and_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10mb", "-1"], ids=["broadcast", "salted"])
+def test_chains_crowds_and_odd_rows(spark, broadcast_limit):
     rows = small_frame(spark, tangle(), "who string, what string")
-    assert_same_rows(connected_members(rows, "who", "what"), brute_force(tangle()))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        groups = connected_members(rows, "who", "what", rows_per_task=10)
+        assert_same_rows(groups, brute_force(tangle()))
 
 
 def test_a_giant_group_needs_few_passes(spark, monkeypatch):
-    written = []
-    monkeypatch.setattr(components, "materialize", lambda rows: written.append(1) or materialize(rows))
+    passes = Mock(wraps=components._large_star)
+    monkeypatch.setattr(components, "_large_star", passes)
     # Every member shares one hub of its own with the largest, so none starts near the smallest.
     rows = spark.range(50_000).selectExpr("explode(array(id, 50000)) AS who", "id AS what")
     groups = connected_members(rows, "who", "what").groupBy("group_id").count().collect()
-    assert groups == [(0, 50_001)] and len(written) <= 3
+    assert groups == [(0, 50_001)] and passes.call_count <= 2
 
 
 def test_nothing_shared(spark):

@@ -18,7 +18,8 @@ LINES = "file_id long, line_no long, feed string, line_text string"
 
 def test_exported_text_reads_back_exactly(spark, tmp_path):
     draw = random.Random(0)
-    pieces = ["a", " ", "\t", "\n", "\r", "\r\n", '"', "\\", '\\"', ",", "#", "\0", "é", "😀", "﻿"]
+    pieces = ["a", " ", "\t", "\n", "\r", "\r\n", '"', "\\", '\\"', ",", "#", "\0"]
+    pieces += ["é", "😀", "\ufeff"]
     rows = [
         [str(number), *("".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(2))]
         for number in range(3000)
@@ -104,6 +105,7 @@ def test_a_rejected_file_is_reported_and_stops_no_other(spark, mart, caplog):
     loaded = table.read().select("line_no", "loan_id", "customer_id", "balance")
     assert_same_rows(loaded, [(2, "L1", "C1", 5.0), (3, None, None, 8.0)])
     assert table.dates() == [date(2023, 6, 1), date(2023, 7, 1)]
-    report = spark.read.parquet(f"{table.path}_rejected").select("file_id", "status", "missing_columns")
+    rejected = spark.read.parquet(f"{table.path}_rejected")
+    report = rejected.select("file_id", "status", "missing_columns")
     assert_same_rows(report, [(1, "missing_columns", "loan_id"), (2, "unknown_feed", "")])
     assert "2 files were rejected" in caplog.text

@@ -50,6 +50,7 @@ def test_every_day_includes_both_ends():
 def test_features_may_not_precede_the_requested_start(spark):
     asked = [(1, "2023-01-01", "2024-12-01", None), (2, "2023-01-15", "2024-12-01", 6)]
     labels = small_frame(spark, [(date(2023, 7, 1),)] * 2, "snapshot_date date")
-    plan = rows_of(trainable_label_dates(small_frame(spark, asked, REQUEST), labels, month_starts()))
+    requests = small_frame(spark, asked, REQUEST)
+    plan = rows_of(trainable_label_dates(requests, labels, month_starts()))
     assert [sum(row[0] == request for row in plan) for request in (1, 2)] == [18, 17]
     assert [row for row in plan if row[3]] == [(1, date(2023, 7, 1), date(2023, 1, 1), 2)]

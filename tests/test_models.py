@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from riskmart.dates import shift_months
 from riskmart.frames import small_frame
-from riskmart.models import baseline, challenger, jobs, queries, reasons, segmentation
+from riskmart.models import baseline, challenger, queries, reasons, segmentation
 from riskmart.models.encoding import CATEGORY_INPUTS, INPUTS, NUMERIC_INPUTS
 from riskmart.models.metrics import calibration, measure, to_log_odds
+from riskmart.models.store import ModelStore
 from riskmart.operators.features import MAIN_FEATURES
 from riskmart.sources.feeds import CLICK_MEASURES
 from tests.support import assert_same_rows, table_from_sql
@@ -79,17 +80,27 @@ def test_coefficients_are_the_minimiser(spark, odd_dir, training):
     assert fitted == pytest.approx(exact, rel=1e-3, abs=1e-7)
 
 
-def test_features_without_spread_get_no_weight_and_one_label_gives_no_model(spark, made_up, tmp_path):
+def test_constant_features_get_no_weight_and_one_label_gives_no_model(spark, made_up, tmp_path):
     rows = made_up.withColumn("debt_to_income", F.lit(0.1))
     model = baseline.fit_baseline(rows)
     weighted = {term.name for term in model.terms if term.coefficient}
     assert weighted == {"age", "interest_rate"}
-    model.save(spark, str(tmp_path / "model"))
-    assert jobs.load_model(spark, str(tmp_path / "model")) == model
+    store = ModelStore(spark, str(tmp_path))
+    assert store.load(store.add(model)) == model
     assert baseline.fit_baseline(rows.where("label = 0")) is None
     assert challenger.fit_model(rows.where("label = 1"), challenger.WIDE_LOGISTIC) is None
 
 
+def test_a_new_version_keeps_the_old_one_and_a_failed_one_is_never_the_latest(spark, tmp_path):
+    store, term = ModelStore(spark, str(tmp_path)), baseline.Term("age", 40.0, 10.0, 0.5)
+    models = [baseline.BaselineModel((term,), intercept) for intercept in (-1.0, -2.0)]
+    versions = [store.add(model) for model in models]
+    with pytest.raises(ValueError):
+        store.add(baseline.BaselineModel((term,), "not a number"))
+    assert store.latest() == versions[1]
+    assert [store.load(version) for version in versions] == models
+
+
 def test_backtest(spark, odd_dir, training):
     expected = []
     for day, test in training[training.snapshot_date > LAST_SEEN].groupby("snapshot_date"):
@@ -113,8 +124,9 @@ def test_scores_of_new_loans(spark, odd_dir, training):
 
 
 def test_metrics_with_ties_and_with_one_label(spark):
-    rows = [("mixed", y, p) for y, p in [(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.5), (0, 0.9), (1, 1.0)]]
-    scored = small_frame(spark, [*rows, ("good", 0, 0.5)], "g string, label int, probability double")
+    mixed = [(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.5), (0, 0.9), (1, 1.0)]
+    rows = [*(("mixed", *row) for row in mixed), ("good", 0, 0.5)]
+    scored = small_frame(spark, rows, "g string, label int, probability double")
     loss = -np.log([0.9, 0.5, 0.5, 0.5, 0.1, 1.0]).mean()
     expected = [("mixed", 6, 3, 3.5 / 6, loss, 6 / 9), ("good", 1, 0, 0.5, np.log(2), None)]
     scored = scored.withColumn("log_odds", to_log_odds(F.col("probability")))
@@ -155,19 +167,21 @@ def test_the_challenger_holds_up_on_unseen_months(spark, larger_sample_dir):
 @pytest.mark.parametrize("candidate", challenger.CANDIDATES[::2], ids=lambda c: c.family)
 def test_a_stored_model_scores_alike_and_needs_no_labels(spark, made_up, tmp_path, candidate):
     model = challenger.fit_model(made_up.where("id < 800"), candidate)
-    model.save(spark, str(tmp_path))
+    store = ModelStore(spark, str(tmp_path))
+    version = store.add(model)
     unseen = made_up.where("id >= 800")
     scored = model.score(unseen).toArrow().to_pandas()
-    reloaded = jobs.load_model(spark, str(tmp_path)).score(unseen.drop("label"))
+    reloaded = store.load(version).score(unseen.drop("label"))
     assert_same_rows(reloaded.select("id", "probability"), zip(scored.id, scored.probability))
     assert area_under_curve(scored.label, scored.probability) > 0.85
 
 
 def test_the_search_finds_the_family_that_suits_the_data(made_up):
-    either_extreme = made_up.withColumn("label", (F.abs(F.col("interest_rate") - 20) > 14).cast("int"))
+    either_extreme = F.abs(F.col("interest_rate") - 20) > 14
+    rows = made_up.withColumn("label", either_extreme.cast("int"))
     candidates = [challenger.WIDE_LOGISTIC, challenger.FOREST]
     too_early, fair = [date(2024, 3, 1)], [date(2024, 11, 1), date(2024, 12, 1)]
-    best, other = challenger.compare_candidates(either_extreme, [too_early, fair], candidates).collect()
+    best, other = challenger.compare_candidates(rows, [too_early, fair], candidates).collect()
     assert (best.place, best.family, best.folds) == (1, "forest", 1)
     assert best.mean_auc > 0.9 and other.mean_auc < 0.7
 

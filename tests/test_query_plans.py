@@ -68,7 +68,8 @@ def test_a_skewed_training_join_is_split(spark, stored):
 
 
 def test_the_worklist_is_cut_before_it_is_shuffled(stored):
-    assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(worklist(stored.read(LOANS.features))))
+    plan = plan_of(worklist(stored.read(LOANS.features)))
+    assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
 
 
 def test_lines_are_not_shuffled_when_the_headers_are_few(spark, sample_dir):

@@ -24,7 +24,8 @@ def test_totals_and_quantiles_across_many_ranges(spark):
     counts = {group: sorted(Counter(values).items()) for group, values in samples.items()}
     rows = [(group, value, n) for group, pairs in counts.items() for value, n in pairs]
     with settings(spark, MANY_RANGES):
-        totals = running_totals(small_frame(spark, rows, "g string, v double, n long"), ["g"], "v", ["n"])
+        values = small_frame(spark, rows, "g string, v double, n long")
+        totals = running_totals(values, ["g"], "v", ["n"])
 
     assert_same_rows(
         totals.select("g", "v", "n_upto", "n_total"),

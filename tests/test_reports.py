@@ -14,7 +14,7 @@ MONTHS = JANUARY, FEBRUARY, MARCH = month_starts("2023-01-01", "2023-03-01")
 
 
 def loans(spark, *rows: tuple[str | None, date, int | None, float]):
-    """Silver rows from a loan id, date, days past due and balance. Each loan is its own customer."""
+    """Silver rows from an id, date, days past due and balance. The id is the customer's too."""
     schema = "loan_id string, snapshot_date date, dpd int, balance float"
     return small_frame(spark, rows, schema).selectExpr(
         "*", "loan_id AS customer_id", "0 AS overdue_amt"
@@ -29,7 +29,7 @@ def test_the_bridge_explains_every_change_of_the_balance(spark):
         *[("grows", FEBRUARY, 0, 1000), ("grows", MARCH, 0, 1200), (None, MARCH, 0, 9)],
     )
     bridge = histories.balance_movements(book, MONTHS)
-    assert bridge.columns[1:] == ["opening", "new", "returned", "raised", "repaid", "gone", "closing"]
+    assert bridge.columns[1:] == "opening new returned raised repaid gone closing".split()
     assert rows_of(bridge) == [
         (FEBRUARY, 108, 1000, 0, 0, 30, 8, 1070),
         (MARCH, 1070, 0, 5, 200, 0, 70, 1205),

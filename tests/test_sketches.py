@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmart.audits import queries
-from riskmart.audits.sketches import PERCENTILES, distinct_customers, heavy_customers, numeric_quantiles
+from riskmart.audits.sketches import (
+    PERCENTILES,
+    distinct_customers,
+    heavy_customers,
+    numeric_quantiles,
+)
 from riskmart.sources.feeds import FEEDS, FINANCIALS
 from tests.support import table_from_sql
 

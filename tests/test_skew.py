@@ -14,6 +14,13 @@ SHUFFLED = {
 }
 
 
+@pytest.fixture(autouse=True)
+def shuffled(spark):
+    """Join these small tables the way that large ones are joined."""
+    with settings(spark, SHUFFLED):
+        yield
+
+
 def table(spark, name, rows, hot_key="id", spread=40, value="id"):
     """Every third row has the hot key. The others are spread over a few keys."""
     key = f"CAST(IF(id % 3 = 0, {hot_key}, id % {spread}) AS STRING) AS key"
@@ -33,20 +40,21 @@ def table(spark, name, rows, hot_key="id", spread=40, value="id"):
 )
 def test_salted_join_equals_plain_join(spark, hot_keys, split):
     left = table(spark, "a", 120, hot_keys[0])
-    others = [table(spark, "b", 90, hot_keys[1], 50, value="0"), table(spark, "c", 75, hot_keys[2], 20)]
+    copies = table(spark, "b", 90, hot_keys[1], 50, value="0")
+    others = [copies, table(spark, "c", 75, hot_keys[2], 20)]
     hot = find_hot_keys([left, *others], ["key"], rows_per_task=10)
     assert hot.tables == split
-    with settings(spark, SHUFFLED):
-        salted, plain = left_join_all(left, others, ["key"], hot), left_join_all(left, others, ["key"])
-        assert salted.columns == plain.columns
-        assert_same_rows(salted, plain)
+    salted, plain = left_join_all(left, others, ["key"], hot), left_join_all(left, others, ["key"])
+    assert salted.columns == plain.columns
+    assert_same_rows(salted, plain)
 
 
 def test_shards_that_hold_no_rows_add_none(spark):
     left = spark.range(3).selectExpr("'k' AS key", "id AS a")
     copies = spark.range(100, numPartitions=1).selectExpr("'k' AS key", "7 AS b")
     hot = find_hot_keys([left, copies], ["key"], rows_per_task=10)
-    assert_same_rows(left_join_all(left, [copies], ["key"], hot), [("k", a, 7) for a in range(3)] * 100)
+    expected = [("k", a, 7) for a in range(3)] * 100
+    assert_same_rows(left_join_all(left, [copies], ["key"], hot), expected)
 
 
 def test_a_hot_key_is_spread_over_tasks(spark):
@@ -57,15 +65,30 @@ def test_a_hot_key_is_spread_over_tasks(spark):
         joined = left_join_all(left, [right], ["key"], hot)
         return max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count()))
 
-    with settings(spark, SHUFFLED):
-        assert largest_task(None) > 20_000
-        assert largest_task(find_hot_keys([left, right], ["key"], rows_per_task=2000)) < 9_000
+    assert largest_task(None) > 20_000
+    assert largest_task(find_hot_keys([left, right], ["key"], rows_per_task=2000)) < 9_000
+
+
+def test_a_hot_key_within_one_input_partition_is_spread_too(spark):
+    left = spark.range(20_000, numPartitions=1).selectExpr("'dealer' AS key", "id")
+    right = spark.range(1).selectExpr("'dealer' AS key", "7 AS b")
+    hot = find_hot_keys([left], ["key"], rows_per_task=1000)
+    joined = left_join_all(left, [right], ["key"], hot, spread_by=["id"])
+    tasks = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("b")))]
+    assert sum(tasks) == 20_000 and max(tasks) < 5000
 
 
 def test_even_keys_are_not_salted(spark):
     assert find_hot_keys([table(spark, "a", 1000), table(spark, "b", 1000)], ["key"], 500) is None
 
 
+def test_nothing_is_salted_when_the_other_side_is_broadcast(spark):
+    tables = [table(spark, "a", 3 * 10**6, "-1"), table(spark, "b", 10)]
+    assert find_hot_keys(tables, ["key"]).tables == (0,)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        assert find_hot_keys(tables, ["key"]) is None
+
+
 def test_keys_beyond_the_broadcast_bound_are_still_joined(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
     left, right = table(spark, "a", 300, spread=5), table(spark, "b", 30, spread=4)

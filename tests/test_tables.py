@@ -71,8 +71,9 @@ def test_a_torn_snapshot_is_replaced(table, rows, new_rows):
 
 def test_a_failed_write_leaves_the_old_snapshots(table, rows):
     failing = rows((JANUARY, "x")).repartition(2).withColumn("value", F.raise_error("value"))
+    failing = failing.withColumn("value", F.col("value").cast("string"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        table.replace(failing.withColumn("value", F.col("value").cast("string")), [JANUARY, FEBRUARY])
+        table.replace(failing, [JANUARY, FEBRUARY])
     assert table.read().count() == 3
 
 

@@ -37,7 +37,8 @@ def test_floats(any_mode):
         "7.": 7.0,
         "16777217": 16777216.0,
         "1e-60": 0.0,
-        **dict.fromkeys(("1e39", "-1e39", "NaN", "Infinity", "12,50", "9_", "1.5f", "1e", "", None)),
+        **dict.fromkeys(("1e39", "-1e39", "NaN", "Infinity", "12,50", "9_")),
+        **dict.fromkeys(("1.5f", "1e", "", None)),
     }
     assert read_all(any_mode, read_float, expected) == expected
 
