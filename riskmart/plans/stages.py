@@ -15,6 +15,7 @@ from riskmart.dates import DateLike, parse_dates, shift_months
 from riskmart.frames import concurrently
 from riskmart.operators.assembly import pair_labels, widen_loans
 from riskmart.operators.cleaning import to_silver
+from riskmart.operators.corrections import INTAKE_TYPES
 from riskmart.operators.features import add_features
 from riskmart.operators.ingest import to_bronze
 from riskmart.operators.labels import LabelDefinition, label_loans
@@ -54,9 +55,12 @@ def build_silver(mart: Datamart, feed_name: str, dates: Dates) -> None:
 
 
 def build_features(mart: Datamart, feed_name: str, dates: Dates) -> None:
-    """Add the feed's features to its silver snapshots, file by file and without a shuffle."""
+    """Add the feed's features to its silver snapshots, file by file and without a shuffle.
+
+    Which correction a row came from, and when, stays in silver: no model may learn from that.
+    """
     feed = feed_named(feed_name)
-    rows = add_features(mart.read(feed.silver, dates), feed)
+    rows = add_features(mart.read(feed.silver, dates).drop(*INTAKE_TYPES), feed)
     mart.table(feed.features).replace(rows, dates, rebalance=False)
 
 

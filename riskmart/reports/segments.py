@@ -59,7 +59,8 @@ def dealer_outcomes(labels: DataFrame, least_labels: int = DEALER_LABELS) -> Dat
     """The defaults of each customer with many labels, against those that their months would give.
 
     ``z_score`` is the excess in standard deviations, if each loan defaulted at the whole book's
-    rate of its month. A dealer above 3 is unlikely to be merely unlucky.
+    rate of its month. A dealer above 3 is unlikely to be merely unlucky. Only those rates, one row
+    per month, are broadcast.
     """
     rows, defaults, rate = F.col("row_count"), F.col("defaults"), F.col("month_rate")
     months = materialize(labels.groupBy(*CUSTOMER_MONTH).agg(*_outcomes()))

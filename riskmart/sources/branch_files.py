@@ -20,14 +20,17 @@ def read_lines(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
     """The numbered lines of a feed's files, as ``BranchFiles`` takes them. Paths are the ids.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and continues from
-    the line counts of the splits before it.
+    the line counts of the splits before it. The lines are written down first, because a second
+    scan may cut other splits if executors have come or gone.
     """
     split = ["file_id", "split"]
-    lines = spark.read.text(str(path)).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
+    lines = materialize(
+        spark.read.text(str(path)).select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
     )
     lines_upto = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
     shifts = (

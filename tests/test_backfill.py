@@ -181,7 +181,7 @@ def test_later_customer_rows_change_no_training_row(spark, built, copy, odd_dir)
     assert_same_rows(copy.read(TRAINING_TABLE, earlier), built.read(TRAINING_TABLE, earlier))
 
 
-def test_corrections_apply_in_any_order_and_reach_the_gold_tables(spark, copy, odd_dir):
+def test_corrections_apply_in_any_order_and_reach_the_gold_tables(spark, built, copy, odd_dir):
     corrections, before = read_raw(spark, odd_dir, "financial_corrections"), files_under(copy.root)
     newer = F.col("correction_id") % 2 == 0
     merge_corrections(copy, corrections.where(newer), month_starts())
@@ -193,7 +193,11 @@ def test_corrections_apply_in_any_order_and_reach_the_gold_tables(spark, copy, o
     assert rewritten(before, copy) == {FINANCIALS.silver: [f"{month:%Y-%m}" for month in months]}
 
     refresh_gold(copy, FINANCIALS.name, months)
-    assert not copy.read(TRAINING_TABLE).dropna(subset="correction_id").isEmpty()
+    features = copy.read(FINANCIALS.features)
+    assert_same_rows(features.select(*FINANCIALS.columns), merged.select(*FINANCIALS.columns))
+    assert copy.read(TRAINING_TABLE).columns == built.read(TRAINING_TABLE).columns
+    assert not copy.read(TRAINING_TABLE).exceptAll(built.read(TRAINING_TABLE)).isEmpty()
+    assert_same_rows(copy.read(TRAINING_TABLE), copy.training_rows(copy.definition, copy.offset))
 
 
 def test_rerunning_one_label_definition_leaves_the_others(built, copy):

@@ -86,9 +86,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(f"{line}\r\n" for line in lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
         numbered = read_lines(spark, str(tmp_path), LOANS.name)
-        found = [(path.split("/")[-1], number, text) for path, number, _, text in rows_of(numbered)]
-        assert numbered.rdd.getNumPartitions() > 10
+    found = [(path.split("/")[-1], number, text) for path, number, _, text in rows_of(numbered)]
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_same_rows(found, expected)
 
