@@ -23,6 +23,15 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
+    def ensure(self) -> str:
+        """Make the folder unless it exists, and return its full address."""
+        self._files.mkdirs(self._location)
+        return self.uri()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at this path below the folder."""
         return self._files.exists(self._child(name))
