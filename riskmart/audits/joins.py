@@ -17,6 +17,7 @@ from riskmart.frames import quoted, union_all
 from riskmart.functions.features import flag
 from riskmart.functions.months import month_number, months_before
 from riskmart.operators.assembly import CUSTOMER_MONTH, LABEL_OFFSET_MONTHS
+from riskmart.sources.workspace import materialize
 
 RECENT_MONTHS = 6
 """Customers are reviewed twice a year, so an older record has missed a review."""
@@ -24,12 +25,13 @@ RECENT_MONTHS = 6
 
 def duplicate_keys(silver: DataFrame, entity: str) -> DataFrame:
     """The entities and dates with several rows, and how many different ``versions`` those are."""
-    copies = silver.where(F.col(entity).isNotNull()).groupBy(*map(quoted, silver.columns))
+    key = [entity, SNAPSHOT_DATE]
+    repeated = materialize(silver.dropna(subset=entity).groupBy(*key).count().where("count > 1"))
+    copies = silver.join(repeated, key, "left_semi").groupBy(*map(quoted, silver.columns))
     return (
         copies.agg(F.count("*").alias("_copies"))
         .groupBy(F.col(entity).alias("entity_id"), SNAPSHOT_DATE)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -91,25 +93,37 @@ def record_staleness(loans: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _fan_outs(customers: Mapping[str, DataFrame]) -> DataFrame:
+    """The few customers and months whose repeated rows multiply a loan row, and by how much."""
+    none = next(iter(customers.values())).limit(0)
+    fan_out = reduce(operator.mul, (F.greatest(name, F.lit(1)) for name in customers))
+    counts = _rows_per_customer_month(none, customers).withColumn("fan_out", fan_out)
+    return materialize(counts.where("fan_out > 1").select(*CUSTOMER_MONTH, "fan_out"))
+
+
 def audit_training_pairs(
     labels: DataFrame,
-    feature_store: DataFrame,
+    loans: DataFrame,
+    customers: Mapping[str, DataFrame],
     dates: Sequence[date],
     offset: int = LABEL_OFFSET_MONTHS,
 ) -> DataFrame:
     """Per label date: labels lost, rows multiplied, and pairs whose features look suspect.
 
     Suspect features are not from the loan's first month, are already overdue, or belong to another
-    customer than the label does. The dates are firsts of the month.
+    customer than the label does. The dates are firsts of the month. ``loans`` are the loan
+    features; each stands for as many feature store rows as its ``customers`` rows make of it.
     """
+    weight = F.coalesce("fan_out", F.lit(1))
+    weighted = loans.dropna(subset="loan_id").join(_fan_outs(customers), list(CUSTOMER_MONTH), "left")
     label_side = labels.select("loan_id", *CUSTOMER_MONTH, F.lit(1).alias("labels"))
-    feature_side = feature_store.where(F.col("loan_id").isNotNull()).select(
+    feature_side = weighted.select(
         "loan_id",
         "customer_id",
         months_before(F.col(SNAPSHOT_DATE), -offset).alias(SNAPSHOT_DATE),
-        F.lit(1).alias("features"),
-        flag(F.col("mob") != 0).alias("not_at_start"),
-        F.col("is_overdue").alias("already_overdue"),
+        weight.alias("features"),
+        (weight * flag(F.col("mob") != 0)).alias("not_at_start"),
+        (weight * F.col("is_overdue")).alias("already_overdue"),
     )
     suspect = ["not_at_start", "already_overdue"]
     sums = [F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("labels", "features", *suspect)]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.audits import feeds, identities, joins, ledger, sketches
-from riskmart.dates import month_starts
+from riskmart.dates import history
 from riskmart.frames import union_all
-from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, open_tables, read_raw
+from riskmart.plans.datamart import LABEL_STORE, open_tables, read_raw
 from riskmart.sources.branch_files import BranchFiles
 from riskmart.sources.feeds import ATTRIBUTES, CUSTOMER_FEEDS, FEEDS, FINANCIALS, LOANS, Feed
 
@@ -38,7 +38,7 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row accounted for: ingested, or left out for a reason."""
     deliveries = {feed: read_raw(spark, data_dir, feed.raw) for feed in FEEDS}
-    return feeds.reconcile_ingest(deliveries, month_starts())
+    return feeds.reconcile_ingest(deliveries, history(spark))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,9 @@ def feature_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that the training table loses, multiplies or pairs with suspect features."""
     tables = open_tables(spark, data_dir)
-    labels, features = tables.read(LABEL_STORE), tables.read(FEATURE_STORE)
-    return joins.audit_training_pairs(labels, features, tables.dates(), tables.offset)
+    labels, loans = tables.read(LABEL_STORE), tables.read(LOANS.features)
+    customers = {feed.name: tables.read(feed.silver) for feed in CUSTOMER_FEEDS}
+    return joins.audit_training_pairs(labels, loans, customers, tables.dates(), tables.offset)
 
 
 def loan_ledger_check(spark: SparkSession, data_dir: str) -> DataFrame:

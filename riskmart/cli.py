@@ -3,12 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.audits import queries as audits
-from riskmart.dates import HISTORY_END, HISTORY_START, month_starts, parse_date
+from riskmart.dates import (
+    END_SETTING,
+    HISTORY_START,
+    START_SETTING,
+    Calendar,
+    MonthsFrom,
+    history,
+    month_starts,
+    parse_date,
+)
 from riskmart.models import jobs as model_jobs
 from riskmart.models import queries as models
 from riskmart.models.store import ModelStore
@@ -17,16 +27,22 @@ from riskmart.plans import amendments
 from riskmart.plans import queries as plans
 from riskmart.plans.backfill import add_snapshot, backfill
 from riskmart.plans.datamart import LABEL_STORE, Datamart
+from riskmart.plans.rebuild import STAGES, rebuild_stage
 from riskmart.plans.variants import load_branch_files
 from riskmart.reports import queries as reports
 from riskmart.session import start_session
 from riskmart.sources.branch_files import BranchFiles, read_lines
-from riskmart.sources.feeds import FINANCIALS, LOANS
+from riskmart.sources.csv import CsvSource
+from riskmart.sources.feeds import LOANS
 from riskmart.streaming import jobs as stream_jobs
 from riskmart.streaming import queries as streaming
 from riskmart.streaming.inbox import Inbox, corrections_schema, feed_schema
+from riskmart.streaming.mart import MartStream, interleaved
+
+log = logging.getLogger(__name__)
 
 STREAMS = {
+    "datamart": MartStream,
     "silver_loans": stream_jobs.SilverStream,
     "label_store": lambda mart, months: stream_jobs.LabelStream(mart, months, mart.definition),
     "feature_store": stream_jobs.FeatureStoreStream,
@@ -62,57 +78,99 @@ def _build_options(args: argparse.Namespace) -> dict:
     return {name: getattr(args, name) for name in ("dpd", "mob", "offset", "run_id")}
 
 
+def _csv(args: argparse.Namespace, path: str) -> CsvSource:
+    return CsvSource(path, dict(args.csv_options))
+
+
+def _sources(args: argparse.Namespace) -> dict[str, CsvSource]:
+    return {name: _csv(args, path) for name, path in args.sources}
+
+
+def _calendar(args: argparse.Namespace) -> Calendar:
+    start = args.start or HISTORY_START
+    return month_starts(start, args.end) if args.end else MonthsFrom(start)
+
+
 def _print_counts(counts: DataFrame) -> None:
     for table, day, rows in sorted(counts.collect()):
         print(f"{table}\t{day}\t{rows}")
 
 
-def _print_dates(subject: str, dates: Sequence) -> None:
-    print(f"{subject}: {', '.join(map(str, dates)) or 'none'}")
+def _print_run(mart: Datamart) -> None:
+    for (table, day), rows in sorted(mart.run.counts.items()):
+        print(f"{table}\t{day}\t{rows}")
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Build all tables for a range of months."""
-    sources, options = dict(args.sources), _build_options(args)
-    _print_counts(backfill(_mart(args), sources, args.start, args.end, **options))
+    options = _build_options(args)
+    _print_counts(backfill(_mart(args), _sources(args), args.start, args.end, **options))
 
 
 def _add(args: argparse.Namespace) -> None:
     """Add one snapshot to all tables."""
-    _print_counts(add_snapshot(_mart(args), dict(args.sources), args.date, **_build_options(args)))
+    _print_counts(add_snapshot(_mart(args), _sources(args), args.date, **_build_options(args)))
+
+
+def _rebuild(args: argparse.Namespace) -> None:
+    """Run one stage again from the stored tables, by default for all their months."""
+    mart, dates = _mart(args), None
+    if args.start or args.end:
+        stored = mart.dates() or [HISTORY_START]
+        dates = month_starts(args.start or stored[0], args.end or stored[-1])
+    settings = {name: getattr(args, name) for name in ("dpd", "mob", "offset")}
+    _print_counts(rebuild_stage(mart, args.stage, dates, **settings))
 
 
 def _restate(args: argparse.Namespace) -> None:
     """Replace snapshots of some feeds, and rebuild what depends on them."""
-    for feed_name, path in args.sources:
-        rebuilt = amendments.restate(_mart(args), feed_name, path, args.dates)
-        _print_dates(f"training snapshots rebuilt for {feed_name}", rebuilt)
+    mart = _mart(args).running("restate")
+    for feed_name, source in _sources(args).items():
+        amendments.restate(mart, feed_name, source, args.dates)
+    _print_run(mart)
 
 
 def _correct(args: argparse.Namespace) -> None:
     """Upsert corrected financial rows, and rebuild what depends on them."""
-    mart = _mart(args)
-    months = amendments.merge_corrections(mart, args.corrections, mart.dates())
-    _print_dates("months corrected", months)
-    rebuilt = amendments.refresh_gold(mart, FINANCIALS.name, months)
-    _print_dates("training snapshots rebuilt", rebuilt)
+    mart = _mart(args).running("correct")
+    delivered = _csv(args, args.corrections).read(mart.spark)
+    amendments.correct(mart, amendments.winning_corrections(delivered, mart.dates()))
+    _print_run(mart)
+
+
+def _log(args: argparse.Namespace) -> None:
+    """Show what the runs did to the row counts, oldest first."""
+    entries = _mart(args).read_log()
+    entries = entries.where("emptied") if args.emptied else entries
+    for entry in entries.orderBy("logged_at", "table_name", "snapshot_date").toLocalIterator():
+        print(*entry, sep="\t")
 
 
 def _branches(args: argparse.Namespace) -> None:
     """Load CSV files that each have a layout of their own."""
-    mart, months = _mart(args), month_starts(args.start, args.end)
+    mart, months = _mart(args), _calendar(args)
     for feed_name, path in args.sources:
         files = BranchFiles(read_lines(mart.spark, path, feed_name))
         print(f"{feed_name}: stored in {load_branch_files(mart, feed_name, files, months).path}")
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Keep a table up to date from the CSV files that arrive in a folder."""
+    """Keep the datamart, or one table, up to date from the CSV files that arrive in a folder."""
+    if args.corrections and args.job != "datamart":
+        raise SystemExit("only the datamart job takes --corrections")
     mart = _mart(args)
-    job = STREAMS[args.job](mart, month_starts(args.start, args.end))
-    schema = corrections_schema() if args.job == "corrections" else feed_schema(LOANS)
-    inbox = Inbox(mart.spark, args.inbox, schema, csv=True)
-    job.start(inbox.stream(args.batch_bytes), args.every).awaitTermination()
+    job = STREAMS[args.job](mart, _calendar(args))
+
+    def arriving(path: str, of_corrections: bool) -> DataFrame:
+        schema = corrections_schema() if of_corrections else feed_schema(LOANS)
+        return Inbox(mart.spark, path, schema, True, dict(args.csv_options)).stream(args.batch_bytes)
+
+    rows = arriving(args.inbox, args.job == "corrections")
+    if args.job == "datamart":
+        rows = interleaved(rows, arriving(args.corrections, True) if args.corrections else None)
+    job.start(rows, args.every).awaitTermination()
+    job.finish()
+    print("{arrived} rows so far, {left_out} of them left out for their date".format(**job.intake()))
 
 
 def _model_store(mart: Datamart, name: str) -> ModelStore:
@@ -153,32 +211,65 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+@contextmanager
+def _history(spark: SparkSession, args: argparse.Namespace) -> Iterator[None]:
+    """Let the session take the months of the arguments from raw feeds, for one command."""
+    given = {key: day for key, day in ((START_SETTING, args.start), (END_SETTING, args.end)) if day}
+    before = {key: spark.conf.get(key, None) for key in given}
+    for key, day in given.items():
+        spark.conf.set(key, str(day))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a job, audit, report or model by name."""
-    result = named_queries()[args.name](_spark(), args.data_dir)
+    spark = _spark()
+    is_built = Datamart(spark, args.data_dir).table(LOANS.silver).exists()
+    if is_built and (args.start or args.end):
+        raise SystemExit("--start and --end choose months of raw feeds; a datamart is read whole")
+    with _history(spark, args):
+        if not (months := history(spark)):
+            raise SystemExit("--end lies before --start")
+        if not is_built:
+            log.info("taking the months from %s through %s", months[0], months[-1])
+        result = named_queries()[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
-def _source(text: str) -> tuple[str, str]:
-    name, separator, path = text.partition("=")
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected FEED=PATH, not {text!r}")
-    return name, path
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
-    mart, feeds, months, build, model = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    mart, feeds, csv, months, label, restart, model = shared
     mart.add_argument("datamart", help="folder of the stored tables")
-    feeds.add_argument("sources", nargs="+", type=_source, metavar="FEED=PATH", help="CSV files")
-    months.add_argument("--start", type=parse_date, default=HISTORY_START, help="first month")
-    months.add_argument("--end", type=parse_date, default=HISTORY_END, help="last month")
-    build.add_argument("--dpd", type=int, help="days past due from which a loan has defaulted")
-    build.add_argument("--mob", type=int, help="months on book at which a loan is labelled")
-    build.add_argument("--offset", type=int, help="months by which features precede the label")
-    build.add_argument("--run-id", help="restart under the same id to skip finished tables")
+    feeds.add_argument("sources", nargs="+", type=_pair, metavar="FEED=PATH", help="CSV files")
+    csv.add_argument(
+        "--csv-option",
+        type=_pair,
+        action="append",
+        default=[],
+        dest="csv_options",
+        metavar="NAME=VALUE",
+        help="an option of Spark's CSV reader, such as multiLine=true for quoted line breaks",
+    )
+    months.add_argument("--start", type=parse_date, help="first month")
+    months.add_argument("--end", type=parse_date, help="last month")
+    label.add_argument("--dpd", type=int, help="days past due from which a loan has defaulted")
+    label.add_argument("--mob", type=int, help="months on book at which a loan is labelled")
+    label.add_argument("--offset", type=int, help="months by which features precede the label")
+    restart.add_argument("--run-id", help="restart a failed run under the same id to skip finished tables")
     model.add_argument("--model", choices=("baseline", "best"), default="baseline")
 
     parser = argparse.ArgumentParser(prog="riskmart", description=__doc__)
@@ -189,17 +280,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("backfill", _backfill, mart, feeds, months, build)
-    add = command("add", _add, mart, feeds, build)
+    first = command("backfill", _backfill, mart, feeds, csv, label, restart)
+    first.add_argument("--start", type=parse_date, required=True, help="first month")
+    first.add_argument("--end", type=parse_date, required=True, help="last month")
+    add = command("add", _add, mart, feeds, csv, label, restart)
     add.add_argument("--date", type=parse_date, required=True)
-    restate = command("restate", _restate, mart, feeds)
+    rebuild = command("rebuild", _rebuild, mart, months, label)
+    rebuild.add_argument("stage", choices=STAGES, metavar="STAGE", help=", ".join(STAGES))
+    restate = command("restate", _restate, mart, feeds, csv)
     restate.add_argument("--date", type=parse_date, action="append", dest="dates", required=True)
-    correct = command("correct", _correct, mart)
+    correct = command("correct", _correct, mart, csv)
     correct.add_argument("corrections", help="CSV of correction_id, received_at and financial rows")
+    run_log = command("log", _log, mart)
+    run_log.add_argument("--emptied", action="store_true", help="only snapshots that lost all rows")
     command("branches", _branches, mart, feeds, months)
-    stream = command("stream", _stream, mart, months)
+    stream = command("stream", _stream, mart, csv, months)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which the files arrive")
+    stream.add_argument("--corrections", help="for datamart: folder in which corrections arrive")
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     stream.add_argument("--batch-bytes", type=int, help="the most to take in one batch")
     command("train", _train, mart, model)
@@ -208,7 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--version", help="a stored version of the model, instead of the latest")
     command("inspect", _inspect, mart)
     command("list", _list)
-    run = command("run", _run)
+    run = command("run", _run, months)
     run.add_argument("name", choices=named_queries(), metavar="NAME")
     run.add_argument("data_dir", help="folder of raw Parquet feeds, or a datamart")
     run.add_argument("--output", help="new Parquet folder for the result, instead of a preview")

@@ -3,6 +3,7 @@
 import calendar
 import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,9 @@ HISTORY_START = date(2023, 1, 1)
 HISTORY_END = date(2024, 12, 1)
 """The months that jobs and reports cover unless they are told otherwise."""
 
+START_SETTING, END_SETTING = "spark.riskmart.history.start", "spark.riskmart.history.end"
+"""The session settings that tell them otherwise."""
+
 DateLike = date | str
 
 _DATE_ARGUMENT = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
@@ -48,6 +52,23 @@ def month_starts(start: DateLike = HISTORY_START, end: DateLike = HISTORY_END) -
     return [shift_months(first, step) for step in range(months)]
 
 
+def history(spark: SparkSession) -> list[date]:
+    """The months that are taken from raw feeds in this session."""
+    start = spark.conf.get(START_SETTING, str(HISTORY_START))
+    return month_starts(start, spark.conf.get(END_SETTING, str(HISTORY_END)))
+
+
+@dataclass(frozen=True)
+class MonthsFrom:
+    """Every first of the month from the start's month on, without an end."""
+
+    start: DateLike = HISTORY_START
+
+
+Calendar = Iterable[DateLike] | MonthsFrom
+"""The dates whose rows a job takes."""
+
+
 def every_day(start: DateLike, end: DateLike) -> list[date]:
     """All days from the start through the end."""
     first, last = parse_date(start), parse_date(end)
@@ -58,8 +79,17 @@ def _literals(dates: Iterable[DateLike]) -> str:
     return ", ".join(f"DATE '{day}'" for day in parse_dates(dates))
 
 
-def dated(dates: Iterable[DateLike], column: str = SNAPSHOT_DATE) -> Column:
+def _date_array(dates: Iterable[DateLike]) -> Column:
+    return F.expr(f"CAST(array({_literals(dates)}) AS ARRAY<DATE>)")
+
+
+def dated(dates: Calendar, column: Column | str = SNAPSHOT_DATE) -> Column:
     """The condition that a date column holds one of the given dates."""
+    if isinstance(dates, MonthsFrom):
+        day = F.col(column) if isinstance(column, str) else column
+        return (day >= parse_date(dates.start).replace(day=1)) & (F.dayofmonth(day) == 1)
+    if not isinstance(column, str):
+        return F.array_contains(_date_array(dates), column)
     literals = _literals(dates)
     return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 
@@ -71,8 +101,7 @@ def dates_in(rows: DataFrame, column: str = SNAPSHOT_DATE) -> list[date]:
 
 def date_spine(spark: SparkSession, dates: Iterable[DateLike]) -> DataFrame:
     """One ``snapshot_date`` row per date, so that reports can show months without rows."""
-    days = f"CAST(array({_literals(dates)}) AS ARRAY<DATE>)"
-    return spark.sql(f"SELECT explode({days}) AS {SNAPSHOT_DATE}")
+    return spark.sql("SELECT 1").select(F.explode(_date_array(dates)).alias(SNAPSHOT_DATE))
 
 
 def on_every_date(counts: DataFrame, dates: Iterable[DateLike]) -> DataFrame:

@@ -13,6 +13,7 @@ from riskmart.frames import quoted
 from riskmart.functions.months import months_before
 from riskmart.operators.labels import LABEL_COLUMNS
 from riskmart.operators.skew import find_hot_keys, left_join_all
+from riskmart.sources.workspace import materialize
 
 LABEL_OFFSET_MONTHS = 6
 """How much earlier than its label a training row's features are taken."""
@@ -87,16 +88,12 @@ def pair_labels(
     return _as_training_rows(meet_earlier_rows(labels, feature_store, offset))
 
 
-def widen_pairs(
-    pairs: DataFrame, loans: DataFrame, customer_features: Sequence[DataFrame]
-) -> DataFrame:
-    """Training rows from ``meet_earlier_rows`` on ``loans``, which have no customer features yet.
+def widen_pairs(pairs: DataFrame, customer_features: Sequence[DataFrame]) -> DataFrame:
+    """Training rows from ``meet_earlier_rows`` on loans that have no customer features yet.
 
-    Hot customers are looked for among the loans, which is cheaper than pairing them twice.
+    The pairs are read twice, so they should be written down first.
     """
-    hot = find_hot_keys([loans, *customer_features], CUSTOMER_MONTH)
-    widened = left_join_all(pairs, customer_features, CUSTOMER_MONTH, hot, spread_by=["loan_id"])
-    return _as_training_rows(widened)
+    return _as_training_rows(widen_loans(pairs, customer_features))
 
 
 def pair_and_widen(
@@ -109,4 +106,4 @@ def pair_and_widen(
 
     A loan has many monthly rows but is paired only once, so only the paired rows are widened.
     """
-    return widen_pairs(meet_earlier_rows(labels, loans, offset), loans, customer_features)
+    return widen_pairs(materialize(meet_earlier_rows(labels, loans, offset)), customer_features)

@@ -49,7 +49,7 @@ def connected_members(
     """Group members that share a hub, directly or through any chain of other members.
 
     Returns ``member``, ``group_id`` (the group's smallest member) and ``group_size``, for groups
-    of two or more. Hubs are used in the first step only, and are never written to a table.
+    of two or more. Hubs are used in the first step only, and only hot ones are written down.
     """
 
     def hot_hubs(pairs: DataFrame) -> HotKeys | None:

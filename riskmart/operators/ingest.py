@@ -1,11 +1,9 @@
 """From delivered rows to bronze: pick the requested snapshots and change nothing else."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.dates import SNAPSHOT_DATE, DateLike, dated
+from riskmart.dates import SNAPSHOT_DATE, Calendar, dated
 from riskmart.frames import quoted
 from riskmart.functions.text import MIDNIGHT_TEXT
 from riskmart.operators.cleaning import to_silver
@@ -17,16 +15,27 @@ def snapshot_text() -> Column:
     return F.col(SNAPSHOT_DATE).cast("string")
 
 
+def _midnight_text() -> tuple[Column, Column]:
+    """The date text, and whether it can be a snapshot's: those are taken at midnight."""
+    # From a nullable text Spark derives a filter that makes the CSV reader skip short records
+    # before it can refuse them.
+    text = F.coalesce(snapshot_text(), F.lit(""))
+    return text, text.rlike(MIDNIGHT_TEXT)
+
+
 def with_snapshot_date(rows: DataFrame) -> DataFrame:
-    """Turn ``snapshot_date`` into a date, leaving out rows whose text cannot be a snapshot's.
+    """Turn ``snapshot_date`` into a date, leaving out rows whose text cannot be a snapshot's."""
+    text, at_midnight = _midnight_text()
+    return rows.where(at_midnight).withColumn(SNAPSHOT_DATE, text.try_cast("date"))
 
-    A snapshot is taken at midnight, so a row with any other time of day belongs to none.
-    """
-    text = snapshot_text()
-    return rows.where(text.rlike(MIDNIGHT_TEXT)).withColumn(SNAPSHOT_DATE, text.try_cast("date"))
+
+def on_calendar(dates: Calendar) -> Column:
+    """Whether ``select_snapshots`` keeps a delivered row; never null."""
+    text, at_midnight = _midnight_text()
+    return (at_midnight & dated(dates, text.try_cast("date"))).eqNullSafe(True)
 
 
-def select_snapshots(rows: DataFrame, dates: Iterable[DateLike]) -> DataFrame:
+def select_snapshots(rows: DataFrame, dates: Calendar) -> DataFrame:
     """The delivered rows that are dated exactly on one of the dates."""
     return with_snapshot_date(rows).where(dated(dates))
 
@@ -35,12 +44,12 @@ def _in_lower_case(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
-def to_bronze(rows: DataFrame, dates: Iterable[DateLike]) -> DataFrame:
+def to_bronze(rows: DataFrame, dates: Calendar) -> DataFrame:
     """The bronze rows of the given snapshots: names in lower case, and empty text as null."""
     return select_snapshots(_in_lower_case(rows), dates).replace("", None)
 
 
-def straight_to_silver(rows: DataFrame, feed: Feed, dates: Iterable[DateLike]) -> DataFrame:
+def straight_to_silver(rows: DataFrame, feed: Feed, dates: Calendar) -> DataFrame:
     """``to_silver`` of ``to_bronze``, for when the bronze rows are not kept.
 
     Empty text is unreadable as a number anyway, so only the other columns are checked for it.

@@ -12,18 +12,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.frames import small_frame, union_all
+from riskmart.frames import quoted, union_all
+from riskmart.sources.workspace import materialize, materialized
 
 ROWS_PER_TASK = 250_000
-"""A key is hot in a table that has more rows of it than this: some 100 MB of the widest rows."""
+"""A key is hot if a table, or the join, has more rows of it: some 100 MB of the widest rows."""
 
-MAX_HOT_KEYS = 10_000
-"""Bounds the broadcast list. The hottest keys are kept; the rest are joined unsalted."""
-
-_PROBES_PER_TASK = 50
+_SPREAD = "_spread"
 
 
 @dataclass(frozen=True)
@@ -46,66 +44,72 @@ def _matched(table: int) -> str:
     return f"_matched_{table}"
 
 
-def _gets_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows pass Spark's own size check. It goes by file sizes and costs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit
+def _shard_counts(sizes: Sequence[Column], rows_per_task: int) -> list[Column]:
+    """Into how many shards to cut a key with so many rows in each table, left one first.
+
+    Each table needs enough shards for its own rows. Then further ones are added, from the left,
+    until the joined rows of each combination of shards fit as well.
+    """
+    counts = [F.greatest(F.ceil(size / rows_per_task), F.lit(1)) for size in sizes]
+    per_shard = [F.greatest(size, F.lit(1)) / count for size, count in zip(sizes, counts)]
+    surplus = F.when(sizes[0] > 0, reduce(operator.mul, per_shard) / rows_per_task).otherwise(1)
+    shards = []
+    for count, rows in zip(counts, per_shard):
+        factor = F.greatest(F.least(F.floor(rows), F.ceil(surplus)), F.lit(1))
+        shards.append((count * factor).cast("int"))
+        surplus = surplus / factor
+    return shards
 
 
 def find_hot_keys(
     tables: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> HotKeys | None:
-    """The keys that are hot in any of the tables, left one first; ``None`` if there are none.
-
-    Key sizes are estimated from a sample of the key columns, which needs almost no shuffle. The
-    estimate decides only how the work is split, and never which rows the join returns.
+    """The keys that are too large for one task of the join; ``None`` if there are none.
 
-    Give the left table alone to join it with its own aggregate. Where Spark will broadcast the
-    other sides, no key is shuffled and none is looked for.
+    The left table comes first. Give it alone to join it with its own aggregate. Only key columns
+    are read, and they are counted before they are shuffled. The hot keys are kept as a written
+    table, however many there are, which Spark broadcasts if it is small.
     """
     left, *others = tables
-    if all(map(_gets_broadcast, others or [left])):
-        return None
-    fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
     # A null key matches nothing, but the left table keeps such rows, so they may be hot there.
     matchable = [left, *(table.dropna(subset=list(keys)) for table in others)]
-    probes = union_all(
+    tagged = union_all(
         table.select(*keys, F.lit(number).alias("_table")) for number, table in enumerate(matchable)
-    ).sample(fraction, seed=0)
-
-    counts = [_shards(number) for number in range(len(tables))]
-    needed = [
-        F.ceil(F.count_if(F.col("_table") == number) / (fraction * rows_per_task))
-        for number in range(len(tables))
-    ]
-    most = F.array_max(F.array(*counts))
-    hottest = (
-        probes.groupBy(*keys)
-        .agg(*(F.greatest(n, F.lit(1)).cast("int").alias(c) for n, c in zip(needed, counts)))
-        .where(most > 1)
-        .orderBy(most.desc())
-        .limit(MAX_HOT_KEYS)
     )
-    found = hottest.collect()
-    split = tuple(n for n, name in enumerate(counts) if any(row[name] > 1 for row in found))
-    return HotKeys(small_frame(left.sparkSession, found, hottest.schema), split) if split else None
+    names = [_shards(number) for number in range(len(tables))]
+    sizes = tagged.groupBy(*keys).agg(
+        *(F.count_if(F.col("_table") == number).alias(name) for number, name in enumerate(names))
+    )
+    counts = [F.col(name).cast("double") for name in names]
+    joined = reduce(operator.mul, (F.greatest(count, F.lit(1)) for count in counts))
+    hot = sizes.where(joined > rows_per_task).withColumns(
+        dict(zip(names, _shard_counts(counts, rows_per_task)))
+    )
+    with materialized(hot) as found:
+        most = found.agg(*(F.max(name) for name in names)).first()
+        split = tuple(number for number, shards in enumerate(most) if (shards or 1) > 1)
+        return HotKeys(materialize(found), split) if split else None
 
 
 def _salt(
-    rows: DataFrame, table: int, keys: Sequence[str], hot: HotKeys, spread_by: Sequence[str] = ()
+    rows: DataFrame, table: int, keys: Sequence[str], hot: HotKeys, spread_by: Sequence[str]
 ) -> DataFrame:
     """Give each row one shard of its own table, and a copy in every shard of the others."""
     aliases = [f"_hot_{key}" for key in keys]
     counts = [_shards(number) for number in hot.tables]
     listed = hot.shards.select(*(F.col(k).alias(a) for k, a in zip(keys, aliases)), *counts)
+    if table in hot.tables:
+        # The input partition tells apart even exact copies, and is the same when a task is retried.
+        values = F.hash(F.lit(0), *map(quoted, spread_by)).cast("long")
+        rows = rows.withColumn(_SPREAD, F.spark_partition_id() + values)
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
-    rows = rows.join(F.broadcast(listed), same_key, "left").drop(*aliases).fillna(1, counts)
+    rows = rows.join(listed, same_key, "left").drop(*aliases).fillna(1, counts)
     for number in hot.tables:
         count = F.col(_shards(number))
-        # The input partition tells apart even exact copies, and is the same when a task is retried.
-        own = F.pmod(F.spark_partition_id() + F.hash(F.lit(0), *spread_by).cast("long"), count)
+        own = F.pmod(F.col(_SPREAD), count)
         every = F.explode(F.sequence(F.lit(0), count - 1))
         rows = rows.withColumn(_shard(number), own.cast("int") if number == table else every)
+    rows = rows.drop(_SPREAD)
     return rows.drop(*counts).withColumn(_matched(table), F.lit(True)) if table else rows
 
 
@@ -119,13 +123,13 @@ def left_join_all(
     """Left-join each of ``others`` in turn. The keys come first; ``hot`` changes no result.
 
     ``spread_by`` names columns of ``left`` that vary within a hot key. With them, its rows are
-    spread even if they all lie in one input partition.
+    spread even if they all lie in one input partition. The others are spread by all their columns.
     """
     if hot is None:
         return reduce(lambda rows, other: rows.join(other, list(keys), "left"), others, left)
 
     shard_keys = [_shard(number) for number in hot.tables]
-    salted = [_salt(rows, number, keys, hot) for number, rows in enumerate(others, start=1)]
+    salted = [_salt(rows, n, keys, hot, rows.columns) for n, rows in enumerate(others, start=1)]
     joined = left_join_all(_salt(left, 0, keys, hot, spread_by), salted, [*keys, *shard_keys])
 
     # A key that is split in a table does occur there, so a copy that met none of it is surplus.

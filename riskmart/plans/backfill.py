@@ -1,6 +1,8 @@
 """Build all 15 tables from the four feeds, for a range of months or for a single snapshot."""
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
@@ -9,36 +11,69 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from riskmart.dates import DateLike, month_starts, parse_date, shift_months
-from riskmart.frames import concurrently
+from riskmart.frames import concurrently, small_frame
 from riskmart.operators.labels import LabelDefinition
 from riskmart.plans import stages
 from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, TABLES, TRAINING_TABLE, Datamart
 from riskmart.plans.stages import Source
+from riskmart.sources.csv import CsvSource
 from riskmart.sources.feeds import FEEDS, LOANS, Feed, feed_named
 from riskmart.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
 
+def _origin(source: Source) -> str:
+    """Tells one source from another. Rows that come from no files never count as the same."""
+    if isinstance(source, DataFrame):
+        files = "\n".join(sorted(source.inputFiles())) or uuid.uuid4().hex
+        return hashlib.sha256(files.encode()).hexdigest()
+    return repr(source if isinstance(source, CsvSource) else CsvSource(str(source)))
+
+
 class _Progress:
-    """Remembers which tables a named run has finished, so that a restart can skip them."""
+    """Remembers which tables an open run has finished, and from which sources.
+
+    A restart skips those tables if their sources are the same. Once the run is closed, its id
+    starts a new one.
+    """
 
     def __init__(self, mart: Datamart, run_id: str | None, parameters: dict):
         self._notes = Folder(mart.spark, f"{mart.root}/_runs/{run_id}") if run_id else None
         if self._notes:
-            started_with = self._notes.read_note("parameters")
-            if started_with is None:
-                self._notes.write_note("parameters", parameters)
-            elif started_with != parameters:
+            self._run = self._notes.read_note("open_run")
+            if self._run is None:
+                self._run = {"id": uuid.uuid4().hex, "parameters": parameters}
+                self._notes.write_note("open_run", self._run)
+            elif self._run["parameters"] != parameters:
                 raise ValueError(f"run {run_id!r} was started with other parameters")
 
-    def build(self, table: str, stage: Callable, *arguments) -> None:
-        if self._notes and self._notes.read_note(table):
+    def build(self, table: str, sources: Sequence[Source], stage: Callable, *arguments) -> None:
+        if not self._notes:
+            stage(*arguments)
+            return
+        finished = [self._run["id"], *map(_origin, sources)]
+        if self._notes.read_note(table) == finished:
             log.info("%s: already finished by this run", table)
             return
+        self._notes.write_note(table, None)
         stage(*arguments)
+        self._notes.write_note(table, finished)
+
+    def close(self) -> None:
         if self._notes:
-            self._notes.write_note(table, "finished")
+            self._notes.write_note("open_run", None)
+
+
+def counts_of(mart: Datamart, names: Sequence[str], dates: Sequence[date]) -> DataFrame:
+    """The row counts of the stored snapshots among the dates; known ones are not counted again."""
+    counts = []
+    for name in names:
+        table = mart.table(name)
+        known = {day: mart.run.counts.get((name, day)) for day in table.stored_among(dates)}
+        known |= table.row_counts(day for day, rows in known.items() if rows is None)
+        counts += [(name, day, rows) for day, rows in known.items()]
+    return small_frame(mart.spark, counts, "table_name string, snapshot_date date, row_count long")
 
 
 def _check_sources(sources: Mapping[str, Source]) -> None:
@@ -59,23 +94,31 @@ def _build_tables(
 ) -> DataFrame:
     _check_sources(sources)
     parameters = {"dates": list(map(str, dates)), "label": definition.name, "offset": offset}
-    build = _Progress(mart, run_id, parameters).build
+    progress = _Progress(mart, run_id, parameters)
 
     def build_feed(feed: Feed) -> None:
-        build(feed.bronze, stages.land_bronze, mart, feed.name, sources[feed.name], dates)
-        build(feed.silver, stages.build_silver, mart, feed.name, dates)
-        gold = [partial(build, feed.features, stages.build_features, mart, feed.name, dates)]
+        source = sources[feed.name]
+
+        def build(table: str, stage: Callable, *arguments) -> None:
+            progress.build(table, [source], stage, mart, *arguments)
+
+        build(feed.bronze, stages.land_bronze, feed.name, source, dates)
+        build(feed.silver, stages.build_silver, feed.name, dates)
+        gold = [partial(build, feed.features, stages.build_features, feed.name, dates)]
         if feed is LOANS:
-            gold.append(partial(build, LABEL_STORE, stages.build_labels, mart, dates, definition))
+            gold.append(partial(build, LABEL_STORE, stages.build_labels, dates, definition))
         concurrently(mart.spark, gold)
 
     concurrently(mart.spark, [partial(build_feed, feed) for feed in FEEDS])
-    build(FEATURE_STORE, stages.build_feature_store, mart, dates)
-    build(TRAINING_TABLE, stages.build_training_table, mart, label_dates, offset)
-    return mart.row_counts(TABLES, dates)
+    every = [sources[feed.name] for feed in FEEDS]
+    progress.build(FEATURE_STORE, every, stages.build_feature_store, mart, dates)
+    progress.build(TRAINING_TABLE, every, stages.build_training_table, mart, label_dates, offset)
+    stages.refresh_lookbacks(mart, dates)
+    progress.close()
+    return counts_of(mart, TABLES, dates)
 
 
-def _label_settings(
+def label_settings(
     mart: Datamart, dpd: int | None, mob: int | None, offset: int | None
 ) -> tuple[LabelDefinition, int]:
     """The given settings, completed by those that the mart was built with."""
@@ -98,7 +141,7 @@ def backfill(
 
     ``sources`` maps each feed's name to its delivery. However long the range, each delivery is
     read once and each table is written once. Running it again is always safe. If the run has a
-    ``run_id``, a restart under the same id also skips the tables that were finished.
+    ``run_id`` and fails, a restart under the same id also skips the tables that were finished.
 
     A loan is labelled by whether it is ``dpd`` days past due at ``mob`` months on book, and paired
     with its features of ``offset`` months before. Each defaults to what the mart was built with,
@@ -107,11 +150,12 @@ def backfill(
     Returns the row count of each snapshot that the range has in the datamart.
     """
     dates, start = month_starts(start, end), parse_date(start)
-    definition, offset = _label_settings(mart, dpd, mob, offset)
+    definition, offset = label_settings(mart, dpd, mob, offset)
     # A start in mid-month lands that month too, but no label is paired with features from
     # before the requested start.
     too_early = [day for day in dates if day < start]
     label_dates = [day for day in dates if shift_months(day, -offset) not in too_early]
+    mart = mart.running("backfill")
     return _build_tables(mart, sources, dates, label_dates, definition, offset, run_id)
 
 
@@ -131,5 +175,5 @@ def add_snapshot(
     options are those of ``backfill``.
     """
     dates = [parse_date(snapshot_date)]
-    definition, offset = _label_settings(mart, dpd, mob, offset)
-    return _build_tables(mart, sources, dates, dates, definition, offset, run_id)
+    definition, offset = label_settings(mart, dpd, mob, offset)
+    return _build_tables(mart.running("add"), sources, dates, dates, definition, offset, run_id)

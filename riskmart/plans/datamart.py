@@ -1,8 +1,10 @@
 """The datamart's 15 tables, either stored in a folder or derived on demand from raw feeds."""
 
+import copy
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -14,7 +16,7 @@ from riskmart.dates import (
     DateLike,
     date_spine,
     dated,
-    month_starts,
+    history,
     parse_dates,
     shift_months,
 )
@@ -23,7 +25,9 @@ from riskmart.operators.assembly import LABEL_OFFSET_MONTHS, pair_and_widen, wid
 from riskmart.operators.features import add_features
 from riskmart.operators.ingest import straight_to_silver, to_bronze
 from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_loans
+from riskmart.plans.run_log import Run, read_log
 from riskmart.sources.feeds import FEEDS, LOANS, Feed
+from riskmart.sources.folder import Folder
 from riskmart.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -38,6 +42,11 @@ TABLES = (
     TRAINING_TABLE,
 )
 
+CARRIED_FEATURE_STORE, BORROWER_HISTORY = "feature_store_carried_forward", "borrower_history"
+"""Further feature tables, which are built on request and from then on kept up to date."""
+
+_SINGLE_STAGE = "stage"
+
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A delivered table that lies in the folder as ``<name>.parquet``."""
@@ -82,12 +91,24 @@ class Datamart(Tables):
     """A folder that holds one snapshot table per name.
 
     It remembers the label definition and offset that it was built with, so that later runs and
-    reports use the same.
+    reports use the same. It also keeps a log of the row counts of all snapshots that were written.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.run = Run(_SINGLE_STAGE)
+
+    def running(self, name: str) -> "Datamart":
+        """The same datamart for a run whose writes are logged under that name.
+
+        A job that is part of a larger run stays in that one.
+        """
+        if self.run.name != _SINGLE_STAGE:
+            return self
+        mart = copy.copy(self)
+        mart.run = Run(name)
+        return mart
 
     def table(self, name: str) -> SnapshotTable:
         """The stored table of that name, whether or not it exists yet."""
@@ -125,20 +146,43 @@ class Datamart(Tables):
 
     def report(self, names: Sequence[str], dates: Sequence[DateLike]) -> None:
         """Log the row count of each of these snapshots."""
-        for name, day, rows in sorted(self.row_counts(names, dates).collect()):
-            log.info("%s %s: %d rows", name, day, rows)
+        for name in names:
+            for day, rows in self.table(name).row_counts(dates).items():
+                log.info("%s %s: %d rows", name, day, rows)
+
+    def _log_folder(self) -> Folder:
+        return Folder(self.spark, f"{self.root}/run_log")
+
+    def read_log(self) -> DataFrame:
+        """The rows before and after of every snapshot that any run has written."""
+        return read_log(self._log_folder())
+
+    @contextmanager
+    def writing(self, name: str, dates: Iterable[DateLike]) -> Iterator[SnapshotTable]:
+        """A table, for a block that writes these snapshots. Their row counts are then logged."""
+        table = self.table(name)
+        before = table.row_counts(dates, strict=False)
+        yield table
+        self.run.record(self._log_folder(), name, before, table.row_counts(before))
+
+    def store(self, name: str, rows: DataFrame, dates: Iterable[DateLike], **options) -> None:
+        """Replace these snapshots of a table, and log their row counts."""
+        dates = parse_dates(dates)
+        with self.writing(name, dates) as table:
+            table.replace(rows, dates, **options)
 
 
 class DerivedTables(Tables):
     """The same tables as plans over a folder of raw feeds, with the standard label and offset.
 
-    Nothing is stored, so a report reads and cleans only the columns that it uses.
+    No table is stored, so a report reads and cleans only the columns that it uses. The dates are
+    by default those of the session's ``history``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dates: Iterable[DateLike] | None = None):
         self.spark = spark
         self.folder = folder
-        self._dates = month_starts() if dates is None else parse_dates(dates)
+        self._dates = history(spark) if dates is None else parse_dates(dates)
         self._plans: dict[str, DataFrame] = {}
 
     def dates(self) -> list[date]:

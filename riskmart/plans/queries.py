@@ -1,6 +1,6 @@
 """The batch jobs, ready to run on a folder of raw feeds.
 
-Each function builds a datamart of its own in the shared workspace, over the standard history, and
+Each function builds a datamart of its own in the shared workspace, over the session's history, and
 returns what it stored. Tables that only feed the stage in question are stored in one step.
 """
 
@@ -9,15 +9,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskmart.dates import HISTORY_END, HISTORY_START, every_day, month_starts, shift_months
-from riskmart.frames import concurrently
+from riskmart.dates import SNAPSHOT_DATE, date_spine, every_day, history, shift_months
+from riskmart.frames import concurrently, union_all
 from riskmart.operators.assembly import FEATURE_STORE_VIEW, TRAINING_VIEW
 from riskmart.operators.ingest import straight_to_silver
 from riskmart.operators.labels import LabelDefinition, label_changes, label_loans, preview_labels
 from riskmart.plans import amendments, requests, stages, variants
 from riskmart.plans.backfill import add_snapshot, backfill
 from riskmart.plans.datamart import (
+    BORROWER_HISTORY,
+    CARRIED_FEATURE_STORE,
     FEATURE_STORE,
     LABEL_STORE,
     TRAINING_TABLE,
@@ -25,12 +28,19 @@ from riskmart.plans.datamart import (
     DerivedTables,
     read_raw,
 )
+from riskmart.plans.rebuild import rebuild_stage
 from riskmart.sources.branch_files import BranchFiles
 from riskmart.sources.csv import CsvSource, export_csv
-from riskmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LOANS, Feed
-from riskmart.sources.workspace import new_workspace
-
-MONTHS = month_starts()
+from riskmart.sources.feeds import (
+    ATTRIBUTES,
+    CLICKSTREAM,
+    CUSTOMER_FEEDS,
+    FEEDS,
+    FINANCIALS,
+    LOANS,
+    Feed,
+)
+from riskmart.sources.workspace import materialize, new_workspace
 
 RESTATED_MONTHS = (date(2023, 5, 1), date(2024, 2, 1), date(2024, 10, 1))
 """The loan snapshots that the second export, ``loan_restatements``, stands for."""
@@ -44,7 +54,7 @@ def new_datamart(spark: SparkSession, data_dir: str, tables: Sequence[str] = ())
     derived = DerivedTables(spark, data_dir)
 
     def store(name: str) -> None:
-        mart.table(name).replace(derived.read(name), MONTHS)
+        mart.table(name).replace(derived.read(name), history(spark))
 
     concurrently(spark, [partial(store, name) for name in tables])
     return mart
@@ -62,27 +72,30 @@ def deliver_as_csv(
     return dict(concurrently(spark, [partial(deliver, feed) for feed in feeds]))
 
 
+def _span(spark: SparkSession) -> tuple[date, date]:
+    months = history(spark)
+    return months[0], months[-1]
+
+
 def _raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed.name: read_raw(spark, data_dir, feed.raw) for feed in FEEDS}
 
 
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    mart = new_datamart(spark, data_dir)
-    stages.land_bronze(mart, feed.name, deliver_as_csv(spark, data_dir, [feed])[feed.name], MONTHS)
-    mart.report([feed.bronze], MONTHS)
+    mart, sources = new_datamart(spark, data_dir), deliver_as_csv(spark, data_dir, [feed])
+    stages.land_bronze(mart, feed.name, sources[feed.name], history(spark))
     return mart.read(feed.bronze)
 
 
 def _silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     mart = new_datamart(spark, data_dir, [feed.bronze])
-    stages.build_silver(mart, feed.name, MONTHS)
-    mart.report([feed.silver], MONTHS)
+    stages.build_silver(mart, feed.name, history(spark))
     return mart.read(feed.silver)
 
 
 def _features(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     mart = new_datamart(spark, data_dir, [feed.silver])
-    stages.build_features(mart, feed.name, MONTHS)
+    stages.build_features(mart, feed.name, history(spark))
     return mart.read(feed.features)
 
 
@@ -149,30 +162,45 @@ def clickstream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each loan is 30 days past due in its sixth month on book."""
     mart = new_datamart(spark, data_dir, [LOANS.silver])
-    report_input = partial(mart.report, [LOANS.silver], MONTHS)
-    concurrently(spark, [report_input, partial(stages.build_labels, mart, MONTHS)])
+    report_input = partial(mart.report, [LOANS.silver], history(spark))
+    concurrently(spark, [report_input, partial(stages.build_labels, mart, history(spark))])
     return mart.read(LABEL_STORE)
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan row with its customer's features of the same month; the headline columns."""
     mart = new_datamart(spark, data_dir, [feed.features for feed in FEEDS])
-    stages.build_feature_store(mart, MONTHS)
+    stages.build_feature_store(mart, history(spark))
     return mart.read(FEATURE_STORE).select(*FEATURE_STORE_VIEW)
 
 
+def feature_store_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan row with its customer's latest known features; the headline columns and dates."""
+    mart = new_datamart(spark, data_dir, [feed.features for feed in FEEDS])
+    stages.build_carried_feature_store(mart, history(spark))
+    dates = [f"{feed.name}_date" for feed in CUSTOMER_FEEDS]
+    return mart.read(CARRIED_FEATURE_STORE).select(*FEATURE_STORE_VIEW, *dates)
+
+
+def borrower_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borrower's earlier loans, repayments and web activity, as known before each month."""
+    mart = new_datamart(spark, data_dir, [LOANS.silver, CLICKSTREAM.features])
+    stages.build_borrower_history(mart, history(spark))
+    return mart.read(BORROWER_HISTORY)
+
+
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label with its loan's features of six months earlier; the headline columns."""
     mart = new_datamart(spark, data_dir, [LABEL_STORE, *(feed.features for feed in FEEDS)])
-    stages.build_feature_store(mart, MONTHS)
-    mart.report([TRAINING_TABLE], stages.build_training_table(mart, MONTHS))
+    stages.build_feature_store(mart, history(spark))
+    stages.build_training_table(mart, history(spark))
     return mart.read(TRAINING_TABLE).select(*TRAINING_VIEW)
 
 
 def datamart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 15 tables built from CSV; the row count of every stored snapshot."""
     mart = new_datamart(spark, data_dir)
-    return backfill(mart, deliver_as_csv(spark, data_dir), HISTORY_START, HISTORY_END)
+    return backfill(mart, deliver_as_csv(spark, data_dir), *_span(spark))
 
 
 def label_store_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +211,8 @@ def label_store_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that the first monthly run after the backfill adds."""
     mart, sources = new_datamart(spark, data_dir), _raw_feeds(spark, data_dir)
-    backfill(mart, sources, HISTORY_START, HISTORY_END)
-    next_month = shift_months(HISTORY_END, 1)
+    backfill(mart, sources, *_span(spark))
+    next_month = shift_months(history(spark)[-1], 1)
     add_snapshot(mart, sources, next_month)
     return mart.read(TRAINING_TABLE, [next_month]).select(*TRAINING_VIEW)
 
@@ -192,7 +220,7 @@ def monthly_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver loans after the restated months were rerun from the second export."""
     mart = new_datamart(spark, data_dir, [LOANS.bronze])
-    stages.build_silver(mart, LOANS.name, MONTHS)
+    stages.build_silver(mart, LOANS.name, history(spark))
     export = read_raw(spark, data_dir, "loan_restatements")
     amendments.rerun_snapshots(mart, LOANS.name, export, RESTATED_MONTHS)
     return mart.read(LOANS.silver)
@@ -201,12 +229,53 @@ def snapshot_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table after the restated loan months were carried through the datamart."""
     mart = new_datamart(spark, data_dir)
-    backfill(mart, _raw_feeds(spark, data_dir), HISTORY_START, HISTORY_END)
+    backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
     export = read_raw(spark, data_dir, "loan_restatements")
     amendments.restate(mart, LOANS.name, export, RESTATED_MONTHS)
     return mart.read(TRAINING_TABLE).select(*TRAINING_VIEW)
 
 
+def datamart_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows before and after of each snapshot that a backfill, restatement or correction wrote."""
+    mart = new_datamart(spark, data_dir)
+    backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
+    export = read_raw(spark, data_dir, "loan_restatements")
+    amendments.restate(mart, LOANS.name, export, RESTATED_MONTHS)
+    corrections = read_raw(spark, data_dir, "financial_corrections")
+    amendments.correct(mart, amendments.winning_corrections(corrections, history(spark)))
+    return mart.read_log().drop("logged_at")
+
+
+def _label_counts(mart: Datamart) -> DataFrame:
+    """Per snapshot of the two labelled tables, its definition, rows and defaults."""
+
+    def tally(name: str) -> DataFrame:
+        counts = mart.read(name).groupBy(SNAPSHOT_DATE)
+        counts = counts.agg(
+            F.max("label_def").alias("label_def"),
+            F.count("*").alias("row_count"),
+            F.sum("label").alias("defaults"),
+        )
+        every = date_spine(mart.spark, mart.table(name).dates()).join(counts, SNAPSHOT_DATE, "left")
+        return every.fillna(0).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(tally, (LABEL_STORE, TRAINING_TABLE)))
+
+
+def stage_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The defaults per month before and after a stored mart is relabelled at 60 days past due."""
+    mart = new_datamart(spark, data_dir)
+    backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
+    key = ["table_name", SNAPSHOT_DATE]
+    before = materialize(_label_counts(mart).select(*key, F.col("defaults").alias("defaults_before")))
+    rebuild_stage(mart, LABEL_STORE, history(spark), dpd=60, mob=6)
+    rebuild_stage(mart, TRAINING_TABLE, history(spark), offset=6)
+    both = _label_counts(mart).join(before, key)
+    return both.select(
+        *key, "label_def", "row_count", "defaults_before", F.col("defaults").alias("defaults_after")
+    )
+
+
 def restatement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the restatement would add, remove or flip. Nothing is stored."""
     old = DerivedTables(spark, data_dir, RESTATED_MONTHS).read(LABEL_STORE)
@@ -217,13 +286,15 @@ def restatement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def financial_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver financials after all corrections were upserted."""
     mart = new_datamart(spark, data_dir, [FINANCIALS.silver])
-    amendments.merge_corrections(mart, read_raw(spark, data_dir, "financial_corrections"), MONTHS)
+    corrections = read_raw(spark, data_dir, "financial_corrections")
+    amendments.merge_corrections(mart, corrections, history(spark))
     return amendments.read_corrected_financials(mart)
 
 
 def silver_loans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned loan rows of every day of the history, not only firsts of the month."""
-    days = every_day(HISTORY_START, shift_months(HISTORY_END, 1))[:-1]
+    first, last = _span(spark)
+    days = every_day(first, shift_months(last, 1))[:-1]
     mart, loans = new_datamart(spark, data_dir), read_raw(spark, data_dir, LOANS.raw)
     return variants.build_daily_silver(mart, LOANS.name, loans, days).read()
 
@@ -231,7 +302,7 @@ def silver_loans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_store_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels under three definitions of default, stored side by side."""
     mart = new_datamart(spark, data_dir, [LOANS.silver])
-    variants.build_label_variants(mart, LABEL_DEFINITIONS, MONTHS)
+    variants.build_label_variants(mart, LABEL_DEFINITIONS, history(spark))
     return variants.read_label_variants(mart)
 
 
@@ -246,7 +317,7 @@ def csv_files_to_silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of the branches' loan files, whatever the order of their columns."""
     files = BranchFiles(read_raw(spark, data_dir, "feed_lines"))
     mart = new_datamart(spark, data_dir)
-    return variants.load_branch_files(mart, LOANS.name, files, MONTHS).read()
+    return variants.load_branch_files(mart, LOANS.name, files, history(spark)).read()
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,4 +335,4 @@ def trainable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label dates of each backfill request that would give training rows."""
     asked = read_raw(spark, data_dir, "backfill_requests")
     labels = DerivedTables(spark, data_dir).read(LABEL_STORE)
-    return requests.trainable_label_dates(asked, labels, MONTHS)
+    return requests.trainable_label_dates(asked, labels, history(spark))

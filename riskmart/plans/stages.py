@@ -1,27 +1,33 @@
 """The stages of the datamart. Each fills one table for any set of dates, reading its input once.
 
-A stage reads stored tables only, and replaces its own snapshots and no others.
+A stage reads stored tables only, replaces its own snapshots and no others, and logs their counts.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskmart.dates import DateLike, parse_dates, shift_months
-from riskmart.frames import concurrently
 from riskmart.operators.assembly import pair_labels, widen_loans
 from riskmart.operators.cleaning import to_silver
 from riskmart.operators.corrections import INTAKE_TYPES
 from riskmart.operators.features import add_features
 from riskmart.operators.ingest import to_bronze
 from riskmart.operators.labels import LabelDefinition, label_loans
-from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, TRAINING_TABLE, Datamart
+from riskmart.operators.lookback import borrower_history, carry_forward
+from riskmart.plans.datamart import (
+    BORROWER_HISTORY,
+    CARRIED_FEATURE_STORE,
+    FEATURE_STORE,
+    LABEL_STORE,
+    TRAINING_TABLE,
+    Datamart,
+)
 from riskmart.sources.csv import CsvSource
-from riskmart.sources.feeds import FEEDS, LOANS, feed_named
+from riskmart.sources.feeds import CLICKSTREAM, CUSTOMER_FEEDS, FEEDS, LOANS, feed_named
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +36,6 @@ Source = str | CsvSource | DataFrame
 
 Dates = Sequence[DateLike]
 
-LARGE_SNAPSHOT_BYTES = 4 * 2**20
-"""From this size of a date's loan features, a job of its own costs less than a shuffle."""
-
 
 def read_source(mart: Datamart, source: Source) -> DataFrame:
     """The delivered rows."""
@@ -44,14 +47,14 @@ def read_source(mart: Datamart, source: Source) -> DataFrame:
 def land_bronze(mart: Datamart, feed_name: str, source: Source, dates: Dates) -> None:
     """Store the delivered rows of these dates uncleaned, reading the delivery once."""
     feed, dates = feed_named(feed_name), parse_dates(dates)
-    mart.table(feed.bronze).replace(to_bronze(read_source(mart, source), dates), dates)
+    mart.store(feed.bronze, to_bronze(read_source(mart, source), dates), dates)
 
 
 def build_silver(mart: Datamart, feed_name: str, dates: Dates) -> None:
     """Type and clean the bronze snapshots, file by file and without a shuffle."""
     feed = feed_named(feed_name)
     rows = to_silver(mart.read(feed.bronze, dates), feed)
-    mart.table(feed.silver).replace(rows, dates, rebalance=False)
+    mart.store(feed.silver, rows, dates, rebalance=False)
 
 
 def build_features(mart: Datamart, feed_name: str, dates: Dates) -> None:
@@ -61,7 +64,7 @@ def build_features(mart: Datamart, feed_name: str, dates: Dates) -> None:
     """
     feed = feed_named(feed_name)
     rows = add_features(mart.read(feed.silver, dates).drop(*INTAKE_TYPES), feed)
-    mart.table(feed.features).replace(rows, dates, rebalance=False)
+    mart.store(feed.features, rows, dates, rebalance=False)
 
 
 def build_labels(
@@ -71,36 +74,48 @@ def build_labels(
     table: str = LABEL_STORE,
 ) -> None:
     """Label the silver loans that reach the definition's age, by default the mart's own."""
-    definition, labels = definition or mart.definition, mart.table(table)
+    definition = definition or mart.definition
     rows = label_loans(mart.read(LOANS.silver, dates), definition)
-    labels.pin(asdict(definition), dates)
-    labels.replace(rows, dates)
+    mart.table(table).pin(asdict(definition), dates)
+    mart.store(table, rows, dates)
 
 
-def build_feature_store(
-    mart: Datamart, dates: Dates, large_snapshot_bytes: int = LARGE_SNAPSHOT_BYTES
-) -> None:
-    """Widen the loan features of these dates with the three customer feature tables.
+def build_feature_store(mart: Datamart, dates: Dates) -> None:
+    """Widen the loan features of these dates with the three customer feature tables, in one job."""
+    loans, *customers = mart.read_all([feed.features for feed in FEEDS], dates)
+    mart.store(FEATURE_STORE, widen_loans(loans, customers), dates)
 
-    A join over several dates mixes them, and gathering them again shuffles the widest table of
-    the datamart a second time. So only small dates share a job. A large one gets its own, whose
-    tasks write straight into its snapshot.
-    """
 
-    def widen(days: list[date]) -> None:
-        loans, *customers = mart.read_all([feed.features for feed in FEEDS], days)
-        rows = widen_loans(loans, customers)
-        mart.table(FEATURE_STORE).replace(rows, days, rebalance=len(days) > 1)
+def _read_through(mart: Datamart, name: str, dates: Dates) -> DataFrame:
+    """The stored snapshots up to the last of the dates."""
+    last = max(parse_dates(dates), default=date.min)
+    return mart.read(name, [day for day in mart.table(name).dates() if day <= last])
+
+
+def build_carried_feature_store(mart: Datamart, dates: Dates) -> None:
+    """Widen the loan features of these dates with customer features of any month until then."""
+    customers = {feed.name: _read_through(mart, feed.features, dates) for feed in CUSTOMER_FEEDS}
+    rows = carry_forward(mart.read(LOANS.features, dates), customers)
+    mart.store(CARRIED_FEATURE_STORE, rows, dates)
+
+
+def build_borrower_history(mart: Datamart, dates: Dates) -> None:
+    """Describe the borrowers of these dates by all the months that are stored before them."""
+    loans, clicks = (_read_through(mart, n, dates) for n in (LOANS.silver, CLICKSTREAM.features))
+    mart.store(BORROWER_HISTORY, borrower_history(loans, clicks), dates)
+
 
-    dates, loan_features = parse_dates(dates), mart.table(LOANS.features)
-    stored = loan_features.stored_among(dates)
-    large = [day for day in stored if loan_features.size(day) >= large_snapshot_bytes]
-    small = [day for day in dates if day not in large]
-    jobs = [partial(widen, [day]) for day in large]
-    if small or not large:
-        jobs.append(partial(widen, small))
-    # Spark may broadcast a date's customer tables, and each running job holds its own in memory.
-    concurrently(mart.spark, jobs, at_once=4)
+def refresh_lookbacks(mart: Datamart, changed: Dates) -> None:
+    """Rebuild, from the first changed date on, those look-back tables that the mart has."""
+    first = min(parse_dates(changed), default=date.max)
+    dates = [day for day in mart.dates() if day >= first]
+    stages = {
+        CARRIED_FEATURE_STORE: build_carried_feature_store,
+        BORROWER_HISTORY: build_borrower_history,
+    }
+    for name, stage in stages.items():
+        if dates and mart.table(name).exists():
+            stage(mart, dates)
 
 
 def build_training_table(mart: Datamart, dates: Dates, offset: int | None = None) -> list[date]:
@@ -122,5 +137,5 @@ def build_training_table(mart: Datamart, dates: Dates, offset: int | None = None
     features = mart.read(FEATURE_STORE, feature_dates.values())
     training.pin({"offset": offset}, dates)
     written = {*feature_dates, *training.stored_among(dates)}
-    training.replace(pair_labels(labels, features, offset), written)
+    mart.store(TRAINING_TABLE, pair_labels(labels, features, offset), written)
     return list(feature_dates)

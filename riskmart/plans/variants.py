@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.dates import shift_months
+from riskmart.dates import SNAPSHOT_DATE, Calendar, MonthsFrom, dates_in, shift_months
 from riskmart.frames import concurrently, union_all
 from riskmart.operators.ingest import straight_to_silver
 from riskmart.operators.labels import LabelDefinition
@@ -18,6 +18,7 @@ from riskmart.sources.branch_files import OK, UNKNOWN_FEED, BranchFiles
 from riskmart.sources.feeds import feed_named
 from riskmart.sources.folder import Folder
 from riskmart.sources.tables import SnapshotTable
+from riskmart.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ def build_training_variant(
 def build_daily_silver(
     mart: Datamart, feed_name: str, source: Source, days: Dates
 ) -> SnapshotTable:
-    """Clean a feed for any calendar days. Only days that have had rows get a snapshot."""
+    """Clean a feed for any calendar days. A day without rows takes no space, and reads as empty."""
     feed = feed_named(feed_name)
     rows = straight_to_silver(stages.read_source(mart, source), feed, days)
     table = mart.table(f"{feed.silver}_daily")
@@ -69,11 +70,21 @@ def build_daily_silver(
     return table
 
 
+def _add_files(table: SnapshotTable, rows: DataFrame) -> None:
+    with materialized(rows) as new:
+        table.declare(new.schema)
+        key = ["file_id", SNAPSHOT_DATE]
+        reloaded = new.select(*key).distinct()
+        table.rewrite(dates_in(new), lambda old: union_all([new, old.join(reloaded, key, "anti")]))
+
+
 def load_branch_files(
-    mart: Datamart, feed_name: str, files: BranchFiles, dates: Dates
+    mart: Datamart, feed_name: str, files: BranchFiles, dates: Calendar
 ) -> SnapshotTable:
     """Clean the branches' files of one feed into a table that keeps ``file_id`` and ``line_no``.
 
+    Loads add up. A file that was loaded before replaces its own rows in the months that it now has.
+
     A file that lacks a column, or names no known feed, does not stop the others. It is added,
     with the reason and the time, to a Parquet folder named like the table plus ``_rejected``.
     """
@@ -89,6 +100,13 @@ def load_branch_files(
         if count := rejected.count():
             log.warning("%d files were rejected; they are listed in %s", count, report)
 
-    rows = straight_to_silver(files.rows_of(feed), feed, dates)
-    concurrently(mart.spark, [report_rejected, partial(table.replace, rows, dates)])
+    def load() -> None:
+        rows = straight_to_silver(files.rows_of(feed), feed, dates)
+        if table.exists() or isinstance(dates, MonthsFrom):
+            _add_files(table, rows)
+            table.open_snapshots([] if isinstance(dates, MonthsFrom) else dates)
+        else:
+            table.replace(rows, dates)
+
+    concurrently(mart.spark, [report_rejected, load])
     return table

@@ -15,6 +15,7 @@ from riskmart.frames import union_all
 from riskmart.functions.delinquency import DEFAULT_DPD, dpd_bucket
 from riskmart.functions.features import flag
 from riskmart.functions.months import month_number, months_before
+from riskmart.operators.ranks import running_totals
 
 GONE = "gone"
 
@@ -23,6 +24,11 @@ def _identified(loans: DataFrame) -> DataFrame:
     return loans.where(F.col("loan_id").isNotNull())
 
 
+def unidentified_balance() -> Column:
+    """The balance of a row without a loan id, else 0. Such rows cannot be told from repeats."""
+    return F.when(F.col("loan_id").isNull(), F.col("balance")).otherwise(0).cast("double")
+
+
 def _timeline():
     return Window.partitionBy("loan_id").orderBy(SNAPSHOT_DATE)
 
@@ -104,7 +110,9 @@ def balance_movements(loans: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Per month after the first, how the opening balance of the book became the closing one.
 
     A loan is ``new`` when it is first seen and ``returned`` after a gap. One that stays is
-    ``repaid`` or ``raised`` by the change of its balance, and one without a row is ``gone``.
+    ``repaid`` or ``raised`` by the change of its balance, and one without a row is ``gone``. Each
+    counts once, at its highest balance of the month. Rows without a loan id are in none of these,
+    and their balance is shown as ``unidentified``.
     """
     balance, month = F.col("balance").cast("double"), month_number(F.col(SNAPSHOT_DATE))
     months_apart = month - F.lag(month).over(_timeline())
@@ -130,7 +138,10 @@ def balance_movements(loans: DataFrame, dates: Sequence[date]) -> DataFrame:
         "gone",
     )
     movements = carried.join(totals.drop("gone"), SNAPSHOT_DATE, "full")
-    return on_every_date(movements, dates[1:]).select(SNAPSHOT_DATE, "opening", *amounts)
+    left_out = loans.where(F.col("loan_id").isNull()).groupBy(SNAPSHOT_DATE)
+    left_out = left_out.agg(F.sum(unidentified_balance()).alias("unidentified"))
+    shown = on_every_date(movements.join(left_out, SNAPSHOT_DATE, "full"), dates[1:])
+    return shown.select(SNAPSHOT_DATE, "opening", *amounts, "unidentified")
 
 
 def episodes(loans: DataFrame, last_date: date) -> DataFrame:
@@ -178,8 +189,12 @@ def survival_curve(loans: DataFrame) -> DataFrame:
         F.count("default_mob").alias("defaults"),
         F.count_if(F.col("default_mob").isNull()).alias("censored"),
     )
-    at_risk = F.sum(F.col("defaults") + F.col("censored")).over(Window.orderBy(F.desc("mob")))
-    survival = F.product(1 - F.col("defaults") / F.col("at_risk")).over(Window.orderBy("mob"))
-    return curve.select("mob", at_risk.alias("at_risk"), "defaults", "censored").withColumn(
-        "survival", survival
-    )
+    ending = curve.withColumns({"curve": F.lit(0), "ends": F.col("defaults") + F.col("censored")})
+    at_risk = F.col("ends_total") - F.col("ends_upto") + F.col("ends")
+    exposed = running_totals(ending, ["curve"], "mob", ["ends"]).withColumn("at_risk", at_risk)
+    # The product is a sum of logarithms. Only the last duration can have a factor of zero.
+    all_default = F.col("defaults") == F.col("at_risk")
+    step = F.when(all_default, 0.0).otherwise(F.log1p(-F.col("defaults") / F.col("at_risk")))
+    summed = running_totals(exposed.withColumn("step", step), ["curve"], "mob", ["step"])
+    survival = F.when(all_default, 0.0).otherwise(F.exp("step_upto"))
+    return summed.select("mob", "at_risk", "defaults", "censored", survival.alias("survival"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.dates import SNAPSHOT_DATE
-from riskmart.frames import small_frame
+from riskmart.frames import quoted
 from riskmart.functions.features import flag
 from riskmart.operators.features import MAIN_FEATURES
 from riskmart.operators.ranks import as_values, quantile_steps, running_totals
@@ -114,22 +114,20 @@ def correlations(
     training: DataFrame, columns: Sequence[str] = ("label", *MAIN_FEATURES)
 ) -> DataFrame:
     """Pearson's coefficient for each two columns, over the rows in which both are known."""
-    names = sorted(columns)
-    numbers = F.array(*(F.col(name).cast("double") for name in names))
-    x, y = F.col("x"), F.col("y")
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    measured = (
-        training.select(numbers.alias("numbers"))
-        .select("numbers", F.posexplode("numbers").alias("a", "x"))
-        .select("a", "x", F.posexplode("numbers").alias("b", "y"))
-        .where((F.col("a") < F.col("b")) & x.isNotNull() & y.isNotNull())
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("pairs"), F.when(both_vary, pearson).alias("correlation"))
-    )
-    listed = small_frame(
-        training.sparkSession,
-        [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)],
-        "a int, b int, column_a string, column_b string",
-    )
-    return listed.join(measured, ["a", "b"], "left").drop("a", "b").fillna(0, "pairs")
+    numbers = training.select(*(F.col(name).cast("double") for name in columns))
+
+    def measured(a: str, b: str) -> str:
+        x, y = quoted(a), quoted(b)
+        both_vary = " AND ".join(
+            f"min({one}) FILTER (WHERE {other} IS NOT NULL) "
+            f"< max({one}) FILTER (WHERE {other} IS NOT NULL)"
+            for one, other in ((x, y), (y, x))
+        )
+        pearson = f"try_divide(regr_sxy({x}, {y}), sqrt(regr_sxx({x}, {y}) * regr_syy({x}, {y})))"
+        return f"struct(count({x}, {y}) AS pairs, if({both_vary}, {pearson}, NULL) AS correlation)"
+
+    pairs = list(combinations(sorted(columns), 2))
+    moments = numbers.selectExpr(f"array({', '.join(measured(*pair) for pair in pairs)}) AS found")
+    names = (F.lit(list(side))[F.col("pos")] for side in zip(*pairs))
+    rows = moments.select(F.posexplode("found")).select(*names, "col.*")
+    return rows.toDF("column_a", "column_b", "pairs", "correlation")

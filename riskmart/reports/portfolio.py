@@ -12,6 +12,7 @@ from riskmart.functions.delinquency import DEFAULT_DPD, dpd_bucket
 from riskmart.functions.features import flag, ratio
 from riskmart.functions.months import months_before
 from riskmart.operators.assembly import CUSTOMER_MONTH
+from riskmart.reports.histories import unidentified_balance
 
 AMOUNTS = ("due_amt", "paid_amt", "overdue_amt", "balance")
 PROFILE_ATTRIBUTES = ("age", "occupation")
@@ -43,12 +44,18 @@ def monthly_default_rates(labels: DataFrame, dates: Sequence[date], window: int
 
 
 def bucket_totals(loans: DataFrame) -> DataFrame:
-    """Rows and amounts per month and days-past-due bucket. The loans may be a stream."""
+    """Rows and amounts per month and days-past-due bucket."""
     return loans.groupBy(SNAPSHOT_DATE, dpd_bucket(F.col("dpd")).alias("bucket")).agg(
         F.count("*").alias("loan_rows"), *(F.sum(name).alias(name) for name in AMOUNTS)
     )
 
 
+def merge_bucket_totals(totals: DataFrame) -> DataFrame:
+    """The bucket totals of several sets of loans added up."""
+    sums = (F.sum(name).alias(name) for name in ("loan_rows", *AMOUNTS))
+    return totals.groupBy(SNAPSHOT_DATE, "bucket").agg(*sums)
+
+
 def delinquency_report(loans: DataFrame) -> DataFrame:
     """The bucket totals, with how much was collected and each bucket's share of the balance."""
     book = F.sum("balance").over(Window.partitionBy(SNAPSHOT_DATE))
@@ -79,26 +86,36 @@ def exposure(loans: DataFrame, financials: DataFrame) -> DataFrame:
 
 
 def concentration(loans: DataFrame) -> DataFrame:
-    """Per month, how much of the balance depends on a few customers. Only debtors count.
+    """Per month, how much of the ``balance`` of known debtors depends on a few of them.
 
     ``hhi`` is the Herfindahl index, the sum of their squared shares. The book is as concentrated
-    as one of ``effective_customers`` equal debtors.
+    as one of ``effective_customers`` equal debtors. ``book_balance`` also holds loans without a
+    customer and customers in credit. Like the bridge's closing balance, it counts each loan once,
+    at its highest balance of the month, and leaves out the ``unidentified`` rows without a loan id.
     """
-    owed = F.col("owed")
-    hhi = F.sum(owed * owed) / (F.sum(owed) * F.sum(owed))
+    known, owed = F.col("loan_id").isNotNull(), F.col("owed")
+    debt = F.when(F.col("customer_id").isNotNull() & (owed > 0), owed)
+    hhi = F.sum(debt * debt) / (F.sum(debt) * F.sum(debt))
     return (
-        loans.dropna(subset="customer_id")
+        loans.groupBy("loan_id", SNAPSHOT_DATE)
+        .agg(
+            F.min(F.when(known, F.col("customer_id"))).alias("customer_id"),
+            F.max(F.when(known, F.col("balance"))).alias("owed"),
+            F.sum(unidentified_balance()).alias("unidentified"),
+        )
         .groupBy(*CUSTOMER_MONTH)
-        .agg(F.sum("balance").alias("owed"))
-        .where(owed > 0)
+        .agg(F.sum("owed").alias("owed"), F.sum("unidentified").alias("unidentified"))
         .groupBy(SNAPSHOT_DATE)
         .agg(
-            F.count("*").alias("customers"),
-            F.sum(owed).alias("balance"),
-            (F.max(owed) / F.sum(owed)).alias("largest_share"),
+            F.count(debt).alias("customers"),
+            F.sum(debt).alias("balance"),
+            (F.max(debt) / F.sum(debt)).alias("largest_share"),
             hhi.alias("hhi"),
             (1 / hhi).alias("effective_customers"),
+            F.sum(owed).alias("book_balance"),
+            F.sum("unidentified").alias("unidentified"),
         )
+        .fillna(0, ["balance", "book_balance"])
     )
 
 

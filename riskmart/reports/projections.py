@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.dates import SNAPSHOT_DATE
-from riskmart.frames import small_frame
+from riskmart.frames import small_frame, union_all
 from riskmart.functions.delinquency import DPD_BUCKETS, WORST, dpd_bucket
-from riskmart.reports.histories import GONE, bucket_moves, loan_months
+from riskmart.reports.histories import GONE, bucket_moves, loan_months, unidentified_balance
 
 STATES = (*DPD_BUCKETS, GONE)
 
@@ -86,7 +86,9 @@ def provisions(
     """Per bucket of the latest book: its stage, exposure, chance of default and expected loss.
 
     Stage 1 is provided for over twelve months, and the other stages over the loans' whole lives.
-    A loan's exposure is its balance, unless that is negative. Nothing is discounted.
+    A loan's exposure is its highest balance of the month, unless that is negative. Nothing is
+    discounted. The ``book_balance`` includes negative ones, and adds up to the bridge's closing
+    balance. Rows without a loan id are not provided for; their balance is ``unidentified``.
     """
     chain = _Chain.observe(loans, last_date)
     in_a_year, ever = chain.default_within(12), chain.default_ever()
@@ -95,17 +97,24 @@ def provisions(
         for bucket, stage in IMPAIRMENT_STAGES.items()
     ]
     schema = "bucket string, stage int, default_probability double"
+    latest = loans.where(F.col(SNAPSHOT_DATE) == last_date)
+    left_out = latest.where(F.col("loan_id").isNull())
+    left_out = left_out.select("dpd", unidentified_balance().alias("unidentified"))
     book = (
-        loan_months(loans.where(F.col(SNAPSHOT_DATE) == last_date))
+        union_all([loan_months(latest), left_out])
         .groupBy(dpd_bucket(F.col("dpd")).alias("bucket"))
         .agg(
-            F.count("*").alias("loans"),
+            F.count("loan_id").alias("loans"),
             F.sum(F.greatest("balance", F.lit(0.0))).alias("exposure"),
+            F.sum("balance").alias("book_balance"),
+            F.sum("unidentified").alias("unidentified"),
         )
+        .fillna(0)
     )
     loss = F.col("exposure") * F.col("default_probability") * loss_given_default
     staged = small_frame(loans.sparkSession, chances, schema)
-    return staged.join(book, "bucket").withColumn("expected_loss", loss)
+    shown = [*staged.columns, "loans", "exposure", loss.alias("expected_loss")]
+    return staged.join(book, "bucket").select(*shown, "book_balance", "unidentified")
 
 
 def forecast(loans: DataFrame, last_date: date, months: int = 12) -> DataFrame:

@@ -58,22 +58,28 @@ def loan_type_default_rates(training: DataFrame) -> DataFrame:
 def dealer_outcomes(labels: DataFrame, least_labels: int = DEALER_LABELS) -> DataFrame:
     """The defaults of each customer with many labels, against those that their months would give.
 
-    ``z_score`` is the excess in standard deviations, if each loan defaulted at the whole book's
-    rate of its month. A dealer above 3 is unlikely to be merely unlucky. Only those rates, one row
-    per month, are broadcast.
+    A loan counts once per month, with its worst label, and rows without a loan id do not count.
+    ``z_score`` is the excess in standard deviations, if each loan defaulted at the rate of all
+    other customers' loans of its month; a month without any is not compared. A dealer above 3 is
+    unlikely to be merely unlucky. Only the book's totals, one row per month, are broadcast.
     """
-    rows, defaults, rate = F.col("row_count"), F.col("defaults"), F.col("month_rate")
-    months = materialize(labels.groupBy(*CUSTOMER_MONTH).agg(*_outcomes()))
-    rates = months.groupBy(SNAPSHOT_DATE).agg((F.sum(defaults) / F.sum(rows)).alias("month_rate"))
-    expected, variance = F.sum(rows * rate), F.sum(rows * rate * (1 - rate))
+    loans = labels.dropna(subset="loan_id").groupBy("loan_id", SNAPSHOT_DATE)
+    loans = loans.agg(F.min("customer_id").alias("customer_id"), F.max("label").alias("label"))
+    months = materialize(loans.groupBy(*CUSTOMER_MONTH).agg(*_outcomes()))
+    rows, defaults = F.col("row_count"), F.col("defaults")
+    book = months.groupBy(SNAPSHOT_DATE).agg(
+        F.sum(rows).alias("book_rows"), F.sum(defaults).alias("book_defaults")
+    )
+    rate = ratio(F.col("book_defaults") - defaults, F.col("book_rows") - rows)
+    excess, variance = F.sum(defaults - rows * rate), F.sum(rows * rate * (1 - rate))
     return (
         months.dropna(subset="customer_id")
-        .join(F.broadcast(rates), SNAPSHOT_DATE)
+        .join(F.broadcast(book), SNAPSHOT_DATE)
         .groupBy("customer_id")
         .agg(
             *_summed_outcomes(),
-            expected.alias("expected_defaults"),
-            ratio(F.sum(defaults) - expected, F.sqrt(variance)).alias("z_score"),
+            F.sum(rows * rate).alias("expected_defaults"),
+            ratio(excess, F.sqrt(variance)).alias("z_score"),
         )
         .where(rows >= least_labels)
     )

@@ -20,8 +20,10 @@ SELECT
     coalesce(sum(now - was) FILTER (now > was), 0) AS raised,
     coalesce(sum(was - now) FILTER (now < was), 0) AS repaid,
     coalesce(sum(was) FILTER (now IS NULL), 0) AS gone,
-    coalesce(sum(now), 0) AS closing
+    coalesce(sum(now), 0) AS closing,
+    coalesce(any_value(unidentified), 0) AS unidentified
 FROM snapshots
 LEFT JOIN both_months USING (snapshot_date)
+LEFT JOIN unidentified_balances USING (snapshot_date)
 WHERE snapshot_date > DATE '2023-01-01'
 GROUP BY snapshot_date

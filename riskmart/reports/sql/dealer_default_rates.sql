@@ -1,7 +1,17 @@
--- Customers with ten labels or more, each label set against the default rate of its month.
-WITH rated AS (
-    SELECT customer_id, label, avg(label) OVER (PARTITION BY snapshot_date) AS rate
+-- Customers with ten labelled loans or more, each set against the others' rate of its month.
+WITH loans AS (
+    SELECT snapshot_date, min(customer_id) AS customer_id, max(label) AS label
     FROM label_store
+    WHERE loan_id IS NOT NULL
+    GROUP BY loan_id, snapshot_date
+), rated AS (
+    SELECT
+        customer_id,
+        label,
+        (sum(label) OVER book - sum(label) OVER own)
+            / nullif(count(*) OVER book - count(*) OVER own, 0) AS rate
+    FROM loans
+    WINDOW book AS (PARTITION BY snapshot_date), own AS (PARTITION BY snapshot_date, customer_id)
 )
 SELECT
     customer_id,

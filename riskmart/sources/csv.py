@@ -4,13 +4,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-# Reader options for files written by ``csv_writer``, whose values may hold line breaks.
-EXPORT_OPTIONS = {"multiLine": "true", "lineSep": "\n"}
+from riskmart.frames import concurrently, quoted
 
-# A file whose header differs from the first file's fails the job. Spark would otherwise bind
-# its columns by position and silently swap values.
-BY_HEADER = {"header": "true", "enforceSchema": "false"}
+READER_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+"""How batch jobs and streams alike read CSV, unless a source says otherwise.
+
+Lines may end in any way, and a large file is split over many tasks. The job fails on a header that
+differs from the expected one, which would swap values, and on a record with too few or too many
+fields. A quoted line break makes such a record: files that have them need ``multiLine``.
+"""
+
+_MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
 
 
 @dataclass(frozen=True)
@@ -25,7 +31,7 @@ class CsvSource:
 
         Inference costs a second pass, and one dirty value turns a column back into text.
         """
-        options = {**BY_HEADER, "inferSchema": infer_types, **self.options}
+        options = {**READER_OPTIONS, "inferSchema": infer_types, **self.options}
         return spark.read.options(**options).csv(str(self.path))
 
 
@@ -36,7 +42,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def options_for(rows: DataFrame) -> Mapping[str, str]:
+    """The reader options for what ``csv_writer`` makes of the rows; none if it can be split."""
+    text = F.concat_ws("", *(F.col(quoted(name)).cast("string") for name in rows.columns))
+    return {} if rows.where(text.contains("\n") | text.contains("\r")).isEmpty() else _MULTI_LINE
+
+
 def export_csv(rows: DataFrame, path: str) -> CsvSource:
     """Deliver a table as CSV files in a new folder."""
-    csv_writer(rows).save(path)
-    return CsvSource(path, EXPORT_OPTIONS)
+    jobs = [lambda: csv_writer(rows).save(path), lambda: options_for(rows)]
+    return CsvSource(path, concurrently(rows.sparkSession, jobs)[1])

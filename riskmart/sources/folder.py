@@ -1,10 +1,12 @@
 """A folder on any file system that Spark can reach: local, HDFS or an object store."""
 
 import json
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,20 +29,20 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._files.makeQualified(self._location).toString()
 
-    def ensure(self) -> str:
-        """Make the folder unless it exists, and return its full address."""
-        self._files.mkdirs(self._location)
+    def ensure(self, name: str = ".") -> str:
+        """Make the folder or a subfolder unless it exists, and return the folder's full address."""
+        self._files.mkdirs(self._child(name))
         return self.uri()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at this path below the folder."""
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder does not exist."""
-        if not self._files.exists(self._location):
+    def names(self, name: str = ".") -> list[str]:
+        """The names of the entries of the folder or a subfolder; none if it does not exist."""
+        if not self.has(name):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
 
     def size(self, name: str) -> int:
         """The bytes of all files in an existing subfolder."""
@@ -55,25 +57,47 @@ class Folder:
                 return f"{name}/{entry}"
         return None
 
+    def move_into(self, name: str, target: "Folder") -> None:
+        """Move a file to the same relative path below another folder."""
+        destination = target._child(name)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._child(name), destination):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def read_note(self, name: str) -> Any:
-        """The content of a note; ``None`` if it is missing or a crash cut it short."""
+        """The content of a note; ``None`` if there is none. A damaged note raises ``OSError``."""
         if not self.has(name):
             return None
         stream = self._files.open(self._child(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
-        except json.JSONDecodeError:
-            return None
+        except (ValueError, Py4JJavaError) as error:
+            raise OSError(f"the note {self.path}/{name} is damaged") from error
         finally:
             stream.close()
 
     def write_note(self, name: str, content: Any) -> None:
-        """Write or replace a note."""
-        stream = self._files.create(self._child(name), True)
+        """Write or replace a note. It is renamed into place, so a crash leaves the old one."""
+        note = self._child(name)
+        draft = self._hadoop_path(note.getParent(), f".draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
+        if self._files.getUri().getScheme() == "file":
+            if not self._files.rename(draft, note):
+                raise OSError(f"could not write the note {self.path}/{name}")
+        else:
+            self._rename_over(draft, note)
+
+    def _rename_over(self, source, target) -> None:
+        """Other file systems replace a file by renaming only when they are told to."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(source, target, options)
 
     def _create(self, name: str) -> str:
         if self.has(name):

@@ -17,6 +17,7 @@ from riskmart.sources.folder import Folder
 _SCHEMA_NOTE = "_schema.json"
 _REWRITE_NOTE = "_rewrite.json"
 _PARAMETERS_NOTE = "_parameters.json"
+_COVERED_NOTE = "_covered.json"
 _BATCH_ID = "batch_id"
 
 _schema_lock = threading.Lock()
@@ -57,16 +58,12 @@ class DatedTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return StructType.fromJson(note)
 
-    def size(self, day: date) -> int:
-        """The bytes of a stored snapshot."""
-        return self.folder.size(self._partition(day))
-
     def _partition(self, day: date) -> str:
         return f"{self.date_column}={day}"
 
-    def _scan(self, schema: StructType, dates: Iterable[DateLike] | None) -> DataFrame:
+    def _scan(self, schema: StructType, dates: Iterable[DateLike] | None, **options) -> DataFrame:
         """Open the whole table, or only the folders of the given dates, which must exist."""
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **options)
         if dates is None:
             return reader.parquet(self.path)
         partitions = [self._partition(day) for day in parse_dates(dates)]
@@ -108,10 +105,31 @@ class SnapshotTable(DatedTable):
     """A table whose snapshots are replaced whole, so that any job on it is safe to run again."""
 
     def read(self, dates: Iterable[DateLike] | None = None) -> DataFrame:
-        """All snapshots as one table, or those of the given dates. A missing one is an error."""
+        """All snapshots as one table, or those of the given dates.
+
+        A date that no run has covered is an error.
+        """
         schema = self.schema()
+        if dates is not None and (covered := self._covered()):
+            dates = set(parse_dates(dates)) - (covered - set(self.dates()))
         return self._scan(schema, dates).select(*map(quoted, schema.names))
 
+    def _covered(self) -> set[date]:
+        return set(parse_dates(self.folder.read_note(_COVERED_NOTE) or []))
+
+    def row_counts(self, dates: Iterable[DateLike], *, strict: bool = True) -> dict[date, int]:
+        """The rows of each date, 0 where none is stored. Unless strict, torn files count as none."""
+        counts = dict.fromkeys(parse_dates(dates), 0)
+        if stored := self.stored_among(counts):
+            rows = self._scan(self.schema(), stored, ignoreCorruptFiles=not strict)
+            counts.update(rows.groupBy(self.date_column).count().collect())
+        return counts
+
+    def open_snapshots(self, dates: Iterable[DateLike]) -> None:
+        """Give each date that has no snapshot an empty one."""
+        for day in set(parse_dates(dates)) - set(self.dates()):
+            self.folder.ensure(self._partition(day))
+
     def parameters(self) -> dict:
         """What ``pin`` last recorded; nothing for a table that depends on no parameters."""
         return self.folder.read_note(_PARAMETERS_NOTE) or {}
@@ -142,7 +160,8 @@ class SnapshotTable(DatedTable):
         """Make the snapshots of ``dates`` hold exactly the rows of those dates, in one job.
 
         Other snapshots are not touched. A date without rows ends as an empty, readable snapshot.
-        Sparse tables may turn ``keep_empty`` off, so that such a date is emptied only if stored.
+        Sparse tables may turn ``keep_empty`` off. Such a date then gets no folder, but is noted as
+        covered, and reads as empty all the same.
         """
         dates = parse_dates(dates)
         self.declare(rows.schema)
@@ -159,6 +178,8 @@ class SnapshotTable(DatedTable):
         ]
         if keep_empty:
             rowless += set(dates) - set(self.dates())
+        else:
+            self.folder.write_note(_COVERED_NOTE, sorted(map(str, self._covered() | set(dates))))
         nothing = rows.drop(self.date_column).limit(0)
         concurrently(self.spark, [partial(self._put, nothing, day) for day in rowless])
 
@@ -200,15 +221,54 @@ class SnapshotTable(DatedTable):
 class AppendTable(DatedTable):
     """A table that a stream adds to. Each batch has its own folder within a date.
 
-    A batch that is replayed after a crash replaces its own files, so no row is stored twice.
+    A batch that is replayed after a crash replaces its own files, so no row is stored twice. Once
+    a date has more than ``max_batches`` folders, they are merged into one. That waits until the
+    newer ones hold a fifth of its bytes, so a row is rewritten only a few times on average.
     """
 
+    def __init__(self, spark: SparkSession, path: str, max_batches: int = 32):
+        super().__init__(spark, path)
+        self.max_batches = max_batches
+
     def append(self, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> None:
         """Add the rows of one batch to the dates that they belong to."""
         self.declare(rows.schema)
+        self._finish_compaction()
+        if batch_id >= self.max_batches:
+            for day in self.dates_of(batch_id - 1):
+                self._compact(day, batch_id)
         tagged = rows.withColumn(_BATCH_ID, F.lit(batch_id))
         self._overwrite_partitions(tagged, rebalance, _BATCH_ID)
 
+    def _compact(self, day: date, batch_id: int) -> None:
+        """Merge a date's earlier batches under the last one's id, if it is time to.
+
+        Files of the present batch go as well; they are from a crashed attempt and come again.
+        """
+        partition, prefix = self._partition(day), f"{_BATCH_ID}="
+        names = [name for name in self.folder.names(partition) if name.startswith(prefix)]
+        oldest = min(int(name.removeprefix(prefix)) for name in names)
+        if len(names) < self.max_batches:
+            return
+        if 5 * self.folder.size(f"{partition}/{prefix}{oldest}") > 4 * self.folder.size(partition):
+            return
+        rows = self.read([day], before=batch_id).drop(self.date_column)
+        name = f"_staged-{uuid.uuid4().hex}"
+        with self.folder.staging(name) as staged:
+            rows.hint("rebalance").write.parquet(f"{staged}/rows")
+            note = {"rows": name, "date": str(day), "batch": batch_id - 1}
+            self.folder.write_note(_REWRITE_NOTE, note)
+            self._finish_compaction()
+
+    def _finish_compaction(self) -> None:
+        if pending := self.folder.read_note(_REWRITE_NOTE):
+            rows = self.spark.read.parquet(f"{self.path}/{pending['rows']}/rows")
+            writer = rows.withColumn(_BATCH_ID, F.lit(pending["batch"])).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").partitionBy(_BATCH_ID).parquet(
+                f"{self.path}/{self._partition(pending['date'])}"
+            )
+            self.folder.write_note(_REWRITE_NOTE, None)
+
     def dates_of(self, batch_id: int) -> list[date]:
         """The dates to which a batch added rows."""
         batch = f"{_BATCH_ID}={batch_id}"

@@ -19,7 +19,9 @@ def _shared_folder(spark: SparkSession) -> str:
     if shared:
         return shared
     if _LOCAL_MASTER.fullmatch(spark.sparkContext.master):
-        return f"file://{tempfile.gettempdir()}"
+        # One machine runs everything. The folder is private, since deliveries hold personal data.
+        spark.sparkContext.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='riskmart-')}")
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 

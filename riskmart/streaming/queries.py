@@ -1,54 +1,63 @@
 """The streaming jobs, replayed over a folder of raw feeds in a datamart of their own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskmart.dates import MonthsFrom, dates_in, history
+from riskmart.frames import concurrently
 from riskmart.operators.assembly import FEATURE_STORE_VIEW, TRAINING_VIEW
+from riskmart.operators.ingest import select_snapshots
+from riskmart.plans import stages
 from riskmart.plans.datamart import read_raw
-from riskmart.plans.queries import MONTHS, new_datamart
-from riskmart.sources.feeds import CUSTOMER_FEEDS, FINANCIALS, LOANS
+from riskmart.plans.queries import new_datamart
+from riskmart.sources.csv import options_for
+from riskmart.sources.feeds import CUSTOMER_FEEDS, FINANCIALS, LOANS, Feed
 from riskmart.streaming import jobs
-from riskmart.streaming.inbox import Inbox, corrections_schema, feed_schema, replay
+from riskmart.streaming.inbox import Inbox, corrections_schema, dealt, feed_schema, replay
+from riskmart.streaming.mart import MartStream, interleaved
 
 _CUSTOMER_FEATURES = [feed.features for feed in CUSTOMER_FEEDS]
 
 
 def _replay_loans(job: jobs.StreamJob, data_dir: str, csv: bool = False) -> DataFrame:
     spark = job.mart.spark
-    inbox = Inbox(spark, f"{job.mart.root}/inbox", feed_schema(LOANS), csv)
-    return replay(read_raw(spark, data_dir, LOANS.raw), inbox, job)
+    loans = read_raw(spark, data_dir, LOANS.raw)
+    options = options_for(loans) if csv else {}
+    return replay(loans, Inbox(spark, f"{job.mart.root}/inbox", feed_schema(LOANS), csv, options), job)
 
 
 def stream_silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver loans, built as CSV files arrive. A late row joins the month that it belongs to."""
-    job = jobs.SilverStream(new_datamart(spark, data_dir), MONTHS)
+    job = jobs.SilverStream(new_datamart(spark, data_dir), history(spark))
     return _replay_loans(job, data_dir, csv=True)
 
 
 def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default labels, each stored when the loan's sixth-month row arrives."""
-    return _replay_loans(jobs.LabelStream(new_datamart(spark, data_dir), MONTHS), data_dir)
+    return _replay_loans(jobs.LabelStream(new_datamart(spark, data_dir), history(spark)), data_dir)
 
 
 def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving loan rows widened with stored customer features; the headline columns."""
-    job = jobs.FeatureStoreStream(new_datamart(spark, data_dir, _CUSTOMER_FEATURES), MONTHS)
+    job = jobs.FeatureStoreStream(new_datamart(spark, data_dir, _CUSTOMER_FEATURES), history(spark))
     return _replay_loans(job, data_dir).select(*FEATURE_STORE_VIEW)
 
 
 def stream_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows, each stored once both of its loan rows have arrived; the headline columns."""
-    job = jobs.TrainingStream(new_datamart(spark, data_dir, _CUSTOMER_FEATURES), MONTHS)
+    job = jobs.TrainingStream(new_datamart(spark, data_dir, _CUSTOMER_FEATURES), history(spark))
     return _replay_loans(job, data_dir).select(*TRAINING_VIEW)
 
 
 def stream_delinquency_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the loan book per month and days-past-due bucket."""
-    return _replay_loans(jobs.BucketTotalsStream(new_datamart(spark, data_dir), MONTHS), data_dir)
+    return _replay_loans(jobs.BucketTotalsStream(new_datamart(spark, data_dir), history(spark)), data_dir)
 
 
 def stream_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's current delinquency and default history, kept up to date out of order."""
-    return _replay_loans(jobs.LoanStatusStream(new_datamart(spark, data_dir), MONTHS), data_dir)
+    return _replay_loans(jobs.LoanStatusStream(new_datamart(spark, data_dir), history(spark)), data_dir)
 
 
 def stream_financial_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +65,25 @@ def stream_financial_corrections(spark: SparkSession, data_dir: str) -> DataFram
     mart = new_datamart(spark, data_dir, [FINANCIALS.silver])
     inbox = Inbox(spark, f"{mart.root}/inbox", corrections_schema())
     corrections = read_raw(spark, data_dir, "financial_corrections")
-    return replay(corrections, inbox, jobs.CorrectionsStream(mart, MONTHS))
+    return replay(corrections, inbox, jobs.CorrectionsStream(mart, history(spark)))
+
+
+def stream_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of a mart that streams of loans and corrections keep up, with no end."""
+    mart, calendar = new_datamart(spark, data_dir), MonthsFrom(history(spark)[0])
+
+    def store_feed(feed: Feed) -> None:
+        delivered = read_raw(spark, data_dir, feed.raw)
+        months = dates_in(select_snapshots(delivered, calendar))
+        stages.land_bronze(mart, feed.name, delivered, months)
+        stages.build_silver(mart, feed.name, months)
+        stages.build_features(mart, feed.name, months)
+
+    concurrently(spark, [partial(store_feed, feed) for feed in CUSTOMER_FEEDS])
+    schemas = {LOANS.raw: feed_schema(LOANS), "financial_corrections": corrections_schema()}
+    inboxes = [Inbox(spark, f"{mart.root}/inbox/{name}", schemas[name]) for name in schemas]
+    job = MartStream(mart, calendar)
+    for deliveries in zip(*(dealt(read_raw(spark, data_dir, name)) for name in schemas)):
+        concurrently(spark, [partial(box.deliver, rows) for box, rows in zip(inboxes, deliveries)])
+        job.start(interleaved(*(box.stream() for box in inboxes))).awaitTermination()
+    return job.result().select(*TRAINING_VIEW)

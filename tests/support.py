@@ -17,14 +17,14 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for a block."""
-    usual = {key: spark.conf.get(key) for key in values}
+    usual = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in usual.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def delivery(spark: SparkSession, feed: Feed, *rows: dict) -> DataFrame:

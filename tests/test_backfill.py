@@ -13,6 +13,8 @@ from riskmart.plans import stages, variants
 from riskmart.plans.amendments import merge_corrections, refresh_gold, restate
 from riskmart.plans.backfill import add_snapshot, backfill
 from riskmart.plans.datamart import (
+    BORROWER_HISTORY,
+    CARRIED_FEATURE_STORE,
     FEATURE_STORE,
     LABEL_STORE,
     TABLES,
@@ -21,7 +23,9 @@ from riskmart.plans.datamart import (
     read_raw,
 )
 from riskmart.plans.queries import RESTATED_MONTHS, deliver_as_csv
+from riskmart.plans.rebuild import rebuild_stage
 from riskmart.reports.queries import default_rate_by_segment, roll_rates
+from riskmart.sources.csv import export_csv
 from riskmart.sources.feeds import ATTRIBUTES, FEEDS, FINANCIALS, LOANS
 from riskmart.sql import statement
 from tests.odd_feeds import SILENT_MONTH
@@ -120,14 +124,36 @@ def test_running_a_month_again_touches_only_that_month_and_changes_nothing(built
     assert_same_rows(copy.read(TRAINING_TABLE), built.read(TRAINING_TABLE))
 
 
-def test_large_months_joined_on_their_own_give_the_same_feature_store(built, copy):
-    months, loans = month_starts("2023-07-01", "2023-12-01"), copy.table(LOANS.features)
-    before = files_under(copy.root)
-    stages.build_feature_store(copy, months, sorted(map(loans.size, months))[2])
+def test_some_months_of_the_feature_store_can_be_rebuilt_alone(built, copy):
+    months, before = month_starts("2023-07-01", "2023-12-01"), files_under(copy.root)
+    rebuild_stage(copy, FEATURE_STORE, months)
     assert rewritten(before, copy) == {FEATURE_STORE: [f"{month:%Y-%m}" for month in months]}
     assert_same_rows(copy.read(FEATURE_STORE), built.read(FEATURE_STORE))
 
 
+def test_a_stage_that_cannot_run_writes_nothing(spark, copy, tmp_path):
+    before = files_under(copy.root)
+    with pytest.raises(ValueError, match="unknown stage"):
+        rebuild_stage(copy, LOANS.bronze)
+    with pytest.raises(ValueError, match="does not depend"):
+        rebuild_stage(copy, FEATURE_STORE, dpd=60)
+    with pytest.raises(FileNotFoundError, match="no snapshot of 2031-01-01"):
+        rebuild_stage(copy, LABEL_STORE, ["2024-12-01", "2031-01-01"])
+    with pytest.raises(FileNotFoundError, match="needs silver_loans"):
+        rebuild_stage(Datamart(spark, str(tmp_path / "nothing")), LABEL_STORE)
+    assert files_under(copy.root) == before
+
+
+@pytest.mark.parametrize("name", [CARRIED_FEATURE_STORE, BORROWER_HISTORY])
+def test_one_month_looks_back_as_far_as_all_months_do(copy, name):
+    month = [date(2024, 3, 1)]
+    rebuild_stage(copy, name, month)
+    alone = rows_of(copy.read(name))
+    rebuild_stage(copy, name)
+    assert alone and copy.table(name).dates() == month_starts()
+    assert_same_rows(copy.read(name, month), alone)
+
+
 def test_labels_of_two_definitions_are_never_mixed_in_one_table(copy):
     strict = LabelDefinition(1, 6)
     with pytest.raises(ValueError, match="rebuild all of its snapshots"):
@@ -160,7 +186,18 @@ def test_a_restart_skips_finished_tables_and_ends_like_an_unbroken_run(built, ma
     assert_same_rows(mart.read(TRAINING_TABLE), built.read(TRAINING_TABLE))
 
 
-def test_a_restatement_rewrites_only_what_depends_on_it(spark, copy, odd_dir):
+def test_a_finished_run_id_starts_a_new_run(spark, mart):
+    for rows in (1, 2):
+        delivered = [{"snapshot_date": HISTORY_START}] * rows
+        sources = {
+            feed.name: export_csv(delivery(spark, feed, *delivered), f"{mart.root}/{rows}/{feed.name}")
+            for feed in FEEDS
+        }
+        add_snapshot(mart, sources, HISTORY_START, run_id="history")
+        assert mart.read(FEATURE_STORE).count() == rows
+
+
+def test_a_restatement_rewrites_only_what_depends_on_it(spark, copy, odd_dir, caplog):
     before = files_under(copy.root)
     restate(copy, LOANS.name, read_raw(spark, odd_dir, "loan_restatements"), RESTATED_MONTHS)
     by_month = [LOANS.bronze, LOANS.silver, LOANS.features, LABEL_STORE, FEATURE_STORE]
@@ -169,6 +206,12 @@ def test_a_restatement_rewrites_only_what_depends_on_it(spark, copy, odd_dir):
         TRAINING_TABLE: ["2023-11", "2024-02", "2024-08", "2024-10"],
     }
     assert all(copy.read(name, ["2024-10-01"]).isEmpty() for name in [*by_month, TRAINING_TABLE])
+    entries = copy.read_log().where("run_name = 'restate'")
+    assert entries.count() == 19
+    assert (LOANS.silver, date(2024, 10, 1)) in rows_of(
+        entries.where("emptied").select("table_name", "snapshot_date")
+    )
+    assert "silver_loans 2024-10-01: emptied by restate" in caplog.text
 
 
 def test_later_customer_rows_change_no_training_row(spark, built, copy, odd_dir):
@@ -216,6 +259,9 @@ def test_a_single_day_can_be_replaced(spark, mart):
     table = variants.build_daily_silver(mart, LOANS.name, loans, days)
     first_day = rows_of(table.read(days[:1]))
     assert table.dates() == [date(2024, 1, 1), date(2024, 1, 15)]
+    assert rows_of(table.read(days[1:2])) == []
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        table.read(["2024-01-03"])
     variants.build_daily_silver(mart, LOANS.name, loans.limit(0), days[1:])
     assert_same_rows(table.read(), first_day)
 

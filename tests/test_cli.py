@@ -1,13 +1,16 @@
 """The command line, from CSV files to reports and scores. All rows are made up for the tests."""
 
 import shutil
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from riskmart.cli import main, named_queries
-from riskmart.dates import month_starts
+from riskmart.dates import history, month_starts
+from riskmart.sources.csv import CsvSource
 from riskmart.sources.feeds import FEEDS, FINANCIALS, LOANS
-from tests.support import rows_of
+from tests.support import delivery, files_under, rows_of, settings
 
 MONTHS = month_starts("2023-01-01", "2023-04-01")
 INTAKE = ["correction_id", "received_at"]
@@ -86,10 +89,22 @@ def test_the_monthly_run_keeps_the_settings_of_the_backfill(mart, root, sources,
     assert mart.read("label_store").count() == 2
 
 
-def test_a_restatement_reaches_the_labels(mart, root, tmp_path):
+def test_a_restatement_reaches_the_labels(mart, root, tmp_path, capsys):
     repaid = write_feed(tmp_path, LOANS, {**HISTORY[2], "overdue_amt": 0})
     main(["restate", root, repaid, "--date", "2023-03-01"])
     assert training_rows(mart, "label", "label_def") == [("L1", 0, "30dpd_2mob")]
+    assert "silver_loans\t2023-03-01\t1" in capsys.readouterr().out
+    main(["log", root])
+    assert "restate\tsilver_loans\t2023-03-01\t4\t1" in capsys.readouterr().out
+
+
+def test_one_stage_is_rebuilt_from_the_stored_tables(mart, root, capsys):
+    before = files_under(root)
+    main(["rebuild", root, "label_store", "--dpd", "90"])
+    assert {file.split("/")[0] for file in before ^ files_under(root)} == {"label_store"}
+    assert "label_store\t2023-03-01\t2" in capsys.readouterr().out
+    main(["rebuild", root, "training_table", "--start", "2023-03-01"])
+    assert training_rows(mart, "label", "label_def") == [(f"L{n}", 0, "90dpd_2mob") for n in (1, 2)]
 
 
 def test_corrections_are_ordered_by_number_and_reach_the_training_rows(mart, root, tmp_path):
@@ -108,6 +123,84 @@ def test_branch_files_may_differ_in_layout(mart, tmp_path):
     assert rows_of(loaded) == [("L1", 2, 100.0), ("L2", 2, 100.0)]
 
 
+def test_branch_loads_add_up_and_a_file_replaces_only_itself(mart, tmp_path):
+    later = {**HISTORY[1], "snapshot_date": "2031-02-01"}
+    for name, row in [("north", HISTORY[0]), ("south", HISTORY[4]), ("north", later)] * 2:
+        path = write_csv(tmp_path / f"{name}.csv", LOANS.columns, row)
+        main(["branches", mart.root, f"loan_daily={path}"])
+    loaded = mart.read("silver_loans_from_branches").select("loan_id", "snapshot_date")
+    assert rows_of(loaded) == [("L1", MONTHS[0]), ("L1", date(2031, 2, 1)), ("L2", MONTHS[0])]
+
+
+def test_a_stream_has_no_end_and_says_what_it_leaves_out(spark, mart, tmp_path, capsys):
+    days = ["2022-12-01", "2024-12-01", "2025-01-01", "2025-01-15", "2040-06-01"]
+    write_csv(tmp_path / "in" / "a.csv", LOANS.columns, *({"snapshot_date": day} for day in days))
+    main(["stream", mart.root, "silver_loans", str(tmp_path / "in")])
+    stored = spark.read.parquet(f"{mart.root}/streams/silver_loans/silver_loans")
+    assert [str(day) for (day,) in rows_of(stored.select("snapshot_date"))] == [
+        "2024-12-01",
+        "2025-01-01",
+        "2040-06-01",
+    ]
+    assert "5 rows so far, 2 of them left out" in capsys.readouterr().out
+
+
+def load_loans(spark, command: str, root: str, folder: Path, *options: str) -> list[tuple]:
+    """The loan ids that a restatement or a stream takes from a folder's files for January."""
+    if command == "restate":
+        main(["restate", root, f"loan_daily={folder}", "--date", "2023-01-01", *options])
+        stored = spark.read.parquet(f"{root}/silver_loans/snapshot_date=2023-01-01")
+    else:
+        main(["stream", root, "silver_loans", str(folder), *options])
+        stored = spark.read.parquet(f"{root}/streams/silver_loans/silver_loans")
+    return rows_of(stored.select("loan_id"))
+
+
+@pytest.mark.parametrize("command", ["restate", "stream"])
+def test_a_large_file_with_carriage_returns_is_read_in_splits(spark, root, tmp_path, command):
+    rows = [{**HISTORY[0], "loan_id": f"{number:03}"} for number in range(200)]
+    file = Path(write_csv(tmp_path / "in" / "a.csv", LOANS.columns, *rows))
+    file.write_bytes(file.read_bytes().replace(b"\n", b"\r\n"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert CsvSource(str(file)).read(spark).rdd.getNumPartitions() > 3
+        assert load_loans(spark, command, root, file.parent) == [(r["loan_id"],) for r in rows]
+
+
+@pytest.mark.parametrize("command", ["restate", "stream"])
+def test_a_quoted_line_break_is_refused_or_kept(spark, root, tmp_path, command):
+    write_csv(tmp_path / "in" / "a.csv", LOANS.columns, {**HISTORY[0], "loan_id": '"L\n1"'})
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        load_loans(spark, command, root, tmp_path / "in")
+    spark.streams.resetTerminated()
+    kept = load_loans(spark, command, root, tmp_path / "in", "--csv-option", "multiLine=true")
+    assert kept == [("L\n1",)]
+
+
+def test_streamed_corrections_reach_the_training_rows(mart, root, tmp_path):
+    row = {**HISTORY[0], "received_at": "2023-05-01 09:00:00", "correction_id": 1}
+    write_csv(tmp_path / "in" / "a.csv", INTAKE + FINANCIALS.columns, {**row, "interest_rate": 9})
+    main(["stream", root, "corrections", str(tmp_path / "in")])
+    assert training_rows(mart, "interest_rate") == [("L1", 9.0), ("L2", 5.0)]
+
+
+def test_streamed_loans_reach_the_mart_and_rewrite_nothing(mart, root, tmp_path):
+    before = files_under(root)
+    may = {**HISTORY[8], "snapshot_date": "2023-05-01", "installment_num": 2, "overdue_amt": 200}
+    write_csv(tmp_path / "in" / "a.csv", LOANS.columns, may)
+    main(["stream", root, "datamart", str(tmp_path / "in")])
+    assert training_rows(mart, "label", "age") == [("L1", 1, 41), ("L2", 0, 41), ("L3", 1, 41)]
+    assert before < files_under(root) and mart.dates()[-1] == date(2023, 5, 1)
+
+
+def test_reports_on_raw_feeds_take_a_range(spark, tmp_path):
+    rows = delivery(spark, LOANS, {"snapshot_date": "2024-12-01"}, {"snapshot_date": "2025-02-01"})
+    rows.write.parquet(str(tmp_path / "loan_daily.parquet"))
+    output = str(tmp_path / "report")
+    main(["run", "delinquency_by_month", str(tmp_path), "--end", "2025-06-01", "--output", output])
+    assert spark.read.parquet(output).count() == 2
+    assert history(spark) == month_starts()
+
+
 def test_a_stream_takes_each_file_once(spark, root, tmp_path):
     for number, rows in enumerate([HISTORY[:4], HISTORY[4:]]):
         write_csv(tmp_path / "inbox" / f"{number}.csv", LOANS.columns, *rows)

@@ -16,16 +16,19 @@ from tests.support import assert_same_rows, rows_of, settings
 LINES = "file_id long, line_no long, feed string, line_text string"
 
 
-def test_exported_text_reads_back_exactly(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r", "\r\n"]], ids=["one line", "several"])
+def test_exported_text_reads_back_exactly(spark, tmp_path, line_breaks):
     draw = random.Random(0)
-    pieces = ["a", " ", "\t", "\n", "\r", "\r\n", '"', "\\", '\\"', ",", "#", "\0"]
+    pieces = ["a", " ", "\t", *line_breaks, '"', "\\", '\\"', ",", "#", "\0"]
     pieces += ["é", "😀", "\ufeff"]
     rows = [
         [str(number), *("".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(2))]
         for number in range(3000)
     ]
     table = small_frame(spark, [*rows, ["nulls", None, None]], "id string, a string, b string")
-    assert_same_rows(export_csv(table, str(tmp_path / "export")).read(spark), table)
+    exported = export_csv(table, str(tmp_path / "export"))
+    assert ("multiLine" in exported.options) == bool(line_breaks)
+    assert_same_rows(exported.read(spark), table)
 
 
 def test_values_stay_text_unless_types_are_asked_for(spark, tmp_path):

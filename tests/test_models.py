@@ -251,3 +251,19 @@ def test_distances_are_to_the_segment_means(spark, larger_sample_dir):
     assert (found.row_count == customers.size()).all()
     assert np.allclose(found.distance, distances[np.arange(len(points)), found.segment])
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.98
+
+    def best_of_many_starts() -> float:
+        data, draw, least = points.to_numpy(), np.random.default_rng(0), np.inf
+        for _ in range(30):
+            centres = data[draw.choice(len(data), 1)]
+            while len(centres) < 5:
+                nearest = ((data[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+                centres = np.vstack([centres, data[draw.choice(len(data), p=nearest / nearest.sum())]])
+            for _ in range(25):
+                squares = ((data[:, None] - centres) ** 2).sum(axis=2)
+                for segment in np.unique(own := squares.argmin(axis=1)):
+                    centres[segment] = data[own == segment].mean(axis=0)
+            least = min(least, squares.min(axis=1).sum())
+        return least
+
+    assert (found.distance**2).sum() <= 1.5 * best_of_many_starts()

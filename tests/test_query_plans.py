@@ -10,6 +10,8 @@ from riskmart.operators.assembly import pair_labels, widen_loans
 from riskmart.operators.labels import label_loans
 from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, DerivedTables, read_raw
 from riskmart.plans.queries import new_datamart
+from riskmart.reports.histories import survival_curve
+from riskmart.reports.monitoring import correlations
 from riskmart.reports.portfolio import worklist
 from riskmart.sources.branch_files import BranchFiles
 from riskmart.sources.feeds import CUSTOMER_FEEDS, FEEDS, LOANS
@@ -82,3 +84,18 @@ def test_audits_and_reports_need_neither_cross_joins_nor_python(spark, sample_di
     with settings(spark, NO_BROADCAST):
         plan = plan_of(named_queries()[name](spark, sample_dir))
     assert not re.search("Cartesian|NestedLoop|Python", plan)
+
+
+def test_the_pair_audit_does_not_build_the_feature_store(spark, sample_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(named_queries()["training_pair_audit"](spark, sample_dir))
+    assert "customer_financials" not in plan and plan.count("SortMergeJoin") <= 2
+
+
+def test_correlations_expand_only_their_one_result_row(stored):
+    plan = plan_of(correlations(stored.read(FEATURE_STORE), ["age", "dpd", "interest_rate"]))
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Aggregate")
+
+
+def test_the_survival_curve_has_no_single_partition(stored):
+    assert "SinglePartition" not in plan_of(survival_curve(stored.read(LOANS.features)))

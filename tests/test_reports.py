@@ -3,11 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskmart.audits.feeds import check_volumes
 from riskmart.dates import month_starts
 from riskmart.frames import small_frame
-from riskmart.reports import histories, portfolio, projections, segments
+from riskmart.reports import histories, portfolio, projections, queries, segments
 from tests.support import assert_same_rows, rows_of
 
 MONTHS = JANUARY, FEBRUARY, MARCH = month_starts("2023-01-01", "2023-03-01")
@@ -29,17 +30,28 @@ def test_the_bridge_explains_every_change_of_the_balance(spark):
         *[("grows", FEBRUARY, 0, 1000), ("grows", MARCH, 0, 1200), (None, MARCH, 0, 9)],
     )
     bridge = histories.balance_movements(book, MONTHS)
-    assert bridge.columns[1:] == "opening new returned raised repaid gone closing".split()
+    assert bridge.columns[1:] == "opening new returned raised repaid gone closing unidentified".split()
     assert rows_of(bridge) == [
-        (FEBRUARY, 108, 1000, 0, 0, 30, 8, 1070),
-        (MARCH, 1070, 0, 5, 200, 0, 70, 1205),
+        (FEBRUARY, 108, 1000, 0, 0, 30, 8, 1070, 0),
+        (MARCH, 1070, 0, 5, 200, 0, 70, 1205, 9),
     ]
 
 
 def test_concentration_counts_debtors_only(spark):
-    owed = [("a", 30), ("a", 30), ("b", 20), ("c", 20), ("in credit", -5), (None, 99)]
+    owed = [("a1", 30), ("a2", 30), ("a2", 30), ("b", 20), ("c", 20), ("in credit", -5), (None, 99)]
     book = loans(spark, *((name, JANUARY, 0, balance) for name, balance in owed))
-    assert_same_rows(portfolio.concentration(book), [(JANUARY, 3, 100.0, 0.6, 0.44, 1 / 0.44)])
+    shares = portfolio.concentration(book.withColumn("customer_id", F.substring("loan_id", 1, 1)))
+    assert_same_rows(shares, [(JANUARY, 3, 100.0, 0.6, 0.44, 1 / 0.44, 95.0, 99.0)])
+
+
+def test_the_bridge_the_concentration_and_the_provisions_show_one_book(spark, odd_dir):
+    last = "snapshot_date = DATE '2024-12-01'"
+    bridge = queries.balance_bridge(spark, odd_dir).where(last).select("closing", "unidentified")
+    shares = queries.exposure_concentration(spark, odd_dir).where(last)
+    provided = queries.expected_credit_loss(spark, odd_dir)
+    for report in (shares, provided):
+        assert_same_rows(report.agg(F.sum("book_balance"), F.sum("unidentified")), bridge)
+    assert bridge.first().closing > 0
 
 
 def test_provisions_look_a_year_ahead_in_stage_one_and_further_in_stage_two(spark):
@@ -51,10 +63,10 @@ def test_provisions_look_a_year_ahead_in_stage_one_and_further_in_stage_two(spar
     assert_same_rows(
         projections.provisions(book, MARCH, loss_given_default=0.5),
         [
-            ("current", 1, within_a_year, 1, 100.0, 50 * within_a_year),
-            ("30-59", 2, 1.0, 1, 100.0, 50.0),
-            ("unknown", 2, 0.0, 1, 0.0, 0.0),
-            ("90+", 3, 1.0, 2, 200.0, 100.0),
+            ("current", 1, within_a_year, 1, 100.0, 50 * within_a_year, 100.0, 0.0),
+            ("30-59", 2, 1.0, 1, 100.0, 50.0, 100.0, 0.0),
+            ("unknown", 2, 0.0, 1, 0.0, 0.0, -7.0, 0.0),
+            ("90+", 3, 1.0, 2, 200.0, 100.0, 200.0, 0.0),
         ],
     )
 
@@ -62,9 +74,14 @@ def test_provisions_look_a_year_ahead_in_stage_one_and_further_in_stage_two(spar
 def test_a_dealer_is_not_blamed_for_lending_in_a_bad_month(spark):
     rows = [("early", JANUARY, 0)] * 4 + [("late", MARCH, 1), ("late", MARCH, 0)] * 2
     rows += [("careless", MARCH, 1)] * 4 + [(None, MARCH, 0)] * 3 + [("private", MARCH, 0)]
-    labels = small_frame(spark, rows, "customer_id string, snapshot_date date, label int")
-    scores = segments.dealer_outcomes(labels, least_labels=4).select("customer_id", "z_score")
-    assert dict(rows_of(scores)) == {"early": None, "late": 0, "careless": pytest.approx(2)}
+    numbered = [(f"L{number}", *row) for number, row in enumerate(rows)]
+    schema = "loan_id string, customer_id string, snapshot_date date, label int"
+    # In March the others default at 4 in 8 for the late dealer, and 2 in 8 for the careless one.
+    expected = {"early": None, "late": 0, "careless": pytest.approx(3 / 0.75**0.5)}
+    repeats = [numbered[-1]] * 10 + numbered[4:9] + [(None, "private", MARCH, 1)]
+    for labels in (numbered, numbered + repeats):
+        scores = segments.dealer_outcomes(small_frame(spark, labels, schema), least_labels=4)
+        assert dict(rows_of(scores.select("customer_id", "z_score"))) == expected
 
 
 def test_one_odd_month_raises_one_alarm(spark):

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskmart.operators import skew
 from riskmart.operators.skew import find_hot_keys, left_join_all
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -43,7 +42,7 @@ def test_salted_join_equals_plain_join(spark, hot_keys, split):
     copies = table(spark, "b", 90, hot_keys[1], 50, value="0")
     others = [copies, table(spark, "c", 75, hot_keys[2], 20)]
     hot = find_hot_keys([left, *others], ["key"], rows_per_task=10)
-    assert hot.tables == split
+    assert set(hot.tables) >= set(split)
     salted, plain = left_join_all(left, others, ["key"], hot), left_join_all(left, others, ["key"])
     assert salted.columns == plain.columns
     assert_same_rows(salted, plain)
@@ -79,19 +78,32 @@ def test_a_hot_key_within_one_input_partition_is_spread_too(spark):
 
 
 def test_even_keys_are_not_salted(spark):
-    assert find_hot_keys([table(spark, "a", 1000), table(spark, "b", 1000)], ["key"], 500) is None
-
-
-def test_nothing_is_salted_when_the_other_side_is_broadcast(spark):
-    tables = [table(spark, "a", 3 * 10**6, "-1"), table(spark, "b", 10)]
-    assert find_hot_keys(tables, ["key"]).tables == (0,)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
-        assert find_hot_keys(tables, ["key"]) is None
-
-
-def test_keys_beyond_the_broadcast_bound_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    left, right = table(spark, "a", 300, spread=5), table(spark, "b", 30, spread=4)
-    hot = find_hot_keys([left, right], ["key"], rows_per_task=3)
-    assert hot.shards.count() == 2
-    assert_same_rows(left_join_all(left, [right], ["key"], hot), left.join(right, "key", "left"))
+    tables = [table(spark, "a", 1000), table(spark, "b", 1000)]
+    assert find_hot_keys(tables, ["key"], rows_per_task=500) is None
+
+
+def test_a_key_that_is_large_only_in_the_product_is_spread(spark):
+    left, *others = (
+        spark.range(rows, numPartitions=2).selectExpr("'dealer' AS key", f"id AS {name}")
+        for name, rows in {"a": 20, "b": 60, "c": 60}.items()
+    )
+    hot = find_hot_keys([left, *others], ["key"], rows_per_task=100)
+    joined = left_join_all(left, others, ["key"], hot, spread_by=["a"])
+    tasks = [n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) == 72_000 and max(tasks) < 7200
+    assert joined.distinct().count() == 72_000
+
+
+def test_the_same_keys_are_hot_whatever_spark_would_broadcast(spark):
+    tables = [table(spark, "a", 10**6, "-1"), table(spark, "b", 10)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10mb"}):
+        assert rows_of(find_hot_keys(tables, ["key"]).shards.select("key")) == [("-1",)]
+
+
+def test_there_is_no_limit_to_the_number_of_hot_keys(spark):
+    left = spark.range(45_000).selectExpr("id % 15000 AS key", "id AS a")
+    right = spark.range(15_000).selectExpr("id AS key", "-id AS b")
+    hot = find_hot_keys([left, right], ["key"], rows_per_task=2)
+    assert hot.shards.count() == 15_000
+    salted = left_join_all(left, [right], ["key"], hot, spread_by=["a"])
+    assert_same_rows(salted, left.join(right, "key", "left"))

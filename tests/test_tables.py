@@ -10,9 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskmart.frames import small_frame
+from riskmart.sources.batches import MergeTable, SnapshotAppender
+from riskmart.sources.folder import Folder
 from riskmart.sources.tables import AppendTable, SnapshotTable
 from riskmart.sources.workspace import materialize, materialized, new_workspace
-from tests.support import assert_same_rows, files_under, rows_of
+from tests.support import assert_same_rows, files_under, rows_of, settings
 
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 1) for month in (1, 2, 3))
 
@@ -119,6 +121,60 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path, rows):
     assert (table.dates_of(0), table.read_batch(1).count()) == ([JANUARY], 2)
 
 
+def test_old_batches_are_merged_and_a_replay_still_doubles_nothing(spark, tmp_path, rows):
+    table = AppendTable(spark, str(tmp_path / "table"), max_batches=3)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 5):
+        table.append(rows((JANUARY, str(batch_id))), batch_id)
+    assert_same_rows(table.read(), [(JANUARY, str(number)) for number in range(6)])
+    assert (table.read(before=5).count(), table.read_batch(5).count()) == (5, 1)
+    assert len({file.split("/")[1] for file in files_under(table.path)}) <= 3
+
+
+def test_a_merge_table_stays_small_and_takes_each_batch_once(spark, tmp_path):
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = MergeTable(spark, str(tmp_path / "table"), add_up, slots=2)
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
+        table.upsert(small_frame(spark, [(batch_id % 2, 1)], "key int, n long"), batch_id)
+    assert rows_of(table.read()) == [(0, 4), (1, 3)]
+    assert len({file.split("/")[0] for file in files_under(table.folder.path)}) == 4
+    with pytest.raises(ValueError, match="checkpoint was lost"):
+        table.upsert(table.read(), 0)
+
+
+def test_an_append_that_dies_while_moving_files_is_finished(spark, table, rows, monkeypatch):
+    appender = SnapshotAppender(spark, f"{table.path}_staged", lambda _: table)
+    new, move = rows((JANUARY, "new"), (MARCH, "new")), Folder.move_into
+
+    def move_one_and_die(*arguments):
+        move(*arguments)
+        raise OSError("died")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
+        patch.setattr(Folder, "move_into", move_one_and_die)
+        appender.append(0, lambda: {"table": new})
+    for _ in range(2):
+        appender.append(0, lambda: {"table": new})
+    assert table.row_counts(table.dates()) == {JANUARY: 3, FEBRUARY: 1, MARCH: 1}
+
+
+def test_a_torn_note_is_an_error(table):
+    table.pin({"dpd": 60}, table.dates())
+    # A note cut short on purpose.
+    (Path(table.path) / "_parameters.json").write_text('{"dpd": 6')
+    with pytest.raises(OSError, match="damaged"):
+        table.parameters()
+
+
+def test_notes_are_replaced_on_other_file_systems_too(spark, tmp_path):
+    with settings(spark, {"fs.viewfs.mounttable.notes.link./mart": tmp_path.as_uri()}):
+        folder = Folder(spark, "viewfs://notes/mart/table")
+        for content in ("old", "new"):
+            folder.write_note("note", content)
+        assert folder.read_note("note") == "new"
+
+
 def test_rows_are_materialized_in_the_shared_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     shared = urlparse(shared).path
