@@ -10,7 +10,7 @@ WITH RECURSIVE steps AS MATERIALIZED (
     WHERE months < 1000
     GROUP BY ALL
 ), latest AS (
-    SELECT bucket, loan_id, max_balance, 0 AS left_out FROM loan_states
+    SELECT bucket, loan_id, max_balance, 0::DOUBLE AS left_out FROM loan_states
     WHERE snapshot_date = DATE '2024-12-01'
     UNION ALL
     SELECT
