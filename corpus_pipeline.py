@@ -8,7 +8,6 @@ describes; a text that is null or has no letter goes in the first stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.llm.corpus import release_shuffles
 from riskmart.llm.decontamination import drop_contaminated
 from riskmart.llm.exact_duplicates import drop_exact_duplicates
 from riskmart.llm.language_id import drop_rejected, fit_language_models
@@ -57,5 +56,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
     return docs
