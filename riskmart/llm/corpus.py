@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from riskmart.frames import quoted
 from riskmart.llm.texts import BLOCK_BYTES, Texts, in_blocks
-from riskmart.sources.workspace import materialized
+from riskmart.sources.workspace import materialize, materialized
 
 Store = Callable[[DataFrame], DataFrame]
 
 _TEXT = "_text"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def doc_id() -> Column:
@@ -106,12 +107,24 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return keyed.join(unwanted, "key", "left_anti").select("row.*")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the shuffle files of finished steps before the next step writes as many.
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends. No plan or result depends on this.
 
-    Spark deletes them only once a garbage collection shows that no plan refers to them.
+    Otherwise they stay until the driver collects its garbage, and those of all steps add up.
     """
-    spark._jvm.System.gc()
+    usual = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, usual)
+
+
+def stored_result(rows: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read back, until the application ends."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 @contextmanager
@@ -120,5 +133,10 @@ def stored_steps() -> Iterator[Store]:
 
     A lost executor then costs only the step in progress. The tables go when the block ends.
     """
+
+    def store(rows: DataFrame) -> DataFrame:
+        with _freeing_shuffles(rows.sparkSession):
+            return tables.enter_context(materialized(rows))
+
     with ExitStack() as tables:
-        yield lambda rows: tables.enter_context(materialized(rows))
+        yield store

@@ -16,12 +16,11 @@ from riskmart.frames import union_all
 from riskmart.llm.corpus import (
     Store,
     doc_id,
-    release_shuffles,
     shuffle_partitions,
+    stored_result,
     stored_steps,
     whole_row,
 )
-from riskmart.sources.workspace import materialize
 
 BLOCK_BYTES = 4096
 
@@ -109,12 +108,11 @@ def _with_keepers(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Per row key, its ``copies``, and the ``keeper`` and ``group_size`` of its text."""
     with stored_steps() as store:
         identities = _identities(docs, block_bytes, store)
-        release_shuffles(docs.sparkSession)
         groups = identities.groupBy("level", "name").agg(
             F.max("key").alias("keeper"), F.sum("copies").alias("group_size")
         )
         # With both sides written, adaptive execution can split a giant group.
-        return materialize(identities.join(store(groups), ["level", "name"]))
+        return stored_result(identities.join(store(groups), ["level", "name"]))
 
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

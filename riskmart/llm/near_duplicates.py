@@ -29,7 +29,7 @@ from riskmart.llm.corpus import (
     flat_map_texts,
     map_batches,
     map_texts,
-    release_shuffles,
+    stored_result,
     stored_steps,
     without_ids,
 )
@@ -45,7 +45,6 @@ from riskmart.llm.texts import (
     unnest,
 )
 from riskmart.operators.components import connected_members
-from riskmart.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -136,12 +135,10 @@ def _suspects(docs: DataFrame, ids: DataFrame, width: int, percent: int, store:
     texts = docs.select(doc_id(), "text").join(ids, "doc_id", "left_semi")
     sets = map_texts(texts, ["doc_id"], shingle, "size long, shingles array<long>")
     sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    release_shuffles(docs.sparkSession)
 
     entries = sets.select("set_id", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").count().where("count > 1")
     shared = store(shared.select("shingle", F.floor(F.log2("count")).cast("byte").alias("rank")))
-    release_shuffles(docs.sparkSession)
 
     ranked = F.sort_array(F.collect_list(F.struct("rank", "shingle"))).alias("ranked")
     ordered = entries.join(shared, "shingle").groupBy("set_id").agg(ranked)
@@ -346,15 +343,13 @@ def similar_documents(
         # Two sets that agree in half of their hash would have had their private shingles added up.
         lone &= F.count("*").over(Window.partitionBy("digest")) == 1
         sets = store(sets.withColumn("lone", lone))
-        release_shuffles(docs.sparkSession)
 
         ids = store(sets.where("not lone").select(F.col("hub").alias("doc_id")))
         suspects = _suspects(docs, ids, width, percent, store)
-        release_shuffles(docs.sparkSession)
         copies = linkable.join(sets, list(_SET)).select("doc_id", "hub")
         memberships = store(copies.union(_links(suspects, percent, cell_sets, store)))
         components = connected_members(memberships, "doc_id", "hub")
-        return materialize(
+        return stored_result(
             profiles.join(components, "doc_id", "left").select(
                 "doc_id",
                 "n_shingles",
@@ -369,4 +364,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each component, with all its columns."""
     found = similar_documents(docs, shingle_words, threshold_percent)
-    return without_ids(docs, materialize(found.where("doc_id != component_id").select("doc_id")))
+    return without_ids(docs, stored_result(found.where("doc_id != component_id").select("doc_id")))

@@ -19,20 +19,20 @@ from riskmart.llm.corpus import (
     doc_id,
     flat_map_texts,
     map_batches,
-    release_shuffles,
+    stored_result,
     stored_steps,
     text_bytes,
 )
 from riskmart.llm.texts import (
     Texts,
     combine,
+    distinct_codes,
     gram_hashes,
     in_blocks,
     owners_of,
     unnest,
     winnow,
 )
-from riskmart.sources.workspace import materialize
 
 MIN_WORDS = 50
 
@@ -42,7 +42,7 @@ SEED_WORDS = 8
 MARGIN_BYTES = 640
 """How far an alignment may reach beyond the outermost seeds of its chain."""
 
-_STUTTER_STRIDE = 32
+_TANDEM_WORDS = 32
 _MAX_SEED_GAP = 40
 _LOW_HALF = (1 << 32) - 1
 _CHAIN = (
@@ -56,7 +56,11 @@ _ALIGNED = (
 
 
 def _seeds(docs: DataFrame, *, first_only: bool) -> DataFrame:
-    """Per seed, its ``place`` in its document: the word in the high half, the byte in the low."""
+    """Per seed, its ``place`` in its document: the word in the high half, the byte in the low.
+
+    A phrase that is said over and over makes the same seeds each time. Within a short stretch only
+    the first is kept, and ``repeats`` says how many words later the last one came.
+    """
 
     def select(texts: Texts, _: pa.RecordBatch) -> tuple:
         words = texts.lower().words()
@@ -64,17 +68,16 @@ def _seeds(docs: DataFrame, *, first_only: bool) -> DataFrame:
         positions = winnow(grams, words.room(), SEED_WORDS, SEED_WORDS)
         owners = np.searchsorted(words.offsets, positions, side="right") - 1
         numbers = positions - words.offsets[owners]
-        in_text = combine([grams[positions], owners])
-        if first_only:
-            wanted = np.sort(np.unique(in_text, return_index=True)[1])
-        else:
-            # A word that is said over and over makes a seed each time, of which a few suffice.
-            stutters = (np.diff(in_text, prepend=0) == 0) & (np.diff(positions, prepend=-2) == 1)
-            wanted = ~stutters | (numbers % _STUTTER_STRIDE == 0)
-        places = numbers << 32 | (words.starts[positions] - texts.offsets[owners])
-        return owners[wanted], grams[positions][wanted].view(np.int64), places[wanted]
+        stretches = np.zeros_like(numbers) if first_only else numbers // _TANDEM_WORDS
+        codes, some = distinct_codes(combine([grams[positions], owners, stretches]))
+        firsts, lasts = some.copy(), some.copy()
+        np.minimum.at(firsts, codes, np.arange(len(codes)))
+        np.maximum.at(lasts, codes, np.arange(len(codes)))
+        kept = positions[firsts]
+        places = numbers[firsts] << 32 | (words.starts[kept] - texts.offsets[owners[firsts]])
+        return owners[firsts], grams[kept].view(np.int64), places, positions[lasts] - kept
 
-    return flat_map_texts(docs, ["doc_id"], select, "seed long, place long")
+    return flat_map_texts(docs, ["doc_id"], select, "seed long, place long, repeats int")
 
 
 def _first_occurrences(docs: DataFrame) -> DataFrame:
@@ -94,25 +97,36 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.append(firsts[1:], len(breaks) + 1) - 1
 
 
+def _run_lengths(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int) -> np.ndarray:
+    """For each of some sorted word ranges, the length of the run that it forms with others."""
+    lifted = np.append(0, np.cumsum(np.diff(ids) != 0)) << 33
+    reached = np.maximum.accumulate(ends + lifted)
+    firsts, lasts = _runs((starts + lifted)[1:] > reached[:-1] + gap)
+    return np.repeat(reached[lasts] - (starts + lifted)[firsts], lasts - firsts + 1)
+
+
 def _chain_anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Chains from each document's anchors, which are its seeds with their first occurrences."""
+    """Chains from each document's anchors, which are its seeds with their first occurrences.
+
+    A chain is worth aligning if it spans half a passage, or if it is part of as long a run of
+    anchors without any gap as every exact passage leaves. All else is common phrases.
+    """
+    exact_words = min_words - 2 * (SEED_WORDS - 1)
+    fuzzy_words = min(min_words // 2, exact_words)
     for batch in batches:
         offsets, anchors = unnest(batch["anchors"])
         ids = batch["doc_id"].to_numpy()[owners_of(offsets)]
-        table = np.stack([ids, *(column.to_numpy() for column in anchors.flatten())])
-
-        # Anchors far from any others are common phrases, which cannot add up to a passage.
-        ids, words = table[0], table[1] >> 32
-        firsts, lasts = _runs((np.diff(ids) != 0) | (np.diff(words) > _MAX_SEED_GAP))
-        spanned = words[lasts] - words[firsts] + SEED_WORDS
-        needed = min(min_words // 2, min_words - 2 * (SEED_WORDS - 1))
-        table = table[:, np.repeat(spanned >= needed, lasts - firsts + 1)]
+        *columns, repeats = (column.to_numpy() for column in anchors.flatten())
+        starts = columns[0] >> 32
+        ranges = ids, starts, starts + repeats + SEED_WORDS
+        table = np.stack([ids, *columns, _run_lengths(*ranges, 0) >= exact_words])
+        table = table[:, _run_lengths(*ranges, _MAX_SEED_GAP) >= fuzzy_words]
         if not table.size:
             continue
 
         shifts = (table[1] >> 32) - (table[3] >> 32)
         order = np.lexsort([table[1], shifts, table[2], table[0]])
-        (ids, places, sources, source_places), shifts = table[:, order], shifts[order]
+        (ids, places, sources, source_places, gapless), shifts = table[:, order], shifts[order]
         words = places >> 32
         other_pair = (np.diff(ids) != 0) | (np.diff(sources) != 0)
         firsts, lasts = _runs(other_pair | (np.diff(shifts) != 0) | (np.diff(words) > SEED_WORDS))
@@ -120,27 +134,48 @@ def _chain_anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         columns = words[firsts], source_places[firsts] >> 32, lengths
         matches = list(map(Match, *(column.tolist() for column in columns)))
 
+        in_exact_run = np.maximum.reduceat(gapless, firsts)
         listed, opening, closing = [], [], []
         for first, last in zip(*_runs(other_pair[firsts[1:] - 1])):
             own = matches[first : last + 1]
             for chain in chains(own):
-                listed.append([number for index in chain for number in own[index]])
-                opening.append(firsts[first + chain[0]])
-                closing.append(lasts[first + chain[-1]])
+                span = own[chain[-1]].start + own[chain[-1]].length - own[chain[0]].start
+                if span >= fuzzy_words or any(in_exact_run[first + index] for index in chain):
+                    listed.append([number for index in chain for number in own[index]])
+                    opening.append(firsts[first + chain[0]])
+                    closing.append(lasts[first + chain[-1]])
         ends = [(side[opening], side[closing] & _LOW_HALF) for side in (places, source_places)]
         yield [ids[opening], sources[opening], listed, *ends[0], *ends[1]]
 
 
-def _with_excerpt(chained: DataFrame, texts: DataFrame, side: str, key: str) -> DataFrame:
-    """Add the bytes around a chain on one side, where they start, and whether more follow."""
-    start = F.greatest(F.col(f"{side}place").bitwiseAND(_LOW_HALF) - MARGIN_BYTES, F.lit(0))
-    end = F.col(f"{side}last_byte").cast("long") + MARGIN_BYTES
-    columns = {
-        f"{side}offset": start,
-        f"{side}excerpt": F.substring("text", (start + 1).cast("int"), (end - start).cast("int")),
-        f"{side}continues": end < F.octet_length("text"),
-    }
-    return chained.join(texts.toDF(key, "text"), key).withColumns(columns).drop("text")
+def _with_excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add for each side of a chain the bytes around it, where they start, and whether more follow.
+
+    Both sides are fetched in one join, so the texts are shuffled once.
+    """
+    sides = {"": "doc_id", "source_": "source_id"}
+    requests = [
+        F.struct(
+            F.lit(side).alias("side"),
+            F.col(key).alias("doc_id"),
+            F.greatest(F.col(f"{side}place") % (1 << 32) - MARGIN_BYTES, F.lit(0)).alias("start"),
+            (F.col(f"{side}last_byte").cast("long") + MARGIN_BYTES).alias("end"),
+        )
+        for side, key in sides.items()
+    ]
+    start, end = F.col("start"), F.col("end")
+    excerpt = F.struct(
+        start.alias("offset"),
+        F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).alias("excerpt"),
+        (end < F.octet_length("text")).alias("continues"),
+    )
+    fetched = chained.select("chain", F.inline(F.array(*requests))).join(texts, "doc_id")
+    fetched = fetched.select("chain", "side", excerpt.alias("part")).repartition("chain")
+    parts = [F.first(F.when(F.col("side") == side, F.col("part")), True) for side in sides]
+    both = fetched.groupBy("chain").agg(*parts).toDF("chain", *(f"{side}part" for side in sides))
+    names = ("offset", "excerpt", "continues")
+    flat = [F.col(f"{side}part.{name}").alias(side + name) for side in sides for name in names]
+    return both.select("chain", *flat).join(chained, "chain")
 
 
 class _Excerpts:
@@ -206,7 +241,8 @@ def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Words are separated by ASCII white space, with A to Z in lower case. A passage survives changed,
     added and missing words. Its parts may have different sources, and repeats within one document
-    do not count.
+    do not count. Where still earlier documents hold only parts of a passage, up to seven words at
+    either end may be missed, and then do not count towards its length.
 
     Returns one row per alignment: ``doc_id`` with ``start_word``, ``end_word`` and the byte range
     ``start``, ``end``; ``source_id`` with ``source_start``, ``source_end``; their ``identity``
@@ -221,21 +257,16 @@ def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         texts = texts.join(store(variants.where("several")), "doc_id", "left_anti")
 
         firsts = store(_first_occurrences(texts))
-        release_shuffles(docs.sparkSession)
         anchors = _seeds(texts, first_only=False).join(firsts, "seed").where("doc_id > source_id")
-        anchor = F.struct("place", "source_id", "source_place")
+        anchor = F.struct("place", "source_id", "source_place", "repeats")
         per_document = anchors.groupBy("doc_id").agg(
             F.sort_array(F.collect_list(anchor)).alias("anchors")
         )
-        chained = store(map_batches(per_document, partial(_chain_anchors, min_words), _CHAIN))
-        release_shuffles(docs.sparkSession)
+        chained = map_batches(per_document, partial(_chain_anchors, min_words), _CHAIN)
+        chained = store(chained.withColumn("chain", F.monotonically_increasing_id()))
 
-        with_own = _with_excerpt(chained, texts, "", "doc_id")
-        with_both = _with_excerpt(with_own, texts, "source_", "source_id")
-        aligned = map_batches(with_both, _align_chains, _ALIGNED).distinct()
-        passages = materialize(_in_passages(aligned, min_words))
-    release_shuffles(docs.sparkSession)
-    return passages
+        aligned = map_batches(_with_excerpts(chained, texts), _align_chains, _ALIGNED).distinct()
+        return stored_result(_in_passages(aligned, min_words))
 
 
 def _without(text: Column, cuts: Column) -> Column:
@@ -269,7 +300,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     lenders = aligned.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.count_distinct(aligned["doc_id"]).alias("copied_by")
     )
-    changes = materialize(removals.join(lenders, "doc_id", "full"))
+    changes = stored_result(removals.join(lenders, "doc_id", "full"))
     rows = docs.select(doc_id(), "text")
     remaining = _without(F.col("text").cast("binary"), F.col("cuts"))
     return rows.join(changes, "doc_id", "left").select(
