@@ -8,13 +8,13 @@ describes; a text that is null or has no letter goes in the first stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskmart.llm.corpus import stored_result
 from riskmart.llm.decontamination import drop_contaminated
 from riskmart.llm.exact_duplicates import drop_exact_duplicates
 from riskmart.llm.language_id import drop_rejected, fit_language_models
 from riskmart.llm.near_duplicates import drop_near_duplicates
 from riskmart.llm.packing import pack_documents
 from riskmart.llm.queries import read_table
-from riskmart.sources.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder that also holds the ``benchmark``."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored_result(stage(spark, docs, sf_dir))
     return docs
