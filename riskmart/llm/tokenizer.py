@@ -2,19 +2,24 @@
 
 import json
 import os
+import re
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from riskmart.llm.texts import NOT_SPACE, Memo, Texts
+from riskmart.llm.texts import NOT_SPACE, Memo, Texts, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 ID_TYPE = np.dtype("<u4")
 """Token ids travel between operators as bytes: little-endian unsigned 32-bit integers."""
 
+_WORDS_PER_CALL = 128
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file; by default of the byte-level one in ``TOKENIZER_DIR``."""
@@ -27,11 +32,13 @@ def _encodes_words_alone(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or len(token["content"].split()) != 1
+            token["lstrip"] or token["rstrip"] or not re.fullmatch("[!-~]+", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
@@ -48,6 +55,11 @@ def _word_ends(texts: Texts) -> np.ndarray:
     return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
 
 
+def _ends_word(part: bytes) -> bool:
+    """The test of ``_word_ends``, for the end of one part."""
+    return 0x20 < part[-1] < 0x7F or (len(part) > 1 and 0xC3 <= part[-2] <= 0xDF)
+
+
 class Encoder:
     """Encodes texts without special tokens, and appends ``end_id`` to each.
 
@@ -61,6 +73,7 @@ class Encoder:
         self.by_word = _encodes_words_alone(json.loads(self.definition))
         self.tokenizer = None
         self.memo = None
+        self.token_bytes = None
 
     def largest_id(self) -> int:
         """The largest id that can occur."""
@@ -72,15 +85,39 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo = Memo(self._encode) if self.by_word else Memo(self._encode, capacity=0)
+        self.memo = Memo(self._encode_words) if self.by_word else Memo(self._encode, capacity=0)
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _ids(self, strings: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(strings), 256):
+            batch = strings[first : first + 256]
+            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            yield from (encoding.ids for encoding in encodings)
 
     def _encode(self, parts: list[bytes]) -> list[bytes]:
-        ids = []
-        for first in range(0, len(parts), 4096):
-            strings = [part.decode(errors="replace") for part in parts[first : first + 4096]]
-            encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return ids
+        strings = [part.decode(errors="replace") for part in parts]
+        return [np.array(ids, ID_TYPE).tobytes() for ids in self._ids(strings)]
+
+    def _encode_words(self, parts: list[bytes]) -> list[bytes]:
+        """Like ``_encode``, with far fewer calls, whose overhead is as large as a word's work.
+
+        Parts that start with white space and end in something else are strung together. The ids
+        are cut apart again by the number of bytes that each stands for.
+        """
+        inner = [part for part in parts if part[0] in b" \n" and _ends_word(part)]
+        groups = (inner[n : n + _WORDS_PER_CALL] for n in range(0, len(inner), _WORDS_PER_CALL))
+        strings = [b"".join(group).decode(errors="replace") for group in groups]
+        ids = np.fromiter(chain.from_iterable(self._ids(strings)), ID_TYPE)
+        reached, edges = offsets_of(self.token_bytes[ids]), offsets_of(list(map(len, inner)))
+        # The sizes differ if a text is not valid UTF-8, or the vocabulary lacks one of its bytes.
+        known = {}
+        if reached[-1] == edges[-1] and sum(len(s.encode()) for s in strings) == edges[-1]:
+            known = dict(zip(inner, id_bytes(ids, np.searchsorted(reached, edges)).to_pylist()))
+        others = [part for part in parts if part not in known]
+        known.update(zip(others, self._encode(others)))
+        return list(map(known.get, parts))
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset at which each text's ids start."""
