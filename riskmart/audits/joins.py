@@ -114,8 +114,8 @@ def audit_training_pairs(
     customer than the label does. The dates are firsts of the month. ``loans`` are the loan
     features; each stands for as many feature store rows as its ``customers`` rows make of it.
     """
-    weight = F.coalesce("fan_out", F.lit(1))
-    weighted = loans.dropna(subset="loan_id").join(_fan_outs(customers), list(CUSTOMER_MONTH), "left")
+    weight, fan_outs = F.coalesce("fan_out", F.lit(1)), _fan_outs(customers)
+    weighted = loans.dropna(subset="loan_id").join(fan_outs, list(CUSTOMER_MONTH), "left")
     label_side = labels.select("loan_id", *CUSTOMER_MONTH, F.lit(1).alias("labels"))
     feature_side = weighted.select(
         "loan_id",

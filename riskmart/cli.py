@@ -163,14 +163,16 @@ def _stream(args: argparse.Namespace) -> None:
 
     def arriving(path: str, of_corrections: bool) -> DataFrame:
         schema = corrections_schema() if of_corrections else feed_schema(LOANS)
-        return Inbox(mart.spark, path, schema, True, dict(args.csv_options)).stream(args.batch_bytes)
+        inbox = Inbox(mart.spark, path, schema, csv=True, csv_options=dict(args.csv_options))
+        return inbox.stream(args.batch_bytes)
 
     rows = arriving(args.inbox, args.job == "corrections")
     if args.job == "datamart":
         rows = interleaved(rows, arriving(args.corrections, True) if args.corrections else None)
     job.start(rows, args.every).awaitTermination()
     job.finish()
-    print("{arrived} rows so far, {left_out} of them left out for their date".format(**job.intake()))
+    intake = job.intake()
+    print(f"{intake['arrived']} rows so far, {intake['left_out']} of them left out for their date")
 
 
 def _model_store(mart: Datamart, name: str) -> ModelStore:
@@ -269,7 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     label.add_argument("--dpd", type=int, help="days past due from which a loan has defaulted")
     label.add_argument("--mob", type=int, help="months on book at which a loan is labelled")
     label.add_argument("--offset", type=int, help="months by which features precede the label")
-    restart.add_argument("--run-id", help="restart a failed run under the same id to skip finished tables")
+    restart.add_argument("--run-id", help="a failed run of this id skips its finished tables")
     model.add_argument("--model", choices=("baseline", "best"), default="baseline")
 
     parser = argparse.ArgumentParser(prog="riskmart", description=__doc__)

@@ -236,7 +236,7 @@ def restatement_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def datamart_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows before and after of each snapshot that a backfill, restatement or correction wrote."""
+    """What a backfill, a restatement and corrections did to the rows of each snapshot."""
     mart = new_datamart(spark, data_dir)
     backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
     export = read_raw(spark, data_dir, "loan_restatements")
@@ -267,7 +267,8 @@ def stage_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = new_datamart(spark, data_dir)
     backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
     key = ["table_name", SNAPSHOT_DATE]
-    before = materialize(_label_counts(mart).select(*key, F.col("defaults").alias("defaults_before")))
+    defaults = F.col("defaults").alias("defaults_before")
+    before = materialize(_label_counts(mart).select(*key, defaults))
     rebuild_stage(mart, LABEL_STORE, history(spark), dpd=60, mob=6)
     rebuild_stage(mart, TRAINING_TABLE, history(spark), offset=6)
     both = _label_counts(mart).join(before, key)

@@ -35,7 +35,8 @@ class Run:
             self.counts[table, day] = rows
             log.info("%s %s: %d rows", table, day, rows)
             if before[day] and not rows:
-                log.warning("%s %s: emptied by %s; it had %d rows", table, day, self.name, before[day])
+                message = "%s %s: emptied by %s; it had %d rows"
+                log.warning(message, table, day, self.name, before[day])
             entries.append(
                 {
                     "run_name": self.name,

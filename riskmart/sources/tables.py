@@ -118,7 +118,7 @@ class SnapshotTable(DatedTable):
         return set(parse_dates(self.folder.read_note(_COVERED_NOTE) or []))
 
     def row_counts(self, dates: Iterable[DateLike], *, strict: bool = True) -> dict[date, int]:
-        """The rows of each date, 0 where none is stored. Unless strict, torn files count as none."""
+        """The rows of each date, 0 if it is not stored. Unless strict, torn files are skipped."""
         counts = dict.fromkeys(parse_dates(dates), 0)
         if stored := self.stored_among(counts):
             rows = self._scan(self.schema(), stored, ignoreCorruptFiles=not strict)

@@ -24,7 +24,8 @@ def _replay_loans(job: jobs.StreamJob, data_dir: str, csv: bool = False) -> Data
     spark = job.mart.spark
     loans = read_raw(spark, data_dir, LOANS.raw)
     options = options_for(loans) if csv else {}
-    return replay(loans, Inbox(spark, f"{job.mart.root}/inbox", feed_schema(LOANS), csv, options), job)
+    inbox = Inbox(spark, f"{job.mart.root}/inbox", feed_schema(LOANS), csv, options)
+    return replay(loans, inbox, job)
 
 
 def stream_silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +53,14 @@ def stream_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delinquency_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the loan book per month and days-past-due bucket."""
-    return _replay_loans(jobs.BucketTotalsStream(new_datamart(spark, data_dir), history(spark)), data_dir)
+    job = jobs.BucketTotalsStream(new_datamart(spark, data_dir), history(spark))
+    return _replay_loans(job, data_dir)
 
 
 def stream_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's current delinquency and default history, kept up to date out of order."""
-    return _replay_loans(jobs.LoanStatusStream(new_datamart(spark, data_dir), history(spark)), data_dir)
+    job = jobs.LoanStatusStream(new_datamart(spark, data_dir), history(spark))
+    return _replay_loans(job, data_dir)
 
 
 def stream_financial_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

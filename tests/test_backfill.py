@@ -188,9 +188,9 @@ def test_a_restart_skips_finished_tables_and_ends_like_an_unbroken_run(built, ma
 
 def test_a_finished_run_id_starts_a_new_run(spark, mart):
     for rows in (1, 2):
-        delivered = [{"snapshot_date": HISTORY_START}] * rows
+        delivered, inbox = [{"snapshot_date": HISTORY_START}] * rows, f"{mart.root}/{rows}"
         sources = {
-            feed.name: export_csv(delivery(spark, feed, *delivered), f"{mart.root}/{rows}/{feed.name}")
+            feed.name: export_csv(delivery(spark, feed, *delivered), f"{inbox}/{feed.name}")
             for feed in FEEDS
         }
         add_snapshot(mart, sources, HISTORY_START, run_id="history")

@@ -258,7 +258,8 @@ def test_distances_are_to_the_segment_means(spark, larger_sample_dir):
             centres = data[draw.choice(len(data), 1)]
             while len(centres) < 5:
                 nearest = ((data[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-                centres = np.vstack([centres, data[draw.choice(len(data), p=nearest / nearest.sum())]])
+                far = draw.choice(len(data), p=nearest / nearest.sum())
+                centres = np.vstack([centres, data[far]])
             for _ in range(25):
                 squares = ((data[:, None] - centres) ** 2).sum(axis=2)
                 for segment in np.unique(own := squares.argmin(axis=1)):

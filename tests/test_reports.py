@@ -30,7 +30,8 @@ def test_the_bridge_explains_every_change_of_the_balance(spark):
         *[("grows", FEBRUARY, 0, 1000), ("grows", MARCH, 0, 1200), (None, MARCH, 0, 9)],
     )
     bridge = histories.balance_movements(book, MONTHS)
-    assert bridge.columns[1:] == "opening new returned raised repaid gone closing unidentified".split()
+    amounts = "opening new returned raised repaid gone closing unidentified"
+    assert bridge.columns[1:] == amounts.split()
     assert rows_of(bridge) == [
         (FEBRUARY, 108, 1000, 0, 0, 30, 8, 1070, 0),
         (MARCH, 1070, 0, 5, 200, 0, 70, 1205, 9),
