@@ -135,7 +135,8 @@ def align(words: list, source: list, chain: Sequence[Match]) -> Iterator[Alignme
             here = there = 0
             if opened:
                 here, there, more = _extend(gap, source_gap)
-                yield Alignment(opened[0], end + here, opened[1], source_end + there, matched + more)
+                matched += more
+                yield Alignment(opened[0], end + here, opened[1], source_end + there, matched)
             here, there, matched = _extend(gap[here:][::-1], source_gap[there:][::-1])
             opened = start - here, source_start - there
         end, source_end, matched = start + length, source_start + length, matched + length

@@ -143,7 +143,7 @@ def _merged(spans: Column) -> Column:
         )
 
     start = F.struct(F.slice(spans, 1, 0).alias("done"), F.get(spans, 0).alias("last"))
-    return F.aggregate(spans, start, add, lambda state: F.array_append(state["done"], state["last"]))
+    return F.aggregate(spans, start, add, lambda end: F.array_append(end["done"], end["last"]))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -180,7 +180,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
         .withColumn("spans", _merged(F.col("spans")))
     )
     spans = F.coalesce("spans", F.array())
-    n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    none = F.lit(0).cast("long")
+    n_hit = F.aggregate(spans, none, lambda words, span: words + span["end"] - span["start"])
     return (
         scanned.drop("probes")
         .join(hits, "row", "left")

@@ -83,7 +83,8 @@ class QualityModel:
     def _pool(self, peaks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The features of each chunk, and their means and maxima per text."""
         features = np.maximum(peaks + self.thresholds, 0)
-        means = np.add.reduceat(features, offsets[:-1], dtype=np.float64) / np.diff(offsets)[:, None]
+        sums = np.add.reduceat(features, offsets[:-1], dtype=np.float64)
+        means = sums / np.diff(offsets)[:, None]
         return features, np.hstack([means, np.maximum.reduceat(features, offsets[:-1])])
 
     def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
@@ -106,7 +107,8 @@ class QualityModel:
         owners = owners_of(offsets)
         highest = features == pooled[owners, _FILTERS:]
         by_mean = self.output[:_FILTERS] / np.diff(offsets)[owners, None]
-        by_max = self.output[_FILTERS:] * highest / np.add.reduceat(highest, offsets[:-1])[owners].clip(1)
+        ties = np.add.reduceat(highest, offsets[:-1])[owners]
+        by_max = self.output[_FILTERS:] * highest / np.maximum(ties, 1)
         slopes = (errors[owners, None] * (by_mean + by_max) * (features > 0)).astype(np.float32)
 
         # Only the bytes under a filter's strongest response have any effect.
@@ -120,7 +122,8 @@ class QualityModel:
         ).reshape(-1, _PAD + 1)
         embedding = per_byte.T @ self.filters.T.reshape(-1, _EMBEDDING)
         filters = (per_byte @ self.embedding).reshape(_FILTERS, -1).T
-        return [embedding, filters, slopes.sum(axis=0), pooled.T @ errors, errors.sum(keepdims=True)]
+        bias = errors.sum(keepdims=True)
+        return [embedding, filters, slopes.sum(axis=0), pooled.T @ errors, bias]
 
 
 def _train(model: QualityModel, by_label: Sequence[Texts], steps: int, random) -> None:

@@ -83,8 +83,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, and which items."""
-    found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    docs, items = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, items).select(
         "doc_id",
         "n_words",
         "n_hit",

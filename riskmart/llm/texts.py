@@ -136,8 +136,8 @@ class Texts:
         filled = np.flatnonzero(np.diff(self.offsets))
         firsts, lasts = self.offsets[filled], self.offsets[filled + 1] - 1
         opens[firsts], closes[lasts] = inside[firsts], inside[lasts]
-        starts = np.flatnonzero(opens)
-        return Words(self, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, self.offsets))
+        starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        return Words(self, starts, ends, np.searchsorted(starts, self.offsets))
 
 
 @dataclass(frozen=True)

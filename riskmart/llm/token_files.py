@@ -56,7 +56,7 @@ def _write_shard(
     drafts = {part: f"{stem}.{part}.{uuid.uuid4().hex}.draft" for part in _PARTS}
     documents = null_ids = tokens = 0
     with ExitStack() as opened:
-        out = {part: opened.enter_context(files.open_output_stream(drafts[part])) for part in _PARTS}
+        out = {p: opened.enter_context(files.open_output_stream(drafts[p])) for p in _PARTS}
         out["offsets"].write(bytes(8))
         for block in in_blocks(batches, "text"):
             ids, offsets = encode(Texts.of(block["text"]))
@@ -90,14 +90,16 @@ def write_token_files(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_shard, target.ensure(), encode, id_width)
     with materialized(map_batches(ordered, write, _SHARD)) as shards:
-        summed = running_totals(shards.withColumn("corpus", F.lit(0)), ["corpus"], "shard", ["tokens"])
+        in_one_corpus = shards.withColumn("corpus", F.lit(0))
+        summed = running_totals(in_one_corpus, ["corpus"], "shard", ["tokens"])
         base = F.col("tokens_upto") - F.col("tokens")
         summed.select(*shards.columns, base.alias("base")).write.parquet(f"{target.path}/manifest")
 
 
 def _open(files: FileSystem, path: str) -> pa.NativeFile:
     """A memory map where the file system has them, and else a file that is read in ranges."""
-    return pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path)
+    is_local = isinstance(files, LocalFileSystem)
+    return pa.memory_map(path) if is_local else files.open_input_file(path)
 
 
 def _read_shard(folder: str, shard: dict) -> Iterator[list]:
