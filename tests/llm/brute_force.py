@@ -9,6 +9,7 @@ from itertools import combinations
 
 from tokenizers import Tokenizer
 
+from riskmart.llm.token_counts import WordPieces
 from riskmart.llm.tokenizer import read_tokenizer
 
 Documents = list[tuple[int | None, str | None]]
@@ -81,11 +82,11 @@ def as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def greedy_pieces(word: bytes, opening: set[bytes], continuing: set[bytes]) -> int:
+def greedy_pieces(word: bytes, vocabulary: WordPieces) -> int:
     """The number of longest-first pieces; 0 if there is a rest that none matches."""
     start = count = 0
     while start < len(word):
-        pieces = continuing if start else opening
+        pieces = vocabulary.continuing if start else vocabulary.opening
         ends = range(min(len(word), start + 130), start, -1)
         end = next((end for end in ends if word[start:end] in pieces), None)
         if end is None:
