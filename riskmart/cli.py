@@ -224,7 +224,10 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _run(args: argparse.Namespace) -> None:

@@ -24,7 +24,10 @@ def settings(spark: SparkSession, values: dict[str, str]):
         yield
     finally:
         for key, value in usual.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def delivery(spark: SparkSession, feed: Feed, *rows: dict) -> DataFrame:
