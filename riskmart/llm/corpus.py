@@ -16,6 +16,7 @@ from riskmart.sources.workspace import materialize, materialized
 Store = Callable[[DataFrame], DataFrame]
 
 _TEXT = "_text"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,15 +49,29 @@ def batch_of(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _map_in_arrow(rows: DataFrame, run: Callable, fields: StructType) -> DataFrame:
+    """``mapInArrow`` in batches of 4 MB, unless the session names a size. No result depends on it.
+
+    Spark's usual batches of long texts take hundreds of megabytes outside the executors' heap. The
+    plan runs after this returns, so the setting has to stay.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+    return rows.mapInArrow(run, fields)
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
-    return rows.mapInArrow(
-        lambda batches: (batch_of(columns, arrow_schema) for columns in compute(batches)), fields
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch_of(columns, arrow_schema) for columns in compute(batches))
+
+    return _map_in_arrow(rows, run, fields)
 
 
 def flat_map_texts(
@@ -83,7 +98,7 @@ def flat_map_texts(
             carried = [old if owners is None else old.take(owners) for old in block.columns[:-1]]
             yield batch_of([*carried, *columns], arrow_schema)
 
-    return rows.mapInArrow(run, fields)
+    return _map_in_arrow(rows, run, fields)
 
 
 def map_texts(
@@ -111,7 +126,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete a query's shuffle files when it ends. No plan or result depends on this.
 
-    Otherwise they stay until the driver collects its garbage, and those of all steps add up.
+    Otherwise they stay until the next garbage collection, and those of all steps add up.
     """
     usual = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")

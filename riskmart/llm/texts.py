@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 """Texts are worked on in blocks of about this size, which bounds the memory of a task."""
 
 NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))

@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskmart.llm.corpus import map_batches
 from riskmart.llm.texts import Memo, Texts, gram_hashes, in_blocks, winnow
 
 TEXTS = st.lists(st.none() | st.text("ab \n\0é", max_size=40), max_size=6)
@@ -47,3 +48,9 @@ def test_a_memo_computes_a_value_once_until_it_is_full():
     for values in ([b"a", b"bb", b"a"], [b"bb", b"ccc"], [b"a"]):
         assert memo(pa.array(values), pa.int64()).to_pylist() == list(map(len, values))
     assert asked == [b"a", b"bb", b"ccc", b"a"]
+
+
+def test_long_texts_reach_a_task_in_small_batches(spark):
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = map_batches(texts, lambda batches: ([[batch.nbytes]] for batch in batches), "size long")
+    assert max(size for (size,) in sizes.collect()) < 5 << 20
