@@ -184,7 +184,8 @@ def _matrix(members: DataFrame, percent: int, cell_sets: int, store: Store) -> D
     The cells of a core are one group; any other cell is a group by itself. Of two linked sets, the
     larger has one of its ``probing`` shingles among the ``indexed`` ones of the smaller.
     """
-    by_sets, by_shingles = F.count("*") / cell_sets, F.sum(F.size("member.shingles")) / CELL_SHINGLES
+    by_sets = F.count("*") / cell_sets
+    by_shingles = F.sum(F.size("member.shingles")) / CELL_SHINGLES
     cells = F.ceil(F.greatest(by_sets, by_shingles)).alias("cells")
     counts = store(members.groupBy("anchor", "core").agg(cells))
     dealt = members.join(counts, ["anchor", "core"])
