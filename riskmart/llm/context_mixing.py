@@ -1,10 +1,12 @@
 """Logistic context mixing: the probability of each bit of a word, from several predictors.
 
-Four predictors look their context up in a hashed table of bit counts: the last two, three and five
-bytes, and the whole word so far. A fifth follows the document online, and expects the word that
-came after the last two words before. Their log odds are added with weights that a gate chooses, by
-how often the word's prefix was seen and how well the fifth has been doing. An adaptive probability
-map then refines the result (Mahoney, "Adaptive Weighing of Context Models", 2005).
+Four predictors look their context up in a hashed table of bit counts: the whole word so far, and
+the last two, three and five bytes together with a cue to the language. The cue is the text's latest
+accented letter or foreign script. A fifth predictor follows the text online, and expects the word
+that came after the last two words before. Their log odds are added with weights that a gate
+chooses, by the place in the word, how often its prefix was seen and how well the fifth has been
+doing. An adaptive probability map then refines the result (Mahoney, "Adaptive Weighing of Context
+Models for Lossless Data Compression", 2005).
 """
 
 from dataclasses import dataclass
@@ -27,7 +29,10 @@ _SPACE = 32
 _RECALLED_BYTES = 16
 _STREAKS = 4
 _FAMILIARITIES = 16
-_GATES = _FAMILIARITIES * (_STREAKS + 1)
+_PLACES = 4
+_GATES = _PLACES * _FAMILIARITIES * (_STREAKS + 1)
+_CUE = 1 << 11
+_LAST_LATIN_LEAD = 0xC5
 _INPUTS = len(_ORDERS) + 3
 _LIMIT = 12.0
 _KNOTS = 25
@@ -41,9 +46,10 @@ _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
 class Tokens:
     """The tokens of a block of texts: the words of each in lower case, then an empty end.
 
-    A token's ``state`` is all that the online predictor contributes to its bits: 0 if it expects
-    nothing, else 256 times its streak plus the number of bits that it gets right. A word and a
-    state make an event, and all tokens of one event have the same probability.
+    A token's ``state`` is all that the text before it contributes to its bits. That is its cue,
+    and for the online predictor 0 if it expects nothing, else 256 times its streak plus the number
+    of bits that it gets right. A word and a state make an event, and all tokens of one event have
+    the same probability.
     """
 
     events: np.ndarray
@@ -61,13 +67,30 @@ class Tokens:
         codes = np.insert(encoded.indices.to_numpy(), found.offsets[1:], len(words) - 1)
         offsets = found.offsets + np.arange(len(found.offsets))
         spelled = Texts.of(words)
-        states = _recall(codes, offsets, spelled)
-        events, firsts = distinct_codes(codes.astype(np.int64) << 16 | states)
+        states = _recall(codes, offsets, spelled) + _CUE * _cues(codes, offsets, spelled)
+        events, firsts = distinct_codes(codes.astype(np.int64) << 20 | states)
         hashes = np.append(spelled.words(b"\1" * 256).hashes(), np.uint64(0))
         codes, states = codes[firsts], states[firsts]
         return cls(events, offsets, words.take(codes), states, combine([hashes[codes], states]))
 
 
+def _cues(codes: np.ndarray, offsets: np.ndarray, words: Texts) -> np.ndarray:
+    """For each token, a byte of the last character beyond ASCII in the words before it, or 0."""
+    data = np.append(words.bytes, np.uint8(0))
+    leads = np.flatnonzero(data >= 0xC0)
+    owners = np.searchsorted(words.offsets, leads, side="right") - 1
+    last = np.diff(owners, append=-1) != 0
+    leads, owners = leads[last], owners[last]
+    by_letter = (data[leads] <= _LAST_LATIN_LEAD) & (leads + 1 < words.offsets[owners + 1])
+    of_word = np.zeros(len(words), np.int64)
+    of_word[owners] = data[leads + by_letter]
+    given = np.append(0, of_word[codes[:-1]])
+    given[offsets[:-1]] = 0
+    changes = given > 0
+    changes[offsets[:-1]] = True
+    return given[np.maximum.accumulate(np.where(changes, np.arange(len(codes)), 0))]
+
+
 def _recall(codes: np.ndarray, offsets: np.ndarray, words: Texts) -> np.ndarray:
     """The state of each token, from the tokens before it in its text."""
     places = np.flatnonzero(ranks_in(offsets) >= 2)
@@ -105,16 +128,18 @@ class Spelling:
     contexts: np.ndarray
 
     @classmethod
-    def of(cls, words: Texts) -> "Spelling":
+    def of(cls, words: Texts, states: np.ndarray) -> "Spelling":
         """No context reaches back beyond the start of its word."""
         values = np.insert(words.bytes, words.offsets[1:], _SPACE)
         offsets = words.offsets + np.arange(len(words.offsets))
         owners, ranks = owners_of(offsets), ranks_in(offsets)
-        before = [np.where(ranks >= n, np.roll(values, n), _SPACE) for n in range(1, _ORDERS[-1] + 1)]
+        steps = range(1, max(_ORDERS) + 1)
+        before = [np.where(ranks >= back, np.roll(values, back), _SPACE) for back in steps]
         placed = mix((ranks << 8 | values).astype(np.uint64) + np.uint64(1))
         earlier = np.cumsum(placed) - placed
         prefix = mix(earlier - earlier[offsets[owners]])
-        contexts = np.stack([*(combine(before[:order]) for order in _ORDERS), prefix])
+        cues = (states // _CUE)[owners]
+        contexts = np.stack([*(combine([cues, *before[:order]]) for order in _ORDERS), prefix])
         return cls(values, offsets, owners, ranks, contexts)
 
     def slabs(self, size: int = _SLAB_BYTES) -> list[slice]:
@@ -134,9 +159,9 @@ class Spelling:
         return (rows[..., None] + nodes).reshape(len(contexts), -1, 8)
 
 
-def count_bits(table: np.ndarray, words: Texts, weights: np.ndarray) -> None:
-    """Add the bits of words that occur so many times to a table of zeros and ones per slot."""
-    spelling = Spelling.of(words)
+def count_bits(table: np.ndarray, words: Texts, states: np.ndarray, weights: np.ndarray) -> None:
+    """Add the bits of events that occur so many times to a table of zeros and ones per slot."""
+    spelling = Spelling.of(words, states)
     for part in spelling.slabs():
         cells = 2 * spelling.slots(part, len(table)) + spelling.bits(part)
         times = np.broadcast_to(weights[spelling.owners[part], None], cells.shape)
@@ -148,34 +173,37 @@ def _squash(odds: np.ndarray) -> np.ndarray:
 
 
 class ContextMixer:
-    """A table of bit counts with the gated weights and the probability map on top of it."""
+    """The gated weights and the probability map on top of a table of bit counts."""
 
-    def __init__(self, table: np.ndarray):
-        self.table = table
+    def __init__(self):
         self.weights = np.zeros((_INPUTS, _GATES), np.float32)
         self.weights[: len(_ORDERS) + 1] = 1 / (len(_ORDERS) + 1)
         knots = _squash(np.linspace(-_LIMIT, _LIMIT, _KNOTS))
         self.refined = np.tile(knots, _GATES)
 
-    def _inputs(self, spelling: Spelling, part: slice, states: np.ndarray, unseen: bool) -> tuple:
+    @staticmethod
+    def _inputs(
+        table: np.ndarray, spelling: Spelling, part: slice, states: np.ndarray, unseen: bool
+    ) -> tuple:
         """The log odds of each predictor, the gate, and the actual value, per bit."""
         bits = spelling.bits(part).ravel()
-        slots = spelling.slots(part, len(self.table)).reshape(len(spelling.contexts), -1)
-        counts = self.table.take(slots, axis=0)
+        slots = spelling.slots(part, len(table)).reshape(len(spelling.contexts), -1)
+        counts = table.take(slots, axis=0)
         zeros, ones = counts[..., 0], counts[..., 1]
         if unseen:
             zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
         inputs = np.ones((_INPUTS, len(bits)), np.float32)
         np.log((ones + _PRIOR) / (zeros + _PRIOR), out=inputs[: len(slots)])
 
-        state = states[spelling.owners[part], None]
+        state = states[spelling.owners[part], None] % _CUE
         place = 8 * spelling.ranks[part, None] + np.arange(8)
         following = (place <= state % 256) & (place < 8 * _RECALLED_BYTES)
         streak = (following * (state // 256)).ravel()
         expected = bits ^ (place == state % 256).ravel()
         inputs[len(slots)] = (streak > 0) * (4.0 * expected - 2)
         familiarity = np.minimum(np.frexp(zeros[-1] + ones[-1])[1], _FAMILIARITIES - 1)
-        return inputs, streak * _FAMILIARITIES + familiarity, bits
+        early = np.minimum(place // 8, _PLACES - 1).ravel()
+        return inputs, (streak * _PLACES + early) * _FAMILIARITIES + familiarity, bits
 
     def _predict(self, inputs: np.ndarray, gates: np.ndarray) -> tuple:
         """The chance of a one after mixing and after refining, and the knots in between."""
@@ -186,16 +214,16 @@ class ContextMixer:
         refined = self.refined[knots] * (1 - upper_share) + self.refined[knots + 1] * upper_share
         return _squash(odds.astype(np.float64)), refined, knots, upper_share
 
-    def learn(self, words: Texts, states: np.ndarray) -> None:
+    def learn(self, table: np.ndarray, words: Texts, states: np.ndarray) -> None:
         """Go through training tokens once: predict a few of them, adapt, and go on.
 
         Each token's own counts are taken out of the table first, so it is predicted as new text.
         """
-        spelling = Spelling.of(words)
+        spelling = Spelling.of(words, states)
         energy = np.full(self.weights.shape, 1.0)
         evidence = np.full(len(self.refined), 200.0)
         for part in spelling.slabs(256):
-            inputs, gates, bits = self._inputs(spelling, part, states, unseen=True)
+            inputs, gates, bits = self._inputs(table, spelling, part, states, unseen=True)
             mixed, refined, knots, upper_share = self._predict(inputs, gates)
             slopes = np.stack([np.bincount(gates, (bits - mixed) * x, _GATES) for x in inputs])
             energy += slopes**2
@@ -206,12 +234,12 @@ class ContextMixer:
             pulls = np.bincount(both, shares * np.tile(bits - refined, 2), len(evidence))
             self.refined = np.clip(self.refined + pulls / evidence, 1e-6, 1 - 1e-6)
 
-    def cost(self, words: Texts, states: np.ndarray) -> np.ndarray:
+    def cost(self, table: np.ndarray, words: Texts, states: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each word, with its space, in the given state."""
-        spelling = Spelling.of(words)
+        spelling = Spelling.of(words, states)
         per_byte = np.zeros(len(spelling.values))
         for part in spelling.slabs():
-            inputs, gates, bits = self._inputs(spelling, part, states, unseen=False)
+            inputs, gates, bits = self._inputs(table, spelling, part, states, unseen=False)
             mixed, refined, _, _ = self._predict(inputs, gates)
             one = (mixed + refined) / 2
             per_byte[part] = -np.log2(np.where(bits, one, 1 - one).reshape(-1, 8).prod(axis=1))

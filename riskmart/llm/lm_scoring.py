@@ -1,6 +1,6 @@
 """How probable each document is under a context-mixing model of the corpus.
 
-A token's probability depends only on its word and on the state of the online predictor. So Spark
+A token's probability depends only on its word and on a small state from the text before. So Spark
 counts these events over the whole corpus, fills the model's table from the counts, and prices each
 distinct event once. Documents then look up the frequent events in a broadcast of bounded size, and
 all others by a join. The texts are read twice and never shuffled.
@@ -14,13 +14,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.llm.context_mixing import ContextMixer, Tokens, count_bits
-from riskmart.llm.corpus import doc_id, flat_map_texts, map_batches, map_texts, stored_steps
+from riskmart.llm.corpus import (
+    doc_id,
+    flat_map_texts,
+    map_batches,
+    map_texts,
+    stored_result,
+    stored_steps,
+)
 from riskmart.llm.texts import Texts, in_blocks, lists, look_up, segment_sums
-from riskmart.sources.workspace import materialize
 
 TABLE_SLOTS = 1 << 23
 """The most slots that the table of bit counts has: 64 MB. A power of two."""
@@ -48,7 +55,7 @@ def _events(docs: DataFrame) -> DataFrame:
         return owners, tokens.words, tokens.states, tokens.keys.view(np.int64), counts, training
 
     added = "word binary, state int, key long, count long, learned long"
-    counted = flat_map_texts(docs, ["training"], count, added, block_bytes=1 << 22)
+    counted = flat_map_texts(docs, ["training"], count, added, block_bytes=1 << 23)
     events = (
         counted.groupBy("word", "state", "key")
         .agg(F.sum("count").alias("count"), F.sum("learned").alias("training"))
@@ -61,7 +68,8 @@ def _events(docs: DataFrame) -> DataFrame:
 def _count_table(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     table = np.zeros((slots, 2), np.int64)
     for block in in_blocks(batches, "word", _WORD_BLOCK):
-        count_bits(table, Texts.of(block["word"]), block["word_count"].to_numpy())
+        states, counts = block["state"].to_numpy(), block["training"].to_numpy()
+        count_bits(table, Texts.of(block["word"]), states, counts)
     for stripe, first in enumerate(range(0, slots, _STRIPE_SLOTS)):
         yield [[stripe], [table[first : first + _STRIPE_SLOTS].tobytes()]]
 
@@ -75,10 +83,11 @@ def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [[stripe], [counts.astype(np.float32).tobytes()]]
 
 
-def _bit_counts(vocabulary: DataFrame, size: int, max_slots: int) -> np.ndarray:
-    """The table for a vocabulary of ``size`` bytes. Tasks fill one each, which are added up."""
+def _bit_counts(learned: DataFrame, size: int, max_slots: int) -> np.ndarray:
+    """The table for events of ``size`` bytes in all. Tasks fill one each, which are added up."""
     slots = min(max_slots, 1 << max(10, (64 * size).bit_length()))
-    parts = vocabulary.repartition(1 + size // _BYTES_PER_COUNTING_TASK)
+    tasks = 1 + size // _BYTES_PER_COUNTING_TASK
+    parts = learned.select("word", "state", "training").repartition(tasks)
     stripes = map_batches(parts, partial(_count_table, slots), "stripe int, counts binary")
     summed = map_batches(stripes.repartition("stripe"), _add_stripes, "stripe int, counts binary")
     table = np.zeros((slots, 2), np.float32)
@@ -95,19 +104,20 @@ def _adapted(table: np.ndarray, events: DataFrame, rate: float) -> ContextMixer:
     drawn = drawn.toDF("key", "word", "state", "times").where("times > 0").toArrow().sort_by("key")
     stream = np.repeat(np.arange(len(drawn)), drawn["times"].to_numpy())
     drawn = drawn.take(np.random.default_rng(0).permutation(stream))
-    mixer = ContextMixer(table)
+    mixer = ContextMixer()
     for batch in in_blocks(drawn.combine_chunks().to_batches(), "word", 1 << 21):
-        mixer.learn(Texts.of(batch["word"]), batch["state"].to_numpy())
+        mixer.learn(table, Texts.of(batch["word"]), batch["state"].to_numpy())
     return mixer
 
 
-def _priced(events: DataFrame, mixer: ContextMixer) -> DataFrame:
+def _priced(events: DataFrame, mixer: ContextMixer, table: Broadcast) -> DataFrame:
     """The events with the ``bits`` that each costs."""
     wanted = events.select("word", "state", "key", "count", "word_count")
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in in_blocks(batches, "word", _WORD_BLOCK):
-            yield [*block.columns, mixer.cost(Texts.of(block["word"]), block["state"].to_numpy())]
+            words, states = Texts.of(block["word"]), block["state"].to_numpy()
+            yield [*block.columns, mixer.cost(table.value, words, states)]
 
     return map_batches(wanted, price, f"{wanted.schema.toDDL()}, bits double")
 
@@ -167,22 +177,26 @@ def score_documents(
     repeated, and one for which ``training`` is null is held out. Without training text the base
     score is 0 and every byte costs about 8 bits. No rows give no rows.
     """
-    learned = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
-    docs = docs.select(doc_id(), "text", learned.alias("training"))
+    training = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
+    docs = docs.select(doc_id(), "text", training.alias("training"))
     with stored_steps() as store:
         events = store(_events(docs))
-        vocabulary = events.where("stands_for_word and word_count > 0").select("word", "word_count")
-        totals = vocabulary.agg(F.sum("word_count"), F.count("*"), F.sum(F.length("word") + 1))
-        tokens, words, size = (total or 0 for total in totals.first())
-        table = _bit_counts(vocabulary, size, table_slots)
-        mixer = _adapted(table, events, min(1.0, mixer_tokens / max(tokens, 1)))
-        priced = store(_priced(events, mixer))
+        learned = events.where("training > 0")
+        words = F.count_if(F.col("stands_for_word") & (F.col("word_count") > 0))
+        size = F.sum(F.when(F.col("training") > 0, F.length("word") + 1))
+        tokens, words, size = (n or 0 for n in events.agg(F.sum("training"), words, size).first())
+        table = _bit_counts(learned, size, table_slots)
+        mixer = _adapted(table, learned, min(1.0, mixer_tokens / max(tokens, 1)))
+        table = docs.sparkSession.sparkContext.broadcast(table)
+        priced = store(_priced(events, mixer, table))
+        table.destroy()
 
         is_frequent = F.col("count") >= _least_frequent_count(events, broadcast_events)
         frequent = priced.where(is_frequent).select("key", "word_count", "bits").toArrow()
         sums = _sum_frequent(docs, frequent).withColumn("row", F.monotonically_increasing_id())
         sums = store(sums)
-        rare = sums.select("row", F.inline("rare")).join(priced.where(~is_frequent), ["word", "state"])
+        rare = sums.select("row", F.inline("rare"))
+        rare = rare.join(priced.where(~is_frequent), ["word", "state"])
         rest = rare.groupBy("row").agg(
             F.count_if(F.col("word_count") > 0).alias("more_known"),
             F.sum(F.log10(F.col("word_count") + 1)).alias("more_log_counts"),
@@ -191,14 +205,15 @@ def score_documents(
         whole = sums.drop("rare").join(rest, "row", "left").fillna(0, rest.columns[1:])
         bits = F.col("bits") + F.col("more_bits")
         log_counts = F.col("log_counts") + F.col("more_log_counts")
-        return materialize(
+        base_score = log_counts - F.col("n_tokens") * math.log10(tokens + words + 1)
+        return stored_result(
             whole.select(
                 "doc_id",
                 (~F.col("training")).alias("held_out"),
                 "n_tokens",
                 (F.col("n_known") + F.col("more_known")).alias("n_known"),
                 F.lit(tokens).cast("long").alias("train_tokens"),
-                (log_counts - F.col("n_tokens") * math.log10(tokens + words + 1)).alias("base_score"),
+                base_score.alias("base_score"),
                 (-bits * math.log10(2)).alias("score"),
                 (bits / F.col("n_bytes")).alias("bits_per_byte"),
             )
