@@ -1,20 +1,19 @@
 """Packing documents into training sequences by first-fit decreasing.
 
 A document is cut only where it is longer than a sequence. The pieces are dealt into random groups
-of a few thousand, and each group is packed by itself. So no task sees more than one group's
-lengths at a time, while every group has enough short pieces to fill its gaps.
+of some thousands, which is enough for the short ones to fill the gaps. Spark sorts each group by
+length, and a task places the pieces as they stream past, so it never holds a group's token ids.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from riskmart.llm.corpus import doc_id, flat_map_texts
+from riskmart.llm.corpus import doc_id, flat_map_texts, map_batches
 from riskmart.llm.texts import Texts, offsets_of, owners_of, ranks_in
 from riskmart.llm.tokenizer import ID_TYPE, Encoder, id_bytes
 
@@ -24,28 +23,38 @@ GROUP_PIECES = 16_384
 """The mean size of a group is at most this."""
 
 
-def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Put each length into the first bin with room. Returns each one's bin, and its offset there.
+class FirstFit:
+    """Bins that take each length into the first of them with room.
 
-    The bins are the leaves of a tournament tree whose nodes hold the most room below them, so the
-    first bin that fits is found in one descent.
+    The bins are the leaves of a tournament tree whose nodes hold the most room below them, so that
+    bin is found in one descent. The tree doubles when it is full.
     """
-    leaves = 1 << max(len(lengths) - 1, 0).bit_length()
-    room = [capacity] * (2 * leaves)
-    bins, offsets = [], []
-    for length in lengths:
-        if length > capacity:
-            raise ValueError(f"a piece of {length} tokens does not fit into {capacity}")
-        node = 1
+
+    def __init__(self, capacity: int):
+        self.capacity = capacity
+        self.room = [0, capacity]
+
+    def _double(self) -> None:
+        leaves = len(self.room) // 2
+        self.room = [0] * (2 * leaves) + self.room[leaves:] + [self.capacity] * leaves
+        for node in range(2 * leaves - 1, 0, -1):
+            self.room[node] = max(self.room[2 * node], self.room[2 * node + 1])
+
+    def place(self, length: int) -> tuple[int, int]:
+        """The number of the bin that takes the length, and its offset there."""
+        if length > self.capacity:
+            raise ValueError(f"a piece of {length} tokens does not fit into {self.capacity}")
+        if self.room[1] < length:
+            self._double()
+        room, leaves, node = self.room, len(self.room) // 2, 1
         while node < leaves:
             node = 2 * node + (room[2 * node] < length)
-        bins.append(node - leaves)
-        offsets.append(capacity - room[node])
+        place = node - leaves, self.capacity - room[node]
         room[node] -= length
         while node > 1 and room[node >> 1] != (winner := max(room[node], room[node ^ 1])):
             node >>= 1
             room[node] = winner
-    return bins, offsets
+        return place
 
 
 def cut_pieces(
@@ -88,19 +97,25 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_LENGTH)
     Other columns are carried along. Pieces of equal length are placed in the order of a hash, so
     the result does not depend on how the input is partitioned. No pieces give no rows.
     """
-    places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    pieces = pieces.drop(*(field.name for field in places))
-
-    def pack(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("_lot", "ascending")])
-        bins, offsets = first_fit(group["length"].to_pylist(), capacity)
-        sequences = (key[0].as_py() << 32) + np.array(bins, np.int64)
-        placed = group.drop_columns(["_lot", "_group"]).append_column("sequence_id", [sequences])
-        return placed.append_column("offset", [np.array(offsets, np.int64)])
-
-    drawn = pieces.withColumn("_lot", F.xxhash64("doc_id", "start", "doc_tokens"))
-    grouped = drawn.withColumn("_group", F.pmod("_lot", F.lit(groups))).groupBy("_group")
-    return grouped.applyInArrow(pack, StructType([*pieces.schema, *places]))
+    pieces = pieces.drop("sequence_id", "offset")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        current = bins = None
+        for batch in batches:
+            sequences, offsets = [], []
+            for group, length in zip(batch["_group"].to_pylist(), batch["length"].to_pylist()):
+                if group != current:
+                    current, bins = group, FirstFit(capacity)
+                number, offset = bins.place(length)
+                sequences.append((group << 32) + number)
+                offsets.append(offset)
+            yield [*batch.columns[:-1], sequences, offsets]
+
+    lot = F.xxhash64("doc_id", "start", "doc_tokens")
+    grouped = pieces.withColumn("_group", F.pmod(lot, F.lit(groups))).repartition("_group")
+    longest_first = grouped.sortWithinPartitions("_group", F.desc("length"), lot)
+    placed = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
+    return map_batches(longest_first, pack, placed)
 
 
 def pack_documents(

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from riskmart.llm.packing import first_fit, pack_documents, padded_sequences
+from riskmart.llm.packing import FirstFit, pack_documents, padded_sequences
 from riskmart.llm.texts import Texts
 from riskmart.llm.token_counts import LongestMatch, WordPieces, count_tokens
 from riskmart.llm.token_files import read_token_files, write_token_files
@@ -69,7 +69,7 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(lengths):
         number = next(n for n, size in enumerate(used) if size + length <= 10)
         expected.append((number, used[number]))
         used[number] += length
-    assert list(zip(*first_fit(lengths, 10))) == expected
+    assert list(map(FirstFit(10).place, lengths)) == expected
 
 
 def test_packing_keeps_every_id_once_and_leaves_little_room(corpus):
