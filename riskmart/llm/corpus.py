@@ -16,6 +16,7 @@ from riskmart.sources.workspace import materialize, materialized
 Store = Callable[[DataFrame], DataFrame]
 
 _TEXT = "_text"
+_SIEVE_WORDS = 1 << 19
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -112,6 +113,21 @@ def map_texts(
     return flat_map_texts(docs, carry, lambda texts, _: (None, *compute(texts)), added, **options)
 
 
+def sieve_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``maybe_listed``, false only if the ``doc_id`` is not in the one column of ``ids``.
+
+    A bitmap of at most half a million words is broadcast, however many ids there are. It spares a
+    join the shuffle of most texts that it has no use for.
+    """
+    hashed = F.xxhash64(doc_id())
+    word = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = ids.toDF("doc_id").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    joined = docs.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    listed = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return joined.select(*docs.columns, listed.alias("maybe_listed"))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose id is not in the one column of ``ids``.
 

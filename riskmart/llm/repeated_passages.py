@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.frames import union_all
 from riskmart.llm.chaining import Match, align, chains
 from riskmart.llm.corpus import (
     doc_id,
     flat_map_texts,
     map_batches,
+    sieve_ids,
     stored_result,
     stored_steps,
     text_bytes,
@@ -169,7 +171,9 @@ def _with_excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
         F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).alias("excerpt"),
         (end < F.octet_length("text")).alias("continues"),
     )
-    fetched = chained.select("chain", F.inline(F.array(*requests))).join(texts, "doc_id")
+    requests = chained.select("chain", F.inline(F.array(*requests)))
+    wanted = sieve_ids(texts, requests.select("doc_id")).where("maybe_listed")
+    fetched = requests.join(wanted, "doc_id")
     fetched = fetched.select("chain", "side", excerpt.alias("part")).repartition("chain")
     parts = [F.first(F.when(F.col("side") == side, F.col("part")), True) for side in sides]
     both = fetched.groupBy("chain").agg(*parts).toDF("chain", *(f"{side}part" for side in sides))
@@ -301,9 +305,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         F.count_distinct(aligned["doc_id"]).alias("copied_by")
     )
     changes = stored_result(removals.join(lenders, "doc_id", "full"))
-    rows = docs.select(doc_id(), "text")
+    rows = sieve_ids(docs.select(doc_id(), "text"), changes.select("doc_id"))
+    joined = rows.where("maybe_listed").join(changes, "doc_id", "left")
     remaining = _without(F.col("text").cast("binary"), F.col("cuts"))
-    return rows.join(changes, "doc_id", "left").select(
+    return union_all([joined, rows.where("not maybe_listed")]).select(
         "doc_id",
         (F.col("cuts").isNotNull() | F.col("copied_by").isNotNull()).alias("repeated"),
         F.coalesce(F.array_size("cuts"), F.lit(0)).alias("removed_passages"),
