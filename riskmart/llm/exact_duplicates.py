@@ -17,6 +17,7 @@ from riskmart.llm.corpus import (
     Store,
     doc_id,
     shuffle_partitions,
+    sieve_ids,
     stored_result,
     stored_steps,
     whole_row,
@@ -135,7 +136,14 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The documents that ``exact_duplicates`` keeps, with all their columns."""
-    keepers = _with_keepers(docs, block_bytes).where("key = keeper").select("key")
-    kept = docs.select(_row_key(), whole_row(docs)).join(keepers, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    """The documents that ``exact_duplicates`` keeps, with all their columns.
+
+    A sieve lets most texts without a copy pass as they are. The others are shuffled once more.
+    """
+    copied = _with_keepers(docs, block_bytes).where("group_size > 1")
+    keyed = docs.select(doc_id(), _row_key(), whole_row(docs))
+    rows = sieve_ids(keyed, copied.select("key.doc_id"))
+    # Repeats go first: they shrink before the shuffle, whose partitions then serve the join too.
+    distinct = rows.where("maybe_listed").dropDuplicates(["key"])
+    kept = distinct.join(copied.where("key != keeper").select("key"), "key", "left_anti")
+    return kept.select("row.*").union(rows.where("not maybe_listed").select("row.*"))

@@ -36,6 +36,14 @@ def test_one_row_stays_among_repeated_and_null_ids(corpus):
     assert rows_of(remaining.selectExpr("lower(text)")) == [("a",), ("b",), ("c",)]
 
 
+def test_the_rows_that_stay_equal_those_of_brute_force(corpus, shuffled):
+    docs = [(number, prose(8, number % 150)) for number in range(200)] + ODD
+    stays = {row[0] for row in brute_force.exact_duplicates(docs) if row[3]}
+    # One repeated row stays and one goes, and together they are a third of all rows.
+    remaining = drop_exact_duplicates(corpus(docs + [docs[3], docs[100]] * 55))
+    assert_same_rows(remaining.select("doc_id", "text"), [doc for doc in docs if doc[0] in stays])
+
+
 def near_copies() -> list[tuple]:
     """Families around the threshold, chains, shared boilerplate, and texts that share nothing."""
     draw, texts = random.Random(1), []

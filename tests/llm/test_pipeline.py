@@ -41,7 +41,7 @@ def test_each_stage_drops_what_brute_force_drops(spark, sample_dir, tmp_path):
     assert_same_rows(packed.groupBy("doc_id").sum("length"), expected)
 
 
-@pytest.mark.parametrize("stage", [0, 1, 3, 4])
+@pytest.mark.parametrize("stage", range(len(corpus_pipeline.STAGES)))
 def test_a_stage_without_rows_keeps_the_columns(spark, sample_dir, stage):
     docs = queries.read_table(spark, sample_dir).limit(0)
     result = corpus_pipeline.STAGES[stage][1](spark, docs, sample_dir)
