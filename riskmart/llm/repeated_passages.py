@@ -4,9 +4,12 @@ Seeds are the winnowed k-mers of words. Each is joined with its first occurrence
 the document with the smallest id, so a passage that a million documents share makes a million
 matches and not their square. The matches between a document and each of its sources are chained in
 order, and each chain is aligned on two excerpts that hold little more than the passage.
+
+A seed's first occurrence may hold only part of a passage. So wherever shared seeds leave room for
+an exact passage that is not covered yet, its windows of words are looked up in all documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,10 +30,12 @@ from riskmart.llm.corpus import (
 )
 from riskmart.llm.texts import (
     Texts,
+    Words,
     combine,
     distinct_codes,
     gram_hashes,
     in_blocks,
+    offsets_of,
     owners_of,
     unnest,
     winnow,
@@ -47,6 +52,7 @@ MARGIN_BYTES = 640
 _TANDEM_WORDS = 32
 _MAX_SEED_GAP = 40
 _LOW_HALF = (1 << 32) - 1
+_MAX_SIEVE_WORDS = 1 << 22
 _CHAIN = (
     "doc_id long, source_id long, matches array<int>, "
     "place long, last_byte int, source_place long, source_last_byte int"
@@ -99,12 +105,16 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.append(firsts[1:], len(breaks) + 1) - 1
 
 
+def _merged(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int) -> tuple:
+    """The first and last of each run of sorted word ranges that are at most ``gap`` apart."""
+    lifted = np.append(0, np.cumsum(np.diff(ids) != 0)) << 33
+    return _runs((starts + lifted)[1:] > np.maximum.accumulate(ends + lifted)[:-1] + gap)
+
+
 def _run_lengths(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int) -> np.ndarray:
     """For each of some sorted word ranges, the length of the run that it forms with others."""
-    lifted = np.append(0, np.cumsum(np.diff(ids) != 0)) << 33
-    reached = np.maximum.accumulate(ends + lifted)
-    firsts, lasts = _runs((starts + lifted)[1:] > reached[:-1] + gap)
-    return np.repeat(reached[lasts] - (starts + lifted)[firsts], lasts - firsts + 1)
+    firsts, lasts = _merged(ids, starts, ends, gap)
+    return np.repeat(np.maximum.reduceat(ends, firsts) - starts[firsts], lasts - firsts + 1)
 
 
 def _chain_anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -240,13 +250,106 @@ def _in_passages(aligned: DataFrame, min_words: int) -> DataFrame:
     return runs.withColumn("passage_words", words).where(F.col("passage_words") >= min_words)
 
 
+def _exact_runs(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The word ranges that an exact passage can lie in: gapless anchors, and the words around."""
+    slack = SEED_WORDS - 1
+    for batch in batches:
+        offsets, anchors = unnest(batch["anchors"])
+        if not len(anchors):
+            continue
+        ids = batch["doc_id"].to_numpy()[owners_of(offsets)]
+        starts = anchors.field("place").to_numpy() >> 32
+        ends = starts + anchors.field("repeats").to_numpy() + SEED_WORDS
+        firsts, lasts = _merged(ids, starts, ends, 0)
+        starts, ends = starts[firsts] - slack, np.maximum.reduceat(ends, firsts) + slack
+        long = ends - starts >= min_words
+        yield [ids[lasts][long], starts[long], ends[long]]
+
+
+def _windows(docs: DataFrame, choose: Callable, min_words: int) -> DataFrame:
+    """The hash and the place of those windows of ``min_words`` that ``choose`` marks."""
+
+    def select(texts: Texts, rows: pa.RecordBatch) -> tuple:
+        words = texts.lower().words()
+        hashes = gram_hashes(words.hashes(), min_words).view(np.int64)
+        chosen = np.flatnonzero((words.room() >= min_words) & choose(words, hashes, rows))
+        owners = np.searchsorted(words.offsets, chosen, side="right") - 1
+        edges = words.starts[chosen], words.ends[chosen + min_words - 1]
+        edges = (edge - texts.offsets[owners] for edge in edges)
+        ids = rows["doc_id"].to_numpy()[owners]
+        return ids, hashes[chosen], chosen - words.offsets[owners], *edges
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return (select(Texts.of(block["text"]), block) for block in in_blocks(batches, "text"))
+
+    return map_batches(docs, run, "doc_id long, window long, start_word long, start long, end long")
+
+
+def _count_within(words: Words, ranges: pa.Array, width: int) -> np.ndarray:
+    """Per word, how many of the ``width`` from it on lie in one of its text's word ranges."""
+    offsets, ranges = unnest(ranges)
+    owners = owners_of(offsets)
+    firsts, ends = words.offsets[owners], words.offsets[owners + 1]
+    steps = np.zeros(len(words.starts) + width, np.int64)
+    for column, step in zip(ranges.flatten(), (1, -1)):
+        np.add.at(steps, np.clip(firsts + column.to_numpy(), firsts, ends), step)
+    before = offsets_of(np.cumsum(steps) > 0)
+    return (before[width:] - before[:-width])[: len(words.starts)]
+
+
+def _open_windows(
+    texts: DataFrame, runs: DataFrame, passages: DataFrame, min_words: int
+) -> DataFrame:
+    """The windows that lie within one of the runs, and have a word outside the passages."""
+
+    def choose(words: Words, _: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
+        possible, covered = (_count_within(words, rows[n], min_words) for n in ("runs", "covered"))
+        return (possible == min_words) & (covered < min_words)
+
+    passage = F.struct("passage", (F.col("passage") + F.col("passage_words")).alias("end_word"))
+    covered = passages.groupBy("doc_id").agg(F.collect_set(passage).alias("covered"))
+    run = F.struct("start_word", "end_word")
+    ranges = runs.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
+    wanted = sieve_ids(texts, runs.select("doc_id")).where("maybe_listed")
+    wanted = wanted.join(ranges.join(covered, "doc_id", "left"), "doc_id")
+    return _windows(wanted, choose, min_words)
+
+
+def _exact_alignments(texts: DataFrame, asked: DataFrame, min_words: int) -> DataFrame:
+    """Pair each asked window with the first document that has it, if that is an earlier one.
+
+    A bitmap of bounded size keeps most other windows out of the shuffle. It changes no result.
+    """
+    size = min(_MAX_SIEVE_WORDS, 1 << (4 * asked.count()).bit_length())
+    word = F.shiftright("window", 6).bitwiseAND(size - 1).alias("word")
+    bit = F.expr("shiftleft(1L, cast(`window` & 63 as int))")
+    filled = asked.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(size, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+
+    def choose(_: Words, hashes: np.ndarray, __: pa.RecordBatch) -> np.ndarray:
+        return (bitmap[(hashes >> 6) & (size - 1)] >> (hashes & 63)) & 1 == 1
+
+    names = {"doc_id": "source_id", "start": "source_start", "end": "source_end"}
+    source = F.struct(*(F.col(name).alias(alias) for name, alias in names.items()))
+    held = _windows(texts, choose, min_words)
+    firsts = held.groupBy("window").agg(F.min(source).alias("source"))
+    found = asked.join(firsts.select("window", "source.*"), "window").where("doc_id > source_id")
+
+    # Of windows that start less than their length apart, the outer two cover the others.
+    window = F.struct("start_word", "start", "end", "source_start", "source_end")
+    nearby = found.groupBy("doc_id", "source_id", F.floor(F.col("start_word") / min_words))
+    outer = nearby.agg(F.array_distinct(F.array(F.min(window), F.max(window))).alias("outer"))
+    rows = outer.select("doc_id", "source_id", F.inline("outer"))
+    return rows.withColumns({"end_word": F.col("start_word") + min_words, "identity": F.lit(1.0)})
+
+
 def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Find the stretches of at least ``min_words`` that documents with smaller ids have as well.
 
     Words are separated by ASCII white space, with A to Z in lower case. A passage survives changed,
     added and missing words. Its parts may have different sources, and repeats within one document
-    do not count. Where still earlier documents hold only parts of a passage, up to seven words at
-    either end may be missed, and then do not count towards its length.
+    do not count. Every word of an exact passage is found, given a ``min_words`` of 15 or more.
 
     Returns one row per alignment: ``doc_id`` with ``start_word``, ``end_word`` and the byte range
     ``start``, ``end``; ``source_id`` with ``source_start``, ``source_end``; their ``identity``
@@ -266,10 +369,17 @@ def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         per_document = anchors.groupBy("doc_id").agg(
             F.sort_array(F.collect_list(anchor)).alias("anchors")
         )
+        per_document = store(per_document)
         chained = map_batches(per_document, partial(_chain_anchors, min_words), _CHAIN)
         chained = store(chained.withColumn("chain", F.monotonically_increasing_id()))
 
         aligned = map_batches(_with_excerpts(chained, texts), _align_chains, _ALIGNED).distinct()
+        aligned = store(aligned)
+
+        ranges = "doc_id long, start_word long, end_word long"
+        runs = store(map_batches(per_document, partial(_exact_runs, min_words), ranges))
+        asked = store(_open_windows(texts, runs, _in_passages(aligned, min_words), min_words))
+        aligned = aligned.unionByName(_exact_alignments(texts, asked, min_words))
         return stored_result(_in_passages(aligned, min_words))
 
 

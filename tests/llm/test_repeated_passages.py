@@ -5,11 +5,7 @@ import random
 import pytest
 
 from riskmart.llm.chaining import GAP_COST, Alignment, Match, align, chain_scores, common_words
-from riskmart.llm.repeated_passages import (
-    SEED_WORDS,
-    find_repeated_passages,
-    remove_repeated_passages,
-)
+from riskmart.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.conftest import ODD, edited, prose
 from tests.support import rows_of
@@ -96,13 +92,21 @@ def test_every_exact_repeat_is_covered_however_many_share_it(corpus):
         assert own[row.start : row.end] == source[row.source_start : row.source_end]
     repeated = brute_force.repeated_words(docs)
     for number, words in repeated.items():
-        # Beyond its outermost seeds, a passage is followed only as far as their first sources go.
-        inner = {w for w in words if {w - SEED_WORDS + 1, w + SEED_WORDS - 1} <= words}
-        assert inner <= covered[number]
-    missed = sum(len(words - covered[number]) for number, words in repeated.items())
-    assert missed < 0.002 * sum(map(len, repeated.values()))
+        assert words <= covered[number]
     assert aligned.count() < 10 * len(docs)
 
 
+def test_an_earlier_part_of_a_passage_does_not_hide_its_copies(corpus, shuffled):
+    docs, expected = [], {}
+    for number in range(0, 80, 4):
+        passage = prose(52, number).split()
+        part = passage[:49] if number % 8 else passage[3:]
+        docs += enumerate(map(" ".join, [part, passage, passage, passage]), start=number)
+        expected |= enumerate([0, 0, 52, 52], start=number)
+    found = remove_repeated_passages(corpus(docs)).collect()
+    assert {row.doc_id: row.removed_words for row in found} == expected
+    assert all(row.repeated for row in found if row.doc_id % 4)
+
+
 def test_no_rows(corpus):
     assert remove_repeated_passages(corpus([])).collect() == []
