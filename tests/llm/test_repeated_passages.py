@@ -108,5 +108,16 @@ def test_an_earlier_part_of_a_passage_does_not_hide_its_copies(corpus, shuffled)
     assert all(row.repeated for row in found if row.doc_id % 4)
 
 
+def test_a_long_run_of_one_phrase_is_found_after_a_short_one(corpus):
+    docs = []
+    for size in (1, 2, 5):
+        for number, length in enumerate([20, 300, 300]):
+            docs.append((10 * size + number, " ".join([prose(size, size)] * (length // size))))
+    found = remove_repeated_passages(corpus(docs)).collect()
+    removed = {row.doc_id: row.removed_words for row in found}
+    assert [removed[doc_id] for doc_id in (12, 22, 52)] == [300] * 3
+    assert [removed[doc_id] for doc_id in (10, 20, 50)] == [0] * 3
+
+
 def test_no_rows(corpus):
     assert remove_repeated_passages(corpus([])).collect() == []
