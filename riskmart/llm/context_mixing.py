@@ -1,12 +1,13 @@
 """Logistic context mixing: the probability of each bit of a word, from several predictors.
 
-Four predictors look their context up in a hashed table of bit counts: the whole word so far, and
-the last two, three and five bytes together with a cue to the language. The cue is the text's latest
-accented letter or foreign script. A fifth predictor follows the text online, and expects the word
-that came after the last two words before. Their log odds are added with weights that a gate
-chooses, by the place in the word, how often its prefix was seen and how well the fifth has been
-doing. An adaptive probability map then refines the result (Mahoney, "Adaptive Weighing of Context
-Models for Lossless Data Compression", 2005).
+Five predictors go by the counts of their context: the word so far, alone and with the word before
+it, and the last two, three and five bytes of the text together with a cue to the language. The cue
+is the text's latest accented letter or foreign script. A sixth predictor follows the text online,
+and expects the word that came after the last two words before. Their log odds are added with
+weights that a gate chooses, by the place in the word, how often its prefix was seen with and
+without the word before, and how well the sixth has been doing. An adaptive probability map then
+refines the result (Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression",
+2005).
 """
 
 from dataclasses import dataclass
@@ -24,38 +25,53 @@ from riskmart.llm.texts import (
     segment_sums,
 )
 
+PREFIX, PAIR = -2, -1
+"""Which of the contexts are the word so far, and that with the word before."""
+
+LEVELS = 9
+"""A cell is a context and a byte. Its totals count the bytes there that start with 0 to 8 of its
+bits."""
+
 _ORDERS = (2, 3, 5)
+_CONTEXTS = len(_ORDERS) + 2
 _SPACE = 32
 _RECALLED_BYTES = 16
 _STREAKS = 4
 _FAMILIARITIES = 16
 _PLACES = 4
-_GATES = _PLACES * _FAMILIARITIES * (_STREAKS + 1)
+_PAIR_COUNTS = (1, 4, 32)
+_MAPS = _PLACES * _FAMILIARITIES * (_STREAKS + 1)
+_GATES = _MAPS * (len(_PAIR_COUNTS) + 1)
 _CUE = 1 << 11
 _LAST_LATIN_LEAD = 0xC5
-_INPUTS = len(_ORDERS) + 3
+_INPUTS = _CONTEXTS + 2
 _LIMIT = 12.0
 _KNOTS = 25
 _PRIOR = np.float32(0.1)
-_SLAB_BYTES = 4096
+_SLAB_BYTES = 2048
 _SHIFTS = np.arange(7, -1, -1, dtype=np.uint8)
 _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
 
+EXAMPLE = np.dtype([("inputs", "<f2", (_INPUTS, 8)), ("gates", "<i2", 8), ("bits", "u1", 8)])
+"""What the mixer learns from, per byte."""
+
 
 @dataclass(frozen=True)
 class Tokens:
     """The tokens of a block of texts: the words of each in lower case, then an empty end.
 
-    A token's ``state`` is all that the text before it contributes to its bits. That is its cue,
-    and for the online predictor 0 if it expects nothing, else 256 times its streak plus the number
-    of bits that it gets right. A word and a state make an event, and all tokens of one event have
-    the same probability.
+    The text before a token contributes the hash of the word ``before`` it, a ``tail`` of the last
+    five bytes, and a ``state``. That is its cue, and for the online predictor 0 if it expects
+    nothing, else 256 times its streak plus the number of bits that it gets right. With the word
+    they make an event, and all tokens of one event have the same probability.
     """
 
     events: np.ndarray
     offsets: np.ndarray
     words: pa.Array
     states: np.ndarray
+    befores: np.ndarray
+    tails: np.ndarray
     keys: np.ndarray
 
     @classmethod
@@ -68,10 +84,44 @@ class Tokens:
         offsets = found.offsets + np.arange(len(found.offsets))
         spelled = Texts.of(words)
         states = _recall(codes, offsets, spelled) + _CUE * _cues(codes, offsets, spelled)
-        events, firsts = distinct_codes(codes.astype(np.int64) << 20 | states)
-        hashes = np.append(spelled.words(b"\1" * 256).hashes(), np.uint64(0))
-        codes, states = codes[firsts], states[firsts]
-        return cls(events, offsets, words.take(codes), states, combine([hashes[codes], states]))
+        hashes = _word_hashes(spelled)[codes]
+        befores, tails = np.roll(hashes, 1), _tails(codes, offsets, spelled)
+        keys = _event_keys(hashes, states, befores, tails)
+        events, firsts = distinct_codes(keys)
+        history = states[firsts], befores[firsts].view(np.int64), tails[firsts]
+        return cls(events, offsets, words.take(codes[firsts]), *history, keys[firsts])
+
+
+def _word_hashes(words: Texts) -> np.ndarray:
+    """The hash of each word, and 0 for the end."""
+    hashes = np.zeros(len(words), np.uint64)
+    hashes[np.diff(words.offsets) > 0] = words.words(b"\1" * 256).hashes()
+    return hashes
+
+
+def _event_keys(hashes: np.ndarray, *history: np.ndarray) -> np.ndarray:
+    return combine([hashes, *(mix(column.astype(np.uint64)) for column in history)])
+
+
+def event_keys(words: Texts, *history: np.ndarray) -> np.ndarray:
+    """The keys that ``Tokens`` gives to the events with these words, states, befores and tails."""
+    return _event_keys(_word_hashes(words), *history)
+
+
+def _tails(codes: np.ndarray, offsets: np.ndarray, words: Texts) -> np.ndarray:
+    """For each token, the last bytes before it as a number. Spaces come before a text."""
+    width = max(_ORDERS)
+    data, sizes = np.append(words.bytes, np.uint8(0)), np.minimum(np.diff(words.offsets) + 1, width)
+    endings = np.full(len(words), _SPACE)
+    for back in range(1, width):
+        byte = data.take(words.offsets[1:] - back, mode="clip").astype(np.int64)
+        endings |= np.where(back < sizes, byte, 0) << 8 * back
+    tails, ranks = np.full(len(codes), int.from_bytes(b" " * width)), ranks_in(offsets)
+    for back in range((width + 1) // 2, 0, -1):
+        earlier = np.roll(codes, back)
+        longer = (tails << 8 * sizes[earlier] | endings[earlier]) & ((1 << 8 * width) - 1)
+        tails = np.where(ranks >= back, longer, tails)
+    return tails
 
 
 def _cues(codes: np.ndarray, offsets: np.ndarray, words: Texts) -> np.ndarray:
@@ -119,53 +169,108 @@ def _recall(codes: np.ndarray, offsets: np.ndarray, words: Texts) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Spelling:
-    """The bytes of some words, each followed by a space, with the hashes of their contexts."""
+    """The bytes of some events, each followed by a space, with their states and contexts."""
 
     values: np.ndarray
     offsets: np.ndarray
     owners: np.ndarray
     ranks: np.ndarray
+    states: np.ndarray
     contexts: np.ndarray
 
     @classmethod
-    def of(cls, words: Texts, states: np.ndarray) -> "Spelling":
-        """No context reaches back beyond the start of its word."""
+    def of(
+        cls, words: Texts, states: np.ndarray, befores: np.ndarray, tails: np.ndarray
+    ) -> "Spelling":
+        """Near the start of a word, the contexts reach into its tail."""
         values = np.insert(words.bytes, words.offsets[1:], _SPACE)
         offsets = words.offsets + np.arange(len(words.offsets))
         owners, ranks = owners_of(offsets), ranks_in(offsets)
-        steps = range(1, max(_ORDERS) + 1)
-        before = [np.where(ranks >= back, np.roll(values, back), _SPACE) for back in steps]
+        history = tails[owners] << 8 * np.minimum(ranks, max(_ORDERS))
+        for back in range(1, max(_ORDERS) + 1):
+            history |= (np.roll(values, back) * (ranks >= back)).astype(np.int64) << 8 * (back - 1)
         placed = mix((ranks << 8 | values).astype(np.uint64) + np.uint64(1))
         earlier = np.cumsum(placed) - placed
         prefix = mix(earlier - earlier[offsets[owners]])
-        cues = (states // _CUE)[owners]
-        contexts = np.stack([*(combine([cues, *before[:order]]) for order in _ORDERS), prefix])
-        return cls(values, offsets, owners, ranks, contexts)
+        states = states[owners].astype(np.int64)
+        cues = states // _CUE << 48
+        orders = [cues | order << 56 | history & ((1 << 8 * order) - 1) for order in _ORDERS]
+        contexts = [*(combine([order]) for order in orders), prefix]
+        contexts.append(combine([prefix, befores[owners]]))
+        return cls(values, offsets, owners, ranks, states % _CUE, np.stack(contexts))
+
+    def cells(self) -> np.ndarray:
+        """Per context and byte, the key of its cell."""
+        return cell_keys(self.contexts, self.values)
 
-    def slabs(self, size: int = _SLAB_BYTES) -> list[slice]:
-        """Stretches of bytes whose arrays fit into the processor's cache."""
-        return [slice(first, first + size) for first in range(0, len(self.values), size)]
 
-    def bits(self, part: slice) -> np.ndarray:
-        """The eight bits of each byte, highest first."""
-        return (self.values[part, None] >> _SHIFTS) & 1
+def cell_keys(contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each context with its byte."""
+    return (contexts.view(np.uint64) + mix(values.astype(np.uint64))).view(np.int64)
 
-    def slots(self, part: slice, table_slots: int) -> np.ndarray:
-        """Per context, byte and bit, its slot. The four of a half byte lie side by side."""
-        values, contexts = self.values[part], self.contexts[:, part]
-        halves = np.stack([contexts, mix(contexts + (values >> 4) + np.uint64(1))], axis=2)
-        rows = (halves & np.uint64(table_slots - 16)).astype(np.intp)
-        nodes = (np.stack([values >> 4, values & 15], axis=1)[:, :, None] | 16) >> _SHIFTS[3:7]
-        return (rows[..., None] + nodes).reshape(len(contexts), -1, 8)
 
+def cell_totals(contexts: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The totals of each cell, given all cells of its context and how often they occur."""
+    totals = np.zeros((LEVELS, len(values)), np.int64)
+    if len(values):
+        paths = distinct_codes(contexts)[0] << 8 | values
+        order = np.argsort(paths)
+        paths, weights = paths[order], weights[order]
+        for level, row in enumerate(totals):
+            firsts = np.flatnonzero(np.diff(paths >> (8 - level), prepend=-1))
+            sizes = np.diff(firsts, append=len(paths))
+            row[order] = np.repeat(np.add.reduceat(weights, firsts), sizes)
+    return np.ascontiguousarray(totals.T)
 
-def count_bits(table: np.ndarray, words: Texts, states: np.ndarray, weights: np.ndarray) -> None:
-    """Add the bits of events that occur so many times to a table of zeros and ones per slot."""
-    spelling = Spelling.of(words, states)
-    for part in spelling.slabs():
-        cells = 2 * spelling.slots(part, len(table)) + spelling.bits(part)
-        times = np.broadcast_to(weights[spelling.owners[part], None], cells.shape)
-        np.add.at(table.reshape(-1), cells.ravel(), times.ravel())
+
+@dataclass(frozen=True)
+class Counted:
+    """A spelling, with the row of ``totals`` that each of its contexts and bytes has."""
+
+    spelling: Spelling
+    cells: np.ndarray
+    totals: np.ndarray
+
+    def word_counts(self) -> np.ndarray:
+        """How often each event's word was counted."""
+        return self.totals[self.cells[PREFIX, self.spelling.offsets[1:] - 1], -1]
+
+    def inputs(self, part: slice | np.ndarray, *, unseen: bool) -> tuple:
+        """The log odds of each predictor, the gate, and the actual value, per bit of some bytes."""
+        spelling = self.spelling
+        bits = ((spelling.values[part, None] >> _SHIFTS) & 1).ravel()
+        totals = self.totals.take(self.cells[:, part], axis=0)
+        same = totals[..., 1:].astype(np.float32).reshape(_CONTEXTS, -1)
+        other = (totals[..., :-1] - totals[..., 1:]).astype(np.float32).reshape(_CONTEXTS, -1)
+        if unseen:
+            same = np.maximum(same - 1, 0)
+        inputs = np.ones((_INPUTS, len(bits)), np.float32)
+        np.log((same + _PRIOR) / (other + _PRIOR), out=inputs[:_CONTEXTS])
+        inputs[:_CONTEXTS] *= 2 * bits.astype(np.float32) - 1
+
+        state = spelling.states[part, None]
+        place = 8 * spelling.ranks[part, None] + np.arange(8)
+        following = (place <= state % 256) & (place < 8 * _RECALLED_BYTES)
+        streak = (following * (state // 256)).ravel()
+        expected = bits ^ (place == state % 256).ravel()
+        inputs[_CONTEXTS] = (streak > 0) * (4.0 * expected - 2)
+        familiarity = np.minimum(np.frexp(same[PREFIX] + other[PREFIX])[1], _FAMILIARITIES - 1)
+        early = np.minimum(place >> 3, _PLACES - 1).ravel()
+        gates = (streak * _PLACES + early) * _FAMILIARITIES + familiarity
+        pairs = same[PAIR] + other[PAIR]
+        return inputs, gates + sum(_MAPS * (pairs >= least) for least in _PAIR_COUNTS), bits
+
+    def examples(self, chosen: np.ndarray) -> np.ndarray:
+        """Some bytes of training tokens, like new text: without their own counts."""
+        inputs, gates, bits = self.inputs(chosen, unseen=True)
+        examples = np.empty(len(chosen), EXAMPLE)
+        examples["inputs"] = inputs.reshape(_INPUTS, -1, 8).swapaxes(0, 1)
+        examples["gates"], examples["bits"] = gates.reshape(-1, 8), bits.reshape(-1, 8)
+        return examples
+
+
+def _slabs(length: int, size: int) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, length, size)]
 
 
 def _squash(odds: np.ndarray) -> np.ndarray:
@@ -173,74 +278,47 @@ def _squash(odds: np.ndarray) -> np.ndarray:
 
 
 class ContextMixer:
-    """The gated weights and the probability map on top of a table of bit counts."""
+    """The gated weights and the probability map on top of the counts."""
 
     def __init__(self):
         self.weights = np.zeros((_INPUTS, _GATES), np.float32)
-        self.weights[: len(_ORDERS) + 1] = 1 / (len(_ORDERS) + 1)
+        self.weights[: _CONTEXTS - 1] = 1 / (_CONTEXTS - 1)
         knots = _squash(np.linspace(-_LIMIT, _LIMIT, _KNOTS))
-        self.refined = np.tile(knots, _GATES)
-
-    @staticmethod
-    def _inputs(
-        table: np.ndarray, spelling: Spelling, part: slice, states: np.ndarray, unseen: bool
-    ) -> tuple:
-        """The log odds of each predictor, the gate, and the actual value, per bit."""
-        bits = spelling.bits(part).ravel()
-        slots = spelling.slots(part, len(table)).reshape(len(spelling.contexts), -1)
-        counts = table.take(slots, axis=0)
-        zeros, ones = counts[..., 0], counts[..., 1]
-        if unseen:
-            zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
-        inputs = np.ones((_INPUTS, len(bits)), np.float32)
-        np.log((ones + _PRIOR) / (zeros + _PRIOR), out=inputs[: len(slots)])
-
-        state = states[spelling.owners[part], None] % _CUE
-        place = 8 * spelling.ranks[part, None] + np.arange(8)
-        following = (place <= state % 256) & (place < 8 * _RECALLED_BYTES)
-        streak = (following * (state // 256)).ravel()
-        expected = bits ^ (place == state % 256).ravel()
-        inputs[len(slots)] = (streak > 0) * (4.0 * expected - 2)
-        familiarity = np.minimum(np.frexp(zeros[-1] + ones[-1])[1], _FAMILIARITIES - 1)
-        early = np.minimum(place // 8, _PLACES - 1).ravel()
-        return inputs, (streak * _PLACES + early) * _FAMILIARITIES + familiarity, bits
+        self.refined = np.tile(knots, _MAPS)
+        self.energy = np.full(self.weights.shape, 1.0)
+        self.evidence = np.full(len(self.refined), 200.0)
 
     def _predict(self, inputs: np.ndarray, gates: np.ndarray) -> tuple:
         """The chance of a one after mixing and after refining, and the knots in between."""
         odds = np.clip((inputs * self.weights.take(gates, axis=1)).sum(axis=0), -_LIMIT, _LIMIT)
         place = (odds + _LIMIT) * np.float32((_KNOTS - 1) / (2 * _LIMIT))
         lower = np.minimum(place.astype(np.intp), _KNOTS - 2)
-        knots, upper_share = gates * _KNOTS + lower, place - lower
+        knots, upper_share = gates % _MAPS * _KNOTS + lower, place - lower
         refined = self.refined[knots] * (1 - upper_share) + self.refined[knots + 1] * upper_share
         return _squash(odds.astype(np.float64)), refined, knots, upper_share
 
-    def learn(self, table: np.ndarray, words: Texts, states: np.ndarray) -> None:
-        """Go through training tokens once: predict a few of them, adapt, and go on.
-
-        Each token's own counts are taken out of the table first, so it is predicted as new text.
-        """
-        spelling = Spelling.of(words, states)
-        energy = np.full(self.weights.shape, 1.0)
-        evidence = np.full(len(self.refined), 200.0)
-        for part in spelling.slabs(256):
-            inputs, gates, bits = self._inputs(table, spelling, part, states, unseen=True)
+    def learn(self, examples: np.ndarray) -> None:
+        """Go through examples once: predict a few of them, adapt, and go on."""
+        for part in _slabs(len(examples), 256):
+            some = examples[part]
+            inputs = some["inputs"].swapaxes(0, 1).astype(np.float32).reshape(_INPUTS, -1)
+            gates, bits = some["gates"].astype(np.intp).ravel(), some["bits"].ravel()
             mixed, refined, knots, upper_share = self._predict(inputs, gates)
             slopes = np.stack([np.bincount(gates, (bits - mixed) * x, _GATES) for x in inputs])
-            energy += slopes**2
-            self.weights += 0.1 * slopes / np.sqrt(energy)
+            self.energy += slopes**2
+            self.weights += 0.1 * slopes / np.sqrt(self.energy)
 
             both, shares = np.append(knots, knots + 1), np.append(1 - upper_share, upper_share)
-            evidence += np.bincount(both, shares, len(evidence))
-            pulls = np.bincount(both, shares * np.tile(bits - refined, 2), len(evidence))
-            self.refined = np.clip(self.refined + pulls / evidence, 1e-6, 1 - 1e-6)
-
-    def cost(self, table: np.ndarray, words: Texts, states: np.ndarray) -> np.ndarray:
-        """The bits that it takes to code each word, with its space, in the given state."""
-        spelling = Spelling.of(words, states)
-        per_byte = np.zeros(len(spelling.values))
-        for part in spelling.slabs():
-            inputs, gates, bits = self._inputs(table, spelling, part, states, unseen=False)
+            self.evidence += np.bincount(both, shares, len(self.evidence))
+            pulls = np.bincount(both, shares * np.tile(bits - refined, 2), len(self.evidence))
+            self.refined = np.clip(self.refined + pulls / self.evidence, 1e-6, 1 - 1e-6)
+
+    def cost(self, counted: Counted) -> np.ndarray:
+        """The bits that it takes to code the word of each event, with its space."""
+        per_byte = np.zeros(len(counted.spelling.values))
+        for part in _slabs(len(per_byte), _SLAB_BYTES):
+            inputs, gates, bits = counted.inputs(part, unseen=False)
             mixed, refined, _, _ = self._predict(inputs, gates)
             one = (mixed + refined) / 2
             per_byte[part] = -np.log2(np.where(bits, one, 1 - one).reshape(-1, 8).prod(axis=1))
-        return segment_sums(per_byte, spelling.offsets)
+        return segment_sums(per_byte, counted.spelling.offsets)

@@ -1,125 +1,269 @@
 """How probable each document is under a context-mixing model of the corpus.
 
-A token's probability depends only on its word and on a small state from the text before. So Spark
-counts these events over the whole corpus, fills the model's table from the counts, and prices each
-distinct event once. Documents then look up the frequent events in a broadcast of bounded size, and
-all others by a join. The texts are read twice and never shuffled.
+A token's probability depends only on its word and on a little of the text before. So Spark counts
+these events over the whole corpus, counts every context of their bytes, and prices each distinct
+event once. The events are sorted by their pair of words and cut into blocks, so a block can count
+the contexts of its pairs by itself, but for those at its edges. All other counts are in a table
+that grows with the corpus. Blocks look up the frequent counts, and documents the frequent events,
+in a broadcast of bounded size, and all others by a join. The texts are read twice.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.context_mixing import ContextMixer, Tokens, count_bits
+from riskmart.llm.context_mixing import (
+    EXAMPLE,
+    LEVELS,
+    PAIR,
+    ContextMixer,
+    Counted,
+    Spelling,
+    Tokens,
+    cell_keys,
+    cell_totals,
+    event_keys,
+)
 from riskmart.llm.corpus import (
     doc_id,
     flat_map_texts,
     map_batches,
     map_texts,
+    shuffle_partitions,
     stored_result,
     stored_steps,
 )
-from riskmart.llm.texts import Texts, in_blocks, lists, look_up, segment_sums
-
-TABLE_SLOTS = 1 << 23
-"""The most slots that the table of bit counts has: 64 MB. A power of two."""
+from riskmart.llm.texts import (
+    Texts,
+    distinct_codes,
+    lists,
+    look_up,
+    offsets_of,
+    segment_sums,
+    unnest,
+)
 
 MIXER_TOKENS = 200_000
 """The mixer's weights adapt on a stream of about so many tokens, drawn from all training text."""
 
 BROADCAST_EVENTS = 1 << 20
-"""The most events that are broadcast. It changes no result."""
+"""The most events, and the most cells of counts, that are broadcast. It changes no result."""
 
-_STRIPE_SLOTS = 1 << 16
-_BYTES_PER_COUNTING_TASK = 4 << 20
-_WORD_BLOCK = 1 << 18
+_WORD_BLOCK = 1 << 19
+_EXAMPLE_BLOCK = 1 << 22
+_TASK_BYTES = 1 << 21
+_EVENT = ("word", "state", "before", "tail")
 
 
 def _events(docs: DataFrame) -> DataFrame:
-    """Per event, its ``count`` in all texts and in ``training``, and its word's ``word_count``."""
+    """Per event, its ``count`` in all texts and in ``training``."""
 
     def count(texts: Texts, rows: pa.RecordBatch) -> tuple:
         tokens = Tokens.of(texts)
         learned = np.repeat(np.array(rows["training"]), np.diff(tokens.offsets))
         counts = np.bincount(tokens.events)
         training = np.bincount(tokens.events[learned], minlength=len(counts))
-        owners = np.zeros(len(counts), np.intp)
-        return owners, tokens.words, tokens.states, tokens.keys.view(np.int64), counts, training
-
-    added = "word binary, state int, key long, count long, learned long"
-    counted = flat_map_texts(docs, ["training"], count, added, block_bytes=1 << 23)
-    events = (
-        counted.groupBy("word", "state", "key")
-        .agg(F.sum("count").alias("count"), F.sum("learned").alias("training"))
-        .withColumn("word_count", F.sum("training").over(Window.partitionBy("word")))
-    )
-    first_state = F.min("state").over(Window.partitionBy("word"))
-    return events.withColumn("stands_for_word", F.col("state") == first_state)
+        event = tokens.words, tokens.states, tokens.befores, tokens.tails
+        return np.zeros(len(counts), np.intp), *event, counts, training
+
+    added = "word binary, state int, before long, tail long, count long, learned long"
+    counted = flat_map_texts(docs, ["training"], count, added, block_bytes=1 << 22)
+    sums = F.sum("count").alias("count"), F.sum("learned").alias("training")
+    return counted.groupBy(*_EVENT).agg(*sums)
+
+
+def _regrouped(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """The rows in groups with about ``size`` bytes in a column, however they came batched."""
+    held, passed, group = [], 0, 0
+    for batch in batches:
+        starts = passed + offsets_of(pc.binary_length(batch[column]).to_numpy() + 1)
+        groups, passed, first = starts[:-1] // size, starts[-1], 0
+        for edge in np.flatnonzero(np.diff(groups, prepend=group)):
+            yield pa.Table.from_batches([*held, batch.slice(first, edge - first)])
+            held, first, group = [], edge, groups[edge]
+        held.append(batch.slice(first))
+    if passed:
+        yield pa.Table.from_batches(held)
+
 
+def _event_columns(events: pa.Table) -> list:
+    words = Texts.of(events["word"].combine_chunks())
+    return [words, *(events[name].to_numpy() for name in _EVENT[1:])]
 
-def _count_table(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    table = np.zeros((slots, 2), np.int64)
-    for block in in_blocks(batches, "word", _WORD_BLOCK):
-        states, counts = block["state"].to_numpy(), block["training"].to_numpy()
-        count_bits(table, Texts.of(block["word"]), states, counts)
-    for stripe, first in enumerate(range(0, slots, _STRIPE_SLOTS)):
-        yield [[stripe], [table[first : first + _STRIPE_SLOTS].tobytes()]]
 
+def _as_bytes(rows: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The raw bytes of the rows between each edge and the next."""
+    edges = edges * rows.itemsize * math.prod(rows.shape[1:])
+    return Texts(rows.tobytes(), edges).cut(edges)
 
-def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    sums = defaultdict(int)
+
+def _raw(column: pa.ChunkedArray) -> bytes:
+    return Texts.of(column.combine_chunks()).data
+
+
+def _blocks(events: DataFrame, tasks: int) -> DataFrame:
+    """The events with a ``block``, and for how many bytes their pair's context may be ``shared``.
+
+    In this order the events of such a context are neighbours. So if it reaches into another block,
+    the first or the last event has it too.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for number, block in enumerate(_regrouped(batches, "word", _WORD_BLOCK)):
+            spelling = Spelling.of(*_event_columns(block))
+            pairs, offsets = spelling.contexts[PAIR], spelling.offsets
+            at_edges = np.unique(np.append(pairs[: offsets[1]], pairs[offsets[-2] :]))
+            _, shared = look_up(at_edges, pairs)
+            name = np.full(len(block), TaskContext.get().partitionId() << 32 | number)
+            columns = (column.combine_chunks() for column in block.columns)
+            yield [*columns, name, segment_sums(shared.astype(np.int32), offsets)]
+
+    ordered = events.repartitionByRange(tasks, "before", "word")
+    ordered = ordered.sortWithinPartitions("before", "word")
+    return map_batches(ordered, cut, f"{events.schema.toDDL()}, block long, shared int")
+
+
+class _Cells:
+    """The distinct cells of some events, and which of them other blocks may have too."""
+
+    def __init__(self, events: pa.Table):
+        self.spelling = spelling = Spelling.of(*_event_columns(events))
+        keys = spelling.cells()
+        codes, some = distinct_codes(keys.ravel())
+        self.codes, self.keys = codes.reshape(keys.shape), keys.ravel()[some]
+        self.contexts = spelling.contexts.ravel()[some].view(np.int64)
+        self.values = spelling.values[some % keys.shape[1]]
+        weights = np.tile(events["training"].to_numpy()[spelling.owners], len(keys))
+        self.training = np.bincount(codes, weights).astype(np.int64)
+        self.shared = np.ones(len(some), bool)
+        own = spelling.ranks >= events["shared"].to_numpy()[spelling.owners]
+        self.shared[self.codes[PAIR, own]] = False
+
+
+def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Cells]]:
+    """The cells of each block, or of each part of it that a task reads."""
+    held = []
     for batch in batches:
-        for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"]):
-            sums[stripe] += np.frombuffer(counts.as_buffer(), np.int64)
-    for stripe, counts in sums.items():
-        yield [[stripe], [counts.astype(np.float32).tobytes()]]
-
-
-def _bit_counts(learned: DataFrame, size: int, max_slots: int) -> np.ndarray:
-    """The table for events of ``size`` bytes in all. Tasks fill one each, which are added up."""
-    slots = min(max_slots, 1 << max(10, (64 * size).bit_length()))
-    tasks = 1 + size // _BYTES_PER_COUNTING_TASK
-    parts = learned.select("word", "state", "training").repartition(tasks)
-    stripes = map_batches(parts, partial(_count_table, slots), "stripe int, counts binary")
-    summed = map_batches(stripes.repartition("stripe"), _add_stripes, "stripe int, counts binary")
-    table = np.zeros((slots, 2), np.float32)
-    for stripe, counts in summed.toLocalIterator(prefetchPartitions=True):
-        first = stripe * _STRIPE_SLOTS
-        table[first : first + _STRIPE_SLOTS] = np.frombuffer(counts, np.float32).reshape(-1, 2)
-    return table
-
-
-def _adapted(table: np.ndarray, events: DataFrame, rate: float) -> ContextMixer:
+        edges = [*np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1)), len(batch)]
+        for first, end in zip(edges, edges[1:]):
+            if held and held[0]["block"][0] != batch["block"][first]:
+                yield held[0]["block"][0].as_py(), _Cells(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(first, end - first))
+    if held:
+        yield held[0]["block"][0].as_py(), _Cells(pa.Table.from_batches(held))
+
+
+def _cell_table(blocks: DataFrame) -> DataFrame:
+    """Per shared cell its ``key``, the ``count`` of blocks that need it, and its ``totals``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for _, cells in _shared_cells(batches):
+            yield [part[cells.shared] for part in (cells.contexts, cells.values, cells.training)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            offsets, cells = unnest(batch["cells"])
+            values, training, counts = (column.to_numpy() for column in cells.flatten())
+            contexts = np.repeat(batch["context"].to_numpy(), np.diff(offsets))
+            totals = _as_bytes(cell_totals(contexts, values, training), np.arange(len(values) + 1))
+            yield [cell_keys(contexts, values), counts, totals]
+
+    cells = map_batches(blocks, count, "context long, value short, training long")
+    cells = cells.groupBy("context", "value").agg(
+        F.struct("value", F.sum("training"), F.count("*")).alias("cell")
+    )
+    contexts = cells.groupBy("context").agg(F.collect_list("cell").alias("cells"))
+    return map_batches(contexts, add_up, "key long, count long, totals binary")
+
+
+def _sorted_totals(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    cells = cells.sort_by("key")
+    totals = np.frombuffer(_raw(cells["totals"]), np.int64)
+    return cells["key"].to_numpy(), totals.reshape(-1, LEVELS)
+
+
+def _rare_cells(blocks: DataFrame, rare: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Per block, the totals that it needs besides the frequent ones."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block, cells in _shared_cells(batches):
+            keys = np.sort(cells.keys[cells.shared])
+            keys = keys[~look_up(frequent.value[0], keys)[1]]
+            yield [np.full(len(keys), block), keys]
+
+    return map_batches(blocks, ask, "block long, key long").join(rare.drop("count"), "key")
+
+
+def _map_counted(
+    blocks: DataFrame,
+    rare: DataFrame,
+    frequent: Broadcast,
+    tasks: int,
+    compute: Callable[[pa.Table, Counted], dict],
+    schema: str,
+) -> DataFrame:
+    """Run a function on the events of each block, with the whole corpus's counts for them."""
+
+    def run(events: pa.Table, joined: pa.Table) -> pa.Table:
+        cells = _Cells(events)
+        own, shared = ~cells.shared, np.flatnonzero(cells.shared)
+        totals = np.zeros((len(own), LEVELS), np.int64)
+        totals[own] = cell_totals(cells.contexts[own], cells.values[own], cells.training[own])
+        shared = shared[np.argsort(cells.keys[shared])]
+        for keys, known in (frequent.value, _sorted_totals(joined)):
+            slots, found = look_up(keys, cells.keys[shared])
+            totals[shared[found]] = known[slots[found]]
+        return pa.table(compute(events, Counted(cells.spelling, cells.codes, totals)))
+
+    own, joined = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, rare))
+    return own.cogroup(joined).applyInArrow(run, schema)
+
+
+def _keys(events: pa.Table) -> np.ndarray:
+    return event_keys(*_event_columns(events)).view(np.int64)
+
+
+def _adapted(map_counted: Callable, rate: float) -> ContextMixer:
     """A mixer that has learned from the training tokens, drawn at the given rate."""
-    chance = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
-    drawn = events.select("key", "word", "state", F.floor(F.col("training") * rate + chance))
-    drawn = drawn.toDF("key", "word", "state", "times").where("times > 0").toArrow().sort_by("key")
-    stream = np.repeat(np.arange(len(drawn)), drawn["times"].to_numpy())
-    drawn = drawn.take(np.random.default_rng(0).permutation(stream))
+
+    def draw(events: pa.Table, counted: Counted) -> dict:
+        keys, spelling = _keys(events), counted.spelling
+        chance = keys % (1 << 30) / (1 << 30)
+        times = np.floor(events["training"].to_numpy() * rate + chance).astype(np.int64)
+        drawn = times > 0
+        examples = counted.examples(np.flatnonzero(drawn[spelling.owners]))
+        examples = _as_bytes(examples, offsets_of(np.diff(spelling.offsets)[drawn]))
+        return {"key": keys[drawn], "times": times[drawn], "examples": examples.cast(pa.binary())}
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        mixer = ContextMixer()
+        for part in _regrouped(batches, "examples", _EXAMPLE_BLOCK):
+            mixer.learn(np.frombuffer(_raw(part["examples"]), EXAMPLE))
+        yield [[mixer.weights.tobytes()], [mixer.refined.tobytes()]]
+
+    drawn = map_counted(draw, "key long, times long, examples binary")
+    stream = drawn.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).repartition(1)
+    stream = stream.sortWithinPartitions(F.xxhash64("key", "time")).select("examples")
     mixer = ContextMixer()
-    for batch in in_blocks(drawn.combine_chunks().to_batches(), "word", 1 << 21):
-        mixer.learn(table, Texts.of(batch["word"]), batch["state"].to_numpy())
+    with stored_steps() as store:
+        for row in store(map_batches(stream, learn, "weights binary, refined binary")).collect():
+            mixer.weights = np.frombuffer(row.weights, np.float32).reshape(mixer.weights.shape)
+            mixer.refined = np.frombuffer(row.refined)
     return mixer
 
 
-def _priced(events: DataFrame, mixer: ContextMixer, table: Broadcast) -> DataFrame:
-    """The events with the ``bits`` that each costs."""
-    wanted = events.select("word", "state", "key", "count", "word_count")
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block in in_blocks(batches, "word", _WORD_BLOCK):
-            words, states = Texts.of(block["word"]), block["state"].to_numpy()
-            yield [*block.columns, mixer.cost(table.value, words, states)]
-
-    return map_batches(wanted, price, f"{wanted.schema.toDDL()}, bits double")
+def _price(mixer: ContextMixer, events: pa.Table, counted: Counted) -> dict:
+    """Per event, how often its word is in the training text, and the ``bits`` that it costs."""
+    counts = {"count": events["count"], "word_count": counted.word_counts()}
+    return {"key": _keys(events), **counts, "bits": mixer.cost(counted)}
 
 
 def _least_frequent_count(events: DataFrame, limit: int) -> int:
@@ -146,14 +290,12 @@ def _sum_frequent(docs: DataFrame, frequent: pa.Table) -> DataFrame:
         amounts = sizes, (seen > 0).astype(np.int64), np.log10(seen + 1), cost
         sums = [segment_sums(amount[tokens.events], tokens.offsets) for amount in amounts]
         places = np.flatnonzero(~found[tokens.events])
-        events = tokens.events[places]
-        columns = [tokens.words.take(events), pa.array(tokens.states[events])]
-        rare = pa.StructArray.from_arrays(columns, ["word", "state"])
+        rare = tokens.keys.view(np.int64)[tokens.events[places]]
         return np.diff(tokens.offsets), *sums, lists(np.searchsorted(places, tokens.offsets), rare)
 
     added = (
         "n_tokens long, n_bytes long, n_known long, log_counts double, bits double, "
-        "rare array<struct<word binary, state int>>"
+        "rare array<long>"
     )
     return map_texts(docs, ["doc_id", "training"], add_up, added)
 
@@ -162,7 +304,6 @@ def score_documents(
     docs: DataFrame,
     training: Column | None = None,
     *,
-    table_slots: int = TABLE_SLOTS,
     mixer_tokens: int = MIXER_TOKENS,
     broadcast_events: int = BROADCAST_EVENTS,
 ) -> DataFrame:
@@ -180,23 +321,33 @@ def score_documents(
     training = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
     docs = docs.select(doc_id(), "text", training.alias("training"))
     with stored_steps() as store:
-        events = store(_events(docs))
-        learned = events.where("training > 0")
-        words = F.count_if(F.col("stands_for_word") & (F.col("word_count") > 0))
-        size = F.sum(F.when(F.col("training") > 0, F.length("word") + 1))
-        tokens, words, size = (n or 0 for n in events.agg(F.sum("training"), words, size).first())
-        table = _bit_counts(learned, size, table_slots)
-        mixer = _adapted(table, learned, min(1.0, mixer_tokens / max(tokens, 1)))
-        table = docs.sparkSession.sparkContext.broadcast(table)
-        priced = store(_priced(events, mixer, table))
-        table.destroy()
-
-        is_frequent = F.col("count") >= _least_frequent_count(events, broadcast_events)
+        with stored_steps() as store_briefly:
+            events = store_briefly(_events(docs))
+            words = F.count_distinct(F.when(F.col("training") > 0, F.col("word")))
+            sums = events.agg(F.sum("training"), words, F.sum(F.length("word") + 1)).first()
+            tokens, words, size = (n or 0 for n in sums)
+            parts = shuffle_partitions(docs.sparkSession)
+            tasks = max(1 + size // _TASK_BYTES, min(parts, 1 + size // _WORD_BLOCK))
+            blocks = store(_blocks(events, tasks))
+
+        with stored_steps() as store_briefly:
+            cells = store_briefly(_cell_table(blocks))
+            is_frequent = F.col("count") >= _least_frequent_count(cells, broadcast_events)
+            known = _sorted_totals(cells.where(is_frequent).select("key", "totals").toArrow())
+            known = docs.sparkSession.sparkContext.broadcast(known)
+            joined = store_briefly(_rare_cells(blocks, cells.where(~is_frequent), known))
+            map_counted = partial(_map_counted, blocks, joined, known, tasks)
+            mixer = _adapted(map_counted, min(1.0, mixer_tokens / max(tokens, 1)))
+            prices = "key long, count long, word_count long, bits double"
+            priced = store(map_counted(partial(_price, mixer), prices))
+            known.destroy()
+
+        is_frequent = F.col("count") >= _least_frequent_count(priced, broadcast_events)
         frequent = priced.where(is_frequent).select("key", "word_count", "bits").toArrow()
         sums = _sum_frequent(docs, frequent).withColumn("row", F.monotonically_increasing_id())
         sums = store(sums)
-        rare = sums.select("row", F.inline("rare"))
-        rare = rare.join(priced.where(~is_frequent), ["word", "state"])
+        rare = sums.select("row", F.explode("rare").alias("key"))
+        rare = rare.join(priced.where(~is_frequent), "key")
         rest = rare.groupBy("row").agg(
             F.count_if(F.col("word_count") > 0).alias("more_known"),
             F.sum(F.log10(F.col("word_count") + 1)).alias("more_log_counts"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmart.frames import small_frame
-from riskmart.llm.context_mixing import ContextMixer, Tokens, count_bits
+from riskmart.llm.context_mixing import ContextMixer, Counted, Spelling, Tokens, cell_totals
 from riskmart.llm.language_id import (
     CharacterModel,
     drop_rejected,
@@ -21,7 +21,7 @@ from riskmart.llm.lm_scoring import score_documents
 from riskmart.llm.quality import CHUNK, QualityModel, chunks_of, fit_quality_model, score_quality
 from riskmart.llm.texts import Texts
 from tests.llm import brute_force
-from tests.llm.conftest import CLASHING, ODD
+from tests.llm.conftest import CLASHING, ODD, prose
 from tests.support import assert_same_rows, rows_of
 
 # Syllables of made-up languages. The last is one that no model is taught.
@@ -161,13 +161,16 @@ def test_the_cue_is_the_last_accent_or_script_before_a_word():
 
 
 def test_the_chances_of_all_next_words_add_up_to_one():
-    table, mixer = np.zeros((1 << 16, 2), np.int64), ContextMixer()
     vocabulary, shares = [b"", b"a", b"b", b"ab", b"ba"], [1, 4, 2, 2, 1]
-    states = np.zeros(5000, int)
-    count_bits(table, texts_of(*vocabulary), states[:5], np.array(shares) * 10_000)
-    stream = random.Random(0).choices(vocabulary, shares, k=len(states))
-    mixer.learn(table.astype(np.float32), texts_of(*stream), states)
-    chances = np.exp2(-mixer.cost(table.astype(np.float32), texts_of(*vocabulary), states[:5]))
+    spelling = Spelling.of(texts_of(*vocabulary), *np.zeros((3, 5), int))
+    contexts, mixer = spelling.contexts, ContextMixer()
+    columns = spelling.values, np.array(shares)[spelling.owners] * 10_000
+    totals = cell_totals(contexts.ravel(), *(np.tile(column, len(contexts)) for column in columns))
+    counted = Counted(spelling, np.arange(contexts.size).reshape(contexts.shape), totals)
+    stream = random.Random(0).choices(range(5), shares, k=5000)
+    places = [np.flatnonzero(spelling.owners == word) for word in stream]
+    mixer.learn(counted.examples(np.concatenate(places)))
+    chances = np.exp2(-mixer.cost(counted))
     assert chances == pytest.approx([0.1, 0.4, 0.2, 0.2, 0.1], abs=0.03) and chances.sum() <= 1
 
 
@@ -190,6 +193,24 @@ def test_scores_rank_unseen_text_and_base_scores_are_exact(corpus, shuffled):
     assert rows[-3].score > 1.05 * rows[-3].base_score
 
 
+def test_shuffled_words_score_worse_than_fluent_text(corpus):
+    vocabulary = prose(400, 1).split()
+
+    def fluent(seed: int) -> list[str]:
+        draw = random.Random(seed)
+        places = [draw.randrange(400)]
+        while len(places) < 40:
+            places.append((7 * places[-1] + draw.choice([1, 50, 200])) % 400)
+        return [vocabulary[place] for place in places]
+
+    docs = [(n, " ".join(fluent(n))) for n in range(300)]
+    docs += [(-1, " ".join(fluent(999))), (-2, " ".join(random.Random(0).sample(fluent(999), 40)))]
+    found = score_documents(corpus(docs), F.col("doc_id") >= 0)
+    rows = {row.doc_id: row for row in found.collect()}
+    assert rows[-2].base_score == pytest.approx(rows[-1].base_score)
+    assert rows[-2].score < 2 * rows[-1].score
+
+
 def test_scoring_without_training_text_or_rows(corpus):
     row = score_documents(corpus([(1, "ab c")]), F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
