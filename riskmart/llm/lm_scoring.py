@@ -184,10 +184,10 @@ def _cell_table(blocks: DataFrame) -> DataFrame:
     return map_batches(contexts, add_up, "key long, count long, totals binary")
 
 
-def _sorted_totals(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_totals(cells: pa.Table) -> tuple[np.ndarray, bytes]:
+    """The keys of some cells, and their totals compressed: most are small and alike."""
     cells = cells.sort_by("key")
-    totals = np.frombuffer(_raw(cells["totals"]), np.int64)
-    return cells["key"].to_numpy(), totals.reshape(-1, LEVELS)
+    return cells["key"].to_numpy(), pa.compress(_raw(cells["totals"]), "zstd", asbytes=True)
 
 
 def _rare_cells(blocks: DataFrame, rare: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -218,9 +218,10 @@ def _map_counted(
         totals = np.zeros((len(own), LEVELS), np.int64)
         totals[own] = cell_totals(cells.contexts[own], cells.values[own], cells.training[own])
         shared = shared[np.argsort(cells.keys[shared])]
-        for keys, known in (frequent.value, _sorted_totals(joined)):
+        for keys, packed in (frequent.value, _sorted_totals(joined)):
+            known = np.frombuffer(pa.decompress(packed, 8 * LEVELS * len(keys), "zstd"), np.int64)
             slots, found = look_up(keys, cells.keys[shared])
-            totals[shared[found]] = known[slots[found]]
+            totals[shared[found]] = known.reshape(-1, LEVELS)[slots[found]]
         return pa.table(compute(events, Counted(cells.spelling, cells.codes, totals)))
 
     own, joined = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, rare))
@@ -250,7 +251,7 @@ def _adapted(map_counted: Callable, rate: float) -> ContextMixer:
         yield [[mixer.weights.tobytes()], [mixer.refined.tobytes()]]
 
     drawn = map_counted(draw, "key long, times long, examples binary")
-    stream = drawn.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).repartition(1)
+    stream = drawn.repartition(1).withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
     stream = stream.sortWithinPartitions(F.xxhash64("key", "time")).select("examples")
     mixer = ContextMixer()
     with stored_steps() as store:

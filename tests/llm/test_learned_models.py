@@ -211,6 +211,18 @@ def test_shuffled_words_score_worse_than_fluent_text(corpus):
     assert rows[-2].score < 2 * rows[-1].score
 
 
+def test_contexts_share_no_counts_however_the_events_are_cut(corpus, monkeypatch):
+    # Made-up junk, of which no byte occurs in the training text.
+    junk = "".join(random.Random(0).choices("#$%&*+=?@", k=4000))
+    texts = [f"{prose(30, n)} {speak('south', 70, n)}" for n in range(60)]
+    docs = corpus([(-1, junk), *enumerate(texts)])
+    whole = score_documents(docs, F.col("doc_id") >= 0, mixer_tokens=0)
+    assert whole.where("held_out").first().bits_per_byte == pytest.approx(8, abs=0.02)
+    monkeypatch.setattr("riskmart.llm.lm_scoring._WORD_BLOCK", 1000)
+    cut = score_documents(docs, F.col("doc_id") >= 0, mixer_tokens=0, broadcast_events=500)
+    assert_same_rows(cut, whole)
+
+
 def test_scoring_without_training_text_or_rows(corpus):
     row = score_documents(corpus([(1, "ab c")]), F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
