@@ -7,14 +7,16 @@ of the language and length have.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.frames import union_all
 from riskmart.llm.corpus import doc_id, flat_map_texts, map_texts, stored_steps, whole_row
 from riskmart.llm.texts import (
     Texts,
@@ -31,7 +33,7 @@ UNDETERMINED = "und"
 ORDER = 4
 
 MAX_GRAMS = 1 << 21
-"""Bounds the model. Each language gets an equal share, and leaves its rarest n-grams to backoff."""
+"""The most n-grams of one order. Beyond it, those rarest in their language are left to backoff."""
 
 FALSE_REJECTIONS = 0.001
 """The share of genuine texts that may be rejected."""
@@ -40,6 +42,7 @@ _DISCOUNT = 0.75
 _ALPHABET = 4096
 _START, _SPACE = 0, 32
 _CALIBRATION_FOLDS = 16
+_RANKS_PER_BIT = 64
 _SHORT_TEXT = 200
 _MIN_EXCESS_BITS = 1.0
 _PREDICTION = "lang_pred string, score double, cross_entropy double, n_chars long, rejected boolean"
@@ -100,17 +103,16 @@ class CharacterModel:
     backoffs: np.ndarray
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """From distinct n-grams of the top order. A lower order counts its distinct extensions."""
+    def estimate(cls, orders: Iterable[tuple[np.ndarray, ...]]) -> "CharacterModel":
+        """From distinct n-grams of each order, their counts, and the totals of their contexts.
+
+        What the given n-grams leave of a total goes to the next lower order.
+        """
         levels = []
-        while grams.shape[1]:
+        for grams, counts, totals in orders:
             contexts, context = np.unique(_row_hashes(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context, counts)
-            kept, freed = (counts - _DISCOUNT) / totals[context], _DISCOUNT * np.bincount(context)
-            levels.append((_row_hashes(grams), kept, contexts, freed / totals))
-            shorter = _row_hashes(grams[:, 1:])
-            _, firsts, counts = np.unique(shorter, return_index=True, return_counts=True)
-            grams = grams[firsts, 1:]
+            kept = (counts - _DISCOUNT) / totals
+            levels.append((_row_hashes(grams), kept, contexts, 1 - np.bincount(context, kept)))
         hashes, kept, contexts, backoffs = map(np.concatenate, zip(*levels))
         by_gram, by_context = np.argsort(hashes), np.argsort(contexts)
         return cls(hashes[by_gram], kept[by_gram], contexts[by_context], backoffs[by_context])
@@ -184,14 +186,44 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"), fitted.alias("fitted"))
 
 
+def _all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every order with the totals of their contexts, and how ``common`` they are.
+
+    A lower order counts its distinct extensions. ``common`` ranks by the share in the language.
+    """
+    levels = [counts.withColumn("seen", F.col("count"))]
+    for _ in range(order - 1):
+        shorter = levels[-1].groupBy("lang", F.expr("substring(gram, 5)").alias("gram"))
+        extensions = (F.count_if(F.col(name) > 0).alias(name) for name in ("count", "fitted"))
+        levels.append(shorter.agg(*extensions, F.sum("seen").alias("seen")))
+    context = Window.partitionBy("lang", F.expr("substring(gram, 1, length(gram) - 4)"))
+    totals = {f"{name}_total": F.sum(name).over(context) for name in ("count", "fitted")}
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
+    grams = union_all(levels).withColumns(totals).join(sizes, "lang")
+    common = F.floor(_RANKS_PER_BIT * F.log2(F.col("seen") / F.col("size")))
+    return grams.withColumns({"order": F.length("gram") / 4, "common": common}).drop("seen", "size")
+
+
+def _most_common(grams: DataFrame, max_grams: int) -> DataFrame:
+    """Of each order, the commonest ranks that have at most ``max_grams`` n-grams together."""
+    so_far = F.sum("count").over(Window.partitionBy("order").orderBy(F.desc("common")))
+    ranks = grams.groupBy("order", "common").count().withColumn("count", so_far)
+    fitting = ranks.where(F.col("count") <= max_grams)
+    return grams.join(F.broadcast(fitting), ["order", "common"], "left_semi").drop("common")
+
+
 def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
-    grams = np.frombuffer(Texts.of(counts["gram"].combine_chunks()).data, "<u4").reshape(-1, order)
-    languages, weights = counts["lang"].combine_chunks().dictionary_encode(), counts[column]
-    codes, weights = languages.indices.to_numpy(), weights.to_numpy()
-    models = {}
-    for code, name in sorted(enumerate(languages.dictionary.to_pylist()), key=lambda x: x[1]):
-        if (own := (codes == code) & (weights > 0)).any():
-            models[name] = CharacterModel.estimate(grams[own], weights[own])
+    counts = counts.filter(pc.field(column) > 0)
+
+    def level(language: str, length: int) -> tuple:
+        own = counts.filter((pc.field("lang") == language) & (pc.field("order") == length))
+        grams = np.frombuffer(Texts.of(own["gram"].combine_chunks()).data, "<u4")
+        return grams.reshape(-1, length), own[column].to_numpy(), own[f"{column}_total"].to_numpy()
+
+    models = {
+        language: CharacterModel.estimate(level(language, n) for n in range(1, order + 1))
+        for language in sorted(counts["lang"].unique().to_pylist())
+    }
     return LanguageModels(models, order)
 
 
@@ -211,10 +243,7 @@ def fit_language_models(
     labelled = labelled.dropna()
     with stored_steps() as store:
         counts = store(_gram_counts(labelled, order))
-        totals = store(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-        share = max_grams // max(totals.count(), 1)
-        frequent = F.col("count") >= F.col("total") / max(share, 1)
-        kept = counts.join(totals, "lang").where(frequent & F.lit(share > 0)).toArrow()
+        kept = _most_common(store(_all_orders(counts, order)), max_grams).toArrow()
 
         trial = _estimate(kept, "fitted", order)
         judged = identify_languages(labelled.where("calibrating"), trial, ["lang"])

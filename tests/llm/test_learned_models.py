@@ -45,7 +45,12 @@ def texts_of(*values) -> Texts:
 def test_kneser_ney_follows_its_recursion():
     text = [ord(letter) for letter in speak("south", 40, 0)]
     counts = Counter(zip(text, text[1:], text[2:]))
-    model = CharacterModel.estimate(np.array(list(counts)), np.array(list(counts.values())))
+    orders, level = [], counts
+    for _ in range(3):
+        totals = [sum(n for key, n in level.items() if key[:-1] == gram[:-1]) for gram in level]
+        orders.append((np.array(list(level)), np.array(list(level.values())), np.array(totals)))
+        level = Counter(key[1:] for key in level)
+    model = CharacterModel.estimate(orders)
 
     def probability(gram: tuple, table: Counter) -> float:
         if not gram:
@@ -84,6 +89,18 @@ def test_languages_are_told_apart_and_a_foreign_one_is_rejected(spark, corpus):
     assert kept.count() == sum(not row.rejected for row in found.values())
 
 
+def test_rare_grams_go_only_beyond_the_bound_and_leave_their_mass_to_backoff(spark):
+    taught = [("abcd " * 2000 + "abce abcf abcg", "made-up")]
+    docs = small_frame(spark, taught, "text string, lang string")
+    whole, pruned = (fit_language_models(docs, max_grams=n).models["made-up"] for n in (100, 8))
+    after_abc = np.array([[*b"abc", point] for point in range(4096)])
+    assert len(pruned.grams) < len(whole.grams)
+    assert whole.probability(after_abc)[ord("e")] > 0.25 / 2003
+    for model in (whole, pruned):
+        assert model.probability(after_abc).sum() == pytest.approx(1)
+    assert pruned.probability(after_abc)[ord("d")] < 2001 / 2003
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(corpus):
     models = fit_language_models(corpus([]).withColumn("lang", F.lit("none")))
     found = identify_languages(corpus([(1, "word"), (2, None)]), models)
