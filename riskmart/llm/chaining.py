@@ -12,6 +12,9 @@ _MIN_GAP_IDENTITY = 0.7
 _RESUME_WORDS = 3
 _SKIPS = sorted(((a, b) for a in range(5) for b in range(5) if a or b), key=lambda s: (max(s), s))
 
+LOOKAHEAD_WORDS = max(_SKIPS[-1]) + _RESUME_WORDS
+"""How many words beyond its ends decide whether an alignment goes on."""
+
 
 class Match(NamedTuple):
     """``length`` equal words, from ``start`` in a text and from ``source_start`` in its source."""

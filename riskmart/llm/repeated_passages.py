@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.frames import union_all
-from riskmart.llm.chaining import Match, align, chains
+from riskmart.llm.chaining import LOOKAHEAD_WORDS, Match, align, chains
 from riskmart.llm.corpus import (
+    Store,
     doc_id,
     flat_map_texts,
     map_batches,
@@ -47,19 +48,21 @@ SEED_WORDS = 8
 """The words of a seed, and the seeds of a window: any 15 shared words in a row hold a seed."""
 
 MARGIN_BYTES = 640
-"""How far an alignment may reach beyond the outermost seeds of its chain."""
+"""How much is fetched at first beyond the outermost seeds of a chain. It grows as needed."""
 
 _TANDEM_WORDS = 32
 _MAX_SEED_GAP = 40
 _LOW_HALF = (1 << 32) - 1
 _MAX_SIEVE_WORDS = 1 << 22
+_MAX_BYTES = (1 << 31) - 1
 _CHAIN = (
     "doc_id long, source_id long, matches array<int>, "
     "place long, last_byte int, source_place long, source_last_byte int"
 )
 _ALIGNED = (
     "doc_id long, start_word long, end_word long, start long, end long, "
-    "source_id long, source_start long, source_end long, identity double"
+    "source_id long, source_start long, source_end long, identity double, "
+    "chain long, open_start boolean, open_end boolean"
 )
 
 
@@ -160,7 +163,7 @@ def _chain_anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield [ids[opening], sources[opening], listed, *ends[0], *ends[1]]
 
 
-def _with_excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_excerpts(chained: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
     """Add for each side of a chain the bytes around it, where they start, and whether more follow.
 
     Both sides are fetched in one join, so the texts are shuffled once.
@@ -170,8 +173,8 @@ def _with_excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
         F.struct(
             F.lit(side).alias("side"),
             F.col(key).alias("doc_id"),
-            F.greatest(F.col(f"{side}place") % (1 << 32) - MARGIN_BYTES, F.lit(0)).alias("start"),
-            (F.col(f"{side}last_byte").cast("long") + MARGIN_BYTES).alias("end"),
+            F.greatest(F.col(f"{side}place") % (1 << 32) - margin, F.lit(0)).alias("start"),
+            F.least(F.col(f"{side}last_byte").cast("long") + margin, F.lit(_MAX_BYTES)).alias("end"),
         )
         for side, key in sides.items()
     ]
@@ -203,14 +206,20 @@ class _Excerpts:
         self.to_byte = offsets - texts.offsets[:-1]
         opening = np.searchsorted(self.words.starts, (places & _LOW_HALF) - self.to_byte)
         # The word at either end may have been cut in two.
-        self.firsts = np.minimum(self.words.offsets[:-1] + (offsets > 0), opening)
-        self.ends = self.words.offsets[1:] - np.array(block[f"{side}continues"])
+        self.preceded, self.continued = offsets > 0, np.array(block[f"{side}continues"])
+        self.firsts = np.minimum(self.words.offsets[:-1] + self.preceded, opening)
+        self.ends = self.words.offsets[1:] - self.continued
         self.to_word = (places >> 32) - opening + self.firsts
 
     def of(self, row: int) -> list[int]:
         """The hashes of a chain's whole words."""
         return self.hashes[self.firsts[row] : self.ends[row]].tolist()
 
+    def at_edges(self, row: int, start: int, end: int) -> np.ndarray:
+        """Whether text that was not fetched could extend some of those words, at either end."""
+        room = np.array([start, self.ends[row] - self.firsts[row] - end])
+        return (room < LOOKAHEAD_WORDS) & [self.preceded[row], self.continued[row]]
+
     def byte_range(self, row: int, start: int, end: int) -> tuple[int, int]:
         """Where some of those words lie in the document."""
         first, shift = self.firsts[row], self.to_byte[row]
@@ -230,15 +239,46 @@ def _align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
                 start, source_start = start - shift, source_start - source_shift
                 length = min(length, len(words) - start, len(source_words) - source_start)
                 chain += [Match(start, source_start, length)] if length > 0 else []
+            name = block["chain"][row].as_py()
+            if not chain:
+                # Not one word of the seed was fetched whole: an empty row asks for more.
+                nothing = numbers[0], numbers[0], 0, 0
+                rows.append((copy, *nothing, source, 0, 0, 0.0, name, True, True))
             for start, end, source_start, source_end, matched in align(words, source_words, chain):
                 here = start + shift, end + shift, *own.byte_range(row, start, end)
                 there = other.byte_range(row, source_start, source_end)
                 identity = matched / max(end - start, source_end - source_start)
-                rows.append((copy, *here, source, *there, identity))
+                edges = own.at_edges(row, start, end)
+                edges |= other.at_edges(row, source_start, source_end)
+                rows.append((copy, *here, source, *there, identity, name, *edges.tolist()))
         if rows:
             yield list(zip(*rows))
 
 
+def _aligned(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The alignments of all chains. One that ends with its excerpt is made again on a longer one.
+
+    That is needless where another alignment with the same source goes on from there.
+    """
+    pair = Window.partitionBy("doc_id", "source_id")
+    earlier = pair.orderBy("start_word").rangeBetween(Window.unboundedPreceding, -1)
+    later = pair.orderBy(F.desc("end_word")).rangeBetween(Window.unboundedPreceding, -1)
+    led_in = F.coalesce(F.max("end_word").over(earlier) > F.col("start_word"), F.lit(False))
+    led_on = F.coalesce(F.min("start_word").over(later) < F.col("end_word"), F.lit(False))
+    cut_short = (F.col("open_start") & ~led_in) | (F.col("open_end") & ~led_on)
+    settled, margin = [], MARGIN_BYTES
+    while True:
+        found = map_batches(_with_excerpts(chained, texts, margin), _align_chains, _ALIGNED)
+        found = store(found.withColumn("cut_short", cut_short))
+        again = found.where("cut_short").select("chain")
+        settled.append(found.join(again, "chain", "left_anti"))
+        if again.isEmpty():
+            break
+        chained, margin = store(chained.join(again, "chain", "left_semi")), 16 * margin
+    aligned = union_all(settled).where("start_word < end_word")
+    return store(aligned.drop("chain", "open_start", "open_end", "cut_short").distinct())
+
+
 def _in_passages(aligned: DataFrame, min_words: int) -> DataFrame:
     """Number each document's runs of alignments that overlap or touch, and keep the long ones."""
     in_order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
@@ -372,9 +412,7 @@ def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         per_document = store(per_document)
         chained = map_batches(per_document, partial(_chain_anchors, min_words), _CHAIN)
         chained = store(chained.withColumn("chain", F.monotonically_increasing_id()))
-
-        aligned = map_batches(_with_excerpts(chained, texts), _align_chains, _ALIGNED).distinct()
-        aligned = store(aligned)
+        aligned = _aligned(chained, texts, store)
 
         ranges = "doc_id long, start_word long, end_word long"
         runs = store(map_batches(per_document, partial(_exact_runs, min_words), ranges))

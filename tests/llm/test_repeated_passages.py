@@ -119,5 +119,14 @@ def test_a_long_run_of_one_phrase_is_found_after_a_short_one(corpus):
     assert [removed[doc_id] for doc_id in (10, 20, 50)] == [0] * 3
 
 
+def test_passages_of_long_words_are_followed_to_their_ends(corpus):
+    docs = []
+    for size in (100, 900):
+        passage = " ".join(word.ljust(size, "z") for word in prose(70, size).split())
+        docs += [(size, passage), (size + 1, edited(passage, 4, 9, 55, 60, 65))]
+    found = remove_repeated_passages(corpus(docs)).collect()
+    assert {row.doc_id: row.removed_words for row in found} == {100: 0, 101: 70, 900: 0, 901: 70}
+
+
 def test_no_rows(corpus):
     assert remove_repeated_passages(corpus([])).collect() == []
