@@ -168,13 +168,13 @@ def _with_excerpts(chained: DataFrame, texts: DataFrame, margin: int) -> DataFra
 
     Both sides are fetched in one join, so the texts are shuffled once.
     """
-    sides = {"": "doc_id", "source_": "source_id"}
+    sides, furthest = {"": "doc_id", "source_": "source_id"}, F.lit(_MAX_BYTES)
     requests = [
         F.struct(
             F.lit(side).alias("side"),
             F.col(key).alias("doc_id"),
             F.greatest(F.col(f"{side}place") % (1 << 32) - margin, F.lit(0)).alias("start"),
-            F.least(F.col(f"{side}last_byte").cast("long") + margin, F.lit(_MAX_BYTES)).alias("end"),
+            F.least(F.col(f"{side}last_byte").cast("long") + margin, furthest).alias("end"),
         )
         for side, key in sides.items()
     ]
