@@ -1,14 +1,24 @@
 """A folder on any file system that Spark can reach: local, HDFS or an object store."""
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_NO_SUCH_FILE = ("java.io.FileNotFoundException", "java.nio.file.NoSuchFileException")
+
+_NOTE_LOCKS = [threading.Lock() for _ in range(64)]
+
+
+def _lock_for(name: str) -> threading.Lock:
+    """Keeps threads from meeting a note between its own rename and that of its checksum file."""
+    return _NOTE_LOCKS[hash(name) % len(_NOTE_LOCKS)]
+
 
 class Folder:
     """Lists a folder and keeps small JSON notes in it. Rows always go through Spark itself."""
@@ -64,40 +74,62 @@ class Folder:
         if not self._files.rename(self._child(name), destination):
             raise OSError(f"could not move {self.path}/{name} to {target.path}")
 
+    def _versions(self, name: str) -> list:
+        """Where to look for a note, in order.
+
+        Many file systems replace a file in two steps: the old one goes, and then the new one takes
+        its name. In between, or after a crash there, the note is found as its own successor. That
+        may be renamed while we look, so the note's name is tried once more.
+        """
+        note = self._child(name)
+        return [note, self._hadoop_path(note.getParent(), f".{note.getName()}.next"), note]
+
+    def has_note(self, name: str) -> bool:
+        """Whether a note has ever been written."""
+        return any(map(self._files.exists, self._versions(name)))
+
+    def _content(self, file) -> bytes | None:
+        """The bytes of a file; ``None`` if it is not there, or goes while it is opened."""
+        try:
+            if not self._files.exists(file):
+                return None
+            with closing(self._files.open(file)) as stream:
+                return bytes(stream.readAllBytes())
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() in _NO_SUCH_FILE:
+                return None
+            raise
+
     def read_note(self, name: str) -> Any:
         """The content of a note; ``None`` if there is none. A damaged note raises ``OSError``."""
-        if not self.has(name):
-            return None
-        stream = self._files.open(self._child(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            with _lock_for(name):
+                contents = map(self._content, self._versions(name))
+                content = next((found for found in contents if found is not None), None)
+            return None if content is None else json.loads(content)
         except (ValueError, Py4JJavaError) as error:
             raise OSError(f"the note {self.path}/{name} is damaged") from error
-        finally:
-            stream.close()
 
     def write_note(self, name: str, content: Any) -> None:
-        """Write or replace a note. It is renamed into place, so a crash leaves the old one."""
-        note = self._child(name)
+        """Write or replace a note. After a crash at any point, the old or the new one is read."""
+        note, successor, _ = self._versions(name)
         draft = self._hadoop_path(note.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if self._files.getUri().getScheme() == "file":
-            if not self._files.rename(draft, note):
-                raise OSError(f"could not write the note {self.path}/{name}")
-        else:
-            self._rename_over(draft, note)
-
-    def _rename_over(self, source, target) -> None:
-        """Other file systems replace a file by renaming only when they are told to."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
-        context.rename(source, target, options)
+        with _lock_for(name):
+            if self._files.exists(note):
+                self._rename(draft, successor)
+                draft = successor
+            self._rename(draft, note)
+
+    def _rename(self, source, target) -> None:
+        """Give a file the name of another. A plain rename may refuse to replace that one."""
+        if self._files.exists(target) or not self._files.rename(source, target):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, target, options)
 
     def _create(self, name: str) -> str:
         if self.has(name):

@@ -39,7 +39,7 @@ class DatedTable:
 
     def exists(self) -> bool:
         """Whether the table has been written to."""
-        return self.folder.has(_SCHEMA_NOTE)
+        return self.folder.has_note(_SCHEMA_NOTE)
 
     def dates(self) -> list[date]:
         """The dates of the stored snapshots, in ascending order."""

@@ -10,12 +10,11 @@ from riskmart.session import start_session
 from tests.odd_feeds import write_odd_feeds
 from tests.support import settings
 
-# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
+# The tests run thousands of tiny jobs, whose time goes into compiling code.
 SHORT_JOBS = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.minPartitionNum": "2",
 }

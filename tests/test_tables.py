@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from riskmart.frames import small_frame
+from riskmart.frames import concurrently, small_frame
 from riskmart.sources.batches import MergeTable, SnapshotAppender
 from riskmart.sources.folder import Folder
 from riskmart.sources.tables import AppendTable, SnapshotTable
@@ -63,6 +63,14 @@ def test_sparse_tables_empty_only_the_days_that_they_hold(table, rows):
     assert_same_rows(table.read(), [(FEBRUARY, "b")])
 
 
+def test_single_days_of_a_sparse_table_are_replaced_again_and_again(table, rows):
+    days = [date(2023, 1, day) for day in (2, 3, 4)]
+    table.replace(rows((days[0], "x"), (days[1], "y")), days, keep_empty=False)
+    table.replace(rows((days[2], "z")), days[1:], keep_empty=False)
+    table.replace(rows((days[0], "X")), days[:1], keep_empty=False)
+    assert_same_rows(table.read(days), [(days[0], "X"), (days[2], "z")])
+
+
 @pytest.mark.parametrize("new_rows", [[], [(JANUARY, "new")]])
 def test_a_torn_snapshot_is_replaced(table, rows, new_rows):
     # A file cut short on purpose, as a crash would leave it.
@@ -93,9 +101,10 @@ def test_later_snapshots_may_add_columns_but_not_change_types(table, rows):
         table.replace(rows((MARCH, "c")).withColumn("value", F.lit(1)), [MARCH])
 
 
-def test_a_rewrite_leaves_no_staged_copy(table):
+def test_rewrites_follow_each_other_and_leave_no_staged_copy(table):
     table.rewrite([JANUARY], lambda stored: stored.distinct())
-    assert_same_rows(table.read(), [(JANUARY, "a"), (FEBRUARY, "b")])
+    table.rewrite([JANUARY, FEBRUARY], lambda stored: stored.replace("b", "B"))
+    assert_same_rows(table.read(), [(JANUARY, "a"), (FEBRUARY, "B")])
     assert not any(file.startswith("_") for file in files_under(table.path))
 
 
@@ -167,12 +176,57 @@ def test_a_torn_note_is_an_error(table):
         table.parameters()
 
 
-def test_notes_are_replaced_on_other_file_systems_too(spark, tmp_path):
-    with settings(spark, {"fs.viewfs.mounttable.notes.link./mart": tmp_path.as_uri()}):
-        folder = Folder(spark, "viewfs://notes/mart/table")
-        for content in ("old", "new"):
-            folder.write_note("note", content)
-        assert folder.read_note("note") == "new"
+@pytest.fixture(params=["session", "LocalFileSystem", "RawLocalFileSystem", "viewfs"])
+def any_folder(spark, tmp_path, request):
+    """A folder on each kind of file system. They differ in whether a rename replaces a file."""
+    path, chosen = str(tmp_path / "notes"), {}
+    if request.param == "viewfs":
+        path = f"viewfs://{tmp_path.name.replace('_', '')}/mart/notes"
+        chosen = {f"fs.viewfs.mounttable.{urlparse(path).netloc}.link./mart": tmp_path.as_uri()}
+    elif request.param != "session":
+        kind = f"org.apache.hadoop.fs.{request.param}"
+        chosen = {"fs.file.impl": kind, "fs.file.impl.disable.cache": "true"}
+    with settings(spark, chosen):
+        yield Folder(spark, path)
+
+
+def test_notes_are_replaced_on_any_file_system(any_folder):
+    assert not any_folder.has_note("note")
+    for content in ("old", {"longer": "content"}, None, "new"):
+        any_folder.write_note("note", content)
+        assert any_folder.has_note("note") and any_folder.read_note("note") == content
+    assert any_folder.names() == ["note"]
+
+
+def test_a_note_outlives_a_crash_between_the_two_steps_of_its_rename(table, monkeypatch):
+    rename = Folder._rename
+
+    def remove_the_old_one_and_die(folder, source, target):
+        if target.getName() == "_schema.json":
+            folder._files.delete(target, False)
+            raise OSError("died")
+        rename(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
+        patch.setattr(Folder, "_rename", remove_the_old_one_and_die)
+        table.declare(table.read().withColumn("first", F.lit(1)).schema)
+    assert table.exists() and table.read().columns == ["snapshot_date", "value", "first"]
+    for name in ("second", "third"):
+        table.declare(table.read().withColumn(name, F.lit(1)).schema)
+    assert table.read().columns[2:] == ["first", "second", "third"]
+
+
+def test_a_note_is_never_missing_while_it_is_replaced(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_note("note", 0)
+    _, seen = concurrently(
+        spark,
+        [
+            lambda: [folder.write_note("note", number) for number in range(1, 15)],
+            lambda: [folder.read_note("note") for _ in range(60)],
+        ],
+    )
+    assert None not in seen and seen == sorted(seen)
 
 
 def test_rows_are_materialized_in_the_shared_folder(spark, rows):
