@@ -8,7 +8,7 @@ graph: minima are taken before the shuffle, and handed back through a salted joi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.operators.skew import ROWS_PER_TASK, HotKeys, find_hot_keys, left_join_all
+from riskmart.operators.skew import HotKeys, fair_share, find_hot_keys, left_join_all
 from riskmart.sources.workspace import materialize
 
 
@@ -44,18 +44,20 @@ def _all_stars(links: DataFrame) -> bool:
 
 
 def connected_members(
-    memberships: DataFrame, member: str, hub: str, rows_per_task: int = ROWS_PER_TASK
+    memberships: DataFrame, member: str, hub: str, rows_per_task: int | None = None
 ) -> DataFrame:
     """Group members that share a hub, directly or through any chain of other members.
 
     Returns ``member``, ``group_id`` (the group's smallest member) and ``group_size``, for groups
-    of two or more. Hubs are used in the first step only, and only hot ones are written down.
+    of two or more. Hubs are used in the first step only, and only hot ones are written down. A hub
+    is hot if it has more than ``rows_per_task`` members, by default a task's fair share of all.
     """
 
     def hot_hubs(pairs: DataFrame) -> HotKeys | None:
         return find_hot_keys([pairs], ["hub"], rows_per_task)
 
     pairs = memberships.select(hub, member).toDF("hub", "member").dropna()
+    rows_per_task = rows_per_task or fair_share(pairs)
     followers = _with_smallest(pairs, hot_hubs(pairs)).where("member != smallest")
     links = materialize(followers.select("member", "smallest").toDF("high", "low").distinct())
     while not _all_stars(links):

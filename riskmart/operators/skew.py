@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.frames import quoted, union_all
-from riskmart.sources.workspace import materialize, materialized
+from riskmart.sources.workspace import materialize
 
 ROWS_PER_TASK = 250_000
 """A key is hot if a table, or the join, has more rows of it: some 100 MB of the widest rows."""
 
+_TOO_FEW_TO_SPLIT = 500
 _SPREAD = "_spread"
 
 
@@ -32,6 +33,12 @@ class HotKeys:
     tables: tuple[int, ...]
 
 
+def fair_share(rows: DataFrame) -> int:
+    """The rows that a task of an even shuffle would get, as a limit for ``find_hot_keys``."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(rows.count() // tasks, _TOO_FEW_TO_SPLIT), ROWS_PER_TASK)
+
+
 def _shards(table: int) -> str:
     return f"_shards_{table}"
 
@@ -67,8 +74,8 @@ def find_hot_keys(
     """The keys that are too large for one task of the join; ``None`` if there are none.
 
     The left table comes first. Give it alone to join it with its own aggregate. Only key columns
-    are read, and they are counted before they are shuffled. The hot keys are kept as a written
-    table, however many there are, which Spark broadcasts if it is small.
+    are read, and they are counted before they are shuffled. Nothing is written unless there are hot
+    keys. Those are kept as a table, however many there are, which Spark broadcasts if it is small.
     """
     left, *others = tables
     # A null key matches nothing, but the left table keeps such rows, so they may be hot there.
@@ -85,10 +92,9 @@ def find_hot_keys(
     hot = sizes.where(joined > rows_per_task).withColumns(
         dict(zip(names, _shard_counts(counts, rows_per_task)))
     )
-    with materialized(hot) as found:
-        most = found.agg(*(F.max(name) for name in names)).first()
-        split = tuple(number for number, shards in enumerate(most) if (shards or 1) > 1)
-        return HotKeys(materialize(found), split) if split else None
+    most = hot.agg(*(F.max(name) for name in names)).first()
+    split = tuple(number for number, shards in enumerate(most) if (shards or 1) > 1)
+    return HotKeys(materialize(hot), split) if split else None
 
 
 def _salt(

@@ -10,10 +10,11 @@ from riskmart.session import start_session
 from tests.odd_feeds import write_odd_feeds
 from tests.support import settings
 
-# The tests run thousands of tiny jobs, whose time goes into compiling code.
+# The tests run thousands of tiny jobs, whose time goes into compiling code and starting chmod.
 SHORT_JOBS = {
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=vfork"
     ),
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.minPartitionNum": "2",
