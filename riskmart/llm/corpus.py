@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from riskmart.frames import quoted
 from riskmart.llm.texts import BLOCK_BYTES, Texts, in_blocks
+from riskmart.operators.skew import find_hot_keys, left_join_all
 from riskmart.sources.workspace import materialize, materialized
 
 Store = Callable[[DataFrame], DataFrame]
@@ -63,10 +64,12 @@ def _map_in_arrow(rows: DataFrame, run: Callable, fields: StructType) -> DataFra
 
 
 def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]],
+    schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,6 +116,13 @@ def map_texts(
     return flat_map_texts(docs, carry, lambda texts, _: (None, *compute(texts)), added, **options)
 
 
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join written rows to a table with one row per key. Keys with many rows are salted."""
+    return left_join_all(rows, [facts], keys, find_hot_keys([rows], keys), spread_by)
+
+
 def sieve_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Add ``maybe_listed``, false only if the ``doc_id`` is not in the one column of ``ids``.
 
