@@ -122,3 +122,40 @@ def repeated_words(docs: Documents, min_words: int = 50) -> dict[int, set[int]]:
         covered[doc_id] = {word for start in starts for word in range(start, start + min_words)}
         seen.update(runs)
     return covered
+
+
+def leaf(row: tuple) -> str:
+    values = [None if value is None else str(value).encode() for value in row]
+    return sha256(b"".join(b"-" if v is None else b"%d:%s" % (len(v), v) for v in values))
+
+
+def _hash_tree(digests: list[str], fanout: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and per leaf its siblings to the left and right on each level."""
+    proofs, places = [[] for _ in digests], range(len(digests))
+    while len(digests) > 1:
+        runs = [digests[first : first + fanout] for first in range(0, len(digests), fanout)]
+        for proof, place in zip(proofs, places):
+            run, own = runs[place // fanout], place % fanout
+            proof.append(("".join(run[:own]), "".join(run[own + 1 :])))
+        digests = [sha256("".join(run).encode()) for run in runs]
+        places = [place // fanout for place in places]
+    return digests[0], proofs
+
+
+def verification(rows: list[tuple], copy: list[tuple], fanout: int = 16) -> list[tuple]:
+    """Rows start with an id and a source. The copy has its version of each at the same index."""
+    by_source = defaultdict(list)
+    for row, received in zip(rows, copy):
+        by_source[row[1]].append((row[0] is not None, row[0], leaf(row), leaf(received)))
+    sources = sorted(by_source, key=lambda source: (source is not None, (source or "").encode()))
+    members = [sorted(by_source[source]) for source in sources]
+    trees = [_hash_tree([member[2] for member in own], fanout) for own in members]
+    root, upper = _hash_tree([subroot for subroot, _ in trees], fanout) if rows else (None, [])
+    found = []
+    for own, (subroot, proofs), rest in zip(members, trees, upper):
+        for (_, doc_id, digest, node), proof in zip(own, proofs):
+            for left, right in proof + rest:
+                node = sha256((left + node + right).encode())
+            siblings = sha256("".join(map("".join, proof + rest)).encode())
+            found.append((doc_id, digest, subroot, root, siblings, node, node == root))
+    return found
