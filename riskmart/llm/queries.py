@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from riskmart.llm import packing
 from riskmart.llm.decontamination import find_contamination
 from riskmart.llm.exact_duplicates import exact_duplicates
+from riskmart.llm.filter_audit import audit_filters
 from riskmart.llm.language_id import fit_language_models, identify_languages
 from riskmart.llm.lm_scoring import score_documents
+from riskmart.llm.manifest import proof_digest, write_manifest
 from riskmart.llm.near_duplicates import similar_documents
 from riskmart.llm.quality import fit_quality_model, score_quality
 from riskmart.llm.repeated_passages import remove_repeated_passages
+from riskmart.llm.simhash import simhash_duplicates
 from riskmart.llm.token_counts import count_tokens
 from riskmart.llm.token_files import read_token_files, write_token_files
 from riskmart.sources.workspace import new_workspace
@@ -102,3 +105,22 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a model of six sevenths of them."""
     return score_documents(read_table(spark, data_dir), ~_in_fold(2, 7))
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the group that links of three bits or less put it in."""
+    return simhash_duplicates(read_table(spark, data_dir))
+
+
+def verification_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the manifest of the documents, and check a copy of them against it row by row."""
+    manifest = write_manifest(docs, new_workspace(docs.sparkSession, "manifest"))
+    proof = proof_digest(F.col("proof")).alias("proof_sha256")
+    return manifest.verify(copy).select(
+        "doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of every order."""
+    return audit_filters(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
