@@ -6,16 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.dates import SNAPSHOT_DATE, dated, on_every_date
+from riskmart.dates import SNAPSHOT_DATE, on_every_date
 from riskmart.frames import quoted, small_frame, union_all
 from riskmart.functions.features import ratio
 from riskmart.functions.rules import keep_if
-from riskmart.functions.text import MIDNIGHT_TEXT, read_date
-from riskmart.operators.ingest import snapshot_text
+from riskmart.functions.text import read_date
+from riskmart.operators.ingest import INGEST_OUTCOMES, ingest_outcome, snapshot_text
 from riskmart.sources.feeds import SSN_PATTERN, Feed, Field
 
-INGEST_OUTCOMES = ("no_date", "outside_range", "not_month_start", "ingested")
-
 
 def ssn_formats(bronze_attributes: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Per snapshot, how many social security numbers are valid, malformed or missing."""
@@ -30,14 +28,7 @@ def ssn_formats(bronze_attributes: DataFrame, dates: Sequence[date]) -> DataFram
 
 def reconcile_ingest(deliveries: Mapping[Feed, DataFrame], months: Sequence[date]) -> DataFrame:
     """Per feed, how many delivered rows are ingested, and how many are left out for each reason."""
-    no_date, outside_range, not_month_start, ingested = INGEST_OUTCOMES
-    day = F.col("day")
-    outcome = (
-        F.when(day.isNull(), no_date)
-        .when(~F.trunc(day, "month").between(min(months), max(months)), outside_range)
-        .when(dated(months, "day") & F.col("text").rlike(MIDNIGHT_TEXT), ingested)
-        .otherwise(not_month_start)
-    )
+    outcome = ingest_outcome(F.col("text"), F.col("day"), months)
     # Counting the few different date texts first means that each is read once, not once per row.
     texts = union_all(
         rows.select(F.lit(feed.name).alias("feed"), snapshot_text().alias("text"))

@@ -19,24 +19,35 @@ from riskmart.dates import (
     month_starts,
     parse_date,
 )
+from riskmart.frames import union_all
 from riskmart.models import jobs as model_jobs
 from riskmart.models import queries as models
 from riskmart.models.store import ModelStore
 from riskmart.operators.labels import preview_labels
 from riskmart.plans import amendments
 from riskmart.plans import queries as plans
-from riskmart.plans.backfill import add_snapshot, backfill
+from riskmart.plans.backfill import add_snapshot, backfill, unfinished_runs
 from riskmart.plans.datamart import LABEL_STORE, Datamart
+from riskmart.plans.layouts import column_coverage
+from riskmart.plans.quarantine import (
+    CORRECTIONS,
+    WITH_CORRECTIONS,
+    Quarantine,
+    quarantines,
+    screen_lines,
+)
 from riskmart.plans.rebuild import STAGES, rebuild_stage
+from riskmart.plans.retention import lapsed_customers, purge_lapsed
+from riskmart.plans.stages import Source, check_settings
 from riskmart.plans.variants import load_branch_files
 from riskmart.reports import queries as reports
 from riskmart.session import start_session
 from riskmart.sources.branch_files import BranchFiles, read_lines
 from riskmart.sources.csv import CsvSource
-from riskmart.sources.feeds import LOANS
+from riskmart.sources.feeds import LOANS, feed_named
 from riskmart.streaming import jobs as stream_jobs
 from riskmart.streaming import queries as streaming
-from riskmart.streaming.inbox import Inbox, corrections_schema, feed_schema
+from riskmart.streaming.inbox import Inbox, arriving_lines, corrections_schema, feed_schema
 from riskmart.streaming.mart import MartStream, interleaved
 
 log = logging.getLogger(__name__)
@@ -82,8 +93,14 @@ def _csv(args: argparse.Namespace, path: str) -> CsvSource:
     return CsvSource(path, dict(args.csv_options))
 
 
-def _sources(args: argparse.Namespace) -> dict[str, CsvSource]:
-    return {name: _csv(args, path) for name, path in args.sources}
+def _sources(args: argparse.Namespace, dates: Calendar) -> dict[str, Source]:
+    """The deliveries as they are, or without the lines that go into quarantine."""
+    if not args.quarantine:
+        return {name: _csv(args, path) for name, path in args.sources}
+    mart, names = _mart(args), [feed_named(name).name for name, _ in args.sources]
+    lines = union_all(read_lines(mart.spark, path, name) for name, path in args.sources)
+    screened = screen_lines(lines, dates, Quarantine(mart.spark, mart.root))
+    return {name: screened.rows_of(name) for name in names}
 
 
 def _calendar(args: argparse.Namespace) -> Calendar:
@@ -92,8 +109,8 @@ def _calendar(args: argparse.Namespace) -> Calendar:
 
 
 def _print_counts(counts: DataFrame) -> None:
-    for table, day, rows in sorted(counts.collect()):
-        print(f"{table}\t{day}\t{rows}")
+    for row in counts.orderBy(*counts.columns).toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _print_run(mart: Datamart) -> None:
@@ -103,13 +120,14 @@ def _print_run(mart: Datamart) -> None:
 
 def _backfill(args: argparse.Namespace) -> None:
     """Build all tables for a range of months."""
-    options = _build_options(args)
-    _print_counts(backfill(_mart(args), _sources(args), args.start, args.end, **options))
+    sources = _sources(args, month_starts(args.start, args.end))
+    _print_counts(backfill(_mart(args), sources, args.start, args.end, **_build_options(args)))
 
 
 def _add(args: argparse.Namespace) -> None:
     """Add one snapshot to all tables."""
-    _print_counts(add_snapshot(_mart(args), _sources(args), args.date, **_build_options(args)))
+    sources = _sources(args, [args.date])
+    _print_counts(add_snapshot(_mart(args), sources, args.date, **_build_options(args)))
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -118,14 +136,14 @@ def _rebuild(args: argparse.Namespace) -> None:
     if args.start or args.end:
         stored = mart.dates() or [HISTORY_START]
         dates = month_starts(args.start or stored[0], args.end or stored[-1])
-    settings = {name: getattr(args, name) for name in ("dpd", "mob", "offset")}
+    settings = {name: getattr(args, name) for name in ("dpd", "mob", "offset", "cascade")}
     _print_counts(rebuild_stage(mart, args.stage, dates, **settings))
 
 
 def _restate(args: argparse.Namespace) -> None:
     """Replace snapshots of some feeds, and rebuild what depends on them."""
     mart = _mart(args).running("restate")
-    for feed_name, source in _sources(args).items():
+    for feed_name, source in _sources(args, args.dates).items():
         amendments.restate(mart, feed_name, source, args.dates)
     _print_run(mart)
 
@@ -133,11 +151,47 @@ def _restate(args: argparse.Namespace) -> None:
 def _correct(args: argparse.Namespace) -> None:
     """Upsert corrected financial rows, and rebuild what depends on them."""
     mart = _mart(args).running("correct")
-    delivered = _csv(args, args.corrections).read(mart.spark)
+    if args.quarantine:
+        lines = read_lines(mart.spark, args.corrections, CORRECTIONS)
+        quarantine = Quarantine(mart.spark, mart.root)
+        screened = screen_lines(lines, mart.dates(), quarantine, WITH_CORRECTIONS)
+        delivered = screened.rows_of(CORRECTIONS)
+    else:
+        delivered = _csv(args, args.corrections).read(mart.spark)
     amendments.correct(mart, amendments.winning_corrections(delivered, mart.dates()))
     _print_run(mart)
 
 
+def _purge(args: argparse.Namespace) -> None:
+    """Erase the customers who have not been seen since a date from all tables."""
+    if args.dry_run:
+        print(f"{lapsed_customers(_mart(args), args.cutoff).count()} customers would be erased")
+    else:
+        _print_counts(purge_lapsed(_mart(args), args.cutoff).where("rows_after < rows_before"))
+
+
+def _status(args: argparse.Namespace) -> None:
+    """Show the settings, unfinished runs, waiting corrections and quarantined lines."""
+    mart = _mart(args)
+    print(f"{len(mart.dates())} snapshots, label {mart.definition.name}, offset {mart.offset}")
+    try:
+        check_settings(mart)
+    except ValueError as unfinished_change:
+        print(unfinished_change)
+    for run_id, tables in unfinished_runs(mart).items():
+        print(f"run {run_id} has not finished {', '.join(tables)}")
+    if months := mart.waiting_corrections().months():
+        print(f"corrections of {len(months)} months wait to be merged into their files")
+    for quarantine in quarantines(mart):
+        print(f"in {quarantine.table.path}:")
+        _print_counts(quarantine.counts())
+
+
+def _columns(args: argparse.Namespace) -> None:
+    """Show per snapshot how many rows have a value in each undeclared column of a feed."""
+    _print_counts(column_coverage(_mart(args)))
+
+
 def _log(args: argparse.Namespace) -> None:
     """Show what the runs did to the row counts, oldest first."""
     entries = _mart(args).read_log()
@@ -162,15 +216,18 @@ def _stream(args: argparse.Namespace) -> None:
     job = STREAMS[args.job](mart, _calendar(args))
 
     def arriving(path: str, of_corrections: bool) -> DataFrame:
+        if args.quarantine:
+            name = CORRECTIONS if of_corrections else LOANS.name
+            return arriving_lines(mart.spark, path, name, args.batch_bytes)
         schema = corrections_schema() if of_corrections else feed_schema(LOANS)
         inbox = Inbox(mart.spark, path, schema, csv=True, csv_options=dict(args.csv_options))
         return inbox.stream(args.batch_bytes)
 
-    rows = arriving(args.inbox, args.job == "corrections")
-    if args.job == "datamart":
-        rows = interleaved(rows, arriving(args.corrections, True) if args.corrections else None)
-    job.start(rows, args.every).awaitTermination()
-    job.finish()
+    streams = [arriving(args.inbox, args.job == "corrections")]
+    streams += [arriving(args.corrections, True)] if args.corrections else []
+    are_rows = args.job == "datamart" and not args.quarantine
+    stream = interleaved(*streams) if are_rows else union_all(streams)
+    job.attend(job.start(stream, args.every, screen=args.quarantine))
     intake = job.intake()
     print(f"{intake['arrived']} rows so far, {intake['left_out']} of them left out for their date")
 
@@ -260,7 +317,11 @@ def _parser() -> argparse.ArgumentParser:
     mart, feeds, csv, months, label, restart, model = shared
     mart.add_argument("datamart", help="folder of the stored tables")
     feeds.add_argument("sources", nargs="+", type=_pair, metavar="FEED=PATH", help="CSV files")
-    csv.add_argument(
+    reading = csv.add_mutually_exclusive_group()
+    reading.add_argument(
+        "--quarantine", action="store_true", help="set bad lines and files aside, and go on"
+    )
+    reading.add_argument(
         "--csv-option",
         type=_pair,
         action="append",
@@ -292,10 +353,16 @@ def _parser() -> argparse.ArgumentParser:
     add.add_argument("--date", type=parse_date, required=True)
     rebuild = command("rebuild", _rebuild, mart, months, label)
     rebuild.add_argument("stage", choices=STAGES, metavar="STAGE", help=", ".join(STAGES))
+    rebuild.add_argument("--cascade", action="store_true", help="also rebuild what depends on it")
     restate = command("restate", _restate, mart, feeds, csv)
     restate.add_argument("--date", type=parse_date, action="append", dest="dates", required=True)
     correct = command("correct", _correct, mart, csv)
     correct.add_argument("corrections", help="CSV of correction_id, received_at and financial rows")
+    purge = command("purge", _purge, mart)
+    purge.add_argument("--cutoff", type=parse_date, required=True, help="who was seen since stays")
+    purge.add_argument("--dry-run", action="store_true", help="only count the customers")
+    command("status", _status, mart)
+    command("columns", _columns, mart)
     run_log = command("log", _log, mart)
     run_log.add_argument("--emptied", action="store_true", help="only snapshots that lost all rows")
     command("branches", _branches, mart, feeds, months)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmart.frames import union_all
+from riskmart.frames import quoted, union_all
 from riskmart.operators.assembly import CUSTOMER_MONTH
 
 CORRECTION_ID, RECEIVED_AT = "correction_id", "received_at"
@@ -44,3 +44,9 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     untouched = stored.where(is_original).join(corrections, list(CUSTOMER_MONTH), "left_anti")
     winners = latest_corrections(union_all([stored.where(~is_original), corrections]))
     return union_all([winners, untouched])
+
+
+def replace_keys(rows: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows, with those that match the columns of ``keys`` exchanged for the fresh ones."""
+    others = rows.join(keys, keys.columns, "left_anti")
+    return union_all([others, fresh]).select(*map(quoted, rows.columns))

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.dates import SNAPSHOT_DATE, Calendar, dated
+from riskmart.dates import SNAPSHOT_DATE, Calendar, MonthsFrom, dated, parse_dates
 from riskmart.frames import quoted
 from riskmart.functions.text import MIDNIGHT_TEXT
 from riskmart.operators.cleaning import to_silver
 from riskmart.sources.feeds import Feed
 
+INGEST_OUTCOMES = ("no_date", "outside_range", "not_month_start", "ingested")
+NO_DATE, OUTSIDE_RANGE, NOT_MONTH_START, INGESTED = INGEST_OUTCOMES
+
 
 def snapshot_text() -> Column:
     """A delivered row's snapshot date, as text."""
@@ -35,6 +38,21 @@ def on_calendar(dates: Calendar) -> Column:
     return (at_midnight & dated(dates, text.try_cast("date"))).eqNullSafe(True)
 
 
+def ingest_outcome(text: Column, day: Column, months: Calendar) -> Column:
+    """The first of the ``INGEST_OUTCOMES`` that applies to a date text, which reads as ``day``."""
+    month = F.trunc(day, "month")
+    if isinstance(months, MonthsFrom) or not (months := parse_dates(months)):
+        in_range = dated(months, month)
+    else:
+        in_range = month.between(months[0].replace(day=1), months[-1])
+    return (
+        F.when(day.isNull(), NO_DATE)
+        .when(~in_range, OUTSIDE_RANGE)
+        .when(dated(months, day) & text.rlike(MIDNIGHT_TEXT), INGESTED)
+        .otherwise(NOT_MONTH_START)
+    )
+
+
 def select_snapshots(rows: DataFrame, dates: Calendar) -> DataFrame:
     """The delivered rows that are dated exactly on one of the dates."""
     return with_snapshot_date(rows).where(dated(dates))

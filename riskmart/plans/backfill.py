@@ -1,19 +1,22 @@
 """Build all 15 tables from the four feeds, for a range of months or for a single snapshot."""
 
-import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskmart.dates import DateLike, month_starts, parse_date, shift_months
 from riskmart.frames import concurrently, small_frame
 from riskmart.operators.labels import LabelDefinition
 from riskmart.plans import stages
+from riskmart.plans.amendments import settle_corrections
 from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, TABLES, TRAINING_TABLE, Datamart
 from riskmart.plans.stages import Source
 from riskmart.sources.csv import CsvSource
@@ -22,47 +25,74 @@ from riskmart.sources.folder import Folder
 
 log = logging.getLogger(__name__)
 
+_RUNS, _OPEN_RUN = "_runs", "open_run"
+_RUN_ID = re.compile(r"\w[\w.-]*")
 
-def _origin(source: Source) -> str:
-    """Tells one source from another. Rows that come from no files never count as the same."""
+
+def _origin(spark: SparkSession, source: Source) -> list:
+    """Tells one delivery from another, by the names, sizes and times of its files.
+
+    No file is opened. Rows that come from no files never count as the same.
+    """
     if isinstance(source, DataFrame):
-        files = "\n".join(sorted(source.inputFiles())) or uuid.uuid4().hex
-        return hashlib.sha256(files.encode()).hexdigest()
-    return repr(source if isinstance(source, CsvSource) else CsvSource(str(source)))
+        paths, reading = list(map(unquote, source.inputFiles())), source.columns
+    else:
+        csv = source if isinstance(source, CsvSource) else CsvSource(source)
+        paths, reading = [str(csv.path)], dict(csv.options)
+    if not paths:
+        return [uuid.uuid4().hex]
+    stamps = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return [spark.read.format("binaryFile").load(paths).agg(stamps).first()[0], reading]
 
 
 class _Progress:
-    """Remembers which tables an open run has finished, and from which sources.
+    """Remembers which tables an open run has finished, and from which deliveries.
 
-    A restart skips those tables if their sources are the same. Once the run is closed, its id
-    starts a new one.
+    A restart skips those tables unless a file of theirs has changed. Once the run is closed, its
+    id starts a new one.
     """
 
-    def __init__(self, mart: Datamart, run_id: str | None, parameters: dict):
-        self._notes = Folder(mart.spark, f"{mart.root}/_runs/{run_id}") if run_id else None
+    def __init__(
+        self, mart: Datamart, sources: Mapping[str, Source], run_id: str | None, parameters: dict
+    ):
+        self._origin_of = cache(lambda feed: _origin(mart.spark, sources[feed.name]))
+        self._notes = Folder(mart.spark, f"{mart.root}/{_RUNS}/{run_id}") if run_id else None
         if self._notes:
-            self._run = self._notes.read_note("open_run")
+            self._run = self._notes.read_note(_OPEN_RUN)
             if self._run is None:
                 self._run = {"id": uuid.uuid4().hex, "parameters": parameters}
-                self._notes.write_note("open_run", self._run)
+                self._notes.write_note(_OPEN_RUN, self._run)
             elif self._run["parameters"] != parameters:
                 raise ValueError(f"run {run_id!r} was started with other parameters")
 
-    def build(self, table: str, sources: Sequence[Source], stage: Callable, *arguments) -> None:
+    def build(self, table: str, feeds: Sequence[Feed], stage: Callable, *arguments) -> None:
         if not self._notes:
             stage(*arguments)
             return
-        finished = [self._run["id"], *map(_origin, sources)]
-        if self._notes.read_note(table) == finished:
+        finished = [self._run["id"], *map(self._origin_of, feeds)]
+        noted = self._notes.read_note(table)
+        if noted == finished:
             log.info("%s: already finished by this run", table)
             return
-        self._notes.write_note(table, None)
+        if noted:
+            self._notes.write_note(table, None)
         stage(*arguments)
         self._notes.write_note(table, finished)
 
     def close(self) -> None:
         if self._notes:
-            self._notes.write_note("open_run", None)
+            self._notes.write_note(_OPEN_RUN, None)
+
+
+def unfinished_runs(mart: Datamart) -> dict[str, list[str]]:
+    """The ids of the runs that were started and have not ended, with the tables that they owe."""
+    owed = {}
+    for run_id in sorted(Folder(mart.spark, mart.root).names(_RUNS)):
+        notes = Folder(mart.spark, f"{mart.root}/{_RUNS}/{run_id}")
+        if run := notes.read_note(_OPEN_RUN):
+            finished = [name for name in TABLES if run["id"] in (notes.read_note(name) or [])]
+            owed[run_id] = [name for name in TABLES if name not in finished]
+    return owed
 
 
 def counts_of(mart: Datamart, names: Sequence[str], dates: Sequence[date]) -> DataFrame:
@@ -76,7 +106,9 @@ def counts_of(mart: Datamart, names: Sequence[str], dates: Sequence[date]) -> Da
     return small_frame(mart.spark, counts, "table_name string, snapshot_date date, row_count long")
 
 
-def _check_sources(sources: Mapping[str, Source]) -> None:
+def _check_arguments(sources: Mapping[str, Source], run_id: str | None) -> None:
+    if run_id and not _RUN_ID.fullmatch(run_id):
+        raise ValueError(f"malformed run id {run_id!r}: expected letters, digits, dots and dashes")
     given = {feed_named(name) for name in sources}
     missing = [feed.name for feed in FEEDS if feed not in given]
     if missing:
@@ -92,17 +124,17 @@ def _build_tables(
     offset: int,
     run_id: str | None,
 ) -> DataFrame:
-    _check_sources(sources)
+    _check_arguments(sources, run_id)
+    stages.check_settings(mart, dates, definition, offset)
+    settle_corrections(Datamart(mart.spark, mart.root))
     parameters = {"dates": list(map(str, dates)), "label": definition.name, "offset": offset}
-    progress = _Progress(mart, run_id, parameters)
+    progress = _Progress(mart, sources, run_id, parameters)
 
     def build_feed(feed: Feed) -> None:
-        source = sources[feed.name]
-
         def build(table: str, stage: Callable, *arguments) -> None:
-            progress.build(table, [source], stage, mart, *arguments)
+            progress.build(table, [feed], stage, mart, *arguments)
 
-        build(feed.bronze, stages.land_bronze, feed.name, source, dates)
+        build(feed.bronze, stages.land_bronze, feed.name, sources[feed.name], dates)
         build(feed.silver, stages.build_silver, feed.name, dates)
         gold = [partial(build, feed.features, stages.build_features, feed.name, dates)]
         if feed is LOANS:
@@ -110,9 +142,8 @@ def _build_tables(
         concurrently(mart.spark, gold)
 
     concurrently(mart.spark, [partial(build_feed, feed) for feed in FEEDS])
-    every = [sources[feed.name] for feed in FEEDS]
-    progress.build(FEATURE_STORE, every, stages.build_feature_store, mart, dates)
-    progress.build(TRAINING_TABLE, every, stages.build_training_table, mart, label_dates, offset)
+    progress.build(FEATURE_STORE, FEEDS, stages.build_feature_store, mart, dates)
+    progress.build(TRAINING_TABLE, FEEDS, stages.build_training_table, mart, label_dates, offset)
     stages.refresh_lookbacks(mart, dates)
     progress.close()
     return counts_of(mart, TABLES, dates)
@@ -141,7 +172,8 @@ def backfill(
 
     ``sources`` maps each feed's name to its delivery. However long the range, each delivery is
     read once and each table is written once. Running it again is always safe. If the run has a
-    ``run_id`` and fails, a restart under the same id also skips the tables that were finished.
+    ``run_id`` and fails, a restart under the same id also skips the tables that were finished
+    from files that have not changed since.
 
     A loan is labelled by whether it is ``dpd`` days past due at ``mob`` months on book, and paired
     with its features of ``offset`` months before. Each defaults to what the mart was built with,

@@ -3,7 +3,7 @@
 import copy
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -21,12 +21,21 @@ from riskmart.dates import (
     shift_months,
 )
 from riskmart.frames import concurrently, union_all
-from riskmart.operators.assembly import LABEL_OFFSET_MONTHS, pair_and_widen, widen_loans
+from riskmart.operators.assembly import (
+    CUSTOMER_MONTH,
+    LABEL_OFFSET_MONTHS,
+    pair_and_widen,
+    pair_labels,
+    widen_loans,
+)
+from riskmart.operators.corrections import INTAKE_TYPES, apply_corrections, replace_keys
 from riskmart.operators.features import add_features
 from riskmart.operators.ingest import straight_to_silver, to_bronze
 from riskmart.operators.labels import STANDARD_LABEL, LabelDefinition, label_loans
+from riskmart.operators.lookback import carry_forward
 from riskmart.plans.run_log import Run, read_log
-from riskmart.sources.feeds import FEEDS, LOANS, Feed
+from riskmart.sources.batches import WaitingRows
+from riskmart.sources.feeds import CUSTOMER_FEEDS, FEEDS, FINANCIALS, LOANS, Feed
 from riskmart.sources.folder import Folder
 from riskmart.sources.tables import SnapshotTable
 
@@ -46,6 +55,13 @@ CARRIED_FEATURE_STORE, BORROWER_HISTORY = "feature_store_carried_forward", "borr
 """Further feature tables, which are built on request and from then on kept up to date."""
 
 _SINGLE_STAGE = "stage"
+_FROM_FINANCIALS = (
+    FINANCIALS.silver,
+    FINANCIALS.features,
+    FEATURE_STORE,
+    TRAINING_TABLE,
+    CARRIED_FEATURE_STORE,
+)
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,6 +114,7 @@ class Datamart(Tables):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.run = Run(_SINGLE_STAGE)
+        self._applies_waiting = True
 
     def running(self, name: str) -> "Datamart":
         """The same datamart for a run whose writes are logged under that name.
@@ -110,6 +127,16 @@ class Datamart(Tables):
         mart.run = Run(name)
         return mart
 
+    def waiting_corrections(self) -> WaitingRows:
+        """Streamed corrections that ``read`` applies, until they are merged into the snapshots."""
+        return WaitingRows(self.spark, f"{self.root}/waiting_corrections")
+
+    def as_stored(self) -> "Datamart":
+        """The same datamart, read without its waiting corrections."""
+        mart = copy.copy(self)
+        mart._applies_waiting = False
+        return mart
+
     def table(self, name: str) -> SnapshotTable:
         """The stored table of that name, whether or not it exists yet."""
         return SnapshotTable(self.spark, f"{self.root}/{name}")
@@ -126,7 +153,13 @@ class Datamart(Tables):
         return self.table(LOANS.silver).dates()
 
     def read(self, name: str, dates: Iterable[DateLike] | None = None) -> DataFrame:
-        return self.table(name).read(dates)
+        dates = None if dates is None else parse_dates(dates)
+        rows = self.table(name).read(dates)
+        applies = self._applies_waiting and name in _FROM_FINANCIALS
+        if applies and (months := self.waiting_corrections().months()):
+            rows = _Corrected(self, months).apply(name, rows)
+            return rows if dates is None else rows.where(dated(dates))
+        return rows
 
     def row_counts(
         self, names: Sequence[str] = TABLES, dates: Sequence[DateLike] | None = None
@@ -157,13 +190,23 @@ class Datamart(Tables):
         """The rows before and after of every snapshot that any run has written."""
         return read_log(self._log_folder())
 
+    def record(
+        self, name: str, counts: Mapping[date, tuple[int, int]], step: str | None = None
+    ) -> None:
+        """Log the rows that snapshots of a table had before and after a write of this run."""
+        self.run.record(self._log_folder(), name, counts, step)
+
     @contextmanager
     def writing(self, name: str, dates: Iterable[DateLike]) -> Iterator[SnapshotTable]:
-        """A table, for a block that writes these snapshots. Their row counts are then logged."""
+        """A table, for a block that writes these snapshots. Their row counts are then logged.
+
+        A rewrite that had crashed is finished first, so that it cannot undo the block later.
+        """
         table = self.table(name)
+        table.recover()
         before = table.row_counts(dates, strict=False)
         yield table
-        self.run.record(self._log_folder(), name, before, table.row_counts(before))
+        self.record(name, {day: (before[day], n) for day, n in table.row_counts(before).items()})
 
     def store(self, name: str, rows: DataFrame, dates: Iterable[DateLike], **options) -> None:
         """Replace these snapshots of a table, and log their row counts."""
@@ -172,6 +215,58 @@ class Datamart(Tables):
             table.replace(rows, dates, **options)
 
 
+class _Corrected:
+    """Turns stored rows into what they will be once the waiting corrections are merged.
+
+    Only the rows of corrected customers are derived again. That gives the same whether or not the
+    stored rows show a correction already, so a merge that died halfway changes no result.
+    """
+
+    def __init__(self, mart: Datamart, months: list[date]):
+        self.mart = mart
+        self.months = months
+        self.corrections = mart.waiting_corrections().read()
+        self.keys = self.corrections.select(*CUSTOMER_MONTH)
+
+    def _rows(self, name: str, keys: DataFrame, dates: list[date] | None) -> DataFrame:
+        """The corrected rows of a table that match some keys."""
+        table = self.mart.table(name)
+        rows = self.apply(name, table.read(None if dates is None else table.stored_among(dates)))
+        return rows.join(keys, keys.columns, "left_semi")
+
+    def _touched(self, name: str) -> DataFrame:
+        return self._rows(name, self.keys, self.months)
+
+    def _training_rows(self, rows: DataFrame) -> DataFrame:
+        offset, loans = self.mart.offset, self._touched(LOANS.features)
+        stored = self.mart.table(TRAINING_TABLE).dates()
+        later = [day for day in stored if shift_months(day, -offset) in self.months]
+        labels = self.mart.read(LABEL_STORE, later)
+        features = self._rows(FEATURE_STORE, loans.select("loan_id", SNAPSHOT_DATE), self.months)
+        keys = pair_labels(labels, loans, offset).select("loan_id", SNAPSHOT_DATE)
+        return replace_keys(rows, keys, pair_labels(labels, features, offset))
+
+    def _carried_rows(self, rows: DataFrame) -> DataFrame:
+        ids, stored = self.keys.select("customer_id"), self.mart.table(CARRIED_FEATURE_STORE)
+        customers = {feed.name: self._rows(feed.features, ids, None) for feed in CUSTOMER_FEEDS}
+        loans = self._rows(LOANS.features, ids, stored.dates())
+        return replace_keys(rows, ids, carry_forward(loans, customers))
+
+    def apply(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows of the named table, with those of all corrected keys put in."""
+        if name == FINANCIALS.silver:
+            return apply_corrections(rows, self.corrections)
+        if name == FINANCIALS.features:
+            silver = self._touched(FINANCIALS.silver).drop(*INTAKE_TYPES)
+            return replace_keys(rows, self.keys, add_features(silver, FINANCIALS))
+        if name == FEATURE_STORE:
+            loans, *customers = (self._touched(feed.features) for feed in FEEDS)
+            return replace_keys(rows, self.keys, widen_loans(loans, customers))
+        if name == TRAINING_TABLE:
+            return self._training_rows(rows)
+        return self._carried_rows(rows) if name == CARRIED_FEATURE_STORE else rows
+
+
 class DerivedTables(Tables):
     """The same tables as plans over a folder of raw feeds, with the standard label and offset.
 

@@ -28,7 +28,9 @@ from riskmart.plans.datamart import (
     DerivedTables,
     read_raw,
 )
+from riskmart.plans.quarantine import Quarantine, screen_lines
 from riskmart.plans.rebuild import rebuild_stage
+from riskmart.plans.retention import purge_lapsed
 from riskmart.sources.branch_files import BranchFiles
 from riskmart.sources.csv import CsvSource, export_csv
 from riskmart.sources.feeds import (
@@ -47,6 +49,9 @@ RESTATED_MONTHS = (date(2023, 5, 1), date(2024, 2, 1), date(2024, 10, 1))
 
 LABEL_DEFINITIONS = (LabelDefinition(30, 6), LabelDefinition(60, 9), LabelDefinition(90, 12))
 
+RETENTION_CUTOFF = date(2024, 1, 1)
+"""Customers who have not been seen since this date are no longer kept."""
+
 
 def new_datamart(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> Datamart:
     """A datamart in the workspace that holds just these tables, made from the raw feeds."""
@@ -77,10 +82,21 @@ def _span(spark: SparkSession) -> tuple[date, date]:
     return months[0], months[-1]
 
 
+def _days(spark: SparkSession) -> list[date]:
+    first, last = _span(spark)
+    return every_day(first, shift_months(last, 1))[:-1]
+
+
 def _raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed.name: read_raw(spark, data_dir, feed.raw) for feed in FEEDS}
 
 
+def _backfilled(spark: SparkSession, data_dir: str) -> Datamart:
+    mart = new_datamart(spark, data_dir)
+    backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
+    return mart
+
+
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     mart, sources = new_datamart(spark, data_dir), deliver_as_csv(spark, data_dir, [feed])
     stages.land_bronze(mart, feed.name, sources[feed.name], history(spark))
@@ -228,8 +244,7 @@ def snapshot_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table after the restated loan months were carried through the datamart."""
-    mart = new_datamart(spark, data_dir)
-    backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
+    mart = _backfilled(spark, data_dir)
     export = read_raw(spark, data_dir, "loan_restatements")
     amendments.restate(mart, LOANS.name, export, RESTATED_MONTHS)
     return mart.read(TRAINING_TABLE).select(*TRAINING_VIEW)
@@ -237,8 +252,7 @@ def restatement_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def datamart_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a backfill, a restatement and corrections did to the rows of each snapshot."""
-    mart = new_datamart(spark, data_dir)
-    backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
+    mart = _backfilled(spark, data_dir)
     export = read_raw(spark, data_dir, "loan_restatements")
     amendments.restate(mart, LOANS.name, export, RESTATED_MONTHS)
     corrections = read_raw(spark, data_dir, "financial_corrections")
@@ -264,8 +278,7 @@ def _label_counts(mart: Datamart) -> DataFrame:
 
 def stage_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defaults per month before and after a stored mart is relabelled at 60 days past due."""
-    mart = new_datamart(spark, data_dir)
-    backfill(mart, _raw_feeds(spark, data_dir), *_span(spark))
+    mart = _backfilled(spark, data_dir)
     key = ["table_name", SNAPSHOT_DATE]
     defaults = F.col("defaults").alias("defaults_before")
     before = materialize(_label_counts(mart).select(*key, defaults))
@@ -277,6 +290,27 @@ def stage_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def offset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored training table, rebuilt with features of three months before instead of six."""
+    mart = new_datamart(spark, data_dir, [LABEL_STORE, FEATURE_STORE])
+    stages.build_training_table(mart, history(spark))
+    rebuild_stage(mart, TRAINING_TABLE, offset=3)
+    return mart.read(TRAINING_TABLE).select(*TRAINING_VIEW)
+
+
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every snapshot before and after the lapsed customers were erased."""
+    return purge_lapsed(_backfilled(spark, data_dir), RETENTION_CUTOFF)
+
+
+def backfill_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each line of the branches' files when all 15 tables were built from them."""
+    mart, lines = new_datamart(spark, data_dir), read_raw(spark, data_dir, "feed_lines")
+    screened = screen_lines(lines, history(spark), Quarantine(spark, mart.root))
+    backfill(mart, {feed.name: screened.rows_of(feed.name) for feed in FEEDS}, *_span(spark))
+    return screened.outcomes()
+
+
 def restatement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the restatement would add, remove or flip. Nothing is stored."""
     old = DerivedTables(spark, data_dir, RESTATED_MONTHS).read(LABEL_STORE)
@@ -294,10 +328,16 @@ def financial_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 def silver_loans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned loan rows of every day of the history, not only firsts of the month."""
-    first, last = _span(spark)
-    days = every_day(first, shift_months(last, 1))[:-1]
     mart, loans = new_datamart(spark, data_dir), read_raw(spark, data_dir, LOANS.raw)
-    return variants.build_daily_silver(mart, LOANS.name, loans, days).read()
+    return variants.build_daily_silver(mart, LOANS.name, loans, _days(spark)).read()
+
+
+def daily_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily loan table after three single days were replaced from the second export."""
+    mart, loans = new_datamart(spark, data_dir), read_raw(spark, data_dir, LOANS.raw)
+    variants.build_daily_silver(mart, LOANS.name, loans, _days(spark))
+    export = read_raw(spark, data_dir, "loan_restatements")
+    return variants.build_daily_silver(mart, LOANS.name, export, RESTATED_MONTHS).read()
 
 
 def label_store_definitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
-"""Run one stage again from the tables that a datamart has stored, without reading any feed."""
+"""Run stages again from the tables that a datamart has stored, without reading any feed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from riskmart.dates import parse_dates
+from riskmart.dates import parse_dates, shift_months
+from riskmart.frames import union_all
 from riskmart.plans import stages
+from riskmart.plans.amendments import settle_corrections
 from riskmart.plans.backfill import counts_of, label_settings
 from riskmart.plans.datamart import (
     BORROWER_HISTORY,
@@ -18,7 +21,7 @@ from riskmart.plans.datamart import (
     Datamart,
 )
 from riskmart.plans.stages import Dates
-from riskmart.sources.feeds import CLICKSTREAM, FEEDS, LOANS
+from riskmart.sources.feeds import CLICKSTREAM, FEEDS, FINANCIALS, LOANS
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,30 @@ STAGES = {
     CARRIED_FEATURE_STORE: Stage(stages.build_carried_feature_store, _FEATURES),
     BORROWER_HISTORY: Stage(stages.build_borrower_history, (LOANS.silver, CLICKSTREAM.features)),
 }
-"""The stages by the name of the table that they fill."""
+"""The stages by the name of the table that they fill. Each comes after its inputs."""
+
+
+def _downstream(mart: Datamart, name: str) -> list[str]:
+    """A table, and all stored ones that are derived from it, in the order of the stages."""
+    names = [name]
+    for later, stage in STAGES.items():
+        if set(stage.inputs) & set(names) and mart.table(later).exists():
+            names.append(later)
+    return names
+
+
+def _affected(mart: Datamart, name: str, rebuilt: Mapping[str, Dates], offset: int) -> list[date]:
+    """The snapshots of a table that depend on the rebuilt ones of its inputs."""
+    inputs = STAGES[name].inputs
+    stored = mart.table(inputs[0]).dates()
+    if name == TRAINING_TABLE:
+        labels, features = (rebuilt.get(table, ()) for table in inputs)
+        paired = [day for day in stored if day in labels or shift_months(day, -offset) in features]
+        return paired if offset == mart.offset else stored
+    changed = {day for table in inputs for day in rebuilt.get(table, ())}
+    if name in (CARRIED_FEATURE_STORE, BORROWER_HISTORY):
+        return [day for day in stored if day >= min(changed, default=date.max)]
+    return [day for day in stored if day in changed]
 
 
 def rebuild_stage(
@@ -55,24 +81,35 @@ def rebuild_stage(
     dpd: int | None = None,
     mob: int | None = None,
     offset: int | None = None,
+    cascade: bool = False,
 ) -> DataFrame:
-    """Replace snapshots of one table, by default all, and return their row counts.
+    """Replace snapshots of one table, by default all, and return the new row counts.
 
-    No other table changes, so later stages must be rebuilt in turn. An unknown stage, a setting
-    that it does not use, and a missing input are refused before anything is written.
+    With ``cascade``, the snapshots of later tables that depend on them follow, and no others.
+    Without it no other table changes, so later stages must be rebuilt in turn. An unknown stage, a
+    setting that nothing rebuilt uses, and a missing input are refused before anything is written.
     """
     if name not in STAGES:
         raise ValueError(f"unknown stage {name!r}: expected one of {', '.join(STAGES)}")
-    stage, mart = STAGES[name], mart.running("rebuild")
+    inputs, names = STAGES[name].inputs, _downstream(mart, name) if cascade else [name]
     given = {"definition": dpd is not None or mob is not None, "offset": offset is not None}
-    if unused := [setting for setting in given if given[setting] and setting not in stage.settings]:
+    used = {setting for table in names for setting in STAGES[table].settings}
+    if unused := [setting for setting in given if given[setting] and setting not in used]:
         raise ValueError(f"{name} does not depend on the label's {unused[0]}")
-    if missing := [table for table in stage.inputs if not mart.table(table).exists()]:
+    if missing := [table for table in inputs if not mart.table(table).exists()]:
         raise FileNotFoundError(f"{name} needs {', '.join(missing)}, which {mart.root} lacks")
-    stored = mart.table(stage.inputs[0]).dates()
+    stored = mart.table(inputs[0]).dates()
     dates = stored if dates is None else parse_dates(dates)
     if absent := sorted(set(dates) - set(stored)):
-        raise FileNotFoundError(f"{stage.inputs[0]} has no snapshot of {absent[0]}")
+        raise FileNotFoundError(f"{inputs[0]} has no snapshot of {absent[0]}")
+
+    if name == FINANCIALS.silver:
+        settle_corrections(mart)
+    mart, rebuilt = mart.running("rebuild"), {name: dates}
     settings = dict(zip(given, label_settings(mart, dpd, mob, offset)))
-    stage.build(mart, dates=dates, **{setting: settings[setting] for setting in stage.settings})
-    return counts_of(mart, [name], dates)
+    for table in names:
+        if table != name:
+            rebuilt[table] = _affected(mart, table, rebuilt, settings["offset"])
+        own = {setting: settings[setting] for setting in STAGES[table].settings}
+        STAGES[table].build(mart, dates=rebuilt[table], **own)
+    return union_all(counts_of(mart, [table], days) for table, days in rebuilt.items())

@@ -27,28 +27,36 @@ class Run:
     counts: dict[tuple[str, date], int] = field(default_factory=dict)
 
     def record(
-        self, folder: Folder, table: str, before: Mapping[date, int], after: Mapping[date, int]
+        self,
+        folder: Folder,
+        table: str,
+        counts: Mapping[date, tuple[int, int]],
+        step: str | None = None,
     ) -> None:
-        """Report a table's new counts and add them to the stored log. An emptied month warns."""
+        """Report a table's rows before and after, and log them. An emptied month warns.
+
+        A ``step`` that is recorded again, such as a replayed batch, is logged only once.
+        """
         now, entries = datetime.now(UTC).isoformat(), []
-        for day, rows in after.items():
+        for day, (before, rows) in counts.items():
             self.counts[table, day] = rows
             log.info("%s %s: %d rows", table, day, rows)
-            if before[day] and not rows:
+            if before and not rows:
                 message = "%s %s: emptied by %s; it had %d rows"
-                log.warning(message, table, day, self.name, before[day])
+                log.warning(message, table, day, self.name, before)
             entries.append(
                 {
                     "run_name": self.name,
                     "table_name": table,
                     "snapshot_date": str(day),
-                    "rows_before": before[day],
+                    "rows_before": before,
                     "rows_after": rows,
                     "logged_at": now,
                 }
             )
-        if entries:
-            folder.write_note(f"{uuid.uuid4().hex}.json", entries)
+        note = f"{step or uuid.uuid4().hex}.json"
+        if entries and not (step and folder.has_note(note)):
+            folder.write_note(note, entries)
 
 
 def read_log(folder: Folder) -> DataFrame:

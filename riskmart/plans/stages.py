@@ -26,6 +26,7 @@ from riskmart.plans.datamart import (
     TRAINING_TABLE,
     Datamart,
 )
+from riskmart.plans.layouts import admitted
 from riskmart.sources.csv import CsvSource
 from riskmart.sources.feeds import CLICKSTREAM, CUSTOMER_FEEDS, FEEDS, LOANS, feed_named
 
@@ -45,9 +46,14 @@ def read_source(mart: Datamart, source: Source) -> DataFrame:
 
 
 def land_bronze(mart: Datamart, feed_name: str, source: Source, dates: Dates) -> None:
-    """Store the delivered rows of these dates uncleaned, reading the delivery once."""
+    """Store the delivered rows of these dates uncleaned, reading the delivery once.
+
+    A layout that the later stages could not follow is refused while the old snapshots still stand.
+    """
     feed, dates = feed_named(feed_name), parse_dates(dates)
-    mart.store(feed.bronze, to_bronze(read_source(mart, source), dates), dates)
+    rows = to_bronze(read_source(mart, source), dates)
+    with admitted(mart, feed, rows):
+        mart.store(feed.bronze, rows, dates)
 
 
 def build_silver(mart: Datamart, feed_name: str, dates: Dates) -> None:
@@ -76,8 +82,8 @@ def build_labels(
     """Label the silver loans that reach the definition's age, by default the mart's own."""
     definition = definition or mart.definition
     rows = label_loans(mart.read(LOANS.silver, dates), definition)
-    mart.table(table).pin(asdict(definition), dates)
-    mart.store(table, rows, dates)
+    with mart.table(table).built_with(asdict(definition), dates):
+        mart.store(table, rows, dates)
 
 
 def build_feature_store(mart: Datamart, dates: Dates) -> None:
@@ -118,6 +124,26 @@ def refresh_lookbacks(mart: Datamart, changed: Dates) -> None:
             stage(mart, dates)
 
 
+def training_parameters(definition: LabelDefinition, offset: int) -> dict:
+    """What the rows of a training table depend on."""
+    return {**asdict(definition), "offset": offset}
+
+
+def check_settings(
+    mart: Datamart,
+    dates: Dates = (),
+    definition: LabelDefinition | None = None,
+    offset: int | None = None,
+) -> None:
+    """Raise ``ValueError`` if a run on these dates would mix two labels or offsets in one table.
+
+    With the defaults, that is if the mart is halfway through a change of its settings.
+    """
+    definition, offset = definition or mart.definition, mart.offset if offset is None else offset
+    mart.table(LABEL_STORE).check_parameters(asdict(definition), dates)
+    mart.table(TRAINING_TABLE).check_parameters(training_parameters(definition, offset), dates)
+
+
 def build_training_table(mart: Datamart, dates: Dates, offset: int | None = None) -> list[date]:
     """Pair the labels of these dates with earlier features, and return the dates written.
 
@@ -125,7 +151,8 @@ def build_training_table(mart: Datamart, dates: Dates, offset: int | None = None
     rows from a run with another offset, it is emptied. The offset is the mart's own by default.
     """
     offset, training = mart.offset if offset is None else offset, mart.table(TRAINING_TABLE)
-    stored = set(mart.table(FEATURE_STORE).dates())
+    definition, stored = mart.definition, set(mart.table(FEATURE_STORE).dates())
+    mart.table(LABEL_STORE).check_parameters(asdict(definition), ())
     feature_dates = {}
     for day in parse_dates(dates):
         earlier = shift_months(day, -offset)
@@ -135,7 +162,7 @@ def build_training_table(mart: Datamart, dates: Dates, offset: int | None = None
             log.info("%s %s: skipped, no features of %s", TRAINING_TABLE, day, earlier)
     labels = mart.read(LABEL_STORE, feature_dates.keys())
     features = mart.read(FEATURE_STORE, feature_dates.values())
-    training.pin({"offset": offset}, dates)
     written = {*feature_dates, *training.stored_among(dates)}
-    mart.store(TRAINING_TABLE, pair_labels(labels, features, offset), written)
+    with training.built_with(training_parameters(definition, offset), dates):
+        mart.store(TRAINING_TABLE, pair_labels(labels, features, offset), written)
     return list(feature_dates)

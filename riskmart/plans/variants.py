@@ -55,6 +55,7 @@ def build_training_variant(
     dates = tables.dates()
     rows = tables.training_rows(definition, offset)
     table = mart.table(f"{TRAINING_VARIANTS}/{definition.name}_offset{offset}")
+    table.pin(stages.training_parameters(definition, offset), dates)
     table.replace(rows, [day for day in dates if shift_months(day, -offset) in dates])
     return table
 

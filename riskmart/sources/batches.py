@@ -1,16 +1,23 @@
 """Ways to store a stream's batches at a cost that follows the batch, and not the table."""
 
+import time
+from collections import Counter
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskmart.dates import dates_in, parse_date, parse_dates
 from riskmart.frames import concurrently, union_all
 from riskmart.sources.folder import Folder
 from riskmart.sources.tables import SnapshotTable
+from riskmart.sources.workspace import materialized
 
 BATCHES_PER_MERGE = 16
+SECONDS_PER_MERGE = 900
+"""How many batches wait to be merged, and for how long. Reads include them, so no result changes."""
 
 _STATE_NOTE = "_state.json"
 
@@ -21,57 +28,57 @@ def _is_replay(batch_id: int, last: int, path: str) -> bool:
     return batch_id == last
 
 
-class BatchLog:
-    """The latest batches of a stream, waiting to be merged into something larger.
+class WaitingRows:
+    """Dated rows that wait to be merged into a table. Merging a row twice must do no harm.
 
-    They take turns in a fixed number of folders, so the log never grows and nothing is deleted.
+    A note lists their months, so a reader learns without a job whether anything is waiting.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slots: int = BATCHES_PER_MERGE):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.slots = slots
+        self._rows = f"{self.folder.path}/rows"
 
     def _state(self) -> dict:
-        return self.folder.read_note(_STATE_NOTE) or {"last": -1, "waiting": []}
-
-    def _update(self, **changes) -> None:
-        self.folder.write_note(_STATE_NOTE, self._state() | changes)
-
-    def _read(self, *names: str) -> DataFrame:
-        if "schema" not in (state := self._state()):
-            raise FileNotFoundError(f"no table at {self.folder.path}")
-        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
-        return reader.parquet(*(f"{self.folder.path}/{name}" for name in names))
+        return self.folder.read_note(_STATE_NOTE) or {"months": [], "batches": 0}
+
+    def months(self) -> list[date]:
+        """The snapshot dates of the waiting rows; none if there are none."""
+        return parse_dates(self._state()["months"])
+
+    def add(self, rows: DataFrame) -> list[date]:
+        """Store a batch, and return its snapshot dates."""
+        with materialized(rows) as batch:
+            if months := dates_in(batch):
+                batch.write.mode("append").parquet(self._rows)
+                state = {"since": time.time(), **self._state(), "schema": rows.schema.jsonValue()}
+                state["months"] = sorted({*state["months"], *map(str, months)})
+                state["batches"] += 1
+                self.folder.write_note(_STATE_NOTE, state)
+        return months
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless it is the last one over again."""
-        state = self._state()
-        if not _is_replay(batch_id, state["last"], self.folder.path):
-            slot = f"batch-{len(state['waiting'])}"
-            rows.write.mode("overwrite").parquet(f"{self.folder.path}/{slot}")
-            waiting = [*state["waiting"], slot]
-            self._update(last=batch_id, waiting=waiting, schema=rows.schema.jsonValue())
-
-    def is_full(self) -> bool:
-        """Whether it is time to merge."""
-        return len(self._state()["waiting"]) >= self.slots
+    def read(self) -> DataFrame:
+        """The waiting rows, of which there must be some."""
+        schema = StructType.fromJson(self._state()["schema"])
+        return self.spark.read.schema(schema).parquet(self._rows)
 
-    def waiting(self) -> DataFrame | None:
-        """The rows that have not been merged; ``None`` if no batch is waiting."""
-        slots = self._state()["waiting"]
-        return self._read(*slots) if slots else None
+    def is_due(self, batches: int = BATCHES_PER_MERGE, seconds: float = SECONDS_PER_MERGE) -> bool:
+        """Whether so many batches are waiting, or one has waited for so long."""
+        state, now = self._state(), time.time()
+        return state["batches"] >= batches or now - state.get("since", now) > seconds
 
     def mark_merged(self) -> None:
-        """Record that the waiting batches are part of the larger whole now."""
-        self._update(waiting=[])
+        """Record that the rows are part of the table now, and keep no second copy of them."""
+        self.read().limit(0).write.mode("overwrite").parquet(self._rows)
+        self.folder.write_note(_STATE_NOTE, None)
 
 
-class MergeTable(BatchLog):
+class MergeTable:
     """A table of rows that ``merge`` can combine in any grouping, such as totals per key.
 
-    A batch writes its own rows only, and reading merges them with the rest. Every so many batches
-    the merged rows are written, next to the previous ones, so a reader always finds a whole table.
+    A batch writes its own rows only, and reading merges them with the rest. Batches take turns in
+    a fixed number of folders. When those are full, the merged rows are written, next to the
+    previous ones, so a reader always finds a whole table.
     """
 
     def __init__(
@@ -81,22 +88,41 @@ class MergeTable(BatchLog):
         merge: Callable[[DataFrame], DataFrame],
         slots: int = BATCHES_PER_MERGE,
     ):
-        super().__init__(spark, path, slots)
+        self.spark = spark
+        self.folder = Folder(spark, path)
         self.merge = merge
+        self.slots = slots
+
+    def _state(self) -> dict:
+        return self.folder.read_note(_STATE_NOTE) or {"last": -1, "waiting": []}
+
+    def _update(self, **changes) -> None:
+        self.folder.write_note(_STATE_NOTE, self._state() | changes)
+
+    def _read(self, *names: str) -> DataFrame:
+        if "schema" not in (state := self._state()):
+            raise FileNotFoundError(f"no table at {self.folder.path}")
+        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in names))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch of rows in the form that ``merge`` returns."""
-        self.add(rows, batch_id)
-        if self.is_full():
-            name = "merged-1" if self._state().get("merged") == "merged-0" else "merged-0"
+        """Add a batch of rows in the form that ``merge`` returns, unless it is the last one again."""
+        state = self._state()
+        if not _is_replay(batch_id, state["last"], self.folder.path):
+            slot = f"batch-{len(state['waiting'])}"
+            rows.write.mode("overwrite").parquet(f"{self.folder.path}/{slot}")
+            state["waiting"].append(slot)
+            self._update(last=batch_id, waiting=state["waiting"], schema=rows.schema.jsonValue())
+        if len(state["waiting"]) >= self.slots:
+            name = "merged-1" if state.get("merged") == "merged-0" else "merged-0"
             self.read().write.mode("overwrite").parquet(f"{self.folder.path}/{name}")
             self._update(merged=name, waiting=[])
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
         state = self._state()
-        merged = self._read(*filter(None, [state.get("merged")]))
-        return self.merge(union_all([merged, self.waiting()])) if state["waiting"] else merged
+        merged, waiting = self._read(*filter(None, [state.get("merged")])), state["waiting"]
+        return self.merge(union_all([merged, self._read(*waiting)])) if waiting else merged
 
 
 class SnapshotAppender:
@@ -111,13 +137,20 @@ class SnapshotAppender:
         self.folder = Folder(spark, path)
         self.table_of = table_of
 
-    def _stage(self, name: str, rows: DataFrame) -> None:
-        table = self.table_of(name)
+    def _state(self) -> dict:
+        return {"last": -1, "appends": {}} | (self.folder.read_note(_STATE_NOTE) or {})
+
+    def _stage(self, name: str, rows: DataFrame) -> dict[str, tuple[int, int]]:
+        """Stage a table's rows, and return the rows that each of their snapshots has and will have."""
+        table, path = self.table_of(name), f"{self.folder.path}/{name}"
+        table.recover()
         table.declare(rows.schema)
         writer = rows.hint("rebalance", table.date_column).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").partitionBy(table.date_column).parquet(
-            f"{self.folder.path}/{name}"
-        )
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.partitionBy(table.date_column).parquet(path)
+        staged = self.spark.read.schema(rows.schema).parquet(path)
+        added = dict(staged.groupBy(table.date_column).count().collect())
+        return {str(day): (old, old + added[day]) for day, old in table.row_counts(added).items()}
 
     def _move_in(self, name: str) -> None:
         staged, table = Folder(self.spark, f"{self.folder.path}/{name}"), self.table_of(name)
@@ -126,12 +159,40 @@ class SnapshotAppender:
                 for file in staged.names(partition):
                     staged.move_into(f"{partition}/{file}", table.folder)
 
-    def append(self, batch_id: int, new_rows: Callable[[], Mapping[str, DataFrame]]) -> None:
-        """``new_rows`` gives the rows per table. It sees the tables as they were before."""
-        state = self.folder.read_note(_STATE_NOTE) or {"last": -1}
+    def append(
+        self, batch_id: int, new_rows: Callable[[], Mapping[str, DataFrame]]
+    ) -> dict[str, dict[date, tuple[int, int]]]:
+        """``new_rows`` gives the rows per table. It sees the tables as they were before.
+
+        Returns per table and snapshot that grew its rows before and after, the same in a replay.
+        """
+        state = self._state()
         if not _is_replay(batch_id, state["last"], self.folder.path):
             tables = new_rows()
-            concurrently(self.spark, [partial(self._stage, *table) for table in tables.items()])
-            state = {"last": batch_id, "tables": list(tables)}
+            jobs = [partial(self._stage, *table) for table in tables.items()]
+            counts, appends = dict(zip(tables, concurrently(self.spark, jobs))), state["appends"]
+            for name, days in counts.items():
+                appends[name] = Counter(appends.get(name)) + Counter(days.keys())
+            state = {"last": batch_id, "tables": counts, "appends": appends}
             self.folder.write_note(_STATE_NOTE, state)
         concurrently(self.spark, [partial(self._move_in, name) for name in state["tables"]])
+        return {
+            name: {parse_date(day): tuple(rows) for day, rows in days.items()}
+            for name, days in state["tables"].items()
+        }
+
+    def compact(self, batches: int = BATCHES_PER_MERGE) -> None:
+        """Rewrite into files of an even size the snapshots that so many batches have added to.
+
+        A large snapshot waits until it has had half as many batches as it has files.
+        """
+        state = self._state()
+        for name, appends in state["appends"].items():
+            table = self.table_of(name)
+            many = [day for day, count in appends.items() if count >= batches]
+            if many:
+                table.recover()
+            if due := [day for day in many if 2 * appends[day] >= table.file_count(day)]:
+                table.rewrite(due, lambda rows: rows)
+                state["appends"][name] = {day: n for day, n in appends.items() if day not in due}
+                self.folder.write_note(_STATE_NOTE, state)

@@ -1,14 +1,22 @@
 """CSV files that branches drop, each with a layout of its own, held as a table of lines."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.csv_fields import common_type, field_at, narrowest_type, split_fields
 from riskmart.functions.features import recode
 from riskmart.sources.feeds import FEEDS, Feed
-from riskmart.sources.workspace import materialize
+from riskmart.sources.workspace import Store, materialize
 
 OK, MISSING_COLUMNS, UNKNOWN_FEED = "ok", "missing_columns", "unknown_feed"
+TOO_FEW_FIELDS, TOO_MANY_FIELDS = "too_few_fields", "too_many_fields"
+
+Layouts = Mapping[str, Sequence[str]]
+"""The columns that a file must have, by the name of the feed that it claims to be."""
+
+FEED_LAYOUTS: Layouts = {feed.name: feed.columns for feed in FEEDS}
 
 LINES_PER_BLOCK = 200_000
 """Lines meet their header block by block, so that no task has to take a large file whole."""
@@ -16,43 +24,46 @@ LINES_PER_BLOCK = 200_000
 _BLOCK = ["file_id", "block"]
 
 
-def read_lines(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
-    """The numbered lines of a feed's files, as ``BranchFiles`` takes them. Paths are the ids.
+def scan_lines(text: DataFrame, feed_name: str) -> DataFrame:
+    """The rows of Spark's text reader, batch or stream, with the file and split of each."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.lit(feed_name).alias("feed"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(scanned: DataFrame, store: Store = materialize) -> DataFrame:
+    """The scanned lines of whole files, numbered as ``BranchFiles`` takes them. Paths are the ids.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and continues from
     the line counts of the splits before it. The lines are written down first, because a second
     scan may cut other splits if executors have come or gone.
     """
     split = ["file_id", "split"]
-    lines = materialize(
-        spark.read.text(str(path)).select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = store(scanned.withColumn("place", F.monotonically_increasing_id()))
     lines_upto = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select(*split, (lines_upto - F.col("last_place")).alias("shift"))
     )
-    return lines.join(materialize(shifts), split).select(
-        "file_id",
-        (F.col("place") + F.col("shift")).alias("line_no"),
-        F.lit(feed_name).alias("feed"),
-        "line_text",
-    )
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    return lines.join(store(shifts), split).select("file_id", line_no, "feed", "line_text")
+
+
+def read_lines(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
+    """The numbered lines of a feed's files."""
+    return number_lines(scan_lines(spark.read.text(str(path)), feed_name))
 
 
 def _is_data() -> Column:
     return F.col("line_no") > F.col("header_line_no")
 
 
-def _verdict() -> dict[str, Column]:
-    """How a file's ``header`` compares with the columns that its ``feed`` requires."""
-    required = recode(F.col("feed"), {feed.name: F.lit(feed.columns) for feed in FEEDS})
+def _verdict(required: Column) -> dict[str, Column]:
+    """How a file's ``header`` compares with the columns that its feed requires."""
     named = F.array_remove("header", "")
     missing, extra = F.array_except(required, named), F.array_except(named, required)
     status = F.when(required.isNull(), UNKNOWN_FEED).when(F.size(missing) > 0, MISSING_COLUMNS)
@@ -70,7 +81,15 @@ class BranchFiles:
     once and written down. Spark then broadcasts them if they are few, and no line is shuffled.
     """
 
-    def __init__(self, lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK):
+    def __init__(
+        self,
+        lines: DataFrame,
+        lines_per_block: int = LINES_PER_BLOCK,
+        layouts: Layouts = FEED_LAYOUTS,
+        store: Store = materialize,
+    ):
+        columns = {feed: F.lit(list(names)) for feed, names in layouts.items()}
+        self._required = recode(F.col("feed"), columns)
         filled = lines.where(F.trim("line_text") != "").withColumn(
             "block", F.expr(f"line_no div {lines_per_block:d}")
         )
@@ -79,7 +98,7 @@ class BranchFiles:
         )
         top = F.min("first").over(Window.partitionBy("file_id"))
         self._lines = filled.drop("feed")
-        self._headers = materialize(
+        self._headers = store(
             first_lines.withColumn("top", top).select(
                 *_BLOCK,
                 "top.feed",
@@ -121,7 +140,7 @@ class BranchFiles:
 
     def header_verdicts(self) -> DataFrame:
         """Each file's status, with its missing and extra columns. Only headers are looked at."""
-        verdict = _verdict()
+        verdict = _verdict(self._required)
         headers = self._headers.where("holds_header").withColumns(verdict)
         return headers.select("file_id", "feed", *verdict)
 
@@ -138,9 +157,31 @@ class BranchFiles:
         )
         return self.header_verdicts().join(counts, "file_id")
 
+    def records(self) -> DataFrame:
+        """Every data line with its file's ``feed``, its ``fields`` and its ``fault``, if it has one.
+
+        That is its file's status, or else a number of fields that differs from the header's. ``at``
+        lists where the feed's columns are among the fields; of a repeated name the first counts.
+        """
+        at = F.transform(self._required, lambda name: F.array_position("header", name) - 1)
+        files = self._headers.select(
+            *_BLOCK,
+            "feed",
+            "header_line_no",
+            _verdict(self._required)["status"].alias("status"),
+            F.size("header").alias("width"),
+            at.cast("array<int>").alias("at"),
+        )
+        status, surplus = F.col("status"), F.size("fields") - F.col("width")
+        fault = F.when(status != OK, status).when(surplus < 0, TOO_FEW_FIELDS)
+        fault = fault.when(surplus > 0, TOO_MANY_FIELDS).alias("fault")
+        lines = self._split(files).where(_is_data())
+        return lines.select("file_id", "line_no", "feed", "line_text", "fields", "at", fault)
+
     def rows_of(self, feed: Feed) -> DataFrame:
         """The data lines of the feed's acceptable files, with its columns found by header name."""
-        accepted = self._headers.where((F.col("feed") == feed.name) & (_verdict()["status"] == OK))
+        is_ok = _verdict(self._required)["status"] == OK
+        accepted = self._headers.where((F.col("feed") == feed.name) & is_ok)
         places = F.array(*(F.array_position("header", name) - 1 for name in feed.columns))
         layouts = accepted.select(*_BLOCK, "header_line_no", places.cast("array<int>").alias("at"))
         values = [

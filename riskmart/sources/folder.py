@@ -58,6 +58,10 @@ class Folder:
         """The bytes of all files in an existing subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def file_count(self, name: str) -> int:
+        """The number of files in an existing subfolder."""
+        return self._files.getContentSummary(self._child(name)).getFileCount()
+
     def any_data_file(self, name: str) -> str | None:
         """The path of one data file in an existing subfolder, without listing all of them."""
         entries = self._files.listStatusIterator(self._child(name))

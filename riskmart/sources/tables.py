@@ -2,7 +2,8 @@
 
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -19,6 +20,8 @@ _REWRITE_NOTE = "_rewrite.json"
 _PARAMETERS_NOTE = "_parameters.json"
 _COVERED_NOTE = "_covered.json"
 _BATCH_ID = "batch_id"
+_STAGED = "_staged-"
+_UNFINISHED = "unfinished"
 
 _schema_lock = threading.Lock()
 """Jobs for different dates of one table may run side by side, and share its schema note."""
@@ -74,10 +77,10 @@ class DatedTable:
         with _schema_lock:
             self._merge_schema(incoming)
 
-    def _merge_schema(self, incoming: StructType) -> None:
+    def _merge_schema(self, incoming: StructType, *, afresh: bool = False) -> None:
         note = self.folder.read_note(_SCHEMA_NOTE)
         known = {field.name: field.dataType for field in StructType.fromJson(note)} if note else {}
-        columns = dict(known)
+        columns = {} if afresh else dict(known)
         for field in incoming:
             stored_type = columns.setdefault(field.name, field.dataType)
             if stored_type.simpleString() != field.dataType.simpleString():
@@ -131,23 +134,40 @@ class SnapshotTable(DatedTable):
             self.folder.ensure(self._partition(day))
 
     def parameters(self) -> dict:
-        """What ``pin`` last recorded; nothing for a table that depends on no parameters."""
-        return self.folder.read_note(_PARAMETERS_NOTE) or {}
+        """What the table is built with; nothing for a table that depends on no parameters."""
+        note = self.folder.read_note(_PARAMETERS_NOTE) or {}
+        return {name: value for name, value in note.items() if name != _UNFINISHED}
+
+    def check_parameters(self, parameters: dict, dates: Iterable[DateLike]) -> None:
+        """Raise ``ValueError`` if any snapshot besides ``dates`` may be built with other ones."""
+        note = self.folder.read_note(_PARAMETERS_NOTE) or {}
+        if not note.items() <= parameters.items() and set(self.dates()) - set(parse_dates(dates)):
+            state = "was being rebuilt" if _UNFINISHED in note else "was built"
+            raise ValueError(
+                f"{self.path} {state} with {self.parameters()}. To use {parameters}, "
+                "rebuild all of its snapshots, or use another folder"
+            )
 
     def pin(self, parameters: dict, dates: Iterable[DateLike]) -> None:
-        """Record the parameters that the snapshots of ``dates`` are about to be built with.
+        """Record the parameters of the snapshots of ``dates``, after ``check_parameters``."""
+        self.check_parameters(parameters, dates)
+        if self.folder.read_note(_PARAMETERS_NOTE) != parameters:
+            self.folder.write_note(_PARAMETERS_NOTE, parameters)
+
+    @contextmanager
+    def built_with(self, parameters: dict, dates: Iterable[DateLike]) -> Iterator[None]:
+        """``pin`` for a block that builds the snapshots.
 
-        Raises ``ValueError`` if that would leave other snapshots built with different ones.
+        A change of parameters is marked as unfinished until the block ends. So if the job dies
+        with only some snapshots replaced, no later run adds to the mixture.
         """
-        pinned = self.parameters()
-        if pinned == parameters:
-            return
-        if pinned and set(self.dates()) - set(parse_dates(dates)):
-            raise ValueError(
-                f"{self.path} was built with {pinned}, not {parameters}: "
-                "rebuild all of its snapshots, or use another folder"
-            )
-        self.folder.write_note(_PARAMETERS_NOTE, parameters)
+        dates = parse_dates(dates)
+        changes = not self.parameters().items() <= parameters.items()
+        self.check_parameters(parameters, dates)
+        if changes:
+            self.pin(parameters | {_UNFINISHED: True}, dates)
+        yield
+        self.pin(parameters, dates)
 
     def replace(
         self,
@@ -162,12 +182,17 @@ class SnapshotTable(DatedTable):
         Other snapshots are not touched. A date without rows ends as an empty, readable snapshot.
         Sparse tables may turn ``keep_empty`` off. Such a date then gets no folder, but is noted as
         covered, and reads as empty all the same.
+
+        The rows may have more or fewer columns than other snapshots. If they replace all snapshots,
+        the table takes on their columns and types, and forgets any others.
         """
-        dates = parse_dates(dates)
-        self.declare(rows.schema)
+        dates, stored = parse_dates(dates), set(self.dates())
+        replaces_all = bool(stored) and stored <= set(dates)
+        if not replaces_all:
+            self.declare(rows.schema)
         if not dates:
             return
-        old_files = {day: self._any_file(day) for day in self.stored_among(dates)}
+        old_files = {day: self._any_file(day) for day in sorted(stored.intersection(dates))}
         self._overwrite_partitions(rows.where(dated(dates, self.date_column)), rebalance)
 
         # Spark leaves a partition alone when it has no rows for it, so an old file is still there.
@@ -182,6 +207,9 @@ class SnapshotTable(DatedTable):
             self.folder.write_note(_COVERED_NOTE, sorted(map(str, self._covered() | set(dates))))
         nothing = rows.drop(self.date_column).limit(0)
         concurrently(self.spark, [partial(self._put, nothing, day) for day in rowless])
+        if replaces_all:
+            with _schema_lock:
+                self._merge_schema(rows.schema, afresh=set(self.dates()) <= set(dates))
 
     def rewrite(self, dates: Iterable[DateLike], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the snapshots of ``dates`` by a function of the rows that they hold now.
@@ -195,7 +223,7 @@ class SnapshotTable(DatedTable):
             return
         rows = change(self.read(self.stored_among(dates)))
         self.declare(rows.schema)
-        name = f"_staged-{uuid.uuid4().hex}"
+        name = f"{_STAGED}{uuid.uuid4().hex}"
         with self.folder.staging(name) as staged:
             rows.write.parquet(f"{staged}/rows")
             self.folder.write_note(_REWRITE_NOTE, {"rows": name, "dates": list(map(str, dates))})
@@ -211,6 +239,14 @@ class SnapshotTable(DatedTable):
             self.replace(staged, pending["dates"])
             self.folder.write_note(_REWRITE_NOTE, None)
 
+    def leftovers(self) -> list[str]:
+        """The paths of the staged copies that crashed rewrites have left behind."""
+        return [f"{self.path}/{name}" for name in self.folder.names() if name.startswith(_STAGED)]
+
+    def file_count(self, day: date) -> int:
+        """How many files a stored snapshot has."""
+        return self.folder.file_count(self._partition(day))
+
     def _any_file(self, day: date) -> str | None:
         return self.folder.any_data_file(self._partition(day))
 
@@ -253,7 +289,7 @@ class AppendTable(DatedTable):
         if 5 * self.folder.size(f"{partition}/{prefix}{oldest}") > 4 * self.folder.size(partition):
             return
         rows = self.read([day], before=batch_id).drop(self.date_column)
-        name = f"_staged-{uuid.uuid4().hex}"
+        name = f"{_STAGED}{uuid.uuid4().hex}"
         with self.folder.staging(name) as staged:
             rows.hint("rebalance").write.parquet(f"{staged}/rows")
             note = {"rows": name, "date": str(day), "batch": batch_id - 1}

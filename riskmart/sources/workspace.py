@@ -3,13 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.sources.folder import Folder
 
+Store = Callable[[DataFrame], DataFrame]
+"""Writes rows down and returns them as a table."""
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -54,3 +57,10 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with Folder(spark, _shared_folder(spark)).staging(_new_name("rows")) as folder:
         yield _written(rows, folder)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """A function like ``materialize``, all of whose tables go when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))

@@ -89,4 +89,5 @@ def stream_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
     for deliveries in zip(*(dealt(read_raw(spark, data_dir, name)) for name in schemas)):
         concurrently(spark, [partial(box.deliver, rows) for box, rows in zip(inboxes, deliveries)])
         job.start(interleaved(*(box.stream() for box in inboxes))).awaitTermination()
+    job.finish()
     return job.result().select(*TRAINING_VIEW)

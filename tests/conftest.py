@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from riskmart.plans.datamart import Datamart
 from riskmart.session import start_session
 from tests.odd_feeds import write_odd_feeds
-from tests.support import settings
+from tests.support import settings, short_backfill
 
 # The tests run thousands of tiny jobs, whose time goes into compiling code and starting chmod.
 SHORT_JOBS = {
@@ -83,3 +84,16 @@ def empty_dir(tmp_path_factory) -> str:
 def mart(spark, tmp_path) -> Datamart:
     """A datamart that holds nothing yet."""
     return Datamart(spark, str(tmp_path / "mart"))
+
+
+@pytest.fixture(scope="session")
+def short_original(spark, odd_dir, tmp_path_factory) -> Datamart:
+    """The ``short_backfill`` of the odd feeds, which no test may change."""
+    return short_backfill(Datamart(spark, str(tmp_path_factory.mktemp("short"))), odd_dir)
+
+
+@pytest.fixture
+def short(short_original, mart) -> Datamart:
+    """A copy of that to work on."""
+    shutil.copytree(short_original.root, mart.root)
+    return mart

@@ -7,10 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from riskmart.dates import month_starts
 from riskmart.frames import small_frame
-from riskmart.sources.feeds import Feed
+from riskmart.plans.backfill import backfill
+from riskmart.plans.datamart import Datamart, read_raw
+from riskmart.sources.feeds import FEEDS, Feed
 from riskmart.sql import statement
 
+SHORT_MONTHS = month_starts("2023-01-01", "2023-04-01")
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -91,6 +96,27 @@ def files_under(path: str) -> set[str]:
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
 
 
+def rewritten(before: set[str], mart: Datamart) -> dict[str, list[str]]:
+    """Per table, the months whose files are not the ones that were there before."""
+    changed = {tuple(file.split("/")[:2]) for file in before ^ files_under(mart.root)}
+    return {
+        table: sorted(folder[-10:-3] for name, folder in changed if name == table)
+        for table, _ in changed
+    }
+
+
+def raw_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four feeds of a folder as sources of a backfill."""
+    return {feed.name: read_raw(spark, data_dir, feed.raw) for feed in FEEDS}
+
+
+def short_backfill(mart: Datamart, sources: str | dict, **options) -> Datamart:
+    """Build four months, with labels in a loan's first month and features from its start."""
+    sources = raw_feeds(mart.spark, sources) if isinstance(sources, str) else sources
+    backfill(mart, sources, SHORT_MONTHS[0], SHORT_MONTHS[-1], **{"mob": 1, "offset": 1, **options})
+    return mart
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; the final one, if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -29,7 +29,14 @@ from riskmart.sources.csv import export_csv
 from riskmart.sources.feeds import ATTRIBUTES, FEEDS, FINANCIALS, LOANS
 from riskmart.sql import statement
 from tests.odd_feeds import SILENT_MONTH
-from tests.support import assert_matches_sql, assert_same_rows, delivery, files_under, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    delivery,
+    files_under,
+    rewritten,
+    rows_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -51,15 +58,6 @@ def copy(built, mart):
     return mart
 
 
-def rewritten(before: set[str], mart: Datamart) -> dict[str, list[str]]:
-    """Per table, the months whose files are not the ones that were there before."""
-    changed = {tuple(file.split("/")[:2]) for file in before ^ files_under(mart.root)}
-    return {
-        table: sorted(folder[-10:-3] for name, folder in changed if name == table)
-        for table, _ in changed
-    }
-
-
 @pytest.mark.parametrize("name", TABLES)
 def test_every_stored_table(built, odd_dir, name):
     assert_matches_sql(built.read(name), odd_dir, statement(name))

@@ -101,6 +101,26 @@ def test_later_snapshots_may_add_columns_but_not_change_types(table, rows):
         table.replace(rows((MARCH, "c")).withColumn("value", F.lit(1)), [MARCH])
 
 
+def test_replacing_all_snapshots_may_change_and_drop_columns(table, rows):
+    numbered = rows((JANUARY, "a")).withColumns({"value": F.lit(1), "note": F.lit("n")})
+    table.replace(numbered, table.dates())
+    assert_same_rows(table.read(), [(JANUARY, 1, "n")])
+    table.replace(numbered.drop("value"), table.dates())
+    assert_same_rows(table.read(), [(JANUARY, "n")])
+
+
+def test_nothing_is_added_to_a_table_whose_change_of_parameters_died(table):
+    table.pin({"dpd": 30}, table.dates())
+    with pytest.raises(OSError), table.built_with({"dpd": 60}, table.dates()):
+        raise OSError("died")
+    for dpd in (30, 60):
+        with pytest.raises(ValueError, match="was being rebuilt"):
+            table.pin({"dpd": dpd}, [MARCH])
+    with table.built_with(table.parameters(), table.dates()):
+        pass
+    table.pin({"dpd": 60}, [MARCH])
+
+
 def test_rewrites_follow_each_other_and_leave_no_staged_copy(table):
     table.rewrite([JANUARY], lambda stored: stored.distinct())
     table.rewrite([JANUARY, FEBRUARY], lambda stored: stored.replace("b", "B"))
@@ -164,7 +184,8 @@ def test_an_append_that_dies_while_moving_files_is_finished(spark, table, rows,
         patch.setattr(Folder, "move_into", move_one_and_die)
         appender.append(0, lambda: {"table": new})
     for _ in range(2):
-        appender.append(0, lambda: {"table": new})
+        grown = appender.append(0, lambda: {"table": new})
+        assert grown == {"table": {JANUARY: (2, 3), MARCH: (0, 1)}}
     assert table.row_counts(table.dates()) == {JANUARY: 3, FEBRUARY: 1, MARCH: 1}
 
 
