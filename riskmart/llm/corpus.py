@@ -1,9 +1,11 @@
 """What the corpus operators share on the Spark side: passes over texts, and stored steps."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,6 +44,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _WithCode:
+    """Unpickles as the wrapped value, together with the code of its class."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def shared_with_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size, even to executors that do not have this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def batch_of(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, numpy arrays or lists as a batch with the types of the schema."""
     arrays = [

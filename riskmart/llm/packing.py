@@ -67,9 +67,10 @@ def cut_pieces(
 
     Returns per piece ``doc_id``, ``start`` (its document's ids before it), ``length``,
     ``doc_tokens`` and ``token_ids`` (little-endian unsigned 32-bit integers). Every row is a
-    document, whether its id is null or repeated. A null or empty text is the end id alone.
+    document, whether its id is null or repeated. A null or empty text is the end id alone. Time
+    is linear in the length of a text, which one task holds whole, at some 20 times its size.
     """
-    encode = Encoder(tokenizer_path, end_id)
+    encode = Encoder(tokenizer_path, end_id).per_worker(docs.sparkSession)
 
     def cut(texts: Texts, _: pa.RecordBatch) -> tuple:
         ids, offsets = encode(texts)
@@ -98,12 +99,13 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_LENGTH)
     the result does not depend on how the input is partitioned. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    group_column = "_" * max(map(len, pieces.columns)) + "group"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         current = bins = None
         for batch in batches:
             sequences, offsets = [], []
-            for group, length in zip(batch["_group"].to_pylist(), batch["length"].to_pylist()):
+            for group, length in zip(batch[group_column].to_pylist(), batch["length"].to_pylist()):
                 if group != current:
                     current, bins = group, FirstFit(capacity)
                 number, offset = bins.place(length)
@@ -112,8 +114,10 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_LENGTH)
             yield [*batch.columns[:-1], sequences, offsets]
 
     lot = F.xxhash64("doc_id", "start", "doc_tokens")
-    grouped = pieces.withColumn("_group", F.pmod(lot, F.lit(groups))).repartition("_group")
-    longest_first = grouped.sortWithinPartitions("_group", F.desc("length"), lot)
+    grouped = pieces.withColumn(group_column, F.pmod(lot, F.lit(groups)).cast("int"))
+    # Hashing the groups' numbers would give some tasks several of them, and others none.
+    one_each = grouped.repartitionById(groups, group_column)
+    longest_first = one_each.sortWithinPartitions(group_column, F.desc("length"), lot)
     placed = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
     return map_batches(longest_first, pack, placed)
 

@@ -127,6 +127,10 @@ class Texts:
         buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole text, as it would have as a word; 0 for an empty one."""
+        return Words(self, self.offsets[:-1], self.offsets[1:], np.arange(len(self) + 1)).hashes()
+
     def words(self, word_bytes=NOT_SPACE) -> "Words":
         """The longest runs of the bytes that a table of 256 zeros and ones marks."""
         inside = np.frombuffer(self.data.translate(word_bytes), bool)

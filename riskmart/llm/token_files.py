@@ -12,7 +12,7 @@ The manifest is written last, so a folder without one is unfinished.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import partial
 
@@ -44,7 +44,7 @@ def _locate(folder: str, shard: int) -> tuple[FileSystem, str]:
 
 
 def _write_shard(
-    folder: str, encode: Encoder, id_width: int, batches: Iterator[pa.RecordBatch]
+    folder: str, encode: Callable, id_width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
     """Stream one sorted partition into its files.
 
@@ -78,7 +78,8 @@ def write_token_files(
 
     Every row becomes a document, repeated ones too; a null or empty text is the end id alone. Null
     ids come first, and equal ids are ordered by a hash of their text. No rows give an empty
-    corpus. Raises ``FileExistsError`` if the folder holds anything.
+    corpus. Time is linear in the length of a text, which one task holds whole, at some 20 times its
+    size. Raises ``FileExistsError`` if the folder holds anything.
     """
     target = Folder(docs.sparkSession, folder)
     if target.names():
@@ -88,7 +89,7 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(doc_id(), text_bytes().alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_shard, target.ensure(), encode, id_width)
+    write = partial(_write_shard, target.ensure(), encode.per_worker(docs.sparkSession), id_width)
     with materialized(map_batches(ordered, write, _SHARD)) as shards:
         in_one_corpus = shards.withColumn("corpus", F.lit(0))
         summed = running_totals(in_one_corpus, ["corpus"], "shard", ["tokens"])

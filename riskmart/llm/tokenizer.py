@@ -3,15 +3,18 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskmart.llm.texts import NOT_SPACE, Memo, Texts, offsets_of
+from riskmart.llm.corpus import shared_with_workers
+from riskmart.llm.texts import NOT_SPACE, Texts, offsets_of
+from riskmart.llm.word_cache import WordCache
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -19,6 +22,7 @@ ID_TYPE = np.dtype("<u4")
 """Token ids travel between operators as bytes: little-endian unsigned 32-bit integers."""
 
 _WORDS_PER_CALL = 128
+_CALLS_PER_BATCH = 16
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -44,27 +48,30 @@ def _encodes_words_alone(definition: dict) -> bool:
     )
 
 
-def _word_ends(texts: Texts) -> np.ndarray:
-    """The ASCII white space that surely follows something else than white space.
+def _ends_in_word(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the bytes before each end surely close with something else than white space.
 
-    That is after a visible ASCII character, or after a two-byte character from U+00C0 on.
+    That is a visible ASCII character, or a two-byte character from U+00C0 on.
     """
-    data = texts.bytes
-    spaces = np.flatnonzero(~np.frombuffer(texts.data.translate(NOT_SPACE), bool)[2:]) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    last, lead = data[ends - 1], data.take(ends - 2, mode="clip")
+    return ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF) & (last >= 0x80))
 
 
-def _ends_word(part: bytes) -> bool:
-    """The test of ``_word_ends``, for the end of one part."""
-    return 0x20 < part[-1] < 0x7F or (len(part) > 1 and 0xC3 <= part[-2] <= 0xDF)
+def _word_ends(texts: Texts) -> np.ndarray:
+    """Where no token can reach across: white space after a word, and a stop after a letter."""
+    data = texts.bytes
+    spaces = np.flatnonzero(~np.frombuffer(texts.data.translate(NOT_SPACE), bool)[2:]) + 2
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    folded = data[stops - 1] | 0x20
+    after_letter = (folded >= ord("a")) & (folded <= ord("z"))
+    return np.append(spaces[_ends_in_word(data, spaces)], stops[after_letter])
 
 
 class Encoder:
     """Encodes texts without special tokens, and appends ``end_id`` to each.
 
     Where the tokenizer allows it, texts are cut at the ends of words and the library encodes each
-    distinct word once per task. That gives the same ids many times faster.
+    word only when it is not in a cache. That gives the same ids many times faster.
     """
 
     def __init__(self, tokenizer_path: str | None = None, end_id: int = 0):
@@ -72,52 +79,63 @@ class Encoder:
         self.end_id = end_id
         self.by_word = _encodes_words_alone(json.loads(self.definition))
         self.tokenizer = None
-        self.memo = None
+        self.encode_parts = None
         self.token_bytes = None
 
     def largest_id(self) -> int:
         """The largest id that can occur."""
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
+    def per_worker(self, spark: SparkSession) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
+        """The same function for tasks. A worker loads it once, and keeps its cache between them."""
+        shared = shared_with_workers(spark, self)
+        return lambda texts: shared.value(texts)
+
     def _load(self) -> None:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo = Memo(self._encode_words) if self.by_word else Memo(self._encode, capacity=0)
+        self.encode_parts = WordCache(self._encode_words) if self.by_word else self._encode
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _ids(self, strings: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(strings), 256):
-            batch = strings[first : first + 256]
+    def _ids(self, parts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of all parts in a row, and where those of each part start."""
+        strings, found = [part.decode(errors="replace") for part in parts], []
+        for first in range(0, len(strings), _CALLS_PER_BATCH):
+            batch = strings[first : first + _CALLS_PER_BATCH]
             encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            yield from (encoding.ids for encoding in encodings)
-
-    def _encode(self, parts: list[bytes]) -> list[bytes]:
-        strings = [part.decode(errors="replace") for part in parts]
-        return [np.array(ids, ID_TYPE).tobytes() for ids in self._ids(strings)]
+            found += (encoding.ids for encoding in encodings)
+        return np.fromiter(chain.from_iterable(found), ID_TYPE), offsets_of(list(map(len, found)))
+
+    def _encode(self, parts: pa.Array) -> pa.Array:
+        return id_bytes(*self._ids(Texts.of(parts)))
+
+    def _encode_joined(self, parts: pa.Array) -> pa.Array:
+        """``_encode`` of parts strung together, cut apart by the bytes that each id stands for."""
+        words = Texts.of(parts)
+        calls = np.append(words.offsets[:-1:_WORDS_PER_CALL], len(words.data))
+        ids, _ = self._ids(Texts(words.data, calls))
+        reached = offsets_of(self.token_bytes[ids])
+        # The sizes differ if a text is not valid UTF-8, or the vocabulary lacks one of its bytes.
+        if reached[-1] == len(words.data) == len(words.data.decode(errors="replace").encode()):
+            return id_bytes(ids, np.searchsorted(reached, words.offsets))
+        return self._encode(parts)
 
-    def _encode_words(self, parts: list[bytes]) -> list[bytes]:
+    def _encode_words(self, parts: pa.Array) -> pa.Array:
         """Like ``_encode``, with far fewer calls, whose overhead is as large as a word's work.
 
-        Parts that start with white space and end in something else are strung together. The ids
-        are cut apart again by the number of bytes that each stands for.
+        Parts that start with white space and end in something else can be strung together.
         """
-        inner = [part for part in parts if part[0] in b" \n" and _ends_word(part)]
-        groups = (inner[n : n + _WORDS_PER_CALL] for n in range(0, len(inner), _WORDS_PER_CALL))
-        strings = [b"".join(group).decode(errors="replace") for group in groups]
-        ids = np.fromiter(chain.from_iterable(self._ids(strings)), ID_TYPE)
-        reached, edges = offsets_of(self.token_bytes[ids]), offsets_of(list(map(len, inner)))
-        # The sizes differ if a text is not valid UTF-8, or the vocabulary lacks one of its bytes.
-        known = {}
-        if reached[-1] == edges[-1] and sum(len(s.encode()) for s in strings) == edges[-1]:
-            known = dict(zip(inner, id_bytes(ids, np.searchsorted(reached, edges)).to_pylist()))
-        others = [part for part in parts if part not in known]
-        known.update(zip(others, self._encode(others)))
-        return list(map(known.get, parts))
+        words = Texts.of(parts)
+        first = words.bytes[words.offsets[:-1]]
+        inner = np.isin(first, list(b" \n")) & _ends_in_word(words.bytes, words.offsets[1:])
+        ids = [self._encode(parts.filter(~inner)), self._encode_joined(parts.filter(inner))]
+        places = np.where(inner, len(ids[0]) + np.cumsum(inner), np.cumsum(~inner)) - 1
+        return pa.concat_arrays(ids).take(places)
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset at which each text's ids start."""
@@ -128,7 +146,7 @@ class Encoder:
         if self.by_word:
             is_edge[_word_ends(texts)] = True
         edges = np.flatnonzero(is_edge)
-        parts = Texts.of(self.memo(texts.cut(edges), pa.large_binary()))
+        parts = Texts.of(self.encode_parts(texts.cut(edges)))
         offsets = parts.offsets[np.searchsorted(edges, texts.offsets)] // ID_TYPE.itemsize
         ids = np.insert(np.frombuffer(parts.data, ID_TYPE), offsets[1:], self.end_id)
         return ids, offsets + np.arange(len(offsets))

@@ -12,11 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from riskmart.llm.packing import FirstFit, pack_documents, padded_sequences
+from riskmart.llm.packing import FirstFit, cut_pieces, pack_documents, pack_pieces, padded_sequences
 from riskmart.llm.texts import Texts
 from riskmart.llm.token_counts import LongestMatch, WordPieces, count_tokens
 from riskmart.llm.token_files import read_token_files, write_token_files
 from riskmart.llm.tokenizer import Encoder
+from riskmart.llm.word_cache import WordCache
 from tests.llm import brute_force
 from tests.llm.conftest import ODD, prose
 from tests.support import assert_same_rows
@@ -29,9 +30,26 @@ def test_encoding_word_by_word_changes_no_id(file):
     path, draw = f"{os.environ['TOKENIZER_DIR']}/{file}", random.Random(0)
     pieces = [*"aé1. \n\t\r\x0b\x1c\x85  中😀'", "'s", "'ll", " the", "<|endoftext|>"]
     docs = [(0, "".join(draw.choices(pieces, k=draw.randrange(12)))) for _ in range(3000)] + ODD
-    ids, offsets = Encoder(path)(Texts.of(pa.array([text for _, text in docs])))
-    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
-    assert found == brute_force.token_ids(docs, path)
+    docs += [(0, "it's, Z.,'d. a.'s `.{, 1,5 é.")]
+    encode = Encoder(path)
+    for block in (docs[:1500], docs, [(0, "")]):
+        ids, offsets = encode(Texts.of(pa.array([text for _, text in block])))
+        found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+        assert found == brute_force.token_ids(block, path)
+
+
+@pytest.mark.parametrize("entries", [1, 30, 10_000])
+def test_the_cache_is_exact_however_often_it_collides_or_fills_up(entries):
+    def doubled(words):
+        asked.extend(words.to_pylist())
+        return pa.array([2 * word for word in words.to_pylist()], pa.large_binary())
+
+    draw, asked, cache = random.Random(entries), [], WordCache(doubled, entries)
+    for _ in range(50):
+        words = [b"%d" % draw.randrange(60) * draw.choice([1, 1, 20]) for _ in range(20)]
+        assert cache(pa.array(words, pa.large_binary())).to_pylist() == [2 * w for w in words]
+    # There are 120 different words, of which a few may keep taking each other's slot.
+    assert entries < 120 or len(asked) < 150
 
 
 def test_files_hold_the_ids_in_order_and_read_back(spark, corpus, tmp_path):
@@ -91,6 +109,12 @@ def test_packing_keeps_every_id_once_and_leaves_little_room(corpus):
         assert row.token_ids == own + brute_force.as_bytes(padding)
 
 
+def test_groups_are_packed_apart_and_carry_columns_of_any_name(corpus):
+    pieces = cut_pieces(corpus([(n, "a b") for n in range(50)])).selectExpr("*", "'x' AS _group")
+    packed = pack_pieces(pieces, groups=3).select("sequence_id", "_group").distinct()
+    assert_same_rows(packed, [(group << 32, "x") for group in range(3)])
+
+
 def test_repeated_rows_are_all_packed(corpus):
     packed = pack_documents(corpus([(1, None)] * 3))
     assert_same_rows(packed.select("sequence_id", "offset"), [(0, 0), (0, 1), (0, 2)])
