@@ -4,8 +4,11 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-GAP_COST = 0.25
-"""What a chain pays per word that it skips, in either text. A matched word earns 1."""
+GAP_COST = 0.04
+"""What a chain pays per word that it skips, in either text. A matched word earns 1.
+
+So a lone seed reaches across 75 edited words. Alignment decides whether those are alike.
+"""
 
 _MAX_EDIT_WORDS = 8
 _MIN_GAP_IDENTITY = 0.7

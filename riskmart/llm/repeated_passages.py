@@ -44,14 +44,17 @@ from riskmart.llm.texts import (
 
 MIN_WORDS = 50
 
-SEED_WORDS = 8
-"""The words of a seed, and the seeds of a window: any 15 shared words in a row hold a seed."""
+SEED_WORDS, SEED_WINDOW = 6, 5
+"""The words of a seed, and of how many in a row one is kept: any 10 shared words hold a seed.
+
+Shorter runs hold one by chance, such as every other run of seven words between two edits.
+"""
 
 MARGIN_BYTES = 640
 """How much is fetched at first beyond the outermost seeds of a chain. It grows as needed."""
 
 _TANDEM_WORDS = 32
-_MAX_SEED_GAP = 40
+_MAX_SEED_GAP = 75
 _LOW_HALF = (1 << 32) - 1
 _MAX_SIEVE_WORDS = 1 << 22
 _MAX_BYTES = (1 << 31) - 1
@@ -76,7 +79,7 @@ def _seeds(docs: DataFrame, *, first_only: bool) -> DataFrame:
     def select(texts: Texts, _: pa.RecordBatch) -> tuple:
         words = texts.lower().words()
         grams = gram_hashes(words.hashes(), SEED_WORDS)
-        positions = winnow(grams, words.room(), SEED_WORDS, SEED_WORDS)
+        positions = winnow(grams, words.room(), SEED_WORDS, SEED_WINDOW)
         owners = np.searchsorted(words.offsets, positions, side="right") - 1
         numbers = positions - words.offsets[owners]
         stretches = np.zeros_like(numbers) if first_only else numbers // _TANDEM_WORDS
@@ -123,10 +126,10 @@ def _run_lengths(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int
 def _chain_anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Chains from each document's anchors, which are its seeds with their first occurrences.
 
-    A chain is worth aligning if it spans half a passage, or if it is part of as long a run of
-    anchors without any gap as every exact passage leaves. All else is common phrases.
+    A chain is worth aligning if it bridges an edit, if it spans half a passage, or if it is part of
+    as long a run of anchors without a gap as every exact passage leaves. All else is stock phrases.
     """
-    exact_words = min_words - 2 * (SEED_WORDS - 1)
+    exact_words = min_words - 2 * (SEED_WINDOW - 1)
     fuzzy_words = min(min_words // 2, exact_words)
     for batch in batches:
         offsets, anchors = unnest(batch["anchors"])
@@ -135,7 +138,7 @@ def _chain_anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         starts = columns[0] >> 32
         ranges = ids, starts, starts + repeats + SEED_WORDS
         table = np.stack([ids, *columns, _run_lengths(*ranges, 0) >= exact_words])
-        table = table[:, _run_lengths(*ranges, _MAX_SEED_GAP) >= fuzzy_words]
+        table = table[:, _run_lengths(*ranges, _MAX_SEED_GAP) >= min(2 * SEED_WORDS, fuzzy_words)]
         if not table.size:
             continue
 
@@ -146,16 +149,15 @@ def _chain_anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         other_pair = (np.diff(ids) != 0) | (np.diff(sources) != 0)
         firsts, lasts = _runs(other_pair | (np.diff(shifts) != 0) | (np.diff(words) > SEED_WORDS))
         lengths = words[lasts] - words[firsts] + SEED_WORDS
-        columns = words[firsts], source_places[firsts] >> 32, lengths
-        matches = list(map(Match, *(column.tolist() for column in columns)))
+        matches = np.stack([words[firsts], source_places[firsts] >> 32, lengths], axis=1)
 
-        in_exact_run = np.maximum.reduceat(gapless, firsts)
+        stands_alone = (np.maximum.reduceat(gapless, firsts) > 0) | (lengths >= fuzzy_words)
+        pairs = np.stack(_runs(other_pair[firsts[1:] - 1]), axis=1)
         listed, opening, closing = [], [], []
-        for first, last in zip(*_runs(other_pair[firsts[1:] - 1])):
-            own = matches[first : last + 1]
+        for first, last in pairs[(pairs[:, 0] < pairs[:, 1]) | stands_alone[pairs[:, 0]]].tolist():
+            own = list(map(Match._make, matches[first : last + 1].tolist()))
             for chain in chains(own):
-                span = own[chain[-1]].start + own[chain[-1]].length - own[chain[0]].start
-                if span >= fuzzy_words or any(in_exact_run[first + index] for index in chain):
+                if len(chain) > 1 or stands_alone[first + chain[0]]:
                     listed.append([number for index in chain for number in own[index]])
                     opening.append(firsts[first + chain[0]])
                     closing.append(lasts[first + chain[-1]])
@@ -292,7 +294,7 @@ def _in_passages(aligned: DataFrame, min_words: int) -> DataFrame:
 
 def _exact_runs(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """The word ranges that an exact passage can lie in: gapless anchors, and the words around."""
-    slack = SEED_WORDS - 1
+    slack = SEED_WINDOW - 1
     for batch in batches:
         offsets, anchors = unnest(batch["anchors"])
         if not len(anchors):
@@ -389,13 +391,15 @@ def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Words are separated by ASCII white space, with A to Z in lower case. A passage survives changed,
     added and missing words. Its parts may have different sources, and repeats within one document
-    do not count. Every word of an exact passage is found, given a ``min_words`` of 15 or more.
+    do not count. Every word of an exact passage is found, given a ``min_words`` of 10 or more. An
+    edited one needs two seeds, which 100 words nearly always keep if every eighth is changed.
 
     Returns one row per alignment: ``doc_id`` with ``start_word``, ``end_word`` and the byte range
     ``start``, ``end``; ``source_id`` with ``source_start``, ``source_end``; their ``identity``
     (the share of equal words); and the ``passage`` it belongs to (its first word) with its
     ``passage_words``. Null and short texts have none. Repeated rows are one document. Rows whose id
-    is null, or shared with another text, cannot be referred to and take no part.
+    is null, or shared with another text, cannot be referred to and take no part. One task holds a
+    text whole, at some 30 times its size.
     """
     texts = docs.select(doc_id(), text_bytes().alias("text")).where("doc_id is not null")
     with stored_steps() as store:

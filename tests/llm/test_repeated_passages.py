@@ -1,6 +1,7 @@
 """Chaining and alignment against brute force, and planted passages."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -128,5 +129,22 @@ def test_passages_of_long_words_are_followed_to_their_ends(corpus):
     assert {row.doc_id: row.removed_words for row in found} == {100: 0, 101: 70, 900: 0, 901: 70}
 
 
+def test_recall_of_edited_copies_by_the_rate_of_edits(corpus):
+    cases = [(length, every) for length in (100, 200) for every in (8, 10, 12, 15)]
+    docs, copies = [], {}
+    for number, (length, every) in enumerate(cases * 40):
+        source = prose(length, number)
+        copy = edited(source, *range(number // len(cases) % every, length, every))
+        docs += [(2 * number, source), (2 * number + 1, copy)]
+        copies[2 * number + 1] = (length, every), source.split(), copy.split()
+    found = Counter()
+    for row in find_repeated_passages(corpus(docs)).collect():
+        case, source, copy = copies[row.doc_id]
+        own, other = (words[row.start_word : row.end_word] for words in (copy, source))
+        assert row.identity == pytest.approx(sum(map(str.__eq__, own, other)) / len(own))
+        found[case] += len(own) >= 0.9 * len(copy)
+    assert all(found[case] >= 0.9 * 40 for case in cases), found
+
+
 def test_no_rows(corpus):
     assert remove_repeated_passages(corpus([])).collect() == []
