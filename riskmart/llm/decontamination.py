@@ -1,11 +1,13 @@
 """Benchmark passages in training documents, found by winnowing (Schleimer et al., 2003).
 
 Documents and benchmark items keep the smallest k-gram hash of each sliding window as their
-fingerprints. Any run of words that is as long as a window contains a fingerprint of both. Equal
-fingerprints are joined, and each hit is extended word by word to see how long the shared run is.
+fingerprints. Any run of words that is as long as a window contains a fingerprint of both. A
+document's fingerprints are joined with the distinct ones of the benchmark. Each hit is extended to
+the few whole windows around it, and those are joined with the benchmark's distinct windows. Neither
+join multiplies rows, so a phrase that many documents and many items share costs their sum.
 
-A fingerprint travels with the hashes of the words around it, so the texts are read once and never
-shuffled. A bitmap of bounded size holds back nearly all fingerprints that no item has.
+A fingerprint travels with the hashes of its windows, so the texts are read once and never shuffled.
+A bitmap of bounded size holds back nearly all fingerprints that no item has.
 """
 
 from dataclasses import dataclass
@@ -16,24 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.corpus import doc_id, flat_map_texts, map_texts, without_ids
-from riskmart.llm.texts import Texts, gram_hashes, lists, winnow
+from riskmart.llm.texts import Texts, combine, gram_hashes, lists, offsets_of, winnow
 from riskmart.sources.workspace import materialize
 
 WINDOW_WORDS = 10
 
 _WORD_BYTES = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
-_CONTEXT = "fingerprint long, before array<long>, after array<long>"
+_PROBE = "fingerprint long, windows array<struct<start long, end long, window long>>"
 _MAX_BITMAP_WORDS = 1 << 22
-_DOCUMENT_EDGE, _ITEM_EDGE = 0, 1
 
 
 class _Fingerprints:
     """The fingerprints of a block of texts."""
 
-    def __init__(self, texts: Texts, window: int, edge: int):
+    def __init__(self, texts: Texts, window: int):
         words = texts.lower().words(_WORD_BYTES)
         self.hashes, self.room, self.offsets = words.hashes(), words.room(), words.offsets
-        self.window, self.edge = window, edge
+        self.window = window
 
     def width(self, run: int) -> int:
         """The words per gram. A run that is shorter than a window is looked for as a whole."""
@@ -44,41 +45,44 @@ class _Fingerprints:
         width = self.width(run)
         grams = gram_hashes(self.hashes, width)
         positions = winnow(grams, self.room, width, run - width + 1)
-        return positions, grams[positions]
+        return positions, grams[positions].view(np.int64)
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The text that each position lies in."""
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
-    def context(self, positions: np.ndarray, widths: np.ndarray) -> list[pa.Array]:
-        """The words before and after each gram, nearest first, as far as a window reaches."""
-        reach = np.arange(self.window - self.width(self.window))
+    def windows(self, starts: np.ndarray, run: int) -> np.ndarray:
+        """The hash of the ``run`` words from each start."""
+        return combine([self.hashes[starts + shift] for shift in range(run)]).view(np.int64)
+
+    def around(self, positions: np.ndarray, run: int) -> pa.Array:
+        """Per fingerprint, the ``start``, ``end`` and hash of each ``window`` that holds it."""
         owners = self.owners(positions)[:, None]
-        sides = []
-        for places in (positions[:, None] - 1 - reach, (positions + widths)[:, None] + reach):
-            inside = (places >= self.offsets[owners]) & (places < self.offsets[owners + 1])
-            words = np.where(inside, self.hashes.take(places, mode="clip"), self.edge)
-            offsets = np.arange(len(positions) + 1) * len(reach)
-            sides.append(lists(offsets, words.ravel().view(np.int64)))
-        return sides
+        starts = positions[:, None] - np.arange(run - self.width(run) + 1)
+        words = starts - self.offsets[owners]
+        whole = (words >= 0) & (starts + run <= self.offsets[owners + 1])
+        columns = words[whole], words[whole] + run, self.windows(starts[whole], run)
+        windows = pa.StructArray.from_arrays(columns, ["start", "end", "window"])
+        return lists(offsets_of(whole.sum(axis=1)), windows)
 
 
-def _item_fingerprints(items: DataFrame, window: int) -> DataFrame:
-    """Per fingerprint of an item: its ``width``, and the ``run`` that a hit must extend to."""
+def _item_hashes(items: DataFrame, window: int) -> DataFrame:
+    """The ``hash`` of each fingerprint and window of an item, whose windows are ``run`` long."""
 
-    def fingerprint(texts: Texts, _: pa.RecordBatch) -> tuple:
-        prints = _Fingerprints(texts, window, _ITEM_EDGE)
+    def hashes(texts: Texts, _: pa.RecordBatch) -> np.ndarray:
+        prints = _Fingerprints(texts, window)
         run_of_item = np.minimum(np.diff(prints.offsets), window)
         found = [np.zeros((4, 0), np.int64)]
         for run in np.unique(run_of_item[run_of_item > 0]).tolist():
-            positions, values = prints.select(run)
-            rows = np.broadcast_arrays(positions, values.view(np.int64), prints.width(run), run)
-            found.append(np.array(rows)[:, run_of_item[prints.owners(positions)] == run])
-        positions, values, widths, runs = np.concatenate(found, axis=1)
-        return prints.owners(positions), values, *prints.context(positions, widths), widths, runs
+            starts = np.flatnonzero(prints.room >= run)
+            kinds = prints.select(run), (starts, prints.windows(starts, run))
+            for is_window, (positions, values) in enumerate(kinds):
+                rows = np.broadcast_arrays(prints.owners(positions), values, run, is_window)
+                found.append(np.array(rows)[:, run_of_item[rows[0]] == run])
+        return np.concatenate(found, axis=1)
 
     carried = [F.col("item_id").cast("string")]
-    return flat_map_texts(items, carried, fingerprint, f"{_CONTEXT}, width int, run int").distinct()
+    return flat_map_texts(items, carried, hashes, "hash long, run int, is_window int")
 
 
 @dataclass(frozen=True)
@@ -108,42 +112,43 @@ def _scan(docs: DataFrame, sieve: _Sieve, window: int) -> DataFrame:
     """Per document, ``n_words`` and the ``probes``: its fingerprints that pass the sieve."""
 
     def scan(texts: Texts) -> tuple:
-        prints = _Fingerprints(texts, window, _DOCUMENT_EDGE)
-        found = [np.zeros((3, 0), np.int64)]
-        for run in sieve.runs:
+        prints, places, probes = _Fingerprints(texts, window), [], []
+        for run in sieve.runs or [window]:
             positions, values = prints.select(run)
-            rows = np.broadcast_arrays(positions, values.view(np.int64), prints.width(run))
-            found.append(np.array(rows)[:, sieve.passes(rows[1])])
-        positions, values, widths = np.unique(np.concatenate(found, axis=1), axis=1)
-        words = positions - prints.offsets[prints.owners(positions)]
-        columns = [pa.array(values), *prints.context(positions, widths), pa.array(words)]
-        probes = pa.StructArray.from_arrays(columns, ["fingerprint", "before", "after", "word"])
-        return np.diff(prints.offsets), lists(np.searchsorted(positions, prints.offsets), probes)
-
-    added = f"n_words long, probes array<struct<{_CONTEXT}, word long>>"
-    return map_texts(docs, [doc_id()], scan, added)
-
-
-def _agreeing(side: str) -> Column:
-    """How many words in a row the document and the item have in common on one side of a hit."""
-    differs = F.zip_with(side, f"item_{side}", lambda word, other: word != other)
-    return F.array_position(F.array_append(differs, True), True) - 1
-
-
-def _merged(spans: Column) -> Column:
-    """Sorted spans with those that overlap or touch made into one."""
-
-    def add(state: Column, span: Column) -> Column:
-        done, last = state["done"], state["last"]
-        apart = span["start"] > last["end"]
-        grown = last.withField("end", F.greatest(last["end"], span["end"]))
-        return F.struct(
-            F.when(apart, F.array_append(done, last)).otherwise(done).alias("done"),
-            F.when(apart, span).otherwise(grown).alias("last"),
-        )
+            passing = sieve.passes(values)
+            places.append(positions[passing])
+            columns = values[passing], prints.around(places[-1], run)
+            probes.append(pa.StructArray.from_arrays(columns, ["fingerprint", "windows"]))
+        places = np.concatenate(places)
+        order = np.argsort(places)
+        offsets = np.searchsorted(places[order], prints.offsets)
+        return np.diff(prints.offsets), lists(offsets, pa.concat_arrays(probes).take(order))
+
+    return map_texts(docs, [doc_id()], scan, f"n_words long, probes array<struct<{_PROBE}>>")
+
+
+def _hits(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, ...]:
+    """The scanned documents, the windows around their shared fingerprints, and the shared ones."""
+    hashes = materialize(_item_hashes(items, window))
+    prints = hashes.where("is_window = 0").selectExpr("hash AS fingerprint", "run").distinct()
+    prints = materialize(prints)
+    windows = hashes.where("is_window = 1").groupBy(F.col("hash").alias("window"))
+    windows = materialize(windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+    scanned = _scan(docs, _Sieve.of(prints), window)
+    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+    shared = scanned.select("row", F.inline("probes")).join(prints, "fingerprint", "left_semi")
+    extended = shared.select("row", F.inline("windows"))
+    return scanned, extended, extended.join(windows, "window")
+
 
-    start = F.struct(F.slice(spans, 1, 0).alias("done"), F.get(spans, 0).alias("last"))
-    return F.aggregate(spans, start, add, lambda end: F.array_append(end["done"], end["last"]))
+def _merged(starts: Column, ends: Column) -> Column:
+    """The union of spans whose starts and ends are each sorted by themselves, in linear time.
+
+    There is a gap wherever the n-th end comes before the start after the n-th.
+    """
+    opening = F.filter(starts, lambda start, n: (n == 0) | (start > F.get(ends, n - 1)))
+    closing = F.filter(ends, lambda end, n: (n == F.size(ends) - 1) | (end < F.get(starts, n + 1)))
+    return F.arrays_zip(opening.alias("start"), closing.alias("end"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -157,28 +162,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
     ``spans`` in words, the ``item_ids`` as sorted strings, and ``contaminated``. A null text has no
     words. Rows are judged one by one, so ids may be null or repeated. A repeated item is listed
     once, and one with a null id hits words but is not listed. Either table may be empty.
+    Windows are compared by 64-bit hashes. A text costs time in proportion to its words and hits,
+    and one task holds it whole, at some 20 times its size.
     """
-    prints = materialize(_item_fingerprints(items, window))
-    scanned = _scan(docs, _Sieve.of(prints), window)
-    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-
-    item_side = prints.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    joined = scanned.select("row", F.inline("probes")).join(item_side, "fingerprint")
-    extended = joined.withColumns(
-        {
-            "start": F.col("word") - _agreeing("before"),
-            "end": F.col("word") + F.col("width") + _agreeing("after"),
-        }
-    )
-    hits = (
-        extended.where(F.col("end") - F.col("start") >= F.col("run"))
-        .groupBy("row")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        .withColumn("spans", _merged(F.col("spans")))
+    scanned, _, shared = _hits(docs, items, window)
+    hits = shared.groupBy("row").agg(
+        *(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
+    hits = hits.select("row", "item_ids", _merged(F.col("start"), F.col("end")).alias("spans"))
     spans = F.coalesce("spans", F.array())
     none = F.lit(0).cast("long")
     n_hit = F.aggregate(spans, none, lambda words, span: words + span["end"] - span["start"])

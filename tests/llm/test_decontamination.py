@@ -1,10 +1,11 @@
 """Winnowing against a search for every window. The benchmark items are made up."""
 
 import random
+import time
 
 import pytest
 
-from riskmart.llm.decontamination import drop_contaminated, find_contamination
+from riskmart.llm.decontamination import _hits, drop_contaminated, find_contamination
 from tests.llm import brute_force
 from tests.llm.conftest import ODD, prose
 from tests.support import assert_same_rows, rows_of
@@ -34,6 +35,21 @@ def test_spans_in_a_long_text_and_the_documents_that_stay(corpus):
     assert rows_of(clean.select("doc_id")) == [(None,), (2,), (3,)]
 
 
+def test_a_stem_that_all_documents_and_items_share_multiplies_no_rows(corpus, shuffled):
+    stem, size = prose(9, 0), 1000
+    docs = corpus([(n, f"{prose(3, n)} {stem} {prose(3, n)}") for n in range(1, size)])
+    items = corpus([(n, f"{stem} {prose(6, n + size)}") for n in range(size)], "item_id")
+    _, extended, shared = _hits(docs, items, 10)
+    assert size < extended.count() < 30 * size and shared.isEmpty()
+
+
+def test_a_text_with_a_hundred_thousand_hits_takes_seconds(corpus):
+    started, hits = time.monotonic(), 100_000
+    found = find_contamination(corpus([(1, "a b c " * hits)]), corpus([(7, "A, b")], "item_id"))
+    summary = found.where("n_hit > 0").selectExpr("n_hit", "size(spans)", "spans[99].end")
+    assert rows_of(summary) == [(2 * hits, hits, 299)] and time.monotonic() - started < 60
+
+
 def test_either_table_may_be_empty(corpus):
     assert find_contamination(corpus([]), corpus([(1, "a")], "item_id")).collect() == []
     found = find_contamination(corpus([(1, "a b")]), corpus([], "item_id"))
