@@ -1,324 +1,102 @@
-"""Logistic context mixing: the probability of each bit of a word, from several predictors.
+"""Online logistic mixing of bit predictors, with gated weights and an adaptive probability map.
 
-Five predictors go by the counts of their context: the word so far, alone and with the word before
-it, and the last two, three and five bytes of the text together with a cue to the language. The cue
-is the text's latest accented letter or foreign script. A sixth predictor follows the text online,
-and expects the word that came after the last two words before. Their log odds are added with
-weights that a gate chooses, by the place in the word, how often its prefix was seen with and
-without the word before, and how well the sixth has been doing. An adaptive probability map then
-refines the result (Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression",
-2005).
+See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). All log
+odds are those of the bit that actually came. The other bit has the opposite inputs and so the
+opposite odds, which makes the two probabilities add up to one.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 
-from riskmart.llm.texts import (
-    Texts,
-    combine,
-    distinct_codes,
-    mix,
-    owners_of,
-    ranks_in,
-    segment_sums,
-)
+Predict = Callable[[np.ndarray], tuple[Sequence[np.ndarray], np.ndarray]]
+"""For the symbols of the given numbers, each input and the gate, as arrays with a row per bit."""
 
-PREFIX, PAIR = -2, -1
-"""Which of the contexts are the word so far, and that with the word before."""
+BACKOFF = np.float32(1.5)
+"""For how many observations the estimate of a coarser context counts in a finer one."""
 
-LEVELS = 9
-"""A cell is a context and a byte. Its totals count the bytes there that start with 0 to 8 of its
-bits."""
+LIMIT, KNOTS_PER_NAT, MAP_PRIOR = 12, 4, 200.0
+FIRST_EVIDENCE, LARGEST_STEP = 4.0, 0.25
 
-_ORDERS = (2, 3, 5)
-_CONTEXTS = len(_ORDERS) + 2
-_SPACE = 32
-_RECALLED_BYTES = 16
-_STREAKS = 4
-_FAMILIARITIES = 16
-_PLACES = 4
-_PAIR_COUNTS = (1, 4, 32)
-_MAPS = _PLACES * _FAMILIARITIES * (_STREAKS + 1)
-_GATES = _MAPS * (len(_PAIR_COUNTS) + 1)
-_CUE = 1 << 11
-_LAST_LATIN_LEAD = 0xC5
-_INPUTS = _CONTEXTS + 2
-_LIMIT = 12.0
-_KNOTS = 25
-_PRIOR = np.float32(0.1)
-_SLAB_BYTES = 2048
-_SHIFTS = np.arange(7, -1, -1, dtype=np.uint8)
-_LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
+_KNOTS = np.arange(-LIMIT * KNOTS_PER_NAT, LIMIT * KNOTS_PER_NAT + 1)[:, None] / KNOTS_PER_NAT
+_FIRST_SLAB, _SLAB = 32, 2048
 
-EXAMPLE = np.dtype([("inputs", "<f2", (_INPUTS, 8)), ("gates", "<i2", 8), ("bits", "u1", 8)])
-"""What the mixer learns from, per byte."""
 
+def refinements(same: np.ndarray, other: np.ndarray, finer: Iterable[tuple]) -> list[np.ndarray]:
+    """The log odds by some positive counts, and what the counts of each finer context add."""
+    odds = np.log(same / other)
+    inputs = [odds]
+    for finer_same, finer_other in finer:
+        share = BACKOFF / (same + other)
+        same, other = finer_same + same * share, finer_other + other * share
+        coarser, odds = odds, np.log(same / other)
+        inputs.append(odds - coarser)
+    return inputs
 
-@dataclass(frozen=True)
-class Tokens:
-    """The tokens of a block of texts: the words of each in lower case, then an empty end.
 
-    The text before a token contributes the hash of the word ``before`` it, a ``tail`` of the last
-    five bytes, and a ``state``. That is its cue, and for the online predictor 0 if it expects
-    nothing, else 256 times its streak plus the number of bits that it gets right. With the word
-    they make an event, and all tokens of one event have the same probability.
-    """
-
-    events: np.ndarray
-    offsets: np.ndarray
-    words: pa.Array
-    states: np.ndarray
-    befores: np.ndarray
-    tails: np.ndarray
-    keys: np.ndarray
-
-    @classmethod
-    def of(cls, texts: Texts) -> "Tokens":
-        """``events`` numbers each token's event; the other arrays have one entry per event."""
-        found = texts.lower().words()
-        encoded = found.values().dictionary_encode()
-        words = pa.concat_arrays([encoded.dictionary, pa.array([b""], pa.large_binary())])
-        codes = np.insert(encoded.indices.to_numpy(), found.offsets[1:], len(words) - 1)
-        offsets = found.offsets + np.arange(len(found.offsets))
-        spelled = Texts.of(words)
-        states = _recall(codes, offsets, spelled) + _CUE * _cues(codes, offsets, spelled)
-        hashes = _word_hashes(spelled)[codes]
-        befores, tails = np.roll(hashes, 1), _tails(codes, offsets, spelled)
-        keys = _event_keys(hashes, states, befores, tails)
-        events, firsts = distinct_codes(keys)
-        history = states[firsts], befores[firsts].view(np.int64), tails[firsts]
-        return cls(events, offsets, words.take(codes[firsts]), *history, keys[firsts])
-
-
-def _word_hashes(words: Texts) -> np.ndarray:
-    """The hash of each word, and 0 for the end."""
-    hashes = np.zeros(len(words), np.uint64)
-    hashes[np.diff(words.offsets) > 0] = words.words(b"\1" * 256).hashes()
-    return hashes
-
-
-def _event_keys(hashes: np.ndarray, *history: np.ndarray) -> np.ndarray:
-    return combine([hashes, *(mix(column.astype(np.uint64)) for column in history)])
-
-
-def event_keys(words: Texts, *history: np.ndarray) -> np.ndarray:
-    """The keys that ``Tokens`` gives to the events with these words, states, befores and tails."""
-    return _event_keys(_word_hashes(words), *history)
-
-
-def _tails(codes: np.ndarray, offsets: np.ndarray, words: Texts) -> np.ndarray:
-    """For each token, the last bytes before it as a number. Spaces come before a text."""
-    width = max(_ORDERS)
-    data, sizes = np.append(words.bytes, np.uint8(0)), np.minimum(np.diff(words.offsets) + 1, width)
-    endings = np.full(len(words), _SPACE)
-    for back in range(1, width):
-        byte = data.take(words.offsets[1:] - back, mode="clip").astype(np.int64)
-        endings |= np.where(back < sizes, byte, 0) << 8 * back
-    tails, ranks = np.full(len(codes), int.from_bytes(b" " * width)), ranks_in(offsets)
-    for back in range((width + 1) // 2, 0, -1):
-        earlier = np.roll(codes, back)
-        longer = (tails << 8 * sizes[earlier] | endings[earlier]) & ((1 << 8 * width) - 1)
-        tails = np.where(ranks >= back, longer, tails)
-    return tails
-
-
-def _cues(codes: np.ndarray, offsets: np.ndarray, words: Texts) -> np.ndarray:
-    """For each token, a byte of the last character beyond ASCII in the words before it, or 0."""
-    data = np.append(words.bytes, np.uint8(0))
-    leads = np.flatnonzero(data >= 0xC0)
-    owners = np.searchsorted(words.offsets, leads, side="right") - 1
-    last = np.diff(owners, append=-1) != 0
-    leads, owners = leads[last], owners[last]
-    by_letter = (data[leads] <= _LAST_LATIN_LEAD) & (leads + 1 < words.offsets[owners + 1])
-    of_word = np.zeros(len(words), np.int64)
-    of_word[owners] = data[leads + by_letter]
-    given = np.append(0, of_word[codes[:-1]])
-    given[offsets[:-1]] = 0
-    changes = given > 0
-    changes[offsets[:-1]] = True
-    return given[np.maximum.accumulate(np.where(changes, np.arange(len(codes)), 0))]
-
-
-def _recall(codes: np.ndarray, offsets: np.ndarray, words: Texts) -> np.ndarray:
-    """The state of each token, from the tokens before it in its text."""
-    places = np.flatnonzero(ranks_in(offsets) >= 2)
-    contexts = combine([mix(codes[places - back].astype(np.uint64)) for back in (1, 2)])
-    contexts ^= mix(owners_of(offsets)[places].astype(np.uint64))
-    order = np.argsort(contexts, kind="stable")
-    again = np.flatnonzero(np.diff(contexts[order]) == 0)
-    now, earlier = places[order[again + 1]], places[order[again]]
-
-    def spelling(tokens: np.ndarray) -> np.ndarray:
-        at = words.offsets[codes[tokens], None] + np.arange(_RECALLED_BYTES)
-        inside = at < words.offsets[codes[tokens] + 1, None]
-        return np.where(inside, np.append(words.bytes, np.uint8(0)).take(at, mode="clip"), _SPACE)
-
-    wrong = spelling(now) ^ spelling(earlier)
-    byte = (wrong != 0).argmax(axis=1)
-    right_bits = 8 * byte + _LEADING_ZEROS[wrong[np.arange(len(now)), byte]]
-    hit = np.zeros(len(codes), bool)
-    hit[now] = codes[now] == codes[earlier]
-    last_miss = np.maximum.accumulate(np.where(hit, 0, np.arange(len(codes))))
-    streaks = np.minimum(now - last_miss[now - 1], _STREAKS)
-    states = np.zeros(len(codes), np.int64)
-    states[now] = 256 * streaks + np.where(wrong.any(axis=1), right_bits, 8 * _RECALLED_BYTES)
-    return states
-
-
-@dataclass(frozen=True)
-class Spelling:
-    """The bytes of some events, each followed by a space, with their states and contexts."""
-
-    values: np.ndarray
-    offsets: np.ndarray
-    owners: np.ndarray
-    ranks: np.ndarray
-    states: np.ndarray
-    contexts: np.ndarray
+def magnitude(counts: np.ndarray, classes: int, *, coarse: bool = False) -> np.ndarray:
+    """A class to gate on: each count's binary digits, or half as many. They are its exponent."""
+    digits = ((counts + np.float32(0.5)).view(np.int32) >> 23) - 126
+    return np.minimum((digits + 1) >> 1 if coarse else digits, classes - 1)
 
-    @classmethod
-    def of(
-        cls, words: Texts, states: np.ndarray, befores: np.ndarray, tails: np.ndarray
-    ) -> "Spelling":
-        """Near the start of a word, the contexts reach into its tail."""
-        values = np.insert(words.bytes, words.offsets[1:], _SPACE)
-        offsets = words.offsets + np.arange(len(words.offsets))
-        owners, ranks = owners_of(offsets), ranks_in(offsets)
-        history = tails[owners] << 8 * np.minimum(ranks, max(_ORDERS))
-        for back in range(1, max(_ORDERS) + 1):
-            history |= (np.roll(values, back) * (ranks >= back)).astype(np.int64) << 8 * (back - 1)
-        placed = mix((ranks << 8 | values).astype(np.uint64) + np.uint64(1))
-        earlier = np.cumsum(placed) - placed
-        prefix = mix(earlier - earlier[offsets[owners]])
-        states = states[owners].astype(np.int64)
-        cues = states // _CUE << 48
-        orders = [cues | order << 56 | history & ((1 << 8 * order) - 1) for order in _ORDERS]
-        contexts = [*(combine([order]) for order in orders), prefix]
-        contexts.append(combine([prefix, befores[owners]]))
-        return cls(values, offsets, owners, ranks, states % _CUE, np.stack(contexts))
 
-    def cells(self) -> np.ndarray:
-        """Per context and byte, the key of its cell."""
-        return cell_keys(self.contexts, self.values)
-
-
-def cell_keys(contexts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each context with its byte."""
-    return (contexts.view(np.uint64) + mix(values.astype(np.uint64))).view(np.int64)
-
-
-def cell_totals(contexts: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The totals of each cell, given all cells of its context and how often they occur."""
-    totals = np.zeros((LEVELS, len(values)), np.int64)
-    if len(values):
-        paths = distinct_codes(contexts)[0] << 8 | values
-        order = np.argsort(paths)
-        paths, weights = paths[order], weights[order]
-        for level, row in enumerate(totals):
-            firsts = np.flatnonzero(np.diff(paths >> (8 - level), prepend=-1))
-            sizes = np.diff(firsts, append=len(paths))
-            row[order] = np.repeat(np.add.reduceat(weights, firsts), sizes)
-    return np.ascontiguousarray(totals.T)
-
-
-@dataclass(frozen=True)
-class Counted:
-    """A spelling, with the row of ``totals`` that each of its contexts and bytes has."""
-
-    spelling: Spelling
-    cells: np.ndarray
-    totals: np.ndarray
-
-    def word_counts(self) -> np.ndarray:
-        """How often each event's word was counted."""
-        return self.totals[self.cells[PREFIX, self.spelling.offsets[1:] - 1], -1]
-
-    def inputs(self, part: slice | np.ndarray, *, unseen: bool) -> tuple:
-        """The log odds of each predictor, the gate, and the actual value, per bit of some bytes."""
-        spelling = self.spelling
-        bits = ((spelling.values[part, None] >> _SHIFTS) & 1).ravel()
-        totals = self.totals.take(self.cells[:, part], axis=0)
-        same = totals[..., 1:].astype(np.float32).reshape(_CONTEXTS, -1)
-        other = (totals[..., :-1] - totals[..., 1:]).astype(np.float32).reshape(_CONTEXTS, -1)
-        if unseen:
-            same = np.maximum(same - 1, 0)
-        inputs = np.ones((_INPUTS, len(bits)), np.float32)
-        np.log((same + _PRIOR) / (other + _PRIOR), out=inputs[:_CONTEXTS])
-        inputs[:_CONTEXTS] *= 2 * bits.astype(np.float32) - 1
-
-        state = spelling.states[part, None]
-        place = 8 * spelling.ranks[part, None] + np.arange(8)
-        following = (place <= state % 256) & (place < 8 * _RECALLED_BYTES)
-        streak = (following * (state // 256)).ravel()
-        expected = bits ^ (place == state % 256).ravel()
-        inputs[_CONTEXTS] = (streak > 0) * (4.0 * expected - 2)
-        familiarity = np.minimum(np.frexp(same[PREFIX] + other[PREFIX])[1], _FAMILIARITIES - 1)
-        early = np.minimum(place >> 3, _PLACES - 1).ravel()
-        gates = (streak * _PLACES + early) * _FAMILIARITIES + familiarity
-        pairs = same[PAIR] + other[PAIR]
-        return inputs, gates + sum(_MAPS * (pairs >= least) for least in _PAIR_COUNTS), bits
-
-    def examples(self, chosen: np.ndarray) -> np.ndarray:
-        """Some bytes of training tokens, like new text: without their own counts."""
-        inputs, gates, bits = self.inputs(chosen, unseen=True)
-        examples = np.empty(len(chosen), EXAMPLE)
-        examples["inputs"] = inputs.reshape(_INPUTS, -1, 8).swapaxes(0, 1)
-        examples["gates"], examples["bits"] = gates.reshape(-1, 8), bits.reshape(-1, 8)
-        return examples
-
-
-def _slabs(length: int, size: int) -> list[slice]:
-    return [slice(first, first + size) for first in range(0, length, size)]
-
-
-def _squash(odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-odds))
+def slabs(symbols: np.ndarray, size: int = _FIRST_SLAB) -> Iterator[np.ndarray]:
+    """The symbols in parts, which grow as there is less to learn, until they fill the cache."""
+    first = 0
+    while first < len(symbols):
+        yield symbols[first : (first := first + min(max(size, first // 8), _SLAB))]
 
 
 class ContextMixer:
-    """The gated weights and the probability map on top of the counts."""
+    """Per input and gate a weight with the evidence for it, and probability maps on top.
 
-    def __init__(self):
-        self.weights = np.zeros((_INPUTS, _GATES), np.float32)
-        self.weights[: _CONTEXTS - 1] = 1 / (_CONTEXTS - 1)
-        knots = _squash(np.linspace(-_LIMIT, _LIMIT, _KNOTS))
-        self.refined = np.tile(knots, _MAPS)
-        self.energy = np.full(self.weights.shape, 1.0)
-        self.evidence = np.full(len(self.refined), 200.0)
-
-    def _predict(self, inputs: np.ndarray, gates: np.ndarray) -> tuple:
-        """The chance of a one after mixing and after refining, and the knots in between."""
-        odds = np.clip((inputs * self.weights.take(gates, axis=1)).sum(axis=0), -_LIMIT, _LIMIT)
-        place = (odds + _LIMIT) * np.float32((_KNOTS - 1) / (2 * _LIMIT))
-        lower = np.minimum(place.astype(np.intp), _KNOTS - 2)
-        knots, upper_share = gates % _MAPS * _KNOTS + lower, place - lower
-        refined = self.refined[knots] * (1 - upper_share) + self.refined[knots + 1] * upper_share
-        return _squash(odds.astype(np.float64)), refined, knots, upper_share
-
-    def learn(self, examples: np.ndarray) -> None:
-        """Go through examples once: predict a few of them, adapt, and go on."""
-        for part in _slabs(len(examples), 256):
-            some = examples[part]
-            inputs = some["inputs"].swapaxes(0, 1).astype(np.float32).reshape(_INPUTS, -1)
-            gates, bits = some["gates"].astype(np.intp).ravel(), some["bits"].ravel()
-            mixed, refined, knots, upper_share = self._predict(inputs, gates)
-            slopes = np.stack([np.bincount(gates, (bits - mixed) * x, _GATES) for x in inputs])
-            self.energy += slopes**2
-            self.weights += 0.1 * slopes / np.sqrt(self.energy)
-
-            both, shares = np.append(knots, knots + 1), np.append(1 - upper_share, upper_share)
-            self.evidence += np.bincount(both, shares, len(self.evidence))
-            pulls = np.bincount(both, shares * np.tile(bits - refined, 2), len(self.evidence))
-            self.refined = np.clip(self.refined + pulls / self.evidence, 1e-6, 1 - 1e-6)
+    The low bits of a gate choose one of the ``maps``, a power of two. It counts how often the mixed
+    odds were those of each knot, and corrects them by how often they were the opposite.
+    """
 
-    def cost(self, counted: Counted) -> np.ndarray:
-        """The bits that it takes to code the word of each event, with its space."""
-        per_byte = np.zeros(len(counted.spelling.values))
-        for part in _slabs(len(per_byte), _SLAB_BYTES):
-            inputs, gates, bits = counted.inputs(part, unseen=False)
-            mixed, refined, _, _ = self._predict(inputs, gates)
-            one = (mixed + refined) / 2
-            per_byte[part] = -np.log2(np.where(bits, one, 1 - one).reshape(-1, 8).prod(axis=1))
-        return segment_sums(per_byte, counted.spelling.offsets)
+    def __init__(self, weights: Sequence[float], gates: int, maps: int):
+        self.weights = np.array(weights, np.float32)[:, None].repeat(gates, axis=1)
+        self.evidence = np.full(self.weights.shape, FIRST_EVIDENCE)
+        self.hits = (MAP_PRIOR / (1 + np.exp(-_KNOTS))).repeat(maps, axis=1)
+
+    def _mix(self, inputs: Sequence[np.ndarray], gates: np.ndarray) -> tuple:
+        """The mixed log odds, and the number of the nearest knot among those of all maps."""
+        terms = (row.take(gates, mode="wrap") * x for row, x in zip(self.weights, inputs))
+        odds, maps = np.clip(reduce(np.add, terms), -LIMIT, LIMIT), self.hits.shape[1]
+        knots = (np.rint(odds * KNOTS_PER_NAT) + len(_KNOTS) // 2) * maps
+        return odds, knots.astype(np.intp) + (gates & maps - 1)
+
+    def _adapt(self, inputs: Sequence[np.ndarray], gates: np.ndarray, times: np.ndarray) -> None:
+        """A weight follows its slope, divided by all the squared slopes that it has had."""
+        odds, knots = self._mix(inputs, gates)
+        errors, gates = 1 / (1 + np.exp(odds)), gates.ravel()
+        for weights, evidence, values in zip(self.weights, self.evidence, inputs):
+            slopes = errors * values
+            pulls = slopes * times
+            evidence += np.bincount(gates, (pulls * slopes).ravel(), len(weights))
+            steps = np.bincount(gates, pulls.ravel(), len(weights)) / evidence
+            weights += np.clip(steps, -LARGEST_STEP, LARGEST_STEP)
+        hits = np.bincount(knots.ravel(), np.tile(times, len(odds)), self.hits.size)
+        self.hits += hits.reshape(self.hits.shape)
+
+    def code(self, predict: Predict, times: np.ndarray) -> np.ndarray:
+        """The bits that each symbol costs, after learning from each so many ``times``.
+
+        Learning goes through the symbols once: predict a few of them, adapt, and go on.
+        """
+        taught = []
+        for part in slabs(np.flatnonzero(times)):
+            inputs, gates = predict(part)
+            self._adapt(inputs, gates.astype(np.intp), times[part].astype(np.float32))
+            taught.append((part, inputs, gates.astype(np.uint16)))
+        others = ((part, *predict(part)) for part in slabs(np.flatnonzero(times == 0), _SLAB))
+
+        corrections = (np.log(self.hits / self.hits[::-1]) - _KNOTS).astype(np.float32)
+        bits = np.empty(len(times))
+        for part, inputs, gates in chain(taught, others):
+            odds, knots = self._mix(inputs, gates.astype(np.intp))
+            surprises = 1 + np.exp(-odds - corrections.take(knots, mode="wrap"))
+            bits[part] = np.log2(surprises.prod(axis=0, dtype=np.float64))
+        return bits

@@ -1,8 +1,8 @@
 """What the corpus operators share on the Spark side: passes over texts, and stored steps."""
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from riskmart.frames import quoted
 from riskmart.llm.texts import BLOCK_BYTES, Texts, in_blocks
 from riskmart.operators.skew import find_hot_keys, left_join_all
-from riskmart.sources.workspace import materialize, materialized
+from riskmart.sources.workspace import materialize, scratch_tables
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -95,6 +95,25 @@ def map_batches(
     return _map_in_arrow(rows, run, fields)
 
 
+def map_to_tables(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, Sequence]]],
+    schemas: Mapping[str, str],
+    store: Store,
+) -> list[DataFrame]:
+    """Fill several tables in one pass, by a function that yields a name with its columns."""
+    fields = StructType.fromDDL(", ".join(f"{name} struct<{of}>" for name, of in schemas.items()))
+    arrow_schema = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for name, columns in compute(batches):
+            own = batch_of(columns, pa.schema(arrow_schema.field(name).type)).to_struct_array()
+            yield [own if f.name == name else pa.nulls(len(own), f.type) for f in arrow_schema]
+
+    written = store(map_batches(rows, run, fields))
+    return [written.where(F.col(name).isNotNull()).select(f"{name}.*") for name in schemas]
+
+
 def flat_map_texts(
     docs: DataFrame,
     carry: Sequence[Column | str],
@@ -194,7 +213,7 @@ def stored_steps() -> Iterator[Store]:
 
     def store(rows: DataFrame) -> DataFrame:
         with _freeing_shuffles(rows.sparkSession):
-            return tables.enter_context(materialized(rows))
+            return write(rows)
 
-    with ExitStack() as tables:
+    with scratch_tables() as write:
         yield store

@@ -1,15 +1,15 @@
 """How probable each document is under a context-mixing model of the corpus.
 
-A token's probability depends only on its word and on a little of the text before. So Spark counts
-these events over the whole corpus, counts every context of their bytes, and prices each distinct
-event once. The events are sorted by their pair of words and cut into blocks, so a block can count
-the contexts of its pairs by itself, but for those at its edges. All other counts are in a table
-that grows with the corpus. Blocks look up the frequent counts, and documents the frequent events,
-in a broadcast of bounded size, and all others by a join. The texts are read twice.
+The texts are read twice. The first pass counts the words, and each distinct word is then spelled
+once. The second counts which tag follows which word. Each such cell is predicted once, in the shard
+that has all counts of its word, and its price goes back to the blocks of text that have it.
+
+No table of counts has a limit: there are as many shards as the corpus needs. Every shard has a
+mixer that adapts on all of its training cells, so all training text is learned from.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,294 +19,205 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.context_mixing import (
-    EXAMPLE,
-    LEVELS,
-    PAIR,
-    ContextMixer,
-    Counted,
-    Spelling,
-    Tokens,
-    cell_keys,
-    cell_totals,
-    event_keys,
+from riskmart.llm.bit_predictors import TAG_BITS, TAGS, Spelling, Tokens, Vocabulary, byte_counts
+from riskmart.llm.cell_counts import (
+    LETTER,
+    TALLY,
+    Cells,
+    add_tallies,
+    pack,
+    replies,
+    unpack,
+    with_answers,
+    write_letters,
+    write_tallies,
 )
 from riskmart.llm.corpus import (
+    Store,
     doc_id,
-    flat_map_texts,
     map_batches,
-    map_texts,
-    shuffle_partitions,
+    map_to_tables,
+    shared_with_workers,
     stored_result,
     stored_steps,
+    text_bytes,
 )
-from riskmart.llm.texts import (
-    Texts,
-    distinct_codes,
-    lists,
-    look_up,
-    offsets_of,
-    segment_sums,
-    unnest,
-)
-
-MIXER_TOKENS = 200_000
-"""The mixer's weights adapt on a stream of about so many tokens, drawn from all training text."""
-
-BROADCAST_EVENTS = 1 << 20
-"""The most events, and the most cells of counts, that are broadcast. It changes no result."""
-
-_WORD_BLOCK = 1 << 19
-_EXAMPLE_BLOCK = 1 << 22
-_TASK_BYTES = 1 << 21
-_EVENT = ("word", "state", "before", "tail")
-
-
-def _events(docs: DataFrame) -> DataFrame:
-    """Per event, its ``count`` in all texts and in ``training``."""
-
-    def count(texts: Texts, rows: pa.RecordBatch) -> tuple:
-        tokens = Tokens.of(texts)
-        learned = np.repeat(np.array(rows["training"]), np.diff(tokens.offsets))
-        counts = np.bincount(tokens.events)
-        training = np.bincount(tokens.events[learned], minlength=len(counts))
-        event = tokens.words, tokens.states, tokens.befores, tokens.tails
-        return np.zeros(len(counts), np.intp), *event, counts, training
+from riskmart.llm.texts import Texts, lists, look_up, offsets_of, segment_sums
 
-    added = "word binary, state int, before long, tail long, count long, learned long"
-    counted = flat_map_texts(docs, ["training"], count, added, block_bytes=1 << 22)
-    sums = F.sum("count").alias("count"), F.sum("learned").alias("training")
-    return counted.groupBy(*_EVENT).agg(*sums)
+SHARD_TOKENS = 1 << 19
+"""The tokens, or bytes of distinct words, that one mixer takes on average at most."""
 
+BROADCAST_WORDS = 1 << 20
+"""The most words whose prices are broadcast. The others are joined, so it changes no result."""
 
-def _regrouped(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
-    """The rows in groups with about ``size`` bytes in a column, however they came batched."""
-    held, passed, group = [], 0, 0
-    for batch in batches:
-        starts = passed + offsets_of(pc.binary_length(batch[column]).to_numpy() + 1)
-        groups, passed, first = starts[:-1] // size, starts[-1], 0
-        for edge in np.flatnonzero(np.diff(groups, prepend=group)):
-            yield pa.Table.from_batches([*held, batch.slice(first, edge - first)])
-            held, first, group = [], edge, groups[edge]
-        held.append(batch.slice(first))
-    if passed:
-        yield pa.Table.from_batches(held)
-
-
-def _event_columns(events: pa.Table) -> list:
-    words = Texts.of(events["word"].combine_chunks())
-    return [words, *(events[name].to_numpy() for name in _EVENT[1:])]
-
+_TEXT_BLOCK = 1 << 23
+_MOST_HOT_WORDS = 1 << 14
+_WORD = "key long, count long, training long"
+_SUMS = "n_tokens long, n_bytes long, n_known long, log_counts double, word_bits double"
+_RARE = "rare array<struct<key long, recalled boolean>>"
 
-def _as_bytes(rows: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """The raw bytes of the rows between each edge and the next."""
-    edges = edges * rows.itemsize * math.prod(rows.shape[1:])
-    return Texts(rows.tobytes(), edges).cut(edges)
 
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
+    """Whole texts in blocks of about ``size`` bytes: their ids, training flags and tokens."""
 
-def _raw(column: pa.ChunkedArray) -> bytes:
-    return Texts.of(column.combine_chunks()).data
-
-
-def _blocks(events: DataFrame, tasks: int) -> DataFrame:
-    """The events with a ``block``, and for how many bytes their pair's context may be ``shared``.
-
-    In this order the events of such a context are neighbours. So if it reaches into another block,
-    the first or the last event has it too.
-    """
+    def gathered() -> tuple:
+        ids, training, texts = pa.concat_batches(held).columns
+        held.clear()
+        return ids, np.array(training), Tokens.of(Texts.of(texts))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for number, block in enumerate(_regrouped(batches, "word", _WORD_BLOCK)):
-            spelling = Spelling.of(*_event_columns(block))
-            pairs, offsets = spelling.contexts[PAIR], spelling.offsets
-            at_edges = np.unique(np.append(pairs[: offsets[1]], pairs[offsets[-2] :]))
-            _, shared = look_up(at_edges, pairs)
-            name = np.full(len(block), TaskContext.get().partitionId() << 32 | number)
-            columns = (column.combine_chunks() for column in block.columns)
-            yield [*columns, name, segment_sums(shared.astype(np.int32), offsets)]
-
-    ordered = events.repartitionByRange(tasks, "before", "word")
-    ordered = ordered.sortWithinPartitions("before", "word")
-    return map_batches(ordered, cut, f"{events.schema.toDDL()}, block long, shared int")
-
-
-class _Cells:
-    """The distinct cells of some events, and which of them other blocks may have too."""
-
-    def __init__(self, events: pa.Table):
-        self.spelling = spelling = Spelling.of(*_event_columns(events))
-        keys = spelling.cells()
-        codes, some = distinct_codes(keys.ravel())
-        self.codes, self.keys = codes.reshape(keys.shape), keys.ravel()[some]
-        self.contexts = spelling.contexts.ravel()[some].view(np.int64)
-        self.values = spelling.values[some % keys.shape[1]]
-        weights = np.tile(events["training"].to_numpy()[spelling.owners], len(keys))
-        self.training = np.bincount(codes, weights).astype(np.int64)
-        self.shared = np.ones(len(some), bool)
-        own = spelling.ranks >= events["shared"].to_numpy()[spelling.owners]
-        self.shared[self.codes[PAIR, own]] = False
-
-
-def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Cells]]:
-    """The cells of each block, or of each part of it that a task reads."""
-    held = []
+    held, filled = [], 0
     for batch in batches:
-        edges = [*np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1)), len(batch)]
-        for first, end in zip(edges, edges[1:]):
-            if held and held[0]["block"][0] != batch["block"][first]:
-                yield held[0]["block"][0].as_py(), _Cells(pa.Table.from_batches(held))
-                held = []
+        ends = filled + offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)
+        first, filled = 0, ends[-1] % size
+        for end in np.flatnonzero(np.diff(ends // size)) + 1:
             held.append(batch.slice(first, end - first))
+            first = end
+            yield gathered()
+        held += [batch.slice(first)] if first < len(batch) else []
     if held:
-        yield held[0]["block"][0].as_py(), _Cells(pa.Table.from_batches(held))
+        yield gathered()
 
 
-def _cell_table(blocks: DataFrame) -> DataFrame:
-    """Per shared cell its ``key``, the ``count`` of blocks that need it, and its ``totals``."""
+def _shards_for(size: int, per_shard: int) -> int:
+    """A small corpus is cut finer, to keep some cores busy. The session has no say in it."""
+    return max(-(-size // per_shard), min(1 + 4 * size // per_shard, 8))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for _, cells in _shared_cells(batches):
-            yield [part[cells.shared] for part in (cells.contexts, cells.values, cells.training)]
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            offsets, cells = unnest(batch["cells"])
-            values, training, counts = (column.to_numpy() for column in cells.flatten())
-            contexts = np.repeat(batch["context"].to_numpy(), np.diff(offsets))
-            totals = _as_bytes(cell_totals(contexts, values, training), np.arange(len(values) + 1))
-            yield [cell_keys(contexts, values), counts, totals]
+def _count_words(docs: DataFrame) -> DataFrame:
+    """Per distinct ``word`` its ``key``, and its ``count`` in all texts and in ``training``."""
 
-    cells = map_batches(blocks, count, "context long, value short, training long")
-    cells = cells.groupBy("context", "value").agg(
-        F.struct("value", F.sum("training"), F.count("*")).alias("cell")
-    )
-    contexts = cells.groupBy("context").agg(F.collect_list("cell").alias("cells"))
-    return map_batches(contexts, add_up, "key long, count long, totals binary")
+    def count(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for _, training, tokens in _blocks(batches, size):
+            words, counted = tokens.words, np.repeat(training, np.diff(tokens.offsets))
+            counts = np.bincount(tokens.codes), np.bincount(tokens.codes[counted], None, len(words))
+            yield [words.cut(words.offsets), words.hashes().view(np.int64), *counts]
 
+    counts = map_batches(docs, partial(count, _TEXT_BLOCK), f"word binary, {_WORD}")
+    sums = (F.sum(name).alias(name) for name in ("count", "training"))
+    return counts.groupBy("word", "key").agg(*sums)
 
-def _sorted_totals(cells: pa.Table) -> tuple[np.ndarray, bytes]:
-    """The keys of some cells, and their totals compressed: most are small and alike."""
-    cells = cells.sort_by("key")
-    return cells["key"].to_numpy(), pa.compress(_raw(cells["totals"]), "zstd", asbytes=True)
 
+def _summarize(words: DataFrame, hot_from: int) -> Vocabulary:
+    key = F.col("key")
+    tag = F.greatest(F.shiftrightunsigned(key, 64 - TAG_BITS), (key != 0).cast("long"))
+    once = F.count_if(F.col("training") == 1)
+    tags, counts, singles = words.groupBy(tag).agg(F.sum("training"), once).toArrow().columns
+    hot = words.where(F.col("count") >= hot_from).orderBy(F.desc("count"), key)
+    hot = hot.limit(_MOST_HOT_WORDS).select(key).toArrow()["key"].to_numpy().view(np.uint64)
+    tag_counts = np.bincount(tags.to_numpy(), counts.to_numpy(), TAGS)
+    return Vocabulary(tag_counts, 1 + int(singles.to_numpy().sum()), np.sort(hot))
 
-def _rare_cells(blocks: DataFrame, rare: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Per block, the totals that it needs besides the frequent ones."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block, cells in _shared_cells(batches):
-            keys = np.sort(cells.keys[cells.shared])
-            keys = keys[~look_up(frequent.value[0], keys)[1]]
-            yield [np.full(len(keys), block), keys]
-
-    return map_batches(blocks, ask, "block long, key long").join(rare.drop("count"), "key")
-
-
-def _map_counted(
-    blocks: DataFrame,
-    rare: DataFrame,
-    frequent: Broadcast,
-    tasks: int,
-    compute: Callable[[pa.Table, Counted], dict],
-    schema: str,
-) -> DataFrame:
-    """Run a function on the events of each block, with the whole corpus's counts for them."""
-
-    def run(events: pa.Table, joined: pa.Table) -> pa.Table:
-        cells = _Cells(events)
-        own, shared = ~cells.shared, np.flatnonzero(cells.shared)
-        totals = np.zeros((len(own), LEVELS), np.int64)
-        totals[own] = cell_totals(cells.contexts[own], cells.values[own], cells.training[own])
-        shared = shared[np.argsort(cells.keys[shared])]
-        for keys, packed in (frequent.value, _sorted_totals(joined)):
-            known = np.frombuffer(pa.decompress(packed, 8 * LEVELS * len(keys), "zstd"), np.int64)
-            slots, found = look_up(keys, cells.keys[shared])
-            totals[shared[found]] = known.reshape(-1, LEVELS)[slots[found]]
-        return pa.table(compute(events, Counted(cells.spelling, cells.codes, totals)))
-
-    own, joined = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, rare))
-    return own.cogroup(joined).applyInArrow(run, schema)
-
-
-def _keys(events: pa.Table) -> np.ndarray:
-    return event_keys(*_event_columns(events)).view(np.int64)
-
-
-def _adapted(map_counted: Callable, rate: float) -> ContextMixer:
-    """A mixer that has learned from the training tokens, drawn at the given rate."""
-
-    def draw(events: pa.Table, counted: Counted) -> dict:
-        keys, spelling = _keys(events), counted.spelling
-        chance = keys % (1 << 30) / (1 << 30)
-        times = np.floor(events["training"].to_numpy() * rate + chance).astype(np.int64)
-        drawn = times > 0
-        examples = counted.examples(np.flatnonzero(drawn[spelling.owners]))
-        examples = _as_bytes(examples, offsets_of(np.diff(spelling.offsets)[drawn]))
-        return {"key": keys[drawn], "times": times[drawn], "examples": examples.cast(pa.binary())}
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        mixer = ContextMixer()
-        for part in _regrouped(batches, "examples", _EXAMPLE_BLOCK):
-            mixer.learn(np.frombuffer(_raw(part["examples"]), EXAMPLE))
-        yield [[mixer.weights.tobytes()], [mixer.refined.tobytes()]]
-
-    drawn = map_counted(draw, "key long, times long, examples binary")
-    stream = drawn.repartition(1).withColumn("time", F.explode(F.sequence(F.lit(1), "times")))
-    stream = stream.sortWithinPartitions(F.xxhash64("key", "time")).select("examples")
-    mixer = ContextMixer()
-    with stored_steps() as store:
-        for row in store(map_batches(stream, learn, "weights binary, refined binary")).collect():
-            mixer.weights = np.frombuffer(row.weights, np.float32).reshape(mixer.weights.shape)
-            mixer.refined = np.frombuffer(row.refined)
-    return mixer
-
-
-def _price(mixer: ContextMixer, events: pa.Table, counted: Counted) -> dict:
-    """Per event, how often its word is in the training text, and the ``bits`` that it costs."""
-    counts = {"count": events["count"], "word_count": counted.word_counts()}
-    return {"key": _keys(events), **counts, "bits": mixer.cost(counted)}
-
-
-def _least_frequent_count(events: DataFrame, limit: int) -> int:
-    """The smallest power of two such that at most ``limit`` events occur that often."""
-    classes = events.groupBy(F.length(F.bin("count")).alias("digits")).count().collect()
-    least, held = 1, 0
+def _post_spellings(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for block, entries in zip(batch["block"].to_pylist(), batch["words"]):
+            *numbers, words = entries.values.sort(by="key").flatten()
+            spelling, cells = Spelling.of(Texts.of(words), numbers[-1].to_numpy() > 0)
+            letters, places = write_letters(block, cells, cells.contexts % np.uint64(shards))
+            kept = np.stack([*numbers, np.diff(spelling.offsets)]), places[spelling.places]
+            yield "letters", letters
+            yield "blocks", [[block], *([pack(array)] for array in kept)]
+
+
+def _price_spellings(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        keys, counts, training, lengths = unpack([block["words"]], np.int64).reshape(4, -1)
+        places = unpack([block["places"]], np.uint32).reshape(-1, lengths.sum())
+        spelled = Spelling(offsets_of(lengths), training > 0, places)
+        spelled = spelled.bits(unpack(block["answers"], np.float32))
+        prices = (vocabulary.bits_within_tag(keys, training, spelled, own) for own in (0, 1))
+        yield [keys, counts, training, *prices]
+
+
+def _price_words(words: DataFrame, vocabulary: Vocabulary, shards: int, store: Store) -> DataFrame:
+    """Add the ``bits`` that tell each word from others of its tag, and those in a training text."""
+    dealt = words.withColumn("block", F.pmod("key", F.lit(shards)).cast("int"))
+    entries = F.collect_list(F.struct("key", "count", "training", "word")).alias("words")
+    blocks = dealt.repartitionById(shards, "block").groupBy("block").agg(entries)
+    schemas = {"letters": LETTER, "blocks": "block long, words binary, places binary"}
+    letters, blocks = map_to_tables(blocks, partial(_post_spellings, shards), schemas, store)
+    answered = with_answers(blocks, store(replies(letters, shards, byte_counts)))
+    prices = f"{_WORD}, bits float, training_bits float"
+    return map_batches(answered, partial(_price_spellings, vocabulary), prices)
+
+
+def _least_frequent_count(words: DataFrame, limit: int) -> int:
+    """The smallest power of two such that at most ``limit`` words occur that often."""
+    classes = words.groupBy(F.length(F.bin("count")).alias("digits")).count().collect()
+    held = 0
     for digits, count in sorted(classes, reverse=True):
         if (held := held + count) > limit:
             return 1 << digits
-    return least
-
-
-def _sum_frequent(docs: DataFrame, frequent: pa.Table) -> DataFrame:
-    """Per document, the sums over its frequent events, and a list of the ``rare`` ones."""
-    frequent = frequent.sort_by("key")
-    keys, counts, bits = (frequent[name].to_numpy() for name in ("key", "word_count", "bits"))
-
-    def add_up(texts: Texts) -> tuple:
-        tokens = Tokens.of(texts)
-        slots, found = look_up(keys, tokens.keys.view(np.int64))
-        seen, cost = np.zeros(len(found), np.int64), np.zeros(len(found))
-        seen[found], cost[found] = counts[slots[found]], bits[slots[found]]
-        sizes = pc.binary_length(tokens.words).to_numpy() + 1
-        amounts = sizes, (seen > 0).astype(np.int64), np.log10(seen + 1), cost
-        sums = [segment_sums(amount[tokens.events], tokens.offsets) for amount in amounts]
-        places = np.flatnonzero(~found[tokens.events])
-        rare = tokens.keys.view(np.int64)[tokens.events[places]]
-        return np.diff(tokens.offsets), *sums, lists(np.searchsorted(places, tokens.offsets), rare)
-
-    added = (
-        "n_tokens long, n_bytes long, n_known long, log_counts double, bits double, "
-        "rare array<long>"
-    )
-    return map_texts(docs, ["doc_id", "training"], add_up, added)
+    return 1
+
+
+def _word_sums(tokens: Tokens, training: np.ndarray, frequent: list[np.ndarray]) -> list:
+    """Per text the ``_SUMS`` over its frequent words, and a list of its tokens of the others."""
+    keys, codes, offsets = tokens.words.hashes().view(np.int64), tokens.codes, tokens.offsets
+    slots, found = look_up(frequent[0], keys)
+    seen, *prices = (np.zeros(len(keys)) for _ in frequent[1:])
+    for column, values in zip([seen, *prices], frequent[1:]):
+        column[found] = values[slots[found]]
+    recalled, bits = tokens.confirmations()
+    counted = np.repeat(training, np.diff(offsets))
+    bits += ~recalled * np.where(counted, prices[1][codes], prices[0][codes])
+    per_word = np.diff(tokens.words.offsets) + 1, (seen > 0).astype(np.int64), np.log10(seen + 1)
+    sums = [segment_sums(amounts[codes], offsets) for amounts in per_word]
+    places = np.flatnonzero(~found[codes])
+    rare = pa.StructArray.from_arrays([keys[codes[places]], recalled[places]], ["key", "recalled"])
+    rare = lists(np.searchsorted(places, offsets), rare)
+    return [np.diff(offsets), *sums, segment_sums(bits, offsets), rare]
+
+
+def _post_texts(
+    known: Broadcast, shards: int, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
+    vocabulary, frequent = known.value
+    for number, (ids, training, tokens) in enumerate(_blocks(batches, size)):
+        block = TaskContext.get().partitionId() << 32 | number
+        place = [np.full(len(ids), block), np.arange(len(ids))]
+        yield "texts", [*place, ids, training, *_word_sums(tokens, training, frequent)]
+        cells, cell_of_token = tokens.cells(training)
+        yield "tallies", write_tallies(*vocabulary.shared_counts(cells))
+        letters, places = write_letters(block, cells, vocabulary.shards_of(cells, shards))
+        yield "letters", letters
+        yield "blocks", [[block], [pack(tokens.offsets)], [pack(places[cell_of_token])]]
+
+
+def _with_rare_words(texts: DataFrame, rare: DataFrame) -> DataFrame:
+    """Complete the sums of the texts. This is a plain join, which Spark splits if it is skewed."""
+    tokens = texts.select("block", "row", "is_training", F.inline("rare"))
+    bits = F.when(F.col("is_training"), F.col("training_bits")).otherwise(F.col("bits"))
+    amounts = {
+        "n_known": F.count_if(F.col("training") > 0),
+        "log_counts": F.sum(F.log10(F.col("training") + 1)),
+        "word_bits": F.sum(F.when(~F.col("recalled"), bits)),
+    }
+    rest = tokens.join(rare, "key").groupBy("block", "row")
+    rest = rest.agg(*(amount.alias(f"more_{name}") for name, amount in amounts.items()))
+    totals = {name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in amounts}
+    sums = texts.drop("rare")
+    return sums.join(rest, ["block", "row"], "left").withColumns(totals).select(*sums.columns)
+
+
+def _price_cells(predictors: Broadcast, cells: Cells) -> np.ndarray:
+    """Three digits are enough for the price of one token."""
+    return predictors.value.bits(cells).astype(np.float16)
+
+
+def _sum_tag_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        prices = unpack(block["answers"], np.float16)[unpack([block["places"]], np.uint32)]
+        sums = segment_sums(prices.astype(np.float64), unpack([block["offsets"]], np.int64))
+        yield [np.full(len(sums), block["block"]), np.arange(len(sums)), sums]
 
 
 def score_documents(
     docs: DataFrame,
     training: Column | None = None,
     *,
-    mixer_tokens: int = MIXER_TOKENS,
-    broadcast_events: int = BROADCAST_EVENTS,
+    shard_tokens: int = SHARD_TOKENS,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """Score every text with a model of those for which ``training`` is true; by default all.
 
@@ -314,56 +225,54 @@ def score_documents(
     Returns per row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (the log10 probability under add-one word counts), ``score``
     (that under the mixing model) and ``bits_per_byte`` (a space and the end are one byte each).
+    The model leaves out a training token's own counts, so junk scores badly there as well.
 
     A null or empty text is the end alone. Every row is a document, whether its id is null or
     repeated, and one for which ``training`` is null is held out. Without training text the base
-    score is 0 and every byte costs about 8 bits. No rows give no rows.
+    score is 0 and every byte costs about 8 bits. No rows give no rows. No score depends on how the
+    rows are partitioned. One task holds a text whole, at some 30 times its size.
     """
+    spark = docs.sparkSession
     training = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
-    docs = docs.select(doc_id(), "text", training.alias("training"))
+    docs = docs.select(doc_id(), training.alias("training"), text_bytes().alias("text"))
+    schemas = {
+        "texts": f"block long, row int, doc_id long, is_training boolean, {_SUMS}, {_RARE}",
+        "tallies": TALLY,
+        "letters": LETTER,
+        "blocks": "block long, offsets binary, places binary",
+    }
     with stored_steps() as store:
-        with stored_steps() as store_briefly:
-            events = store_briefly(_events(docs))
-            words = F.count_distinct(F.when(F.col("training") > 0, F.col("word")))
-            sums = events.agg(F.sum("training"), words, F.sum(F.length("word") + 1)).first()
-            tokens, words, size = (n or 0 for n in sums)
-            parts = shuffle_partitions(docs.sparkSession)
-            tasks = max(1 + size // _TASK_BYTES, min(parts, 1 + size // _WORD_BLOCK))
-            blocks = store(_blocks(events, tasks))
-
-        with stored_steps() as store_briefly:
-            cells = store_briefly(_cell_table(blocks))
-            is_frequent = F.col("count") >= _least_frequent_count(cells, broadcast_events)
-            known = _sorted_totals(cells.where(is_frequent).select("key", "totals").toArrow())
-            known = docs.sparkSession.sparkContext.broadcast(known)
-            joined = store_briefly(_rare_cells(blocks, cells.where(~is_frequent), known))
-            map_counted = partial(_map_counted, blocks, joined, known, tasks)
-            mixer = _adapted(map_counted, min(1.0, mixer_tokens / max(tokens, 1)))
-            prices = "key long, count long, word_count long, bits double"
-            priced = store(map_counted(partial(_price, mixer), prices))
-            known.destroy()
-
-        is_frequent = F.col("count") >= _least_frequent_count(priced, broadcast_events)
-        frequent = priced.where(is_frequent).select("key", "word_count", "bits").toArrow()
-        sums = _sum_frequent(docs, frequent).withColumn("row", F.monotonically_increasing_id())
-        sums = store(sums)
-        rare = sums.select("row", F.explode("rare").alias("key"))
-        rare = rare.join(priced.where(~is_frequent), "key")
-        rest = rare.groupBy("row").agg(
-            F.count_if(F.col("word_count") > 0).alias("more_known"),
-            F.sum(F.log10(F.col("word_count") + 1)).alias("more_log_counts"),
-            F.sum("bits").alias("more_bits"),
-        )
-        whole = sums.drop("rare").join(rest, "row", "left").fillna(0, rest.columns[1:])
-        bits = F.col("bits") + F.col("more_bits")
-        log_counts = F.col("log_counts") + F.col("more_log_counts")
-        base_score = log_counts - F.col("n_tokens") * math.log10(tokens + words + 1)
+        with stored_steps() as store_prices:
+            with stored_steps() as store_words:
+                words = store_words(_count_words(docs))
+                size = F.sum("training"), F.count_if(F.col("training") > 0)
+                work = F.sum("count"), F.sum(F.length("word") + 1)
+                tokens, distinct, *work = (n or 0 for n in words.agg(*size, *work).first())
+                shards, spelling_shards = (_shards_for(amount, shard_tokens) for amount in work)
+                vocabulary = _summarize(words, hot_from=shard_tokens // 4)
+                priced = store_prices(_price_words(words, vocabulary, spelling_shards, store_words))
+
+            is_frequent = F.col("count") >= _least_frequent_count(priced, broadcast_words)
+            frequent = priced.where(is_frequent).drop("count").toArrow().sort_by("key")
+            known = shared_with_workers(spark, (vocabulary, [c.to_numpy() for c in frequent]))
+            post = partial(_post_texts, known, shards, _TEXT_BLOCK)
+            texts, tallies, letters, blocks = map_to_tables(docs, post, schemas, store)
+            texts = store(_with_rare_words(texts, priced.where(~is_frequent)))
+
+        predictors = shared_with_workers(spark, vocabulary.predictors(*add_tallies(tallies)))
+        prices = store(replies(letters, shards, partial(_price_cells, predictors)))
+        known.destroy()
+        predictors.destroy()
+        tagged = "block long, row int, tag_bits double"
+        tagged = map_batches(with_answers(blocks, prices), _sum_tag_bits, tagged)
+        bits = F.col("tag_bits") + F.col("word_bits")
+        base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + distinct + 1)
         return stored_result(
-            whole.select(
+            texts.join(tagged, ["block", "row"]).select(
                 "doc_id",
-                (~F.col("training")).alias("held_out"),
+                (~F.col("is_training")).alias("held_out"),
                 "n_tokens",
-                (F.col("n_known") + F.col("more_known")).alias("n_known"),
+                "n_known",
                 F.lit(tokens).cast("long").alias("train_tokens"),
                 base_score.alias("base_score"),
                 (-bits * math.log10(2)).alias("score"),
