@@ -1,6 +1,6 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Spark counts the character n-grams of all labelled texts. The counts of each language become two
+Spark counts the character n-grams of the labelled texts. The counts of each language become two
 sorted arrays of hashes, which every task searches. A text gets the language under which it has
 the lowest cross-entropy per character, and is rejected if even that is higher than genuine texts
 of the language and length have.
@@ -32,8 +32,8 @@ from riskmart.llm.texts import (
 UNDETERMINED = "und"
 ORDER = 4
 
-MAX_GRAMS = 1 << 21
-"""The most n-grams of one order. Beyond it, those rarest in their language are left to backoff."""
+SAMPLE_GRAMS = 1 << 21
+"""Bounds the labelled rows that are learned from, by the distinct n-grams that they have in all."""
 
 FALSE_REJECTIONS = 0.001
 """The share of genuine texts that may be rejected."""
@@ -42,7 +42,7 @@ _DISCOUNT = 0.75
 _ALPHABET = 4096
 _START, _SPACE = 0, 32
 _CALIBRATION_FOLDS = 16
-_RANKS_PER_BIT = 64
+_TIERS_PER_HALVING = 4
 _SHORT_TEXT = 200
 _MIN_EXCESS_BITS = 1.0
 _PREDICTION = "lang_pred string, score double, cross_entropy double, n_chars long, rejected boolean"
@@ -168,8 +168,14 @@ class LanguageModels:
         )
 
 
+def _tier() -> Column:
+    """A random number from 0 on, by the text. Every four tiers up, half as many rows are left."""
+    chance = (F.shiftrightunsigned(F.xxhash64("text"), 11) + 1) / float(1 << 53)
+    return F.floor(-_TIERS_PER_HALVING * F.log2(chance))
+
+
 def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
-    """Per language and n-gram, its ``count`` in all texts and its ``fitted`` count."""
+    """Per language and n-gram, its ``count``, its ``fitted`` count and its highest ``tier``."""
 
     def count(texts: Texts, rows: pa.RecordBatch) -> tuple:
         characters = _Characters.of(texts, order)
@@ -181,35 +187,34 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
         edges = np.arange(len(grams) + 1) * 4 * order
         return owners[distinct], Texts(grams.tobytes(), edges).cut(edges), np.bincount(codes)
 
-    counts = flat_map_texts(labelled, ["lang", "calibrating"], count, "gram binary, count long")
-    fitted = F.sum(F.when(F.col("calibrating"), 0).otherwise(F.col("count")))
-    return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"), fitted.alias("fitted"))
+    carried = ["lang", "calibrating", "tier"]
+    counts = flat_map_texts(labelled, carried, count, "gram binary, count long")
+    return counts.groupBy("lang", "gram").agg(
+        F.sum("count").alias("count"),
+        F.sum(F.when(F.col("calibrating"), 0).otherwise(F.col("count"))).alias("fitted"),
+        F.max("tier").alias("tier"),
+    )
 
 
-def _all_orders(counts: DataFrame, order: int) -> DataFrame:
-    """The n-grams of every order with the totals of their contexts, and how ``common`` they are.
+def _lowest_tiers(counts: DataFrame, sample_grams: int) -> DataFrame:
+    """Per language, the ``lowest`` tier from which its rows fit its share; at least the top one."""
+    share = sample_grams // counts.select("lang").distinct().count()
+    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
+    tiers = counts.groupBy("lang", "tier").count().withColumn("fits", above <= share)
+    lowest = F.coalesce(F.min(F.when(F.col("fits"), F.col("tier"))), F.max("tier"))
+    return tiers.groupBy("lang").agg(lowest.alias("lowest"))
 
-    A lower order counts its distinct extensions. ``common`` ranks by the share in the language.
-    """
-    levels = [counts.withColumn("seen", F.col("count"))]
+
+def _all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every order with their contexts' totals. Lower ones count their extensions."""
+    levels = [counts.drop("tier")]
     for _ in range(order - 1):
         shorter = levels[-1].groupBy("lang", F.expr("substring(gram, 5)").alias("gram"))
         extensions = (F.count_if(F.col(name) > 0).alias(name) for name in ("count", "fitted"))
-        levels.append(shorter.agg(*extensions, F.sum("seen").alias("seen")))
+        levels.append(shorter.agg(*extensions))
     context = Window.partitionBy("lang", F.expr("substring(gram, 1, length(gram) - 4)"))
     totals = {f"{name}_total": F.sum(name).over(context) for name in ("count", "fitted")}
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
-    grams = union_all(levels).withColumns(totals).join(sizes, "lang")
-    common = F.floor(_RANKS_PER_BIT * F.log2(F.col("seen") / F.col("size")))
-    return grams.withColumns({"order": F.length("gram") / 4, "common": common}).drop("seen", "size")
-
-
-def _most_common(grams: DataFrame, max_grams: int) -> DataFrame:
-    """Of each order, the commonest ranks that have at most ``max_grams`` n-grams together."""
-    so_far = F.sum("count").over(Window.partitionBy("order").orderBy(F.desc("common")))
-    ranks = grams.groupBy("order", "common").count().withColumn("count", so_far)
-    fitting = ranks.where(F.col("count") <= max_grams)
-    return grams.join(F.broadcast(fitting), ["order", "common"], "left_semi").drop("common")
+    return union_all(levels).withColumns({**totals, "order": F.length("gram") / 4})
 
 
 def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
@@ -230,20 +235,27 @@ def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModels:
 def fit_language_models(
     docs: DataFrame,
     order: int = ORDER,
-    max_grams: int = MAX_GRAMS,
+    sample_grams: int = SAMPLE_GRAMS,
     false_rejections: float = FALSE_REJECTIONS,
 ) -> LanguageModels:
-    """Learn from the ``text`` of all rows that have a ``lang``; repeated rows count repeatedly.
+    """Learn from the ``text`` of the rows that have a ``lang``; repeated rows count repeatedly.
+
+    The models go to every task, so those rows may have ``sample_grams`` distinct n-grams. If they
+    have more, each language takes as large a random sample of its rows as fits an equal share, and
+    at least one text. Every n-gram of the rows that are learned from is kept.
 
     Rejection is calibrated on a sixteenth of the texts, against models of the others. A language
     that has none among those is never rejected. Without labelled letters there are no models.
     """
     calibrating = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = docs.select(F.col("lang").cast("string"), "text", calibrating.alias("calibrating"))
-    labelled = labelled.dropna()
+    labelled = labelled.dropna().withColumn("tier", _tier())
     with stored_steps() as store:
         counts = store(_gram_counts(labelled, order))
-        kept = _most_common(store(_all_orders(counts, order)), max_grams).toArrow()
+        if counts.count() > sample_grams:
+            tiered = labelled.join(store(_lowest_tiers(counts, sample_grams)), "lang")
+            counts = store(_gram_counts(tiered.where("tier >= lowest"), order))
+        kept = _all_orders(counts, order).toArrow()
 
         trial = _estimate(kept, "fitted", order)
         judged = identify_languages(labelled.where("calibrating"), trial, ["lang"])
@@ -267,7 +279,8 @@ def identify_languages(
     that were judged, and whether the text is ``rejected`` as being in none of the languages. Ties
     go to the first language by name. A text that is null or has no letter is ``und`` with score 0,
     and rejected. Without models, the others are ``und`` but not rejected. Rows are judged one by
-    one without a shuffle, so ids may be null or repeated, and no rows give no rows.
+    one without a shuffle, so ids may be null or repeated, and no rows give no rows. Time is linear
+    in the length of a text, which one task holds whole, at some 60 times its size.
     """
     return map_texts(docs, [doc_id()] if carry is None else carry, models.predict, _PREDICTION)
 

@@ -201,7 +201,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row, ``doc_id``, the ``score`` from 0 to 1, and ``predicted``: 1 from one half on.
 
     A null or empty text is one chunk of padding. Rows are scored one by one, so ids may be null or
-    repeated, and no rows give no rows.
+    repeated, and no rows give no rows. Time is linear in the length of a text, which one task holds
+    whole, at some 10 times its size.
     """
     scored = map_texts(docs, [doc_id()], lambda texts: [model.score(texts)], "score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -159,3 +159,45 @@ def verification(rows: list[tuple], copy: list[tuple], fanout: int = 16) -> list
             siblings = sha256("".join(map("".join, proof + rest)).encode())
             found.append((doc_id, digest, subroot, root, siblings, node, node == root))
     return found
+
+
+def character_grams(text: str, order: int = 4) -> list[str]:
+    letters = "".join(char.lower()[0] if char.isalpha() else " " for char in text)
+    padded = "\0" * (order - 1) + "".join(f"{word} " for word in letters.split())
+    return [padded[start : start + order] for start in range(len(padded) - order + 1)]
+
+
+def cross_entropy(text: str, taught: list[str], order: int = 4) -> float:
+    """Bits per character under the interpolated Kneser-Ney model of the taught texts."""
+    tables = [Counter(gram for one in taught for gram in character_grams(one, order))]
+    while len(tables) < order:
+        tables.append(Counter(gram[1:] for gram in tables[-1]))
+
+    def probability(gram: str) -> float:
+        if not gram:
+            return 1 / 4096
+        table, lower = tables[order - len(gram)], probability(gram[1:])
+        after = [count for key, count in table.items() if key[:-1] == gram[:-1]]
+        mass = max(table[gram] - 0.75, 0) + 0.75 * len(after) * lower
+        return mass / sum(after) if after else lower
+
+    grams = character_grams(text, order)
+    return -sum(math.log2(probability(gram)) for gram in grams) / len(grams)
+
+
+def network_score(text: str | None, model) -> float:
+    """Chunks of 128 bytes every 112, and filters of 8 bytes every 2; pooled by mean and maximum."""
+    data = list((text or "").encode())
+    data += [256] * (128 - len(data))
+    features = []
+    for chunk in [*range(0, len(data) - 128, 112), len(data) - 128]:
+        responses = [
+            sum(model.embedding[data[at + n]] @ model.filters[8 * n : 8 * n + 8] for n in range(8))
+            for at in range(chunk, chunk + 121, 2)
+        ]
+        peaks = map(max, zip(*responses))
+        features.append([max(float(peak + bar), 0) for peak, bar in zip(peaks, model.thresholds)])
+    per_filter = list(zip(*features))
+    pooled = [*(sum(values) / len(values) for values in per_filter), *map(max, per_filter)]
+    odds = sum(value * float(weight) for value, weight in zip(pooled, model.output))
+    return 1 / (1 + math.exp(-odds - model.bias[0]))

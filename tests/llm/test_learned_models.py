@@ -1,46 +1,24 @@
-"""Language, quality and probability models: their arithmetic, and their accuracy on unseen text."""
+"""Language and quality models: their arithmetic, and their accuracy on unseen text."""
 
-import math
 import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskmart.frames import small_frame
-from riskmart.llm.context_mixing import ContextMixer, Counted, Spelling, Tokens, cell_totals
 from riskmart.llm.language_id import (
     CharacterModel,
     drop_rejected,
     fit_language_models,
     identify_languages,
 )
-from riskmart.llm.lm_scoring import score_documents
 from riskmart.llm.quality import CHUNK, QualityModel, chunks_of, fit_quality_model, score_quality
-from riskmart.llm.texts import Texts
 from tests.llm import brute_force
-from tests.llm.conftest import CLASHING, ODD, prose
+from tests.llm.conftest import CLASHING, ODD, SYLLABLES, speak, texts_of
 from tests.support import assert_same_rows, rows_of
 
-# Syllables of made-up languages. The last is one that no model is taught.
-SYLLABLES = {
-    "north": "sk ve rd ho ta an ör".split(),
-    "south": "la mi co ta an ri ñe".split(),
-    "foreign": "qx жу zw ук pf".split(),
-}
-
-
-def speak(language: str, words: int, seed: int) -> str:
-    draw = random.Random(seed)
-    lengths = [draw.randint(1, 3) for _ in range(words)]
-    return " ".join("".join(draw.choices(SYLLABLES[language], k=length)) for length in lengths)
-
-
-def texts_of(*values) -> Texts:
-    return Texts.of(pa.array(values, pa.binary()))
-
 
 def test_kneser_ney_follows_its_recursion():
     text = [ord(letter) for letter in speak("south", 40, 0)]
@@ -89,16 +67,36 @@ def test_languages_are_told_apart_and_a_foreign_one_is_rejected(spark, corpus):
     assert kept.count() == sum(not row.rejected for row in found.values())
 
 
-def test_rare_grams_go_only_beyond_the_bound_and_leave_their_mass_to_backoff(spark):
-    taught = [("abcd " * 2000 + "abce abcf abcg", "made-up")]
-    docs = small_frame(spark, taught, "text string, lang string")
-    whole, pruned = (fit_language_models(docs, max_grams=n).models["made-up"] for n in (100, 8))
-    after_abc = np.array([[*b"abc", point] for point in range(4096)])
-    assert len(pruned.grams) < len(whole.grams)
-    assert whole.probability(after_abc)[ord("e")] > 0.25 / 2003
-    for model in (whole, pruned):
-        assert model.probability(after_abc).sum() == pytest.approx(1)
-    assert pruned.probability(after_abc)[ord("d")] < 2001 / 2003
+def test_cross_entropies_equal_those_of_plain_counts_and_ties_go_by_name(spark, corpus):
+    taught = {name: [speak(name, 30, n % 9) for n in range(12)] for name in ("north", "south")}
+    taught["twin"] = taught["south"]
+    rows = [(text, name) for name, texts in taught.items() for text in texts]
+    models = fit_language_models(small_frame(spark, rows, "text string, lang string"))
+    docs = list(enumerate([*(speak(name, 20, 99) for name in SYLLABLES), "ÖR, 12 ta-an!", "a"])) * 2
+    expected = [
+        (doc_id, *min((brute_force.cross_entropy(text, taught[name]), name) for name in taught))
+        for doc_id, text in docs
+    ]
+    found = identify_languages(corpus(docs), models)
+    assert_same_rows(found.select("doc_id", "cross_entropy", "lang_pred"), expected)
+    assert found.where("doc_id = 1").first().score == pytest.approx(0.5)
+
+
+def test_beyond_the_bound_rows_are_sampled_and_keep_all_their_grams(spark):
+    # Made-up texts in letters of their own, so that each tells whether it was learned from.
+    many = ["".join(chr(0x4E00 + 20 * n + place) for place in range(20)) for n in range(100)]
+    rows = [*((text, "large") for text in many), ("abc", "small"), ("abd", "small")]
+    docs = small_frame(spark, rows, "text string, lang string")
+    whole, bounded = (fit_language_models(docs, sample_grams=n).models for n in (5000, 1000))
+
+    def known_shares(model) -> Counter:
+        grams = ([list(map(ord, gram)) for gram in brute_force.character_grams(t)] for t in many)
+        return Counter((model.probability(np.array(own[1:])) > 0.5).mean() for own in grams)
+
+    assert known_shares(whole["large"]) == {1: 100}
+    sampled = known_shares(bounded["large"])
+    assert set(sampled) == {0, 1} and 250 < 21 * sampled[1] <= 500
+    assert bounded["small"].probabilities.tolist() == whole["small"].probabilities.tolist()
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(corpus):
@@ -153,95 +151,16 @@ def test_quality_is_learned_and_the_whole_text_counts(spark, corpus):
 def test_without_both_labels_every_text_gets_their_share(spark, corpus, labels, score):
     docs = corpus([(1, "text"), (2, None)])
     model = fit_quality_model(docs, small_frame(spark, labels, "doc_id long, quality int"))
-    assert [row.score for row in score_quality(docs, model).collect()] == pytest.approx([score] * 2)
+    assert_same_rows(score_quality(docs, model), [(1, score, 1), (2, score, 1)], tolerance=1e-6)
     assert score_quality(corpus([]), model).collect() == []
 
 
-def test_the_online_predictor_knows_only_its_own_text_so_far():
-    tokens = Tokens.of(texts_of(b"a b cat A b cat a b cow", b"a b cat"))
-    whole, up_to_the_vowel = 128, 8 + 4
-    assert tokens.states[tokens.events].tolist() == [
-        *[0] * 5,
-        256 + whole,
-        512 + whole,
-        768 + whole,
-        1024 + up_to_the_vowel,
-        *[0] * 5,
-    ]
-
-
-def test_the_cue_is_the_last_accent_or_script_before_a_word():
-    tokens = Tokens.of(texts_of("a éü b жа c".encode(), b"d"))
-    umlaut, cyrillic = 0xBC, 0xD0
-    cues = tokens.states[tokens.events] >> 11
-    assert cues.tolist() == [0, 0, umlaut, umlaut, cyrillic, cyrillic, 0, 0]
-
-
-def test_the_chances_of_all_next_words_add_up_to_one():
-    vocabulary, shares = [b"", b"a", b"b", b"ab", b"ba"], [1, 4, 2, 2, 1]
-    spelling = Spelling.of(texts_of(*vocabulary), *np.zeros((3, 5), int))
-    contexts, mixer = spelling.contexts, ContextMixer()
-    columns = spelling.values, np.array(shares)[spelling.owners] * 10_000
-    totals = cell_totals(contexts.ravel(), *(np.tile(column, len(contexts)) for column in columns))
-    counted = Counted(spelling, np.arange(contexts.size).reshape(contexts.shape), totals)
-    stream = random.Random(0).choices(range(5), shares, k=5000)
-    places = [np.flatnonzero(spelling.owners == word) for word in stream]
-    mixer.learn(counted.examples(np.concatenate(places)))
-    chances = np.exp2(-mixer.cost(counted))
-    assert chances == pytest.approx([0.1, 0.4, 0.2, 0.2, 0.1], abs=0.03) and chances.sum() <= 1
-
-
-def test_scores_rank_unseen_text_and_base_scores_are_exact(corpus, shuffled):
-    line = speak("south", 40, -1)
-    unseen = [speak("south", 200, -2), speak("foreign", 200, -2), " ".join([line] * 5)]
-    docs = [*((n, speak("south", 100, n)) for n in range(200)), *enumerate(unseen, start=-3)]
-    docs += [*ODD, (5, "repeated id"), (None, "no id"), (2000, speak("south", 30_000, 7))]
-    training = F.col("doc_id").between(0, 1005)
-    found, joined = (
-        score_documents(corpus(docs), training, mixer_tokens=20_000, broadcast_events=limit)
-        for limit in (1 << 20, 10)
-    )
-    assert_same_rows(joined, found)
-    expected = brute_force.base_scores(docs, lambda doc_id: doc_id in range(1006))
-    assert_same_rows(found.drop("score", "bits_per_byte"), expected)
-    rows = {row.doc_id: row for row in found.collect()}
-    assert all(math.isfinite(row.score) and row.score < 0 for row in rows.values())
-    assert rows[-1].bits_per_byte < rows[-3].bits_per_byte < rows[-2].bits_per_byte / 2
-    assert rows[-3].score > 1.05 * rows[-3].base_score
-
-
-def test_shuffled_words_score_worse_than_fluent_text(corpus):
-    vocabulary = prose(400, 1).split()
-
-    def fluent(seed: int) -> list[str]:
-        draw = random.Random(seed)
-        places = [draw.randrange(400)]
-        while len(places) < 40:
-            places.append((7 * places[-1] + draw.choice([1, 50, 200])) % 400)
-        return [vocabulary[place] for place in places]
-
-    docs = [(n, " ".join(fluent(n))) for n in range(300)]
-    docs += [(-1, " ".join(fluent(999))), (-2, " ".join(random.Random(0).sample(fluent(999), 40)))]
-    found = score_documents(corpus(docs), F.col("doc_id") >= 0)
-    rows = {row.doc_id: row for row in found.collect()}
-    assert rows[-2].base_score == pytest.approx(rows[-1].base_score)
-    assert rows[-2].score < 2 * rows[-1].score
-
-
-def test_contexts_share_no_counts_however_the_events_are_cut(corpus, monkeypatch):
-    # Made-up junk, of which no byte occurs in the training text.
-    junk = "".join(random.Random(0).choices("#$%&*+=?@", k=4000))
-    texts = [f"{prose(30, n)} {speak('south', 70, n)}" for n in range(60)]
-    docs = corpus([(-1, junk), *enumerate(texts)])
-    whole = score_documents(docs, F.col("doc_id") >= 0, mixer_tokens=0)
-    assert whole.where("held_out").first().bits_per_byte == pytest.approx(8, abs=0.02)
-    monkeypatch.setattr("riskmart.llm.lm_scoring._WORD_BLOCK", 1000)
-    cut = score_documents(docs, F.col("doc_id") >= 0, mixer_tokens=0, broadcast_events=500)
-    assert_same_rows(cut, whole)
-
-
-def test_scoring_without_training_text_or_rows(corpus):
-    row = score_documents(corpus([(1, "ab c")]), F.lit(False)).first()
-    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
-    assert row.bits_per_byte == pytest.approx(8, abs=0.1)
-    assert score_documents(corpus([])).collect() == []
+def test_the_network_equals_a_plain_loop_over_its_chunks(corpus):
+    draw = np.random.default_rng(1)
+    model = QualityModel.initial(draw)
+    for array in (model.thresholds, model.output, model.bias):
+        array += draw.normal(0, 0.1, array.shape)
+    docs = [*ODD[:10], *((size, speak("south", 99, 0)[:size]) for size in (127, 128, 129, 400))] * 2
+    scores = [(doc_id, brute_force.network_score(text, model)) for doc_id, text in docs]
+    expected = [(doc_id, score, int(score >= 0.5)) for doc_id, score in scores]
+    assert_same_rows(score_quality(corpus(docs), model), expected, tolerance=1e-5)
