@@ -7,7 +7,7 @@
 4. Families are cut into cells of bounded size. The matrix holds the union of each cell's shingles.
 5. Groups whose unions share one of their rarest shingles are paired. Each set of the one is a
    query for the cells of the other, and its overlap with a cell's union bounds its similarity to
-   all members. Only cells that pass are opened, and they return a spanning forest of their links.
+   all members. Only cells that pass are fetched, and they return a spanning forest of their links.
 
 Every step leaves out only pairs that cannot link or are connected already. Shingles are compared
 by 64-bit hashes and whole sets by 128-bit ones.
@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,6 @@ from riskmart.llm.texts import (
     Texts,
     gram_hashes,
     lists,
-    look_up,
     mix,
     offsets_of,
     owners_of,
@@ -234,20 +234,6 @@ def _with_pivot_links(pairs: DataFrame, pivots: DataFrame, percent: int) -> Data
     return union_all([cores.select("source", "target", link.alias("link")), others])
 
 
-def _qualifying(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
-    """Per source and target cell, the ``queries`` that the target's union cannot rule out."""
-
-    def may_link(query: Column) -> Column:
-        overlap = F.least(_overlap("union", query["shingles"]), F.col("largest"))
-        return _linked(overlap, query["size"], F.greatest(overlap, F.col("smallest")), percent)
-
-    sources = matrix.select(F.col("group").alias("source"), F.col("members").alias("queries"))
-    targets = matrix.select("group", "members", "union", "smallest", "largest")
-    tiles = pairs.join(sources, "source").join(targets, F.col("target") == F.col("group"))
-    bounded = tiles.select(F.filter("queries", may_link).alias("queries"), "members", "union")
-    return bounded.where(F.size("queries") > 0)
-
-
 @dataclass(frozen=True)
 class _Sets:
     """The sets of one cell."""
@@ -267,12 +253,52 @@ class _Sets:
             own = offsets[first : end + 1]
             yield cls(ids[first:end], sizes[first:end], own - own[0], shingles[own[0] : own[-1]])
 
+    def _slots(self, union: np.ndarray) -> np.ndarray:
+        """Where each shingle stands in a union; -1 if it is not there."""
+        return pc.index_in(self.shingles, pa.array(union)).fill_null(-1).to_numpy()
+
+    def overlaps(self, union: np.ndarray) -> np.ndarray:
+        """How many shingles each set has in common with a union."""
+        return segment_sums((self._slots(union) >= 0).astype(np.int64), self.offsets)
+
     def incidence(self, union: np.ndarray) -> np.ndarray:
         """A row per set and a column per shingle of the union, with ones where it has it."""
-        slots, found = look_up(union, self.shingles)
-        matrix = np.zeros((len(self.ids), len(union)))
-        matrix[owners_of(self.offsets)[found], slots[found]] = 1
-        return matrix
+        matrix = np.zeros((len(self.ids), len(union) + 1))
+        matrix[owners_of(self.offsets), self._slots(union)] = 1
+        return matrix[:, :-1]
+
+
+def _unions(batch: pa.RecordBatch) -> list[np.ndarray]:
+    offsets, shingles = unnest(batch["union"])
+    return np.split(shingles.to_numpy(), offsets[1:-1])
+
+
+def _bound_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Keep the queries that could link to a set of the target's sizes, made of its union."""
+    for batch in batches:
+        sizes = (batch[name].to_numpy() for name in ("smallest", "largest"))
+        tiles, passing = zip(_Sets.each(batch["queries"]), _unions(batch), *sizes), []
+        for sets, union, smallest, largest in tiles:
+            overlap = np.minimum(sets.overlaps(union), largest)
+            either = sets.sizes + np.maximum(smallest - overlap, 0)
+            passing.append(100 * overlap >= percent * either)
+        counts = np.array([tile.sum() for tile in passing])
+        queries = batch["queries"].flatten().filter(np.concatenate(passing))
+        columns = batch["group"], batch["cell"], lists(offsets_of(counts), queries)
+        yield [column.filter(counts > 0) for column in columns]
+
+
+def _qualifying(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """The ``queries`` of a source cell that a target ``group`` and ``cell`` must be opened for.
+
+    The bound takes one lookup per pair of cells, and none of the target's members.
+    """
+    sources = matrix.select(F.col("group").alias("source"), F.col("members").alias("queries"))
+    targets = matrix.select("group", "cell", "union", "smallest", "largest")
+    tiles = pairs.join(sources, "source").join(targets, F.col("target") == F.col("group"))
+    tiles = tiles.select(*targets.columns, "queries")
+    schema = tiles.select("group", "cell", "queries").schema
+    return map_batches(tiles, partial(_bound_tiles, percent), schema)
 
 
 def _spanning_links(queries: _Sets, members: _Sets, union: np.ndarray, percent: int) -> np.ndarray:
@@ -294,9 +320,7 @@ def _spanning_links(queries: _Sets, members: _Sets, union: np.ndarray, percent:
 
 def _open_cells(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        offsets, shingles = unnest(batch["union"])
-        unions = np.split(shingles.to_numpy(), offsets[1:-1])
-        tiles = zip(_Sets.each(batch["queries"]), _Sets.each(batch["members"]), unions)
+        tiles = zip(_Sets.each(batch["queries"]), _Sets.each(batch["members"]), _unions(batch))
         links = [_spanning_links(*tile, percent) for tile in tiles]
         yield np.concatenate([np.zeros((2, 0), np.int64), *links], axis=1)
 
@@ -306,7 +330,8 @@ def _links(suspects: DataFrame, percent: int, cell_sets: int, store: Store) -> D
     pivots, members = _families(suspects, percent, store)
     matrix = _matrix(members, percent, cell_sets, store)
     pairs = store(_with_pivot_links(store(_group_pairs(matrix)), pivots, percent))
-    tiles = _qualifying(pairs.where("link is null"), matrix, percent)
+    tiles = store(_qualifying(pairs.where("link is null"), matrix, percent))
+    tiles = tiles.join(matrix, ["group", "cell"]).select("queries", "members", "union")
     return union_all(
         [
             members.where("core").select("member.doc_id", F.col("pivot_id").alias("hub")),
@@ -330,7 +355,8 @@ def similar_documents(
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
     to, or its own) and ``component_size`` (in ids). Rows that share an id are versions of one
     document, and are in one component. A row with a null id links with nothing and has a null
-    component. No rows give no rows.
+    component. No rows give no rows. One task holds a text whole, at some 20 times its size, and one
+    row holds its set.
     """
     if not 0 < threshold_percent <= 100:
         raise ValueError("the threshold must be between 1 and 100 percent")

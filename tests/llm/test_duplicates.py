@@ -69,6 +69,15 @@ def test_components_equal_those_of_all_pairs(corpus, shuffled, width, percent, c
     assert_same_rows(found, brute_force.similar_documents(docs, width, percent))
 
 
+def test_texts_of_stock_paragraphs_link_only_where_they_are_alike(corpus):
+    draw, stock = random.Random(2), [prose(30, seed) for seed in range(14)]
+    docs = [(number, " ".join(sorted(draw.sample(stock, 11)))) for number in range(40)]
+    docs += [(number, " ".join(draw.sample(stock, 5))) for number in range(40, 300)]
+    expected = brute_force.similar_documents(docs)
+    assert_same_rows(similar_documents(corpus(docs), cell_sets=16), expected)
+    assert 200 < len({row[2] for row in expected}) < 299
+
+
 def test_near_duplicates_with_repeated_and_null_ids(corpus):
     one, other = prose(20_000, 1), prose(100, 2)
     rows = [(5, one), (7, edited(one, 3)), (7, other), (9, other), (5, one), (None, one), (3, None)]
