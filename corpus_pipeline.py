@@ -2,8 +2,8 @@
 
 Each stage works on what the one before kept. Its result is written as Parquet to the cluster's
 shared folder and read back, so a lost executor costs part of one stage at most. All stages but the
-last return the columns that they were given. Null and odd values are treated as each operator
-describes; a text that is null or has no letter goes in the first stage.
+last return the columns that they were given, whatever those are called. In every stage a text of
+any length is taken whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,45 @@ from riskmart.llm.queries import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are in none of them."""
+    """Learn the languages from the labelled documents, and drop texts that are in none of them.
+
+    A text that is null or has no letter goes. Ids are not looked at, a null ``lang`` only teaches
+    nothing, and repeated rows stay or go together.
+    """
     return drop_rejected(docs, fit_language_models(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep the one with the largest id.
+
+    A null text counts as empty and a null id as the smallest. Of repeated rows, one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are linked by 80% of their five-word shingles, keep the smallest id."""
+    """Of texts that are linked by 80% of their five-word shingles, keep the smallest id.
+
+    A null or blank text, and a null id, link with nothing and stay. Rows that share an id stay or
+    go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten words in a row of a benchmark item."""
+    """Drop the documents that have ten words in a row of a benchmark item.
+
+    A null or empty text has no words and stays. Rows that share an id, null too, go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1,024."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1,024.
+
+    Every row is packed, whether its id is null or repeated. A null or empty text is the end id
+    alone. Pieces of equal length are placed in the order of a hash.
+    """
     return pack_documents(docs)
 
 

@@ -139,7 +139,8 @@ class Datamart(Tables):
 
     def table(self, name: str) -> SnapshotTable:
         """The stored table of that name, whether or not it exists yet."""
-        return SnapshotTable(self.spark, f"{self.root}/{name}")
+        looked_up_by = "loan_id" if name in (LABEL_STORE, FEATURE_STORE) else None
+        return SnapshotTable(self.spark, f"{self.root}/{name}", sorted_by=looked_up_by)
 
     @property
     def definition(self) -> LabelDefinition:

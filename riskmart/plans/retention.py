@@ -69,7 +69,7 @@ def _traces(mart: Datamart, names: Sequence[str], cutoff: date) -> DataFrame:
 
 
 def lapsed_customers(mart: Datamart, cutoff: DateLike) -> DataFrame:
-    """Whom a purge would erase: each ``customer_id``, with the date when they were ``last_seen``."""
+    """Whom a purge would erase: each ``customer_id``, and when they were ``last_seen``."""
     traces = _traces(mart, customer_tables(mart), parse_date(cutoff))
     return traces.groupBy("lapsed").agg(F.max(SNAPSHOT_DATE)).toDF("customer_id", "last_seen")
 

@@ -17,7 +17,7 @@ from riskmart.sources.workspace import materialized
 
 BATCHES_PER_MERGE = 16
 SECONDS_PER_MERGE = 900
-"""How many batches wait to be merged, and for how long. Reads include them, so no result changes."""
+"""How many batches wait to be merged, and for how long. No result depends on either."""
 
 _STATE_NOTE = "_state.json"
 
@@ -106,7 +106,7 @@ class MergeTable:
         return reader.parquet(*(f"{self.folder.path}/{name}" for name in names))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch of rows in the form that ``merge`` returns, unless it is the last one again."""
+        """Add a batch of rows in the form that ``merge`` returns, unless it is a replay."""
         state = self._state()
         if not _is_replay(batch_id, state["last"], self.folder.path):
             slot = f"batch-{len(state['waiting'])}"
@@ -141,7 +141,7 @@ class SnapshotAppender:
         return {"last": -1, "appends": {}} | (self.folder.read_note(_STATE_NOTE) or {})
 
     def _stage(self, name: str, rows: DataFrame) -> dict[str, tuple[int, int]]:
-        """Stage a table's rows, and return the rows that each of their snapshots has and will have."""
+        """Stage a table's rows, and return how many each of their snapshots has and will have."""
         table, path = self.table_of(name), f"{self.folder.path}/{name}"
         table.recover()
         table.declare(rows.schema)

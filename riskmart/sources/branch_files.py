@@ -158,7 +158,7 @@ class BranchFiles:
         return self.header_verdicts().join(counts, "file_id")
 
     def records(self) -> DataFrame:
-        """Every data line with its file's ``feed``, its ``fields`` and its ``fault``, if it has one.
+        """Every data line with its file's ``feed``, its ``fields`` and its ``fault``, if any.
 
         That is its file's status, or else a number of fields that differs from the header's. ``at``
         lists where the feed's columns are among the fields; of a repeated name the first counts.

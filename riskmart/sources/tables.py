@@ -1,11 +1,12 @@
 """Parquet tables with one partition per snapshot date."""
 
+import operator
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +22,44 @@ _PARAMETERS_NOTE = "_parameters.json"
 _COVERED_NOTE = "_covered.json"
 _BATCH_ID = "batch_id"
 _STAGED = "_staged-"
+_LISTED_KEYS = 64
 _UNFINISHED = "unfinished"
 
 _schema_lock = threading.Lock()
 """Jobs for different dates of one table may run side by side, and share its schema note."""
 
 
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A condition that all the rows' keys meet: a list if they are few, and else their range.
+
+    Parquet checks it against the bounds of each page. So of a table that is ``sorted_by`` the key,
+    a join with the rows reads only the pages that may hold a partner.
+    """
+    column = F.col(key)
+    some = rows.select(key).dropna().distinct().limit(_LISTED_KEYS + 1).collect()
+    if len(some) > _LISTED_KEYS:
+        return column.between(*rows.agg(F.min(key), F.max(key)).first())
+    return reduce(operator.or_, (column == value for (value,) in some), F.lit(False))
+
+
 class DatedTable:
     """A Parquet folder partitioned by a date column. Any Parquet reader can open it.
 
     A note beside the partitions records the columns in their order. It keeps an empty table
-    readable and lets later snapshots add columns, without opening a file footer per read.
+    readable and lets later snapshots add columns, without opening a file footer per read. The rows
+    of each file may be ``sorted_by`` a column that they are often looked up by.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str = SNAPSHOT_DATE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        date_column: str = SNAPSHOT_DATE,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.date_column = date_column
+        self.sorted_by = sorted_by
         self.folder = Folder(spark, path)
         self.path = self.folder.path
 
@@ -100,6 +123,8 @@ class DatedTable:
         """
         if rebalance:
             rows = rows.hint("rebalance", self.date_column)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.date_column, *nested, self.sorted_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column, *nested).parquet(self.path)
 
@@ -262,8 +287,10 @@ class AppendTable(DatedTable):
     newer ones hold a fifth of its bytes, so a row is rewritten only a few times on average.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_batches: int = 32):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, max_batches: int = 32, sorted_by: str | None = None
+    ):
+        super().__init__(spark, path, sorted_by=sorted_by)
         self.max_batches = max_batches
 
     def append(self, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> None:
@@ -288,10 +315,11 @@ class AppendTable(DatedTable):
             return
         if 5 * self.folder.size(f"{partition}/{prefix}{oldest}") > 4 * self.folder.size(partition):
             return
-        rows = self.read([day], before=batch_id).drop(self.date_column)
+        rows = self.read([day], before=batch_id).drop(self.date_column).hint("rebalance")
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
         name = f"{_STAGED}{uuid.uuid4().hex}"
         with self.folder.staging(name) as staged:
-            rows.hint("rebalance").write.parquet(f"{staged}/rows")
+            rows.write.parquet(f"{staged}/rows")
             note = {"rows": name, "date": str(day), "batch": batch_id - 1}
             self.folder.write_note(_REWRITE_NOTE, note)
             self._finish_compaction()

@@ -30,7 +30,7 @@ JANUARY, FEBRUARY, MARCH, CUTOFF = SHORT_MONTHS
 def loan(name: str, first_month: int, *holders) -> list[dict]:
     """A loan's rows with their holders, each also serving as a row of the other feeds."""
     return [
-        {"loan_id": name, "customer_id": who, "name": who, "installment_num": n, "snapshot_date": day}
+        dict(loan_id=name, customer_id=who, name=who, installment_num=n, snapshot_date=day)
         for n, (who, day) in enumerate(zip(holders, SHORT_MONTHS[first_month:]))
     ]
 

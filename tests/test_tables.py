@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskmart.frames import concurrently, small_frame
 from riskmart.sources.batches import MergeTable, SnapshotAppender
 from riskmart.sources.folder import Folder
-from riskmart.sources.tables import AppendTable, SnapshotTable
+from riskmart.sources.tables import AppendTable, SnapshotTable, near_keys
 from riskmart.sources.workspace import materialize, materialized, new_workspace
 from tests.support import assert_same_rows, files_under, rows_of, settings
 
@@ -159,6 +159,21 @@ def test_old_batches_are_merged_and_a_replay_still_doubles_nothing(spark, tmp_pa
     assert len({file.split("/")[1] for file in files_under(table.path)}) <= 3
 
 
+@pytest.mark.parametrize("wanted", [[7, 399_000], range(200_000, 201_000)], ids=["few", "many"])
+def test_a_lookup_in_a_sorted_table_skips_most_pages(spark, tmp_path, wanted):
+    def loans(numbers):
+        return numbers.select(F.format_string("L%06d", "id").alias("loan_id"))
+
+    table = AppendTable(spark, str(tmp_path / "table"), sorted_by="loan_id")
+    scattered = loans(spark.range(0, 400_000, 1, 1).selectExpr("id * 7919 % 400000 AS id"))
+    table.append(scattered.withColumn("snapshot_date", F.lit(JANUARY)), 0)
+    batch = loans(small_frame(spark, zip(wanted), "id long"))
+    found = table.read([JANUARY]).where(near_keys(batch, "loan_id"))
+    assert len(found.collect()) == len(wanted)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_a_merge_table_stays_small_and_takes_each_batch_once(spark, tmp_path):
     def add_up(counts):
         return counts.groupBy("key").agg(F.sum("n").alias("n"))
