@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskmart.llm.cell_counts import Cells, ranked
-from riskmart.llm.context_mixing import ContextMixer, magnitude, refinements
+from riskmart.llm.context_mixing import ContextMixer, Input, magnitude, refinements
 from riskmart.llm.texts import Texts, combine, look_up, mix, owners_of, ranks_in, segment_sums
 
 TAG_BITS = 16
@@ -33,6 +33,7 @@ FALSE_RECALL = 2.0**-10
 _SPACE = 32
 _LAST_LATIN_LEAD = 0xC5
 _LONGEST_STREAK = 4
+_CUE_KEYS = 256 * TAGS
 _QUARTERS, _CUE_CLASSES, _STREAKS, _PAIR_CLASSES = 4, 6, 8, 16
 _BYTE_CLASSES, _PLACES = 8, 4
 _BITS = np.arange(TAG_BITS)[:, None]
@@ -64,6 +65,11 @@ class Tokens:
         codes = np.insert(encoded.indices.to_numpy(), found.offsets[1:], len(words) - 1)
         return cls(codes, found.offsets + np.arange(len(found.offsets)), Texts.of(words))
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of each distinct word."""
+        return self.words.hashes()
+
     def cues(self) -> np.ndarray:
         """Per token, a byte of the last character beyond ASCII before it in its text, or 0."""
         words, data = self.words, np.append(self.words.bytes, np.uint8(0))
@@ -88,7 +94,8 @@ class Tokens:
         expectations that have just come true in a row, up to 4.
         """
         codes, places = self.codes, np.flatnonzero(ranks_in(self.offsets) >= 2)
-        context = np.stack([owners_of(self.offsets), np.roll(codes, 1), np.roll(codes, 2)])
+        owners = owners_of(self.offsets).astype(codes.dtype)
+        context = np.stack([owners, np.roll(codes, 1), np.roll(codes, 2)])
         low = (1 << len(codes).bit_length()) - 1
         ordered = np.sort(combine(context).view(np.int64)[places] & ~low | places)
         again = np.flatnonzero((ordered[1:] ^ ordered[:-1]) & ~low == 0)
@@ -101,7 +108,7 @@ class Tokens:
 
     def confirmations(self) -> tuple[np.ndarray, np.ndarray]:
         """Per token, whether it is the expected word, and the bits to say so if it has that tag."""
-        (now, expected, _), tags = self.recall, tags_of(self.words.hashes())
+        (now, expected, _), tags = self.recall, tags_of(self.hashes)
         recalled, bits = np.zeros(len(self.codes), bool), np.zeros(len(self.codes))
         recalled[now] = self.codes[now] == expected
         asked = now[tags[self.codes[now]] == tags[expected]]
@@ -114,7 +121,7 @@ class Tokens:
         The context is the word before. The value holds, from its high bits down, the tag, the cue,
         the streak with how many bits of the expected tag are right, and whether the token counts.
         """
-        hashes, (now, expected, streaks) = self.words.hashes(), self.recall
+        hashes, (now, expected, streaks) = self.hashes, self.recall
         tags, counted = tags_of(hashes), np.repeat(training, np.diff(self.offsets))
         values = tags[self.codes] << 16 | self.cues().astype(np.uint32) << 8 | counted
         right = TAG_BITS - np.frexp(tags[self.codes[now]] ^ tags[expected])[1]
@@ -174,17 +181,18 @@ class Vocabulary:
         """Keys and amounts of the counts that span shards: by cue, and hot words' first bytes."""
         slots, is_hot = look_up(self.hot, cells.contexts)
         by_cue = (cells.values >> 8 & 0xFF) << TAG_BITS | cells.values >> 16
-        by_word = ~(slots[is_hot] << 8 | cells.values[is_hot] >> 24)
+        by_word = _CUE_KEYS + (slots[is_hot] << 8 | cells.values[is_hot] >> 24)
         return np.append(by_cue, by_word), np.append(cells.counts, cells.counts[is_hot])
 
     def predictors(self, keys: np.ndarray, sums: np.ndarray) -> "TagPredictors":
         """From the sums of all ``shared_counts``."""
-        cues, tags = np.divmod(keys[keys >= 0], TAGS)
+        of_cue = keys < _CUE_KEYS
+        cues, tags = np.divmod(keys[of_cue], TAGS)
         rows, seen = np.zeros(256, np.intp), np.unique(cues)
         rows[seen] = np.arange(1, len(seen) + 1)
         by_cue, by_word = np.zeros((len(seen) + 1, TAGS)), np.zeros((len(self.hot), 256))
-        by_cue[rows[cues], tags] = sums[keys >= 0]
-        by_word.ravel()[~keys[keys < 0]] = sums[keys < 0]
+        by_cue[rows[cues], tags] = sums[of_cue]
+        by_word.ravel()[keys[~of_cue] - _CUE_KEYS] = sums[~of_cue]
         even = self.novelty / TAGS
         trees = map(_trees, ((self.tag_counts + self._priors() - even)[None], by_cue, by_word))
         priors = (even * (TAGS >> (_BITS + 1))).astype(np.float32)
@@ -223,8 +231,8 @@ class TagPredictors:
             gates = gates * (_STREAKS * _PAIR_CLASSES) + magnitude(pair[0] + pair[1], _PAIR_CLASSES)
             expecting = np.flatnonzero(values & 0xFE)
             streaks, right = np.divmod(values[expecting] >> 1 & 0x7F, TAG_BITS + 1)
-            inputs.append(np.zeros_like(inputs[0]))
-            inputs[-1][:, expecting] = 2 * (_BITS < right) - 2 * (_BITS == right)
+            expected = 2 * (_BITS < right) - 2 * (_BITS == right)
+            inputs.append(Input(expected.astype(np.float32), expecting))
             gates[:, expecting] += (_BITS <= right) * streaks * _PAIR_CLASSES
             return inputs, gates
 

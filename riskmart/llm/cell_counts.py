@@ -6,13 +6,12 @@ with an answer per cell. Letters and replies are compressed arrays, in which a c
 bytes; as a row of its own it would take forty.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,34 +19,53 @@ from riskmart.llm.corpus import map_batches
 from riskmart.llm.texts import offsets_of
 
 LETTER = "block long, shard int, contexts binary, runs binary, values binary, counts binary"
-TALLY = "page long, keys binary, counts binary"
+TALLY = "page long, places binary, counts binary"
 
 _VALUE_BITS = 32
-_PAGE_BITS = 16
+_PAGES, _PAGE_BITS = 64, 19
 _PARTS_PER_TASK = 4
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress numbers place by place, so that their high bytes cost next to nothing."""
-    places = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    places = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.ravel()
     return numbers.size.to_bytes(4) + pa.compress(places, "zstd", asbytes=True)
 
 
-def unpack(parts: Iterable[bytes], kind: type) -> np.ndarray:
+def unpack(parts: Sequence[bytes], kind: type) -> np.ndarray:
     """The numbers of some packed arrays of one type, in a row."""
-    width = np.dtype(kind).itemsize
-    numbers = [np.zeros((width, 0), np.uint8)]
-    for part in parts:
-        places = pa.decompress(part[4:], int.from_bytes(part[:4]) * width, "zstd")
-        numbers.append(np.frombuffer(places, np.uint8).reshape(width, -1))
-    return np.ascontiguousarray(np.concatenate(numbers, axis=1).T).view(kind).ravel()
+    width, edges = np.dtype(kind).itemsize, _edges(parts).tolist()
+    places = np.empty((width, edges[-1]), np.uint8)
+    for part, first, end in zip(parts, edges, edges[1:]):
+        own = pa.decompress(part[4:], (end - first) * width, "zstd")
+        places[:, first:end] = np.frombuffer(own, np.uint8).reshape(width, -1)
+    return np.stack(places, axis=1).view(kind).ravel()
+
+
+def _edges(parts: Sequence[bytes]) -> np.ndarray:
+    return offsets_of([int.from_bytes(part[:4]) for part in parts])
+
+
+def order_of(numbers: np.ndarray) -> np.ndarray:
+    """``np.argsort`` of 64-bit integers, by way of a plain sort, which is several times faster.
+
+    Their leading bits are sorted with the positions attached. That leaves little for a merge sort.
+    """
+    low = len(numbers).bit_length()
+    surplus = max(int(numbers.view(np.uint64).max()).bit_length() + low - 63, 0)
+    tagged = (numbers >> surplus).view(np.int64) << low | np.arange(len(numbers))
+    tagged.sort()
+    tagged &= (1 << low) - 1
+    return tagged[np.argsort(numbers[tagged], kind="stable")] if surplus else tagged
 
 
 def ranked(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct numbers in ascending order, and where each given one stands among them."""
-    ordered = np.sort(numbers)
-    distinct = ordered[_run_starts(ordered[1:] != ordered[:-1])]
-    return distinct, pc.index_in(numbers, pa.array(distinct)).to_numpy().astype(np.intp)
+    order = order_of(numbers)
+    numbers, ranks = numbers[order], np.empty(len(order), np.int32)
+    is_new = np.append(True, numbers[1:] != numbers[:-1])
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return numbers.compress(is_new), ranks
 
 
 def _run_starts(changes: np.ndarray) -> np.ndarray:
@@ -128,7 +146,7 @@ def _tasks_for(parts: int) -> int:
 
 def _reply(answer: Callable[[Cells], np.ndarray], letters: Iterable[tuple]) -> list:
     blocks, shards, contexts, runs, values, counts = zip(*letters)
-    edges = offsets_of([int.from_bytes(packed[:4]) for packed in values])
+    edges = _edges(values)
     runs, values, counts = (unpack(column, np.uint32) for column in (runs, values, counts))
     contexts, codes = ranked(unpack(contexts, np.uint64))
     cells, places = Cells.of(contexts, np.repeat(codes, runs), values, counts)
@@ -158,11 +176,12 @@ def with_answers(blocks: DataFrame, replied: DataFrame) -> DataFrame:
 
 
 def write_tallies(keys: np.ndarray, counts: np.ndarray) -> list:
-    """The columns of a block's ``TALLY`` rows, for counts whose keys have a fixed, small range."""
-    keys, places = ranked(keys)
-    counts, pages = np.bincount(places, counts).astype(np.int64), keys >> _PAGE_BITS
+    """The columns of a block's ``TALLY`` rows, for counts whose keys are below 33 million."""
+    places, pages = np.divmod(keys, _PAGES)
+    keys, ranks = ranked(pages << _PAGE_BITS | places)
+    counts, pages = np.bincount(ranks, counts).astype(np.int64), keys >> _PAGE_BITS
     starts = _run_starts(pages[1:] != pages[:-1])
-    parts = (np.split(column, starts[1:]) for column in (keys.astype(np.uint16), counts))
+    parts = (np.split(column, starts[1:]) for column in (keys % (1 << _PAGE_BITS), counts))
     return [pages[starts], *(list(map(pack, column)) for column in parts)]
 
 
@@ -172,13 +191,10 @@ def add_tallies(tallies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for page, rows in _groups(batches, 0):
             sums = np.zeros(1 << _PAGE_BITS, np.int64)
-            for _, keys, counts in rows:
-                sums[unpack([keys], np.uint16)] += unpack([counts], np.int64)
-            yield [[page], [pack(np.arange(len(sums), dtype=np.uint16))], [pack(sums)]]
-
-    per_task = map_batches(tallies.sortWithinPartitions("page"), add, TALLY)
-    pages = map_batches(per_task.repartition("page").sortWithinPartitions("page"), add, TALLY)
-    pages = pages.select("page", "counts").toArrow()
-    keys = pages["page"].to_numpy()[:, None] << _PAGE_BITS | np.arange(1 << _PAGE_BITS)
-    sums = unpack(pages["counts"].to_pylist(), np.int64)
-    return keys.ravel()[sums > 0], sums[sums > 0]
+            for _, places, counts in rows:
+                sums[unpack([places], np.int64)] += unpack([counts], np.int64)
+            yield [np.flatnonzero(sums) * _PAGES + page, sums[sums > 0]]
+
+    by_page = tallies.repartition("page").sortWithinPartitions("page")
+    keys, sums = map_batches(by_page, add, "key long, sum long").toArrow().columns
+    return keys.to_numpy(), sums.to_numpy()

@@ -6,13 +6,21 @@ opposite odds, which makes the two probabilities add up to one.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
-Predict = Callable[[np.ndarray], tuple[Sequence[np.ndarray], np.ndarray]]
-"""For the symbols of the given numbers, each input and the gate, as arrays with a row per bit."""
+
+class Input(NamedTuple):
+    """A predictor's log odds, with a row per bit and a column per symbol that it ``speaks_on``."""
+
+    odds: np.ndarray
+    speaks_on: np.ndarray | slice = slice(None)
+
+
+Predict = Callable[[np.ndarray], tuple[Sequence[Input], np.ndarray]]
+"""For the symbols of the given numbers, the inputs and the gate of each bit."""
 
 BACKOFF = np.float32(1.5)
 """For how many observations the estimate of a coarser context counts in a finer one."""
@@ -24,15 +32,15 @@ _KNOTS = np.arange(-LIMIT * KNOTS_PER_NAT, LIMIT * KNOTS_PER_NAT + 1)[:, None] /
 _FIRST_SLAB, _SLAB = 32, 2048
 
 
-def refinements(same: np.ndarray, other: np.ndarray, finer: Iterable[tuple]) -> list[np.ndarray]:
+def refinements(same: np.ndarray, other: np.ndarray, finer: Iterable[tuple]) -> list[Input]:
     """The log odds by some positive counts, and what the counts of each finer context add."""
     odds = np.log(same / other)
-    inputs = [odds]
+    inputs = [Input(odds)]
     for finer_same, finer_other in finer:
         share = BACKOFF / (same + other)
         same, other = finer_same + same * share, finer_other + other * share
         coarser, odds = odds, np.log(same / other)
-        inputs.append(odds - coarser)
+        inputs.append(Input(odds - coarser))
     return inputs
 
 
@@ -61,22 +69,24 @@ class ContextMixer:
         self.evidence = np.full(self.weights.shape, FIRST_EVIDENCE)
         self.hits = (MAP_PRIOR / (1 + np.exp(-_KNOTS))).repeat(maps, axis=1)
 
-    def _mix(self, inputs: Sequence[np.ndarray], gates: np.ndarray) -> tuple:
+    def _mix(self, inputs: Sequence[Input], gates: np.ndarray) -> tuple:
         """The mixed log odds, and the number of the nearest knot among those of all maps."""
-        terms = (row.take(gates, mode="wrap") * x for row, x in zip(self.weights, inputs))
-        odds, maps = np.clip(reduce(np.add, terms), -LIMIT, LIMIT), self.hits.shape[1]
+        odds, maps = np.zeros(gates.shape, np.float32), self.hits.shape[1]
+        for weights, (values, some) in zip(self.weights, inputs):
+            odds[:, some] += weights.take(gates[:, some], mode="wrap") * values
+        odds.clip(-LIMIT, LIMIT, out=odds)
         knots = (np.rint(odds * KNOTS_PER_NAT) + len(_KNOTS) // 2) * maps
         return odds, knots.astype(np.intp) + (gates & maps - 1)
 
-    def _adapt(self, inputs: Sequence[np.ndarray], gates: np.ndarray, times: np.ndarray) -> None:
+    def _adapt(self, inputs: Sequence[Input], gates: np.ndarray, times: np.ndarray) -> None:
         """A weight follows its slope, divided by all the squared slopes that it has had."""
         odds, knots = self._mix(inputs, gates)
-        errors, gates = 1 / (1 + np.exp(odds)), gates.ravel()
-        for weights, evidence, values in zip(self.weights, self.evidence, inputs):
-            slopes = errors * values
-            pulls = slopes * times
-            evidence += np.bincount(gates, (pulls * slopes).ravel(), len(weights))
-            steps = np.bincount(gates, pulls.ravel(), len(weights)) / evidence
+        errors = 1 / (1 + np.exp(odds))
+        for weights, evidence, (values, some) in zip(self.weights, self.evidence, inputs):
+            slopes, chosen = errors[:, some] * values, gates[:, some].ravel()
+            pulls = slopes * times[some]
+            evidence += np.bincount(chosen, (pulls * slopes).ravel(), len(weights))
+            steps = np.bincount(chosen, pulls.ravel(), len(weights)) / evidence
             weights += np.clip(steps, -LARGEST_STEP, LARGEST_STEP)
         hits = np.bincount(knots.ravel(), np.tile(times, len(odds)), self.hits.size)
         self.hits += hits.reshape(self.hits.shape)

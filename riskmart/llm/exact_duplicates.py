@@ -122,7 +122,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the
     ``text_sha256`` of the lower-cased text. A null text is empty, and empty texts are one group.
     Exactly one row of each group is kept, also among repeated rows or ids. A null id is smaller
-    than any other. No rows give no rows.
+    than any other. No rows give no rows. A text of any length is cut into blocks that are spread
+    over the tasks, and each doubling of the longest adds one pass of naming pairs.
     """
     rows = _with_keepers(docs, block_bytes)
     repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

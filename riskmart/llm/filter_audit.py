@@ -102,7 +102,7 @@ def _situations(letters: str) -> Column:
 
 
 def audit_orders(patterns: DataFrame, letters: str) -> DataFrame:
-    """From ``verdict_patterns`` of the filters with these letters, the result of ``audit_filters``."""
+    """The result of ``audit_filters``, from the patterns of the filters with these letters."""
     if not 0 < len(letters) <= _MOST_FILTERS:
         raise ValueError(f"all orders can be listed for 1 to {_MOST_FILTERS} filters")
     situations = _situations(letters)

@@ -26,6 +26,7 @@ from riskmart.llm.cell_counts import (
     Cells,
     add_tallies,
     pack,
+    ranked,
     replies,
     unpack,
     with_answers,
@@ -90,7 +91,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
         for _, training, tokens in _blocks(batches, size):
             words, counted = tokens.words, np.repeat(training, np.diff(tokens.offsets))
             counts = np.bincount(tokens.codes), np.bincount(tokens.codes[counted], None, len(words))
-            yield [words.cut(words.offsets), words.hashes().view(np.int64), *counts]
+            yield [words.cut(words.offsets), tokens.hashes.view(np.int64), *counts]
 
     counts = map_batches(docs, partial(count, _TEXT_BLOCK), f"word binary, {_WORD}")
     sums = (F.sum(name).alias(name) for name in ("count", "training"))
@@ -153,8 +154,9 @@ def _least_frequent_count(words: DataFrame, limit: int) -> int:
 
 def _word_sums(tokens: Tokens, training: np.ndarray, frequent: list[np.ndarray]) -> list:
     """Per text the ``_SUMS`` over its frequent words, and a list of its tokens of the others."""
-    keys, codes, offsets = tokens.words.hashes().view(np.int64), tokens.codes, tokens.offsets
-    slots, found = look_up(frequent[0], keys)
+    keys, codes, offsets = tokens.hashes.view(np.int64), tokens.codes.astype(int), tokens.offsets
+    in_order, ranks = ranked(keys)
+    slots, found = (column[ranks] for column in look_up(frequent[0], in_order))
     seen, *prices = (np.zeros(len(keys)) for _ in frequent[1:])
     for column, values in zip([seen, *prices], frequent[1:]):
         column[found] = values[slots[found]]

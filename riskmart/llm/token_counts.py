@@ -112,7 +112,8 @@ def count_tokens(docs: DataFrame, pieces: WordPieces | None = None) -> DataFrame
 
     Words are separated by ASCII white space and may be of any length. One that the pieces do not
     cover is unknown, and counts as one token. A null or empty text has zeros. Rows are counted one
-    by one, so ids may be null or repeated, and no rows give no rows. Nothing is shuffled.
+    by one, so ids may be null or repeated, and no rows give no rows. Nothing is shuffled. Time is
+    linear in the length of a text, which one task holds whole, at some 15 times its size.
     """
     automaton = LongestMatch(pieces or WordPieces.from_file())
     lengths = Memo(lambda words: list(map(automaton.count, words)))

@@ -5,7 +5,7 @@ import pyarrow.compute as pc
 
 from riskmart.llm.texts import NOT_SPACE, Texts, Words, combine, owners_of
 
-# The states: between words, in a word, and in a word with one to three bytes of a character to come.
+# The states: between words, in a word, and there with one to three bytes of a character to come.
 _GAP, _WORD, _STATES = 0, 1, 5
 
 # What a step may put out.

@@ -106,7 +106,8 @@ def test_thresholds_copies_and_odd_rows(audit, any_mode, shuffled):
         (10, "NO NO NO # NO", "books"),
         (11, prose(300_000, 4) + " |", "books"),
     ]
-    labels = [(2, 1, 0), (4, 1, 1), (4, 1, 0), (6, None, 1), (10, 0, None), (None, 1, 1), (77, 1, 1)]
+    labels = [(2, 1, 0), (4, 1, 1), (4, 1, 0), (6, None, 1), (10, 0, None), (None, 1, 1)]
+    labels.append((77, 1, 1))
     assert_same_rows(audit(docs, labels), plain_audit(docs, labels))
 
 

@@ -44,7 +44,7 @@ def test_trees_of_every_awkward_size(table, tmp_path, shuffled, shape):
     expected = brute_force.verification(rows, copy, shape.fanout)
     assert_same_rows(report(manifest.verify(table(copy))), expected)
     assert manifest.root == expected[0][3]
-    assert {source: size for source, size, _ in rows_of(manifest.subroots())}.items() > sizes.items()
+    assert {(source, size) for source, size, _ in rows_of(manifest.subroots())} > sizes.items()
 
 
 def test_odd_repeated_and_very_long_rows(table, any_mode):
