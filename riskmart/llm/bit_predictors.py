@@ -172,11 +172,6 @@ class Vocabulary:
         with np.errstate(divide="ignore"):
             return np.log2(whole) - np.logaddexp2(np.log2(counts - own), new)
 
-    def shards_of(self, cells: Cells, shards: int) -> np.ndarray:
-        """The shard of each cell: by its word, and for a hot one by the tag's first byte too."""
-        spread = look_up(self.hot, cells.contexts)[1] * (cells.values >> 24)
-        return (cells.contexts % np.uint64(shards) + spread) % np.uint64(shards)
-
     def shared_counts(self, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
         """Keys and amounts of the counts that span shards: by cue, and hot words' first bytes."""
         slots, is_hot = look_up(self.hot, cells.contexts)

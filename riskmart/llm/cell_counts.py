@@ -4,26 +4,36 @@ A cell is a context with a value that follows it. A block of text adds up its ow
 them as letters, one per shard of the contexts. A shard adds up all its letters, and replies to each
 with an answer per cell. Letters and replies are compressed arrays, in which a cell takes about five
 bytes; as a row of its own it would take forty.
+
+If every block wrote to each of a million shards, letters would hold single cells again. So beyond
+a few hundred shards, letters go to relays, each of which adds up some hundreds of them and writes
+on like a block. No sender has more addresses than that, and no receiver more letters, and a very
+frequent cell is summed on its way.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.corpus import map_batches
-from riskmart.llm.texts import offsets_of
+from riskmart.llm.corpus import Store, map_batches, map_to_tables, shuffle_partitions, stored_steps
+from riskmart.llm.texts import look_up, offsets_of
+
+FANOUT = 512
+"""To how many addresses a block or a relay writes at most. It changes no result."""
 
-LETTER = "block long, shard int, contexts binary, runs binary, values binary, counts binary"
-TALLY = "page long, places binary, counts binary"
+LETTER = "block long, address int, contexts binary, runs binary, values binary, counts binary"
+TALLY = "block long, page long, places binary, counts binary"
 
+_RELAYED = "block long, address int, senders array<long>, edges array<long>, places binary"
+_REPLY = "block long, address int, answer binary"
 _VALUE_BITS = 32
 _PAGES, _PAGE_BITS = 64, 19
-_PARTS_PER_TASK = 4
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -118,83 +128,142 @@ class Cells:
         return ways
 
 
-def write_letters(block: int, cells: Cells, shards: np.ndarray) -> tuple[list, np.ndarray]:
-    """The columns of a block's ``LETTER`` rows, and where each cell's answer will stand."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    cells, shards, letters = cells[order], shards[order], []
-    edges = [*_run_starts(shards[1:] != shards[:-1]), len(cells)]
-    for first, end in zip(edges, edges[1:]):
-        own = cells[first:end]
-        starts = _run_starts(own.contexts[1:] != own.contexts[:-1])
-        runs = np.diff(starts, append=len(own)).astype(np.uint32)
-        arrays = map(pack, (own.contexts[starts], runs, own.values, own.counts.astype(np.uint32)))
-        letters.append((block, int(shards[first]), *arrays))
-    places = np.empty(len(cells), np.uint32)
-    places[order] = np.arange(len(cells))
-    return list(zip(*letters)), places
-
-
-def _groups(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple]:
-    """The runs of rows that agree in a column."""
+def _groups(batches: Iterator[pa.RecordBatch], key: slice) -> Iterator[tuple]:
+    """The runs of rows that agree in some columns."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    return groupby(rows, lambda row: row[column])
+    return groupby(rows, lambda row: row[key])
+
 
+def dealt(rows: DataFrame, column: str, parts: int) -> DataFrame:
+    """The rows in the order of a number below ``parts``, with equally many numbers to a task."""
+    tasks = min(parts, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, column).sortWithinPartitions(column)
 
-def _tasks_for(parts: int) -> int:
-    return max(parts // _PARTS_PER_TASK, min(parts, 8), 1)
+
+def with_answers(blocks: DataFrame, replied: DataFrame) -> DataFrame:
+    """Add to each written ``block`` its ``answers``, as a list to ``unpack``."""
+    tasks = min(blocks.count(), shuffle_partitions(blocks.sparkSession)) or 1
+    in_order = F.sort_array(F.collect_list(F.struct("address", "answer")))["answer"]
+    answers = replied.repartition(tasks, "block").groupBy("block").agg(in_order.alias("answers"))
+    return blocks.repartition(tasks, "block").join(answers, "block")
 
 
-def _reply(answer: Callable[[Cells], np.ndarray], letters: Iterable[tuple]) -> list:
-    blocks, shards, contexts, runs, values, counts = zip(*letters)
-    edges = _edges(values)
-    runs, values, counts = (unpack(column, np.uint32) for column in (runs, values, counts))
+def _opened(letters: Iterable[tuple]) -> tuple[tuple, Cells, np.ndarray]:
+    """Where to reply to some letters of one address, their summed cells, and which each has."""
+    senders, addresses, contexts, runs, values, counts, *_ = zip(*letters)
+    way_back = addresses[0], senders, _edges(values)
+    runs, values = unpack(runs, np.uint32), unpack(values, np.uint32)
     contexts, codes = ranked(unpack(contexts, np.uint64))
-    cells, places = Cells.of(contexts, np.repeat(codes, runs), values, counts)
-    answers = answer(cells)
-    return [blocks, shards, [pack(answers[own]) for own in np.split(places, edges[1:-1])]]
+    return way_back, *Cells.of(contexts, np.repeat(codes, runs), values, unpack(counts, np.int64))
 
 
-def replies(letters: DataFrame, shards: int, answer: Callable[[Cells], np.ndarray]) -> DataFrame:
-    """Per letter, the packed rows that ``answer`` gives for its cells from all those of a shard.
+def _reply(way_back: Sequence, answers: np.ndarray, places: np.ndarray) -> list:
+    address, senders, edges = way_back
+    packed = [pack(answers[own]) for own in np.split(places, edges[1:-1])]
+    return [senders, [address] * len(senders), packed]
 
-    A task holds one shard at a time. However often a cell occurs, it comes only once per block.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return (_reply(answer, own) for _, own in _groups(batches, 1))
+def _answer_shards(answer: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for _, letters in _groups(batches, slice(1, 2)):
+        way_back, cells, places = _opened(letters)
+        yield _reply(way_back, answer(cells), places)
 
-    dealt = letters.repartitionById(_tasks_for(shards), "shard").sortWithinPartitions("shard")
-    return map_batches(dealt, run, "block long, shard int, answer binary")
 
+def _relay_back(kind: type, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        for _, *way_back, places, answers in zip(*batch.to_pydict().values()):
+            places = unpack([places], np.uint32)
+            yield _reply(way_back, unpack(answers, kind).reshape(places.max() + 1, -1), places)
 
-def with_answers(blocks: DataFrame, replied: DataFrame) -> DataFrame:
-    """Add to each written ``block`` its ``answers``, as a list to ``unpack``."""
-    tasks = _tasks_for(blocks.count())
-    in_order = F.sort_array(F.collect_list(F.struct("shard", "answer")))["answer"]
-    answers = replied.repartition(tasks, "block").groupBy("block").agg(in_order.alias("answers"))
-    return blocks.repartition(tasks, "block").join(answers, "block")
 
+@dataclass(frozen=True)
+class Post:
+    """The way of cells to so many ``shards`` and back. A task holds one shard or relay at a time.
+
+    A cell's shard follows from its context, and for the sorted ``hot`` contexts from the highest
+    byte of its value too.
+    """
 
-def write_tallies(keys: np.ndarray, counts: np.ndarray) -> list:
+    shards: int
+    hot: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    fanout: int = FANOUT
+
+    def _span(self, hop: int) -> int:
+        """How many shards an address stands for on a hop; one on the last."""
+        hops = next(hops for hops in count(1) if self.fanout**hops >= self.shards)
+        fanout = next(fanout for fanout in count(1) if fanout**hops >= self.shards)
+        return fanout ** (hops - 1 - hop)
+
+    def letters(self, block: int, cells: Cells, hop: int = 0) -> tuple[list, np.ndarray]:
+        """The columns of a block's ``LETTER`` rows, and where each cell's answer will stand."""
+        spread = look_up(self.hot, cells.contexts)[1] * (cells.values >> _VALUE_BITS - 8)
+        addresses = (cells.contexts % self.shards + spread) % self.shards // self._span(hop)
+        order = np.argsort(addresses.astype(np.min_scalar_type(self.fanout)), kind="stable")
+        cells, addresses, letters = cells[order], addresses[order], []
+        edges = [*_run_starts(addresses[1:] != addresses[:-1]), len(cells)]
+        for first, end in zip(edges, edges[1:]):
+            own = cells[first:end]
+            starts = _run_starts(own.contexts[1:] != own.contexts[:-1])
+            runs = np.diff(starts, append=len(own)).astype(np.uint32)
+            arrays = own.contexts[starts], runs, own.values, own.counts
+            letters.append((block, int(addresses[first]), *map(pack, arrays)))
+        places = np.empty(len(cells), np.uint32)
+        places[order] = np.arange(len(cells))
+        return list(zip(*letters)), places
+
+    def _relay(self, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (relay,), letters in _groups(batches, slice(-1, None)):
+            way_back, cells, places = _opened(letters)
+            letters, onward = self.letters(relay, cells, hop + 1)
+            yield "letters", letters
+            yield "relayed", [[value] for value in (relay, *way_back, pack(onward[places]))]
+
+    def replies(
+        self,
+        letters: DataFrame,
+        answer: Callable[[Cells], np.ndarray],
+        kind: type,
+        store: Store,
+        hop: int = 0,
+    ) -> DataFrame:
+        """Store per letter the rows of a ``kind`` that ``answer`` gives its cells in a shard."""
+        if (span := self._span(hop)) == 1:
+            shards = dealt(letters, "address", self.shards)
+            return store(map_batches(shards, partial(_answer_shards, answer), _REPLY))
+        relay = F.col("address") * span + F.pmod(F.hash("block"), F.lit(span))
+        relays = dealt(letters.withColumn("relay", relay), "relay", self.shards)
+        with stored_steps() as briefly:
+            schemas = {"letters": LETTER, "relayed": _RELAYED}
+            onward, relayed = map_to_tables(relays, partial(self._relay, hop), schemas, briefly)
+            answered = with_answers(relayed, self.replies(onward, answer, kind, briefly, hop + 1))
+            return store(map_batches(answered, partial(_relay_back, kind), _REPLY))
+
+
+def write_tallies(block: int, keys: np.ndarray, counts: np.ndarray) -> list:
     """The columns of a block's ``TALLY`` rows, for counts whose keys are below 33 million."""
     places, pages = np.divmod(keys, _PAGES)
     keys, ranks = ranked(pages << _PAGE_BITS | places)
     counts, pages = np.bincount(ranks, counts).astype(np.int64), keys >> _PAGE_BITS
     starts = _run_starts(pages[1:] != pages[:-1])
     parts = (np.split(column, starts[1:]) for column in (keys % (1 << _PAGE_BITS), counts))
-    return [pages[starts], *(list(map(pack, column)) for column in parts)]
-
-
-def add_tallies(tallies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that any block has counted, with their sums."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for page, rows in _groups(batches, 0):
-            sums = np.zeros(1 << _PAGE_BITS, np.int64)
-            for _, places, counts in rows:
-                sums[unpack([places], np.int64)] += unpack([counts], np.int64)
-            yield [np.flatnonzero(sums) * _PAGES + page, sums[sums > 0]]
-
-    by_page = tallies.repartition("page").sortWithinPartitions("page")
-    keys, sums = map_batches(by_page, add, "key long, sum long").toArrow().columns
-    return keys.to_numpy(), sums.to_numpy()
+    return [[block] * len(starts), pages[starts], *(list(map(pack, column)) for column in parts)]
+
+
+def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for (block, page), rows in _groups(batches, slice(2)):
+        sums = np.zeros(1 << _PAGE_BITS, np.int64)
+        for *_, places, counts in rows:
+            sums[unpack([places], np.int64)] += unpack([counts], np.int64)
+        yield [[block], [page], [pack(np.flatnonzero(sums))], [pack(sums[sums > 0])]]
+
+
+def add_tallies(tallies: DataFrame, blocks: int, fanout: int = FANOUT) -> tuple[np.ndarray, ...]:
+    """The keys that any of so many blocks has counted, with their sums, added up in a tree."""
+    while blocks > 1:
+        blocks = -(-blocks // fanout)
+        merged = tallies.withColumn("block", F.pmod(F.xxhash64("block"), F.lit(blocks)))
+        merged = merged.repartition("block", "page").sortWithinPartitions("block", "page")
+        tallies = map_batches(merged, _add_pages, TALLY)
+    _, pages, places, counts = tallies.toArrow().to_pydict().values()
+    pages = np.repeat(np.array(pages, np.int64), np.diff(_edges(places)))
+    return unpack(places, np.int64) * _PAGES + pages, unpack(counts, np.int64)

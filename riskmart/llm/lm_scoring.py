@@ -21,16 +21,17 @@ from pyspark.sql import functions as F
 
 from riskmart.llm.bit_predictors import TAG_BITS, TAGS, Spelling, Tokens, Vocabulary, byte_counts
 from riskmart.llm.cell_counts import (
+    FANOUT,
     LETTER,
     TALLY,
     Cells,
+    Post,
     add_tallies,
+    dealt,
     pack,
     ranked,
-    replies,
     unpack,
     with_answers,
-    write_letters,
     write_tallies,
 )
 from riskmart.llm.corpus import (
@@ -109,12 +110,12 @@ def _summarize(words: DataFrame, hot_from: int) -> Vocabulary:
     return Vocabulary(tag_counts, 1 + int(singles.to_numpy().sum()), np.sort(hot))
 
 
-def _post_spellings(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _post_spellings(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for block, entries in zip(batch["block"].to_pylist(), batch["words"]):
             *numbers, words = entries.values.sort(by="key").flatten()
             spelling, cells = Spelling.of(Texts.of(words), numbers[-1].to_numpy() > 0)
-            letters, places = write_letters(block, cells, cells.contexts % np.uint64(shards))
+            letters, places = post.letters(block, cells)
             kept = np.stack([*numbers, np.diff(spelling.offsets)]), places[spelling.places]
             yield "letters", letters
             yield "blocks", [[block], *([pack(array)] for array in kept)]
@@ -130,14 +131,14 @@ def _price_spellings(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch])
         yield [keys, counts, training, *prices]
 
 
-def _price_words(words: DataFrame, vocabulary: Vocabulary, shards: int, store: Store) -> DataFrame:
+def _price_words(words: DataFrame, vocabulary: Vocabulary, post: Post, store: Store) -> DataFrame:
     """Add the ``bits`` that tell each word from others of its tag, and those in a training text."""
-    dealt = words.withColumn("block", F.pmod("key", F.lit(shards)).cast("int"))
+    words = words.withColumn("block", F.pmod("key", F.lit(post.shards)).cast("int"))
     entries = F.collect_list(F.struct("key", "count", "training", "word")).alias("words")
-    blocks = dealt.repartitionById(shards, "block").groupBy("block").agg(entries)
+    blocks = dealt(words, "block", post.shards).groupBy("block").agg(entries)
     schemas = {"letters": LETTER, "blocks": "block long, words binary, places binary"}
-    letters, blocks = map_to_tables(blocks, partial(_post_spellings, shards), schemas, store)
-    answered = with_answers(blocks, store(replies(letters, shards, byte_counts)))
+    letters, blocks = map_to_tables(blocks, partial(_post_spellings, post), schemas, store)
+    answered = with_answers(blocks, post.replies(letters, byte_counts, np.float32, store))
     prices = f"{_WORD}, bits float, training_bits float"
     return map_batches(answered, partial(_price_spellings, vocabulary), prices)
 
@@ -172,7 +173,7 @@ def _word_sums(tokens: Tokens, training: np.ndarray, frequent: list[np.ndarray])
 
 
 def _post_texts(
-    known: Broadcast, shards: int, size: int, batches: Iterator[pa.RecordBatch]
+    known: Broadcast, post: Post, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
     vocabulary, frequent = known.value
     for number, (ids, training, tokens) in enumerate(_blocks(batches, size)):
@@ -180,8 +181,8 @@ def _post_texts(
         place = [np.full(len(ids), block), np.arange(len(ids))]
         yield "texts", [*place, ids, training, *_word_sums(tokens, training, frequent)]
         cells, cell_of_token = tokens.cells(training)
-        yield "tallies", write_tallies(*vocabulary.shared_counts(cells))
-        letters, places = write_letters(block, cells, vocabulary.shards_of(cells, shards))
+        yield "tallies", write_tallies(block, *vocabulary.shared_counts(cells))
+        letters, places = post.letters(block, cells)
         yield "letters", letters
         yield "blocks", [[block], [pack(tokens.offsets)], [pack(places[cell_of_token])]]
 
@@ -220,6 +221,7 @@ def score_documents(
     *,
     shard_tokens: int = SHARD_TOKENS,
     broadcast_words: int = BROADCAST_WORDS,
+    fanout: int = FANOUT,
 ) -> DataFrame:
     """Score every text with a model of those for which ``training`` is true; by default all.
 
@@ -250,19 +252,21 @@ def score_documents(
                 size = F.sum("training"), F.count_if(F.col("training") > 0)
                 work = F.sum("count"), F.sum(F.length("word") + 1)
                 tokens, distinct, *work = (n or 0 for n in words.agg(*size, *work).first())
-                shards, spelling_shards = (_shards_for(amount, shard_tokens) for amount in work)
                 vocabulary = _summarize(words, hot_from=shard_tokens // 4)
-                priced = store_prices(_price_words(words, vocabulary, spelling_shards, store_words))
+                tag_post = Post(_shards_for(work[0], shard_tokens), vocabulary.hot, fanout)
+                byte_post = Post(_shards_for(work[1], shard_tokens), fanout=fanout)
+                priced = store_prices(_price_words(words, vocabulary, byte_post, store_words))
 
             is_frequent = F.col("count") >= _least_frequent_count(priced, broadcast_words)
             frequent = priced.where(is_frequent).drop("count").toArrow().sort_by("key")
             known = shared_with_workers(spark, (vocabulary, [c.to_numpy() for c in frequent]))
-            post = partial(_post_texts, known, shards, _TEXT_BLOCK)
+            post = partial(_post_texts, known, tag_post, _TEXT_BLOCK)
             texts, tallies, letters, blocks = map_to_tables(docs, post, schemas, store)
             texts = store(_with_rare_words(texts, priced.where(~is_frequent)))
 
-        predictors = shared_with_workers(spark, vocabulary.predictors(*add_tallies(tallies)))
-        prices = store(replies(letters, shards, partial(_price_cells, predictors)))
+        predictors = vocabulary.predictors(*add_tallies(tallies, blocks.count(), fanout))
+        predictors = shared_with_workers(spark, predictors)
+        prices = tag_post.replies(letters, partial(_price_cells, predictors), np.float16, store)
         known.destroy()
         predictors.destroy()
         tagged = "block long, row int, tag_bits double"

@@ -47,12 +47,15 @@ def test_the_chances_of_all_next_tags_add_up_to_one():
     assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_scores_equal_those_of_a_plain_loop(corpus, shuffled):
+@pytest.mark.parametrize("fanout", [512, 3])
+def test_scores_equal_those_of_a_plain_loop(corpus, shuffled, monkeypatch, fanout):
+    monkeypatch.setattr("riskmart.llm.lm_scoring._TEXT_BLOCK", 400)
     line = speak("south", 12, -1)
     docs = [(n, speak("north" if n % 3 else "south", 60, n)) for n in range(12)]
     docs += [*ODD[:10], (20, f"{line} {line} and {line}"), (21, "same " * 80), docs[1]]
     training = F.col("doc_id") % 4 != 0
-    found = score_documents(corpus(docs), training, shard_tokens=100, broadcast_words=20)
+    sizes = {"shard_tokens": 100, "broadcast_words": 20, "fanout": fanout}
+    found = score_documents(corpus(docs), training, **sizes)
     expected = plain_mixing.scores(docs, lambda doc_id: doc_id % 4 != 0, shard_tokens=100)
     assert_same_rows(found.select("doc_id", "score"), expected, tolerance=1e-3)
 
