@@ -4,6 +4,7 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskmart.llm import queries
@@ -20,9 +21,10 @@ def pairs(folder: str, table: str = "documents") -> list[tuple]:
 def test_each_stage_drops_what_brute_force_drops(spark, sample_dir, tmp_path):
     docs = queries.read_table(spark, sample_dir)
     # Made-up rows without any letter or language, and one in letters that no language has.
-    odd = "(9001, NULL), (9002, ''), (9003, '12 34'), (9004, repeat('жщ фыц ', 40))"
+    odd = "(9001, NULL), (9002, ''), (NULL, '12 34'), (9004, repeat('жщ фыц ', 40))"
     odd = spark.sql(f"SELECT bigint(id) AS doc_id, text FROM VALUES {odd} AS odd(id, text)")
     docs = docs.unionByName(odd, allowMissingColumns=True).unionByName(docs.where("doc_id < 3"))
+    docs = docs.unionByName(docs.where("doc_id = 5").withColumn("doc_id", F.lit(None)))
     docs = docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     items = queries.read_table(spark, sample_dir, "benchmark")
@@ -61,21 +63,39 @@ def test_digests_of_token_files_and_benchmark_hits(spark, sample_dir):
     assert_same_rows(queries.benchmark_decontamination(spark, sample_dir), expected)
 
 
+def test_digests_of_packed_pieces(spark, sample_dir):
+    docs = pairs(sample_dir)
+    expected = [
+        (doc_id, start, zlib.crc32(brute_force.as_bytes(ids[start : start + 1024])), len(ids))
+        for (doc_id, _), ids in zip(docs, brute_force.token_ids(docs))
+        for start in range(0, len(ids), 1024)
+    ]
+    packed = queries.sequence_packing(spark, sample_dir)
+    assert_same_rows(packed.select("doc_id", "start", "ids_crc32", "doc_tokens"), expected)
+
+
+def held_out(found, fold: int, folds: int):
+    """The rows that are held out, which must be those of the fold."""
+    marks = rows_of(found.select("doc_id", "held_out"))
+    assert all(held == (zlib.crc32(b"%d" % doc_id) % folds == fold) for doc_id, held in marks)
+    return found.where("held_out")
+
+
 @pytest.mark.parametrize(
-    "query, table, agrees",
+    "query, fold, table, agrees",
     [
-        (queries.language_id, "documents", "lang_pred = lang"),
-        (queries.quality_scores, "labels", "predicted = quality"),
+        (queries.language_id, (0, 5), "documents", "lang_pred = lang"),
+        (queries.quality_scores, (1, 3), "labels", "predicted = quality"),
     ],
 )
-def test_held_out_accuracy(spark, larger_sample_dir, query, table, agrees):
+def test_held_out_accuracy(spark, larger_sample_dir, query, fold, table, agrees):
     truth = queries.read_table(spark, larger_sample_dir, table)
-    judged = query(spark, larger_sample_dir).where("held_out").join(truth, "doc_id")
+    judged = held_out(query(spark, larger_sample_dir), *fold).join(truth, "doc_id")
     [(rows, accuracy)] = rows_of(judged.selectExpr("count(*)", f"avg(int({agrees}))"))
     assert rows > 100 and accuracy > 0.97
 
 
 def test_the_mixing_model_beats_word_counts_on_held_out_text(spark, larger_sample_dir):
-    scores = queries.lm_scores(spark, larger_sample_dir).where("held_out")
+    scores = held_out(queries.lm_scores(spark, larger_sample_dir), 2, 7)
     [(mixed, counted)] = rows_of(scores.selectExpr("sum(score)", "sum(base_score)"))
     assert counted < mixed < 0
