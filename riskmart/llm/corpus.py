@@ -3,6 +3,7 @@
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -68,6 +69,18 @@ def batch_of(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would keep the peak of its earlier tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _tidily(run: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
+    yield from run(batches)
+    release_memory()
+
+
 def _map_in_arrow(rows: DataFrame, run: Callable, fields: StructType) -> DataFrame:
     """``mapInArrow`` in batches of 4 MB, unless the session names a size. No result depends on it.
 
@@ -77,7 +90,7 @@ def _map_in_arrow(rows: DataFrame, run: Callable, fields: StructType) -> DataFra
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES, None) is None:
         settings.set(_BATCH_BYTES, "4m")
-    return rows.mapInArrow(run, fields)
+    return rows.mapInArrow(partial(_tidily, run), fields)
 
 
 def map_batches(

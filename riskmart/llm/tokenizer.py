@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskmart.llm.corpus import shared_with_workers
+from riskmart.llm.corpus import release_memory, shared_with_workers
 from riskmart.llm.texts import NOT_SPACE, Texts, offsets_of
 from riskmart.llm.word_cache import WordCache
 
@@ -75,9 +75,10 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_path: str | None = None, end_id: int = 0):
-        self.definition = read_tokenizer(tokenizer_path)
+        definition = json.loads(read_tokenizer(tokenizer_path))
+        self.definition = json.dumps(definition, separators=(",", ":"))
         self.end_id = end_id
-        self.by_word = _encodes_words_alone(json.loads(self.definition))
+        self.by_word = _encodes_words_alone(definition)
         self.tokenizer = None
         self.encode_parts = None
         self.token_bytes = None
@@ -141,6 +142,7 @@ class Encoder:
         """The ids of all texts in a row, and the offset at which each text's ids start."""
         if self.tokenizer is None:
             self._load()
+            release_memory()
         is_edge = np.zeros(len(texts.data) + 1, bool)
         is_edge[texts.offsets] = True
         if self.by_word:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from riskmart.llm.texts import Texts
 
-_SLOTS_PER_ENTRY = 4
+_SLOTS_PER_ENTRY = 2
 _BYTES_PER_ENTRY = 24
 
 
@@ -17,7 +17,7 @@ class _Arena:
 
     def __init__(self, entries: int):
         self.data = np.empty(entries * _BYTES_PER_ENTRY, np.uint8)
-        self.offsets = np.zeros(entries + 2, np.int64)
+        self.offsets = np.zeros(entries + 2, np.int32)
         self.count = 1
 
     def fits(self, new: Texts) -> bool:
@@ -32,17 +32,18 @@ class _Arena:
 
     def take(self, numbers: np.ndarray) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.large_binary(), self.count, buffers).take(numbers)
+        stored = pa.Array.from_buffers(pa.binary(), self.count, buffers)
+        return stored.take(numbers).cast(pa.large_binary())
 
 
 class WordCache:
-    """Remembers a function's results for words that are not empty, in at most 80 bytes an entry.
+    """Remembers a function's results for words that are not empty, in at most 64 bytes an entry.
 
     A word's hash picks one slot, and the entry there counts only if its bytes are the same. A full
     cache starts afresh, and has the frequent words back after one block.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], entries: int = 1 << 21):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], entries: int = 1 << 20):
         self.compute = compute
         self.slots = np.zeros(entries * _SLOTS_PER_ENTRY, np.int32)
         self.words, self.results = _Arena(entries), _Arena(entries)
