@@ -188,7 +188,7 @@ class Post:
     hot: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     fanout: int = FANOUT
 
-    def _span(self, hop: int) -> int:
+    def span(self, hop: int) -> int:
         """How many shards an address stands for on a hop; one on the last."""
         hops = next(hops for hops in count(1) if self.fanout**hops >= self.shards)
         fanout = next(fanout for fanout in count(1) if fanout**hops >= self.shards)
@@ -197,7 +197,7 @@ class Post:
     def letters(self, block: int, cells: Cells, hop: int = 0) -> tuple[list, np.ndarray]:
         """The columns of a block's ``LETTER`` rows, and where each cell's answer will stand."""
         spread = look_up(self.hot, cells.contexts)[1] * (cells.values >> _VALUE_BITS - 8)
-        addresses = (cells.contexts % self.shards + spread) % self.shards // self._span(hop)
+        addresses = (cells.contexts % self.shards + spread) % self.shards // self.span(hop)
         order = np.argsort(addresses.astype(np.min_scalar_type(self.fanout)), kind="stable")
         cells, addresses, letters = cells[order], addresses[order], []
         edges = [*_run_starts(addresses[1:] != addresses[:-1]), len(cells)]
@@ -211,32 +211,34 @@ class Post:
         places[order] = np.arange(len(cells))
         return list(zip(*letters)), places
 
-    def _relay(self, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (relay,), letters in _groups(batches, slice(-1, None)):
-            way_back, cells, places = _opened(letters)
-            letters, onward = self.letters(relay, cells, hop + 1)
-            yield "letters", letters
-            yield "relayed", [[value] for value in (relay, *way_back, pack(onward[places]))]
-
-    def replies(
-        self,
-        letters: DataFrame,
-        answer: Callable[[Cells], np.ndarray],
-        kind: type,
-        store: Store,
-        hop: int = 0,
-    ) -> DataFrame:
-        """Store per letter the rows of a ``kind`` that ``answer`` gives its cells in a shard."""
-        if (span := self._span(hop)) == 1:
-            shards = dealt(letters, "address", self.shards)
-            return store(map_batches(shards, partial(_answer_shards, answer), _REPLY))
-        relay = F.col("address") * span + F.pmod(F.hash("block"), F.lit(span))
-        relays = dealt(letters.withColumn("relay", relay), "relay", self.shards)
-        with stored_steps() as briefly:
-            schemas = {"letters": LETTER, "relayed": _RELAYED}
-            onward, relayed = map_to_tables(relays, partial(self._relay, hop), schemas, briefly)
-            answered = with_answers(relayed, self.replies(onward, answer, kind, briefly, hop + 1))
-            return store(map_batches(answered, partial(_relay_back, kind), _REPLY))
+
+def _relay(post: Post, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for (relay,), letters in _groups(batches, slice(-1, None)):
+        way_back, cells, places = _opened(letters)
+        letters, onward = post.letters(relay, cells, hop + 1)
+        yield "letters", letters
+        yield "relayed", [[value] for value in (relay, *way_back, pack(onward[places]))]
+
+
+def replies(
+    post: Post,
+    letters: DataFrame,
+    answer: Callable[[Cells], np.ndarray],
+    kind: type,
+    store: Store,
+    hop: int = 0,
+) -> DataFrame:
+    """Store per letter the rows of a ``kind`` that ``answer`` gives its cells in their shard."""
+    if (span := post.span(hop)) == 1:
+        shards = dealt(letters, "address", post.shards)
+        return store(map_batches(shards, partial(_answer_shards, answer), _REPLY))
+    relay = F.col("address") * span + F.pmod(F.hash("block"), F.lit(span))
+    relays = dealt(letters.withColumn("relay", relay), "relay", post.shards)
+    with stored_steps() as briefly:
+        schemas = {"letters": LETTER, "relayed": _RELAYED}
+        onward, relayed = map_to_tables(relays, partial(_relay, post, hop), schemas, briefly)
+        answered = with_answers(relayed, replies(post, onward, answer, kind, briefly, hop + 1))
+        return store(map_batches(answered, partial(_relay_back, kind), _REPLY))
 
 
 def write_tallies(block: int, keys: np.ndarray, counts: np.ndarray) -> list:

@@ -30,6 +30,7 @@ from riskmart.llm.cell_counts import (
     dealt,
     pack,
     ranked,
+    replies,
     unpack,
     with_answers,
     write_tallies,
@@ -138,7 +139,7 @@ def _price_words(words: DataFrame, vocabulary: Vocabulary, post: Post, store: St
     blocks = dealt(words, "block", post.shards).groupBy("block").agg(entries)
     schemas = {"letters": LETTER, "blocks": "block long, words binary, places binary"}
     letters, blocks = map_to_tables(blocks, partial(_post_spellings, post), schemas, store)
-    answered = with_answers(blocks, post.replies(letters, byte_counts, np.float32, store))
+    answered = with_answers(blocks, replies(post, letters, byte_counts, np.float32, store))
     prices = f"{_WORD}, bits float, training_bits float"
     return map_batches(answered, partial(_price_spellings, vocabulary), prices)
 
@@ -266,7 +267,7 @@ def score_documents(
 
         predictors = vocabulary.predictors(*add_tallies(tallies, blocks.count(), fanout))
         predictors = shared_with_workers(spark, predictors)
-        prices = tag_post.replies(letters, partial(_price_cells, predictors), np.float16, store)
+        prices = replies(tag_post, letters, partial(_price_cells, predictors), np.float16, store)
         known.destroy()
         predictors.destroy()
         tagged = "block long, row int, tag_bits double"

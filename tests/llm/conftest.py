@@ -1,11 +1,14 @@
 """Small corpora for the tests. All of their texts are made up."""
 
+import io
 import random
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from riskmart.frames import small_frame
+from riskmart.llm.corpus import _map_in_arrow
 from riskmart.llm.texts import Texts
 from tests.support import settings
 
@@ -86,3 +89,21 @@ def shuffled(spark):
     """Join small tables the way that large ones are joined."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+class _WithinThePackage(cloudpickle.Pickler):
+    def reducer_override(self, value):
+        module = getattr(value, "__module__", None) or ""
+        assert module.startswith("riskmart.llm") or not module.startswith("riskmart"), value
+        return super().reducer_override(value)
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_code(monkeypatch):
+    """Executors may lack the library, so a task must not refer to any of it outside the package."""
+
+    def checked(rows, run, fields):
+        _WithinThePackage(io.BytesIO()).dump(run)
+        return _map_in_arrow(rows, run, fields)
+
+    monkeypatch.setattr("riskmart.llm.corpus._map_in_arrow", checked)
