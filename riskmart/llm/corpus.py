@@ -76,20 +76,22 @@ def release_memory() -> None:
 
 
 def _tidily(run: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # With one allocator for both, Arrow reuses what numpy has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
     release_memory()
     yield from run(batches)
     release_memory()
 
 
 def _map_in_arrow(rows: DataFrame, run: Callable, fields: StructType) -> DataFrame:
-    """``mapInArrow`` in batches of 4 MB, unless the session names a size. No result depends on it.
+    """``mapInArrow`` in batches of 1 MB, unless the session names a size. No result depends on it.
 
     Spark's usual batches of long texts take hundreds of megabytes outside the executors' heap. The
     plan runs after this returns, so the setting has to stay.
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "4m")
+        settings.set(_BATCH_BYTES, "1m")
     return rows.mapInArrow(partial(_tidily, run), fields)
 
 

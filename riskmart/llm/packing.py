@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskmart.llm.corpus import doc_id, flat_map_texts, map_batches
 from riskmart.llm.texts import Texts, offsets_of, owners_of, ranks_in
-from riskmart.llm.tokenizer import ID_TYPE, Encoder, id_bytes
+from riskmart.llm.tokenizer import ENCODER_BLOCK_BYTES, ID_TYPE, Encoder, id_bytes
 
 SEQUENCE_LENGTH = 1024
 
@@ -81,7 +81,7 @@ def cut_pieces(
         return owners, starts, np.diff(edges), totals[owners], id_bytes(ids, edges)
 
     added = "start long, length long, doc_tokens long, token_ids binary"
-    return flat_map_texts(docs, [doc_id()], cut, added)
+    return flat_map_texts(docs, [doc_id()], cut, added, block_bytes=ENCODER_BLOCK_BYTES)
 
 
 def group_count(

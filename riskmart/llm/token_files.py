@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riskmart.llm.corpus import doc_id, map_batches, text_bytes
 from riskmart.llm.texts import Texts, in_blocks
-from riskmart.llm.tokenizer import Encoder, id_bytes
+from riskmart.llm.tokenizer import ENCODER_BLOCK_BYTES, Encoder, id_bytes
 from riskmart.operators.ranks import running_totals
 from riskmart.sources.folder import Folder
 from riskmart.sources.workspace import materialized
@@ -58,7 +58,7 @@ def _write_shard(
     with ExitStack() as opened:
         out = {p: opened.enter_context(files.open_output_stream(drafts[p])) for p in _PARTS}
         out["offsets"].write(bytes(8))
-        for block in in_blocks(batches, "text"):
+        for block in in_blocks(batches, "text", ENCODER_BLOCK_BYTES):
             ids, offsets = encode(Texts.of(block["text"]))
             out["tokens"].write(ids.astype(f"<u{id_width}"))
             out["offsets"].write((tokens + offsets[1:]).astype("<u8"))

@@ -21,6 +21,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 """Token ids travel between operators as bytes: little-endian unsigned 32-bit integers."""
 
+ENCODER_BLOCK_BYTES = 1 << 18
+"""Texts are encoded in small blocks, since the tokenizer and its cache take memory too."""
+
 _WORDS_PER_CALL = 128
 _CALLS_PER_BATCH = 16
 
