@@ -198,7 +198,8 @@ class Post:
         """The columns of a block's ``LETTER`` rows, and where each cell's answer will stand."""
         spread = look_up(self.hot, cells.contexts)[1] * (cells.values >> _VALUE_BITS - 8)
         addresses = (cells.contexts % self.shards + spread) % self.shards // self.span(hop)
-        order = np.argsort(addresses.astype(np.min_scalar_type(self.fanout)), kind="stable")
+        nearby = (addresses - addresses.min()).astype(np.min_scalar_type(self.fanout))
+        order = np.argsort(nearby, kind="stable")
         cells, addresses, letters = cells[order], addresses[order], []
         edges = [*_run_starts(addresses[1:] != addresses[:-1]), len(cells)]
         for first, end in zip(edges, edges[1:]):

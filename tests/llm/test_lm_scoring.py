@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmart.llm.bit_predictors import TAGS, Tokens, Vocabulary
-from riskmart.llm.cell_counts import Cells, ranked
+from riskmart.llm.cell_counts import Cells, Post, pack, ranked, unpack
 from riskmart.llm.lm_scoring import score_documents
 from tests.llm import brute_force, plain_mixing
 from tests.llm.conftest import ODD, prose, speak, texts_of
@@ -33,6 +33,22 @@ def test_the_cue_is_the_last_accent_or_script_before_a_word():
     assert tokens.cues().tolist() == [0, 0, umlaut, umlaut, cyrillic, cyrillic, 0, 0]
 
 
+@pytest.mark.parametrize("kind", [np.int64, np.uint64])
+def test_ranks_and_packing_keep_numbers_that_differ_in_any_bit(kind):
+    draw = np.random.default_rng(0)
+    numbers = draw.integers(0, 4, 500) << draw.integers(0, 63, 500) | draw.integers(0, 4, 500)
+    numbers = numbers.view(kind)
+    assert all(map(np.array_equal, ranked(numbers), np.unique(numbers, return_inverse=True)))
+    assert np.array_equal(unpack([pack(numbers[:7]), pack(numbers[7:])], kind), numbers)
+
+
+def test_a_relay_far_into_the_shards_writes_its_letters_in_the_order_of_their_answers():
+    contexts = np.arange(259, 249, -1, dtype=np.uint64)
+    cells = Cells(contexts, np.zeros(10, np.uint32), np.ones(10, np.int64))
+    (_, addresses, *_), places = Post(1000, fanout=10).letters(0, cells, hop=2)
+    assert addresses == tuple(range(250, 260)) and places.tolist() == list(range(9, -1, -1))
+
+
 def test_the_chances_of_all_next_tags_add_up_to_one():
     seen, counts = np.array([0, 5, 6, 40_000, 65_535]), np.array([1, 4, 2, 2, 1]) * 10_000
     values = np.append(np.arange(TAGS) << 16, seen << 16 | 1)
