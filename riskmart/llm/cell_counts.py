@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.corpus import Store, map_batches, map_to_tables, shuffle_partitions, stored_steps
+from riskmart.frames import union_all
+from riskmart.llm.corpus import (
+    Store,
+    map_batches,
+    map_to_tables,
+    shuffle_partitions,
+    stored_steps,
+    whole_row,
+)
 from riskmart.llm.texts import look_up, offsets_of
 
 FANOUT = 512
@@ -141,11 +149,17 @@ def dealt(rows: DataFrame, column: str, parts: int) -> DataFrame:
 
 
 def with_answers(blocks: DataFrame, replied: DataFrame) -> DataFrame:
-    """Add to each written ``block`` its ``answers``, as a list to ``unpack``."""
+    """Add to each written ``block`` its ``answers``, as a list to ``unpack``.
+
+    Blocks are few and large, so they are dealt out in turn; a hash would leave some tasks idle.
+    """
     tasks = min(blocks.count(), shuffle_partitions(blocks.sparkSession)) or 1
-    in_order = F.sort_array(F.collect_list(F.struct("address", "answer")))["answer"]
-    answers = replied.repartition(tasks, "block").groupBy("block").agg(in_order.alias("answers"))
-    return blocks.repartition(tasks, "block").join(answers, "block")
+    answers = replied.select("block", F.struct("address", "answer").alias("reply"))
+    both = union_all([blocks.select("block", whole_row(blocks)), answers])
+    both = both.withColumn("task", F.pmod("block", F.lit(tasks)).cast("int"))
+    in_order = F.sort_array(F.collect_list("reply"))["answer"].alias("answers")
+    met = both.repartitionById(tasks, "task").groupBy("task", "block")
+    return met.agg(F.first("row", True).alias("row"), in_order).select("row.*", "answers")
 
 
 def _opened(letters: Iterable[tuple]) -> tuple[tuple, Cells, np.ndarray]:

@@ -178,7 +178,7 @@ def _post_texts(
 ) -> Iterator[tuple]:
     vocabulary, frequent = known.value
     for number, (ids, training, tokens) in enumerate(_blocks(batches, size)):
-        block = TaskContext.get().partitionId() << 32 | number
+        block = number << 32 | TaskContext.get().partitionId()
         place = [np.full(len(ids), block), np.arange(len(ids))]
         yield "texts", [*place, ids, training, *_word_sums(tokens, training, frequent)]
         cells, cell_of_token = tokens.cells(training)
