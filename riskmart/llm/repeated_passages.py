@@ -53,6 +53,7 @@ Shorter runs hold one by chance, such as every other run of seven words between
 MARGIN_BYTES = 640
 """How much is fetched at first beyond the outermost seeds of a chain. It grows as needed."""
 
+_STOCK_PHRASE_WORDS = 12
 _TANDEM_WORDS = 32
 _MAX_SEED_GAP = 75
 _LOW_HALF = (1 << 32) - 1
@@ -277,7 +278,8 @@ def _aligned(chained: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
         if again.isEmpty():
             break
         chained, margin = store(chained.join(again, "chain", "left_semi")), 16 * margin
-    aligned = union_all(settled).where("start_word < end_word")
+    # A stock phrase within a passage has its first occurrence in some unrelated document.
+    aligned = union_all(settled).where(f"end_word - start_word > {_STOCK_PHRASE_WORDS}")
     return store(aligned.drop("chain", "open_start", "open_end", "cut_short").distinct())
 
 
@@ -440,8 +442,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     Returns per row ``doc_id``; ``repeated`` (it shares a passage, as a copy or as the first);
     ``removed_passages`` and ``removed_words``; the ``source_ids`` that have those; ``copied_by``
-    (how many documents lost words that it has first); and the remaining ``text``. A text without
-    such a passage is unchanged, and null stays null. No rows give no rows.
+    (how many documents lost a passage's length of its words); and the remaining ``text``. A text
+    without such a passage is unchanged, and null stays null. No rows give no rows.
     """
     aligned = find_repeated_passages(docs, min_words)
     passages = aligned.groupBy("doc_id", "passage", "passage_words").agg(
@@ -453,9 +455,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         F.sum("passage_words").alias("words"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("source_ids")))).alias("source_ids"),
     )
-    lenders = aligned.groupBy(F.col("source_id").alias("doc_id")).agg(
-        F.count_distinct(aligned["doc_id"]).alias("copied_by")
-    )
+    lent = aligned.groupBy("doc_id", "passage", "source_id")
+    lent = lent.agg(F.expr("sum(end_word - start_word) AS words")).where(f"words >= {min_words:d}")
+    lenders = lent.groupBy("source_id").agg(F.count_distinct("doc_id")).toDF("doc_id", "copied_by")
     changes = stored_result(removals.join(lenders, "doc_id", "full"))
     rows = sieve_ids(docs.select(doc_id(), "text"), changes.select("doc_id"))
     joined = rows.where("maybe_listed").join(changes, "doc_id", "left")

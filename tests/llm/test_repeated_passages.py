@@ -109,6 +109,13 @@ def test_an_earlier_part_of_a_passage_does_not_hide_its_copies(corpus, shuffled)
     assert all(row.repeated for row in found if row.doc_id % 4)
 
 
+def test_a_document_with_only_a_phrase_of_a_passage_is_left_alone(corpus):
+    passage = prose(80, 1).split()
+    docs = list(enumerate(map(" ".join, [passage[10:21], passage[30:70], passage, passage])))
+    found = remove_repeated_passages(corpus(docs)).select("repeated", "copied_by", "source_ids")
+    assert rows_of(found) == [(False, 0, []), (False, 0, []), (True, 0, [1, 2]), (True, 1, [])]
+
+
 def test_a_long_run_of_one_phrase_is_found_after_a_short_one(corpus):
     docs = []
     for size in (1, 2, 5):
