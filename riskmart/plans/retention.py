@@ -17,6 +17,7 @@ from riskmart.frames import concurrently, union_all
 from riskmart.functions.text import read_key
 from riskmart.operators.assembly import pair_labels
 from riskmart.operators.labels import LabelDefinition
+from riskmart.operators.sieve import MAYBE_LISTED, bloom_filter, mark_listed
 from riskmart.plans import stages
 from riskmart.plans.amendments import settle_corrections
 from riskmart.plans.datamart import FEATURE_STORE, LABEL_STORE, TABLES, TRAINING_TABLE, Datamart
@@ -29,6 +30,7 @@ from riskmart.sources.workspace import materialize, scratch_tables
 log = logging.getLogger(__name__)
 
 _NO_SNAPSHOT_TABLES = ("streams", "run_log", "models", "_runs")
+_SPARED = "_spared"
 
 
 def _customer() -> Column:
@@ -48,37 +50,57 @@ def customer_tables(mart: Datamart) -> list[str]:
     return [*TABLES, *(name for name in stored if "customer_id" in mart.table(name).schema().names)]
 
 
-def _traces(mart: Datamart, names: Sequence[str], cutoff: date) -> DataFrame:
-    """Each ``table_name``, ``snapshot_date`` and ``lapsed`` customer with a row in that snapshot.
-
-    Only ids are read, and they are made distinct before the shuffle, so a dealer is no burden.
-    """
+def _ids(mart: Datamart, names: Sequence[str], cutoff: date, *, recent: bool) -> DataFrame:
+    """The customer of each row from the cutoff on, or of each before it, with its snapshot."""
 
-    def ids(name: str, *, recent: bool) -> DataFrame:
+    def ids(name: str) -> DataFrame:
         dates = [day for day in mart.table(name).dates() if (day >= cutoff) == recent]
         columns = F.lit(name).alias("table_name"), SNAPSHOT_DATE, _customer().alias("lapsed")
         return mart.read(name, dates).select(*columns).dropna()
 
-    def of_all(tables: Sequence[str], *, recent: bool) -> DataFrame:
-        return union_all(concurrently(mart.spark, [partial(ids, n, recent=recent) for n in tables]))
+    return union_all(concurrently(mart.spark, [partial(ids, name) for name in names]))
 
+
+def _active(mart: Datamart, names: Sequence[str], cutoff: date) -> DataFrame:
+    """The ``active`` customers, who have a row from the cutoff on."""
     # A stage only repeats its inputs' customers. Corrections enter the silver financials directly.
     entries = [name for name in names if name not in STAGES or name == FINANCIALS.silver]
-    active = of_all(entries, recent=True).select("lapsed").distinct()
-    return of_all(names, recent=False).distinct().join(active, "lapsed", "left_anti")
+    return _ids(mart, entries, cutoff, recent=True).select("lapsed").toDF("active").distinct()
+
+
+def _traces(mart: Datamart, names: Sequence[str], cutoff: date, active: DataFrame) -> DataFrame:
+    """Each ``table_name``, ``snapshot_date`` and ``lapsed`` customer with a row in that snapshot.
+
+    Only ids are read, and they are made distinct before the shuffle, so a dealer is no burden.
+    """
+    earlier = _ids(mart, names, cutoff, recent=False).distinct()
+    return earlier.join(active, F.col("lapsed") == F.col("active"), "left_anti")
 
 
 def lapsed_customers(mart: Datamart, cutoff: DateLike) -> DataFrame:
     """Whom a purge would erase: each ``customer_id``, and when they were ``last_seen``."""
-    traces = _traces(mart, customer_tables(mart), parse_date(cutoff))
+    cutoff, names = parse_date(cutoff), customer_tables(mart)
+    traces = _traces(mart, names, cutoff, _active(mart, names, cutoff))
     return traces.groupBy("lapsed").agg(F.max(SNAPSHOT_DATE)).toDF("customer_id", "last_seen")
 
 
-def _erase(mart: Datamart, lapsed: DataFrame, name: str, dates: list[date]) -> None:
-    """Spark broadcasts the written ids if they are few, and else splits a dealer's partition."""
-    theirs = _customer() == lapsed["lapsed"]
+def _erase(
+    mart: Datamart, lapsed: DataFrame, spared: DataFrame, name: str, dates: list[date]
+) -> None:
+    """Drop the rows of those who pass the filter of the ``lapsed``, but for the ``spared``.
+
+    These are the active customers who pass it too, which makes the result exact. They are far fewer
+    than the lapsed, so Spark can broadcast them and need not shuffle the table.
+    """
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        marked = mark_listed(rows, [_customer()], lapsed)
+        marked = marked.join(spared, _customer() == F.col(_SPARED), "left")
+        stays = ~F.col(MAYBE_LISTED) | _customer().isNull() | F.col(_SPARED).isNotNull()
+        return marked.where(stays).drop(MAYBE_LISTED, _SPARED)
+
     with mart.writing(name, dates) as table:
-        table.rewrite(dates, lambda rows: rows.join(lapsed, theirs, "left_anti"))
+        table.rewrite(dates, remaining, rebalance=False)
 
 
 def _pair_again(mart: Datamart, name: str, cutoff: date) -> None:
@@ -130,10 +152,14 @@ def purge_lapsed(mart: Datamart, cutoff: DateLike) -> DataFrame:
 
     paired = [n for n in names if n == TRAINING_TABLE or "offset" in mart.table(n).parameters()]
     with scratch_tables() as store:
-        traces = store(_traces(mart, [name for name in names if name not in paired], cutoff))
-        lapsed = store(traces.select("lapsed").distinct())
+        unpaired = [name for name in names if name not in paired]
+        active = store(_active(mart, unpaired, cutoff))
+        traces = store(_traces(mart, unpaired, cutoff, active))
+        lapsed = store(bloom_filter(traces.select("lapsed")))
+        spared = mark_listed(active, ["active"], lapsed).where(MAYBE_LISTED)
+        spared = store(spared.select("active").toDF(_SPARED))
         touched = traces.groupBy("table_name").agg(F.collect_set(SNAPSHOT_DATE)).collect()
-        concurrently(mart.spark, [partial(_erase, mart, lapsed, *table) for table in touched])
+        concurrently(mart.spark, [partial(_erase, mart, lapsed, spared, *each) for each in touched])
     concurrently(mart.spark, [partial(_pair_again, mart, name, cutoff) for name in paired])
 
     for path in unpurged_copies(mart):
