@@ -59,7 +59,7 @@ def new_datamart(spark: SparkSession, data_dir: str, tables: Sequence[str] = ())
     derived = DerivedTables(spark, data_dir)
 
     def store(name: str) -> None:
-        mart.table(name).replace(derived.read(name), history(spark))
+        mart.table(name).replace(derived.read(name), history(spark), rebalance=False)
 
     concurrently(spark, [partial(store, name) for name in tables])
     return mart

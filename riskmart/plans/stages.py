@@ -105,7 +105,7 @@ def build_carried_feature_store(mart: Datamart, dates: Dates) -> None:
     """Widen the loan features of these dates with customer features of any month until then."""
     customers = {feed.name: _read_through(mart, feed.features, dates) for feed in CUSTOMER_FEEDS}
     rows = carry_forward(mart.read(LOANS.features, dates), customers)
-    mart.store(CARRIED_FEATURE_STORE, rows, dates)
+    mart.store(CARRIED_FEATURE_STORE, rows, dates, rebalance=False)
 
 
 def build_borrower_history(mart: Datamart, dates: Dates) -> None:
