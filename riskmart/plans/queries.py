@@ -68,11 +68,12 @@ def new_datamart(spark: SparkSession, data_dir: str, tables: Sequence[str] = ())
 def deliver_as_csv(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS
 ) -> dict[str, CsvSource]:
-    """The raw feeds exported as CSV, as the source systems send them."""
+    """The raw feeds exported as CSV, as the source systems send them, and gzipped."""
     inbox = new_workspace(spark, "deliveries")
 
     def deliver(feed: Feed) -> tuple[str, CsvSource]:
-        return feed.name, export_csv(read_raw(spark, data_dir, feed.raw), f"{inbox}/{feed.name}")
+        rows = read_raw(spark, data_dir, feed.raw)
+        return feed.name, export_csv(rows, f"{inbox}/{feed.name}", gzip=True)
 
     return dict(concurrently(spark, [partial(deliver, feed) for feed in feeds]))
 

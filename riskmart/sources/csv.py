@@ -17,6 +17,7 @@ fields. A quoted line break makes such a record: files that have them need ``mul
 """
 
 _MULTI_LINE = {"multiLine": "true", "lineSep": "\n"}
+_GZIPPED = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,11 @@ def options_for(rows: DataFrame) -> Mapping[str, str]:
     return {} if rows.where(text.contains("\n") | text.contains("\r")).isEmpty() else _MULTI_LINE
 
 
-def export_csv(rows: DataFrame, path: str) -> CsvSource:
-    """Deliver a table as CSV files in a new folder."""
-    jobs = [lambda: csv_writer(rows).save(path), lambda: options_for(rows)]
+def export_csv(rows: DataFrame, path: str, *, gzip: bool = False) -> CsvSource:
+    """Deliver a table as CSV files in a new folder.
+
+    One task reads a ``gzip`` file whole, so such a file gets at most a million rows.
+    """
+    writer = csv_writer(rows).options(**(_GZIPPED if gzip else {}))
+    jobs = [lambda: writer.save(path), lambda: options_for(rows)]
     return CsvSource(path, concurrently(rows.sparkSession, jobs)[1])
