@@ -25,6 +25,7 @@ from riskmart.plans.datamart import (
     LABEL_STORE,
     TRAINING_TABLE,
     Datamart,
+    Tables,
 )
 from riskmart.plans.layouts import admitted
 from riskmart.sources.csv import CsvSource
@@ -86,13 +87,18 @@ def build_labels(
         mart.store(table, rows, dates)
 
 
+def feature_store_rows(tables: Tables, dates: Dates) -> DataFrame:
+    """The feature store of these dates, in tasks that each write one file without spilling."""
+    loans, *customers = tables.read_all([feed.features for feed in FEEDS], dates)
+    return widen_loans(loans, customers, by_date=True)
+
+
 def build_feature_store(mart: Datamart, dates: Dates) -> None:
     """Widen the loan features of these dates with the three customer feature tables, in one job.
 
     The join's own tasks write the wide rows, which are never shuffled.
     """
-    loans, *customers = mart.read_all([feed.features for feed in FEEDS], dates)
-    mart.store(FEATURE_STORE, widen_loans(loans, customers), dates, rebalance=False)
+    mart.store(FEATURE_STORE, feature_store_rows(mart, dates), dates, rebalance=False)
 
 
 def _read_through(mart: Datamart, name: str, dates: Dates) -> DataFrame:
