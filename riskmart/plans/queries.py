@@ -56,10 +56,12 @@ RETENTION_CUTOFF = date(2024, 1, 1)
 def new_datamart(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> Datamart:
     """A datamart in the workspace that holds just these tables, made from the raw feeds."""
     mart = Datamart(spark, new_workspace(spark, "datamart"))
-    derived = DerivedTables(spark, data_dir)
+    derived, dates = DerivedTables(spark, data_dir), history(spark)
 
     def store(name: str) -> None:
-        mart.table(name).replace(derived.read(name), history(spark), rebalance=False)
+        wide = name == FEATURE_STORE
+        rows = stages.feature_store_rows(derived, dates) if wide else derived.read(name)
+        mart.table(name).replace(rows, dates, rebalance=False)
 
     concurrently(spark, [partial(store, name) for name in tables])
     return mart
