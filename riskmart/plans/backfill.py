@@ -99,10 +99,7 @@ def counts_of(mart: Datamart, names: Sequence[str], dates: Sequence[date]) -> Da
     """The row counts of the stored snapshots among the dates; known ones are not counted again."""
     counts = []
     for name in names:
-        table = mart.table(name)
-        known = {day: mart.run.counts.get((name, day)) for day in table.stored_among(dates)}
-        known |= table.row_counts(day for day, rows in known.items() if rows is None)
-        counts += [(name, day, rows) for day, rows in known.items()]
+        counts += [(name, day, rows) for day, rows in mart.snapshot_sizes(name, dates).items()]
     return small_frame(mart.spark, counts, "table_name string, snapshot_date date, row_count long")
 
 

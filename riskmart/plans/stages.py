@@ -7,17 +7,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskmart.dates import DateLike, parse_dates, shift_months
+from riskmart.frames import concurrently, union_all
 from riskmart.operators.assembly import pair_labels, widen_loans
 from riskmart.operators.cleaning import to_silver
 from riskmart.operators.corrections import INTAKE_TYPES
+from riskmart.operators.dealing import date_batches
 from riskmart.operators.features import add_features
 from riskmart.operators.ingest import to_bronze
 from riskmart.operators.labels import LabelDefinition, label_loans
 from riskmart.operators.lookback import borrower_history, carry_forward
+from riskmart.operators.skew import ROWS_PER_TASK
 from riskmart.plans.datamart import (
     BORROWER_HISTORY,
     CARRIED_FEATURE_STORE,
@@ -96,9 +100,15 @@ def feature_store_rows(tables: Tables, dates: Dates) -> DataFrame:
 def build_feature_store(mart: Datamart, dates: Dates) -> None:
     """Widen the loan features of these dates with the three customer feature tables, in one job.
 
-    The join's own tasks write the wide rows, which are never shuffled.
+    The join's own tasks write the wide rows, which are never shuffled. Large tables are joined in
+    batches of dates, each from its own files, so that the tasks that deal them out do not spill.
     """
-    mart.store(FEATURE_STORE, feature_store_rows(mart, dates), dates, rebalance=False)
+    dates = parse_dates(dates)
+    counts = [partial(mart.snapshot_sizes, feed.features, dates) for feed in FEEDS]
+    tables = concurrently(mart.spark, counts)
+    sizes = {day: sum(table.get(day, 0) for table in tables) for day in dates}
+    batches = [feature_store_rows(mart, days) for days in date_batches(sizes, ROWS_PER_TASK)]
+    mart.store(FEATURE_STORE, union_all(batches), dates, rebalance=False)
 
 
 def _read_through(mart: Datamart, name: str, dates: Dates) -> DataFrame:
